@@ -311,12 +311,16 @@ FROM {_DEDUP.format(where=" WHERE topic = 'readings'")} WHERE {_T} IS NOT NULL
 
 ERROR_EVENTS_SQL = f"""
 WITH m AS {_DEDUP.format(where="")},
-d AS (SELECT message_id, topic, publish_time, {_T} AS t FROM m),
-e AS (SELECT message_id, publish_time,
+d AS (SELECT message_id, topic, publish_time, data, {_T} AS t FROM m),
+e AS (SELECT message_id, topic, publish_time, t, data,
   CASE WHEN t IS NULL THEN 'invalid_utf8'
        WHEN topic IN ('reviews', 'readings', 'entities')
             AND NOT {_OBJ} THEN 'invalid_json' END AS et
   FROM d)
 SELECT 'run-0001' AS Run_ID, message_id AS Error_ID, publish_time AS Error_Event_Timestamp,
-  'message_decode' AS Component, et AS Error_Type FROM e WHERE et IS NOT NULL
+  'message_decode' AS Component, et AS Error_Type,
+  CASE WHEN et = 'invalid_utf8' THEN 'payload is not valid UTF-8'
+       ELSE 'payload of topic ' || topic || ' is not a JSON object' END AS Error_Description,
+  substring(coalesce(t, hex(data)), 1, 200) AS Error_Message
+FROM e WHERE et IS NOT NULL
 """
