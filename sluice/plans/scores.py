@@ -228,3 +228,25 @@ FROM score_lines
 COPY_TEXT_SKIP_HEADER_SQL = "SELECT line FROM score_lines WHERE line_no <> 1"
 
 DISTINCT_LINES_SQL = "SELECT DISTINCT line FROM score_lines"
+
+
+def score_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid score events with ``event_time`` from their epoch milliseconds."""
+    return valid_scores(spark, data_dir).withColumn("event_time", F.timestamp_millis("millis"))
+
+
+def session_windows_batch(spark: SparkSession, data_dir: str, gap_seconds: int = 10) -> DataFrame:
+    """Activity sessions per user over all valid score lines (batch form)."""
+    from sluice.operators.sessions import sessionize
+    return sessionize(score_events(spark, data_dir), "user", "event_time", gap_seconds)
+
+
+SESSION_WINDOWS_SQL = _VALID_SQL + """
+, e AS (SELECT u, CAST(m AS BIGINT) * 1000 AS t FROM v WHERE ok),
+l AS (SELECT u, t, lag(t) OVER (PARTITION BY u ORDER BY t) AS p FROM e),
+s AS (SELECT u, t, sum(CASE WHEN p IS NULL OR t - p >= 10000000 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY u ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM l)
+SELECT u AS "user", make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + 10000000) AS session_end,
+  count(*) AS events
+FROM s GROUP BY u, sid
+"""
