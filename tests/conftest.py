@@ -11,9 +11,8 @@ def spark(tmp_path_factory):
 
     session = build_session(master="local[4]", app_name="sluice-tests", shuffle_partitions=4,
                             extra={"spark.driver.memory": "4g",
-                                   "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("wh"))})
-    session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("ckpt")))
-    session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
+                                   "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("wh")),
+                                   "spark.checkpoint.dir": str(tmp_path_factory.mktemp("ckpt"))})
     yield session
     session.stop()
 
