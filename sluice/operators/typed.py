@@ -72,16 +72,21 @@ def typed_schema(specs: list[ColumnSpec]) -> T.StructType:
 
 
 def create_typed_table(spark: SparkSession, table: str, specs: list[ColumnSpec]) -> None:
-    """Create a catalog table whose columns carry the spec's types, NOT NULL flags and comments."""
+    """Create a catalog table whose columns carry the spec's types and comments, with the
+    required columns listed in its properties."""
     if not specs:
         raise ValueError("a record with no columns cannot be written")
     cols = []
     for s in specs:
-        ddl = f"`{s.name}` {_TYPES[s.kind].simpleString()}" + (" NOT NULL" if s.required else "")
+        ddl = f"`{s.name}` {_TYPES[s.kind].simpleString()}"
         if s.description:
             ddl += " COMMENT '" + s.description.replace("'", "\\'") + "'"
         cols.append(ddl)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(cols)}) USING parquet")
+    # File-source tables do not keep NOT NULL, so required columns are recorded as a table
+    # property and enforced on every write by project_by_spec.
+    required = ",".join(s.name for s in specs if s.required)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(cols)}) USING parquet "
+              f"TBLPROPERTIES ('required_columns' = '{required}')")
 
 
 def write_typed_table(spark: SparkSession, df: DataFrame, specs: list[ColumnSpec], target: str,

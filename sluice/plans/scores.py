@@ -250,3 +250,10 @@ SELECT u AS "user", make_timestamp(min(t)) AS session_start, make_timestamp(max(
   count(*) AS events
 FROM s GROUP BY u, sid
 """
+
+
+def run_copy_text_skip_header(spark: SparkSession, input_glob: str, out_dir: str) -> None:
+    """Copy text files to ``out_dir`` as text, dropping the first line of each file."""
+    from sluice.sources.text import read_text
+    from sluice.sinks.text import write_text
+    write_text(read_text(spark, input_glob, skip_header=True), out_dir)
