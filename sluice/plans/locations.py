@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from sluice.functions.jsontree import canonical, compact, field_kinds, loads, quote_literals
 from sluice.operators.relational import except_distinct
+from sluice.session import ship_library
 from sluice.sources.tables import read_table
 
 _RESULTS = T.StructType([T.StructField("Results", T.ArrayType(T.StringType()))])
@@ -30,6 +31,7 @@ def reply_items(responses: DataFrame) -> DataFrame:
 
 
 def items(spark: SparkSession, data_dir: str, fetch_run: int | None = None) -> DataFrame:
+    ship_library(spark)
     responses = read_table(spark, data_dir, "search_responses")
     if fetch_run is not None:
         responses = responses.where(F.col("fetch_run") == fetch_run)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from sluice.functions.json import is_json_object, json_type, number_field, parse_object, string_field, utf8_text
 from sluice.functions.text import letter_words
 from sluice.operators.audit import error_event_rows
+from sluice.session import ship_library
 from sluice.sources.tables import read_table
 
 RUN_ID = "run-0001"
@@ -242,6 +243,7 @@ def prune_entity_payloads(decoded: DataFrame) -> DataFrame:
     The tree walk is a small Python helper run on Arrow batches inside each
     partition (mapInPandas); the messages stay distributed.
     """
+    ship_library(decoded.sparkSession)
     objects = decoded.where(is_json_object(F.col("text"))).select("message_id", "text")
     return objects.mapInPandas(_prune_batches, PRUNED_SCHEMA)
 

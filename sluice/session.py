@@ -62,3 +62,30 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas-backed steps pickle its functions).
+
+    On a cluster the package is expected on the executors' image. On a local
+    master the package is zipped once per session into the working folder
+    and added with ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = work_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        _SHIPPED.add(app)
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(root.replace("file:", ""), f"pylib-{uuid.uuid4().hex[:8]}")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "sluice"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="sluice")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

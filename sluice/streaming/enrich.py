@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.json import string_field
 from sluice.plans import messages as M
-from sluice.session import run_folder
+from sluice.session import run_folder, ship_library
 from sluice.sinks.messages import envelopes, publish
 from sluice.sources.http import Transport, default_transport_factory
 from sluice.streaming.ledger import Ledger
@@ -41,6 +41,7 @@ def run_enrich_and_fan_out(spark: SparkSession, data_dir: str, root: str, topic:
                            url: Column | None = None, make_transport: Callable[[], Transport] | None = None,
                            max_files: int | None = None) -> DataFrame:
     """Enrich every message of ``topic`` once and write it to the enriched table and topic."""
+    ship_library(spark)
     url = url if url is not None else string_field(F.col("payload"), "$.url")
     make_transport = make_transport or default_transport_factory(timeout=5.0)
     ledger = Ledger(spark, f"{root}/ledger")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.plans.scores import parse_score_lines
-from sluice.session import run_folder
+from sluice.session import run_folder, ship_library
 from sluice.streaming.ledger import Ledger
 from sluice.streaming.runner import run_foreach_batch, table_stream
 
@@ -152,6 +152,7 @@ def run_session_early_results(spark: SparkSession, data_dir: str, root: str, gap
     Open sessions are the per-user state; an event-time timeout closes them.
     Only final rows are deterministic; they equal the batch sessions.
     """
+    ship_library(spark)
     gap_us = gap_seconds * 1_000_000
     events = (score_event_stream(spark, data_dir, max_files)
               .withWatermark("event_time", f"{lateness_seconds} seconds").select("user", "millis", "event_time"))
