@@ -27,7 +27,9 @@ RUN_TIME = "2024-04-01 00:00:00"
 
 # ---------------------------------------------------------------- locations
 
-_ZIP = lambda c: record(PostalCode=Col(c), Zip5=BLANK, Zip4=BLANK)
+def _zip(column: str):
+    return record(PostalCode=Col(column), Zip5=BLANK, Zip4=BLANK)
+
 
 ADDRESS_TO_LOCATION = {
     "AddressLine1": Col("Address"), "AddressLine2": Col("Address2"), "City": Col("City"),
@@ -35,7 +37,7 @@ ADDRESS_TO_LOCATION = {
     "SubAdministrativeArea": Col("CountyID_Code"), "PublishToExternalDirectoryFlag": Col("PubAddrExtDir"),
     "PublishToExternalDirectoryPrimaryFlag": Col("PubAddrExtPrim"), "AddressInUse": Col("InUse"),
     "SystemIdentifier": system_identifiers("AddressID", "ProviderID"),
-    "crosswalks": crosswalk(SOURCE, "AddressID"), "Zip": _ZIP("Zip"),
+    "crosswalks": crosswalk(SOURCE, "AddressID"), "Zip": _zip("Zip"),
 }
 
 
@@ -49,7 +51,7 @@ SITE_TO_LOCATION = {
     "StateProvince": Col("state_province"), "Country": BLANK, "SubAdministrativeArea": Col("county_id_code"),
     "PublishToExternalDirectoryFlag": BLANK, "PublishToExternalDirectoryPrimaryFlag": BLANK,
     "AddressInUse": Col("in_use"), "SystemIdentifier": _site_ids(),
-    "crosswalks": crosswalk(SOURCE, "site_id"), "Zip": _ZIP("postal_code"),
+    "crosswalks": crosswalk(SOURCE, "site_id"), "Zip": _zip("postal_code"),
 }
 
 
@@ -274,8 +276,10 @@ def practitioner_entity(providers: DataFrame, credentials: DataFrame, boards: Da
     alias, board, degree and language lists. Each child list is aggregated per
     provider before a left join, so every join is one row per provider.
     """
-    phone = lambda kind, c: F.struct(F.lit(kind).alias("PhoneType"), F.col(c).alias("Number"),
-                                     F.lit("").alias("Extension"), F.lit("").alias("Rank"))
+    def phone(kind, column):
+        return F.struct(F.lit(kind).alias("PhoneType"), F.col(column).alias("Number"),
+                        F.lit("").alias("Extension"), F.lit("").alias("Rank"))
+
     base = providers.select(
         *[(F.col(src) if src else F.lit("")).cast("string").alias(dst) for dst, src in DEMOGRAPHIC_FIELDS.items()],
         F.array(phone("Mobile", "CellPhone"), phone("Pager", "Pager")).alias("Phone"),
@@ -358,7 +362,9 @@ DQ_RULES = ["NPI", "LastName", "BirthDate"]  # rule order = attribute order in t
 
 def dq_failures(providers: DataFrame) -> DataFrame:
     """Adds ``failed``: the names of the attributes failing the rules, in rule order."""
-    strip = lambda c: F.regexp_replace(F.col(c), r"^\p{javaWhitespace}+|\p{javaWhitespace}+$", "")
+    def strip(column):
+        return F.regexp_replace(F.col(column), r"^\p{javaWhitespace}+|\p{javaWhitespace}+$", "")
+
     npi_ok = F.coalesce(strip("NPI").rlike(r"^[0-9]{10}$"), F.lit(False))
     last_ok = F.coalesce(strip("LastName") != "", F.lit(False))
     bd = strip("BirthDate")
