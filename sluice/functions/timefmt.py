@@ -30,3 +30,13 @@ def format_utc(spark: SparkSession, ts: Column, pattern: str) -> Column:
     """Render a timestamp in UTC with a datetime pattern, whatever the session zone."""
     zone = spark.conf.get("spark.sql.session.timeZone")
     return F.date_format(F.to_utc_timestamp(ts, zone), pattern)
+
+
+# Text forms of timestamps found in deliveries and state files, tried in order.
+TIMESTAMP_PATTERNS = ["yyyy-MM-dd-HH-mm", "yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:mm:ss", "yyyyMMddHHmmss",
+                      "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]", "yyyy-MM-dd HH:mm:ss[.SSS] 'UTC'"]
+
+
+def parse_timestamps(c: Column, patterns: list[str] | None = None) -> Column:
+    """The first pattern that parses wins; text no pattern fits gives null."""
+    return F.coalesce(*[F.try_to_timestamp(c, F.lit(p)) for p in (patterns or TIMESTAMP_PATTERNS)])

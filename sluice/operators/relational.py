@@ -123,3 +123,40 @@ def when_chain(pairs: list[tuple[Column, Column]], otherwise: Column | None = No
     for cond, value in pairs:
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return expr.otherwise(otherwise) if otherwise is not None else expr
+
+
+def cogroup(left: DataFrame, right: DataFrame, key: str, value: str = "value") -> DataFrame:
+    """Per key, the sorted list of left values and the sorted list of right values (either may be empty).
+
+    One tagged union and one aggregation; the lists are partial aggregates, so
+    a hot key is combined on each executor before the shuffle.
+    """
+    tagged = union_all(left.select(F.col(key), F.col(value).alias("_v"), F.lit(True).alias("_left")),
+                       right.select(F.col(key), F.col(value).alias("_v"), F.lit(False).alias("_left")))
+    return tagged.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.when(F.col("_left"), F.col("_v")))).alias("left"),
+        F.sort_array(F.collect_list(F.when(~F.col("_left"), F.col("_v")))).alias("right"))
+
+
+def count_rows(df: DataFrame) -> DataFrame:
+    """One row with the row count (0 on empty input)."""
+    return df.agg(F.count(F.lit(1)).alias("count"))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    return df.distinct()
+
+
+def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose column equals ``value`` exactly (case-sensitive; null never matches)."""
+    return df.where(F.col(column) == F.lit(value))
+
+
+def stamp_run_id(df: DataFrame, run_id: str) -> DataFrame:
+    return df.withColumn("run_id", F.lit(run_id))
+
+
+def row_to_map(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """The row (or the listed columns) as a text-to-text map; null values stay null."""
+    columns = columns or df.columns
+    return F.create_map(*[x for c in columns for x in (F.lit(c), F.col(c).cast("string"))])

@@ -17,8 +17,9 @@ from sluice.sources.files import exists, list_dirs
 
 
 class SnapshotStore:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None, fmt: str = "avro"):
+        """``fmt`` is ``avro`` (records under ``schema``) or ``text`` (one JSON record per line)."""
+        self.spark, self.root, self.schema, self.fmt = spark, root.rstrip("/"), schema, fmt
 
     def _all_versions(self) -> list[str]:
         return [d for d in list_dirs(self.spark, self.root) if d.startswith("v") and d[1:].isdigit()]
@@ -34,21 +35,28 @@ class SnapshotStore:
         """Create an empty snapshot when the store has no complete version; return the current path."""
         current = self.current_path()
         if current is None:
-            empty = self.spark.createDataFrame([], self.schema)
+            empty = self.spark.createDataFrame([], self.schema if self.fmt == "avro" else "value string")
             current = self._write(empty)
         return current
 
-    def read(self) -> DataFrame:
-        current = self.current_path()
-        if current is None:
-            raise FileNotFoundError(f"no complete snapshot under {self.root}")
-        return read_avro(self.spark, current, self.schema)
+    def read(self, back: int = 0) -> DataFrame:
+        """The current version, or ``back`` versions before it (1 = the previous one)."""
+        done = self.complete_versions()
+        if len(done) <= back:
+            raise FileNotFoundError(f"no complete snapshot {back} versions back under {self.root}")
+        path = f"{self.root}/{done[-1 - back]}"
+        if self.fmt == "text":
+            return self.spark.read.text(path)
+        return read_avro(self.spark, path, self.schema)
 
     def _write(self, df: DataFrame) -> str:
         versions = self._all_versions()
         nxt = (int(versions[-1][1:]) + 1) if versions else 0
         path = f"{self.root}/v{nxt:06d}"
-        write_avro(df.select([f.name for f in self.schema.fields]), path, self.schema)
+        if self.fmt == "text":
+            df.select(df.columns[0]).write.text(path)
+        else:
+            write_avro(df.select([f.name for f in self.schema.fields]), path, self.schema)
         return path
 
     def commit(self, df: DataFrame) -> str:

@@ -92,3 +92,18 @@ def failing_checks(checked: DataFrame) -> DataFrame:
     """``path, failed``: the failed check names joined by ', ', for files that fail any."""
     names = F.array_compact(F.array(*[F.when(~F.col(c), F.lit(c)) for c in CHECKS]))
     return checked.select("path", F.array_join(names, ", ").alias("failed")).where(F.col("failed") != "")
+
+
+class DeliveryRejected(RuntimeError):
+    pass
+
+
+def validation_gate(verdicts: DataFrame) -> None:
+    """Stop before any write when any check of any file failed (all-or-nothing deliveries).
+
+    Only the failure count and a handful of examples reach the driver.
+    """
+    failed = verdicts.where(~F.col("passed"))
+    examples = [f"{r.path}: {r.check}" for r in failed.limit(5).collect()]
+    if examples:
+        raise DeliveryRejected(f"{failed.count()} failed checks, e.g. {examples}")

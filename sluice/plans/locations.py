@@ -213,3 +213,65 @@ def location_extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations of pull 2 that are new or changed since pull 1."""
     delta = record_delta(items(spark, data_dir, 2), items(spark, data_dir, 1))
     return delta.select("LocationId", "FacilityName")
+
+
+# One fixed search request per host: first page only, the largest page size the hosts allow.
+SEARCH_BODY = {"Page": 1, "PageSize": 6000}
+
+
+def http_extract(spark: SparkSession, hosts: str, make_client, path: str = "/search") -> DataFrame:
+    """Pull every host of a comma list once; ``response_id, fetch_run, host, status_code, body`` rows.
+
+    Hosts become rows and the calls run in ``mapInPandas`` (one client per
+    task), so many hosts are pulled in parallel and no reply passes through
+    the driver. Feed the result to ``reply_items``.
+    """
+    import json as _json
+
+    ship_library(spark)
+    host_rows = spark.createDataFrame([(hosts,)], "hosts string").select(
+        F.explode(F.split("hosts", ",")).alias("host")).where(F.trim("host") != "")
+
+    def call(batches):
+        client = make_client()
+        for pdf in batches:
+            out = []
+            for h in pdf["host"]:
+                url = f"https://{h.strip()}{path}"
+                try:
+                    status, body = client.fetch_json(url)
+                    out.append((h, status, _json.dumps(body)))
+                except Exception as e:  # a failed pull yields a reply without Results
+                    out.append((h, None, _json.dumps({"error": str(e)})))
+            yield pd.DataFrame(out, columns=["host", "status_code", "body"])
+
+    replies = host_rows.mapInPandas(call, "host string, status_code int, body string")
+    return replies.select(F.sha2("host", 256).alias("response_id"), F.lit(1).cast("bigint").alias("fetch_run"),
+                          "host", "status_code", "body")
+
+
+def run_location_extract_delta(spark: SparkSession, current_items: DataFrame, store_root: str,
+                               table: str, topic_path: str, batch_id: str) -> int:
+    """Rotate, load and publish one pull.
+
+    The quoted JSON lines of the pull are written as a new extract version
+    (so the version before it becomes the previous extract), the table is
+    replaced from the new version with an inferred schema, and every record
+    that is new or changed against the previous version is published.
+    """
+    from sluice.operators.snapshots import SnapshotStore
+    from sluice.sinks.messages import envelopes, publish
+    from sluice.sinks.tables import write_table
+
+    store = SnapshotStore(spark, store_root, None, fmt="text")
+    store.commit(quoted_records(current_items).select("record"))
+    write_table(spark.read.json(f"{store.current_path()}"), table, mode="overwrite")
+    current = store.read().select(F.col("value").alias("item"))
+    try:
+        previous = store.read(back=1).select(F.col("value").alias("item"))
+    except FileNotFoundError:
+        previous = spark.createDataFrame([], "item string")
+    delta = record_delta(current, previous)
+    rows = delta.join(canonical_records(current), ["canon", "LocationId", "FacilityName"], "left_semi")
+    publish(envelopes(rows, F.col("canon")), topic_path, batch_id)
+    return spark.read.parquet(topic_path).where(F.col("batch") == batch_id).count()

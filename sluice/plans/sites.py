@@ -203,3 +203,26 @@ SELECT {_COLS} FROM site_extracts WHERE extract_no = 2
 EXCEPT
 SELECT {_COLS} FROM site_extracts WHERE extract_no = 1
 """
+
+
+class EntityConfig:
+    """One synced entity: its record schema, store folder name and primary key."""
+
+    def __init__(self, name: str, schema: T.StructType, key: str):
+        self.name, self.schema, self.key = name, schema, key
+
+
+def cdc_sync(spark: SparkSession, store_root: str, entities: list[EntityConfig],
+             incoming: dict[str, DataFrame], table_root: str | None = None) -> dict[str, str]:
+    """Per configured entity: load its snapshot (creating an empty one), upsert the incoming
+    rows, commit a new version and refresh its table. Returns the new version per entity."""
+    versions = {}
+    for entity in entities:
+        store = SnapshotStore(spark, f"{store_root}/{entity.name}", entity.schema)
+        if entity.name in incoming:
+            versions[entity.name] = sync_snapshot(store, incoming[entity.name], entity.key)
+        else:
+            versions[entity.name] = store.bootstrap()
+        if table_root:
+            refresh_table(store, f"{table_root}/{entity.name}")
+    return versions

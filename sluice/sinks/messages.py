@@ -50,3 +50,12 @@ def publish_kafka(envelope_rows: DataFrame, servers: str, topic: str) -> None:
 
 def read_topic(spark, topic_path: str) -> DataFrame:
     return spark.read.parquet(topic_path)
+
+
+def rows_to_messages(df: DataFrame, source_name: str) -> DataFrame:
+    """Envelopes for whole rows: payload is the row plus SourceSystemName as UTF-8 JSON (nulls
+    written), attributes are the same fields as text."""
+    rows = df.withColumn("SourceSystemName", F.lit(source_name))
+    payload = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    attrs = F.create_map(*[x for c in rows.columns for x in (F.lit(c), F.col(c).cast("string"))])
+    return envelopes(rows, payload, attrs)

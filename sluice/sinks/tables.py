@@ -41,3 +41,14 @@ def computed_columns(df: DataFrame, columns: dict[str, tuple[str, Column]]) -> D
 def write_computed_table(df: DataFrame, columns: dict[str, tuple[str, Column]], target: str,
                          mode: str = "append") -> None:
     write_table(computed_columns(df, columns), target, mode)
+
+
+def stream_to_table(stream: DataFrame, table: str, checkpoint: str, available_now: bool = False):
+    """Continuously append a stream to a catalog table, resuming from the checkpoint."""
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.toTable(table)
+    if available_now:
+        query.awaitTermination()
+    return query
