@@ -1,13 +1,19 @@
 """Activity sessions: maximal runs of a key's events in which each event is less than
 ``gap`` after the previous one (events exactly ``gap`` apart start a new session).
 
-The batch form is exact and skew-proof. Events are first reduced to distinct
-(key, time) points with counts. Points are then ordered only inside
-(key, time bucket) partitions, and the facts that cross bucket borders (the
-last point and the last session start of each earlier bucket) come from a
-per-bucket table with one row per key and bucket. A key holding a large share
-of all events is therefore spread over as many tasks as it has buckets,
-instead of being sorted in one task.
+The batch form is exact and skew-proof, and scans its input once:
+
+1. Events are ordered only inside (key, time bucket) partitions. Events in the
+   last ``gap`` of a bucket are also copied into the next bucket as look-back
+   rows, so every event sees its predecessor when that predecessor is close
+   enough to matter, and whether it starts a session is decided locally.
+2. Each bucket's events collapse into fragments (runs without a start inside
+   them), at most one per session per bucket.
+3. Fragments of a key are ordered by time and take the start of the last
+   fragment that opens a session; sessions are then summed from fragments.
+
+A key holding a large share of all events is spread over as many tasks as it
+has buckets; only its fragments - one per session and bucket - meet in one task.
 """
 
 from __future__ import annotations
@@ -19,29 +25,35 @@ from pyspark.sql import functions as F
 def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 10,
                bucket_seconds: int = 3600) -> DataFrame:
     """``key, session_start, session_end, events`` where session_end is the last event plus the gap."""
+    if bucket_seconds < gap_seconds:
+        raise ValueError("the time bucket must be at least as long as the gap")
     gap = gap_seconds * 1_000_000
     bucket = bucket_seconds * 1_000_000
-    points = (events.select(key, F.unix_micros(F.col(ts)).alias("t"))
-              .groupBy(key, "t").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("b", F.floor(F.col("t") / bucket)))
-    in_bucket = Window.partitionBy(key, "b").orderBy("t")
-    by_bucket = Window.partitionBy(key).orderBy("b")
-    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-
-    points = points.withColumn("prev_in", F.lag("t").over(in_bucket))
-    last_of_bucket = (points.groupBy(key, "b").agg(F.max("t").alias("last_t"))
-                      .withColumn("prev_last", F.lag("last_t").over(by_bucket)))
-    points = points.join(last_of_bucket.select(key, "b", "prev_last"), [key, "b"])
-    prev = F.coalesce(F.col("prev_in"), F.col("prev_last"))
-    points = points.withColumn("is_start", prev.isNull() | ((F.col("t") - prev) >= gap))
-    start_so_far = F.max(F.when(F.col("is_start"), F.col("t"))).over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    points = points.withColumn("start_in", start_so_far)
-    carried = (points.groupBy(key, "b").agg(F.max(F.when(F.col("is_start"), F.col("t"))).alias("last_start"))
-               .withColumn("carry", F.last("last_start", ignorenulls=True).over(earlier)))
-    points = points.join(carried.select(key, "b", "carry"), [key, "b"])
-    points = points.withColumn("s", F.coalesce(F.col("start_in"), F.col("carry")))
-    sessions = points.groupBy(key, "s").agg(F.max("t").alias("last_t"), F.sum("n").alias("events"))
+    t = F.unix_micros(F.col(ts))
+    b = F.floor(t / bucket)
+    near_end = (t - b * bucket) >= (bucket - gap)
+    # (bucket, is real event): every event in its own bucket, plus a look-back copy in the next one.
+    copies = F.array(F.struct(b.alias("b"), F.lit(True).alias("real")),
+                     F.when(near_end, F.struct((b + 1).alias("b"), F.lit(False).alias("real"))))
+    rows = (events.select(F.col(key), t.alias("t"), F.explode(F.array_compact(copies)).alias("c"))
+            .select(key, "t", "c.b", "c.real"))
+
+    in_bucket = Window.partitionBy(key, "b").orderBy("t", "real")
+    prev = F.lag("t").over(in_bucket)
+    rows = rows.withColumn("starts", prev.isNull() | ((F.col("t") - prev) >= gap))
+    rows = rows.where("real").withColumn(
+        "frag", F.sum(F.col("starts").cast("int")).over(
+            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Fragment 0 holds the events before the bucket's first session start (a continuation);
+    # every later fragment begins with a start.
+    fragments = (rows.groupBy(key, "b", "frag")
+                 .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n"))
+                 .withColumn("opens", F.col("frag") > 0))
+
+    by_time = Window.partitionBy(key).orderBy("first_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fragments = fragments.withColumn(
+        "s", F.last(F.when(F.col("opens"), F.col("first_t")), ignorenulls=True).over(by_time))
+    sessions = fragments.groupBy(key, "s").agg(F.max("last_t").alias("last_t"), F.sum("n").alias("events"))
     return sessions.select(key, F.timestamp_micros("s").alias("session_start"),
                            F.timestamp_micros(F.col("last_t") + gap).alias("session_end"),
                            F.col("events").cast("bigint").alias("events"))

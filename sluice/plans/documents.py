@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import letter_words, trim_control
 from sluice.sinks.text import write_text
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_table, spread
 
 
 def words(texts: DataFrame, col: str = "text") -> DataFrame:
@@ -24,7 +24,7 @@ def words(texts: DataFrame, col: str = "text") -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each word across all document texts."""
-    docs = read_table(spark, data_dir, "documents").select("text")
+    docs = spread(read_table(spark, data_dir, "documents").select("text"))
     return words(docs).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

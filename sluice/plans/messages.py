@@ -35,7 +35,8 @@ def messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> Da
 
 
 def unique_messages(df: DataFrame) -> DataFrame:
-    """One row per message_id (redeliveries are identical rows); a partial aggregate."""
+    """One row per message_id (redeliveries are identical rows); a partial aggregate whose
+    shuffle also spreads the payload decoding that follows over all tasks."""
     return df.dropDuplicates(["message_id"])
 
 

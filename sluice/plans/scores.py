@@ -17,7 +17,7 @@ from sluice.functions.text import (comma_fields, field, is_int32_text, is_int64_
 from sluice.functions.timefmt import format_utc, utc_epoch_micros, utc_instant
 from sluice.sinks.tables import write_computed_table, write_table
 from sluice.sinks.text import write_labeled_text, write_windowed_text
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_table, spread
 
 RANGE_FORMAT = "%Y-%m-%d-%H-%M"  # start/stop bounds, yyyy-MM-dd-HH-mm in UTC
 DEFAULT_START = "1970-01-01-00-00"
@@ -25,23 +25,33 @@ DEFAULT_STOP = "2100-01-01-00-00"
 
 
 def parse_score_lines(lines: DataFrame, col: str = "line") -> DataFrame:
-    """Add ``valid, user, team, score, millis, n_fields`` to a frame of raw lines."""
-    arr = comma_fields(F.col(col))
-    score_text = trim_control(field(arr, 2))
-    millis_text = trim_control(field(arr, 3))
-    valid = (F.size(arr) >= 4) & is_int32_text(score_text) & is_int64_text(millis_text)
-    return (lines
-            .withColumn("n_fields", F.size(arr))
-            .withColumn("valid", valid)
-            .withColumn("user", F.when(valid, trim_control(field(arr, 0))))
-            .withColumn("team", F.when(valid, trim_control(field(arr, 1))))
-            .withColumn("score", F.when(valid, score_text.cast("int")))
-            .withColumn("millis", F.when(valid, millis_text.cast("bigint"))))
+    """Add ``valid, user, team, score, millis, n_fields`` to a frame of raw lines.
+
+    The split and the trimmed number fields are computed once as columns and
+    then referenced, so each line is split and trimmed a single time.
+    """
+    arr = lines.withColumn("_f", comma_fields(F.col(col)))
+    arr = (arr.withColumn("n_fields", F.size("_f"))
+           .withColumn("_s", trim_control(field(F.col("_f"), 2)))
+           .withColumn("_m", trim_control(field(F.col("_f"), 3))))
+    valid = (F.col("n_fields") >= 4) & is_int32_text(F.col("_s")) & is_int64_text(F.col("_m"))
+    arr = arr.withColumn("valid", valid)
+    return (arr
+            .withColumn("user", F.when(F.col("valid"), trim_control(field(F.col("_f"), 0))))
+            .withColumn("team", F.when(F.col("valid"), trim_control(field(F.col("_f"), 1))))
+            .withColumn("score", F.when(F.col("valid"), F.col("_s").cast("int")))
+            .withColumn("millis", F.when(F.col("valid"), F.col("_m").cast("bigint")))
+            .drop("_f", "_s", "_m"))
+
+
+def score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw line texts, spread over all cores when the table is a single small split."""
+    return spread(read_table(spark, data_dir, "score_lines").select("line"))
 
 
 def valid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid score events: ``user, team, score, millis`` (repeated rows kept)."""
-    parsed = parse_score_lines(read_table(spark, data_dir, "score_lines").select("line"))
+    parsed = parse_score_lines(score_lines(spark, data_dir))
     return parsed.where("valid").select("user", "team", "score", "millis")
 
 
@@ -62,7 +72,7 @@ def team_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_total(spark, data_dir, key, out_dir):
     obs = Observation(f"{key}_score_lines")
-    parsed = parse_score_lines(read_table(spark, data_dir, "score_lines").select("line"))
+    parsed = parse_score_lines(score_lines(spark, data_dir))
     parsed = parsed.observe(obs, F.count_if(F.col("valid")).alias("valid_lines"),
                             F.count_if(~F.col("valid")).alias("invalid_lines"))
     totals = sum_by_key(parsed.where("valid"), key)
@@ -107,7 +117,7 @@ def run_hourly_team_score(spark: SparkSession, data_dir: str, out_dir: str,
     line count is observed during the first write.
     """
     obs = Observation("hourly_score_lines")
-    parsed = parse_score_lines(read_table(spark, data_dir, "score_lines").select("line"))
+    parsed = parse_score_lines(score_lines(spark, data_dir))
     parsed = parsed.observe(obs, F.count_if(~F.col("valid")).alias("invalid_lines"))
     totals = hourly_team_totals(parsed.where("valid"), start, stop).persist()
     try:
@@ -132,7 +142,7 @@ def reject_score_lines(spark: SparkSession, data_dir: str, run_id: str = "run-00
                        source: str = "score_lines",
                        run_time: str = "2024-04-01 00:00:00") -> DataFrame:
     """One reject row per invalid score line (repeats included), with run id, source and reason."""
-    parsed = parse_score_lines(read_table(spark, data_dir, "score_lines").select("line"))
+    parsed = parse_score_lines(score_lines(spark, data_dir))
     return parsed.where(~F.col("valid")).select(
         pipe_record(F.col("line")).alias("reject_record"),
         F.lit(run_id).alias("run_id"),

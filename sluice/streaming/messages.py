@@ -82,8 +82,7 @@ def run_windowed_word_count(spark: SparkSession, data_dir: str, root: str, minut
 
 def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of review texts per 10-minute publish-time window, computed as a stream."""
-    root = run_folder(spark, "windowed_word_count")
-    return run_windowed_word_count(spark, data_dir, root, text_path=f"{root}/windows")
+    return run_windowed_word_count(spark, data_dir, run_folder(spark, "windowed_word_count"))
 
 
 def run_ingest_json_stream(spark: SparkSession, data_dir: str, root: str,

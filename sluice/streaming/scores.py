@@ -111,18 +111,17 @@ def _early_sessions(gap_us: int):
             return
         sessions = [tuple(s) for s in zip(*state.get)] if state.exists else []
         times = sorted(t for pdf in batches for t in (pdf["millis"].astype("int64") * 1000).tolist())
-        touched = set()
-        for t in times:
-            merged = (t, t, 1)
-            keep = []
-            for s in sessions:
-                if s[0] - gap_us < merged[1] and merged[0] - gap_us < s[1]:
-                    merged = (min(s[0], merged[0]), max(s[1], merged[1]), s[2] + merged[2])
-                else:
-                    keep.append(s)
-            sessions = sorted(keep + [merged])
-            touched.add(merged[0])
-        touched_now = [s for s in sessions if any(s[0] <= x <= s[1] for x in touched)]
+        # One sweep over open sessions and new events, both as (start, last, count, new?) by start.
+        spans = sorted([(s[0], s[1], s[2], False) for s in sessions] + [(t, t, 1, True) for t in times])
+        merged = []
+        for start, last, count, fresh in spans:
+            if merged and start < merged[-1][1] + gap_us:
+                m = merged[-1]
+                merged[-1] = (m[0], max(m[1], last), m[2] + count, m[3] or fresh)
+            else:
+                merged.append((start, last, count, fresh))
+        sessions = [m[:3] for m in merged]
+        touched_now = [m[:3] for m in merged if m[3]]
         if touched_now:
             yield _rows(user, touched_now, gap_us, False)
         _store(state, sessions, gap_us)

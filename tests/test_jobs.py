@@ -226,3 +226,41 @@ def test_word_count_text_and_counters(spark, data_root, tmp_path):
     df, obs = documents.debugging_word_count_with_counters(spark, data_dir)
     df.collect()
     assert obs.get["matched_words"] == 2
+
+
+def test_multi_entity_sync(spark, data_root, tmp_path):
+    from sluice.plans.sites import EntityConfig, SITE_SCHEMA, cdc_sync, extract
+    from pyspark.sql import types as T
+    data_dir = os.path.join(data_root, "odd")
+    users = T.StructType([T.StructField(c, T.StringType()) for c in ["id", "Name", "ts"]])
+    incoming = {"sites": extract(spark, data_dir, 1),
+                "users": spark.createDataFrame([("10", "A", "11")], users)}
+    entities = [EntityConfig("sites", SITE_SCHEMA, "site_id"), EntityConfig("users", users, "id"),
+                EntityConfig("empty", users, "id")]
+    cdc_sync(spark, str(tmp_path / "store"), entities, incoming, str(tmp_path / "tables"))
+    assert spark.read.parquet(str(tmp_path / "tables" / "users")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "tables" / "empty")).count() == 0
+    cdc_sync(spark, str(tmp_path / "store"), entities, {"users": spark.createDataFrame([("10", "B", "9")], users)},
+             str(tmp_path / "tables"))
+    assert [r.Name for r in spark.read.parquet(str(tmp_path / "tables" / "users")).collect()] == ["B"]
+
+
+def test_extract_rotation_publishes_the_delta(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    store, table, topic = str(tmp_path / "extracts"), str(tmp_path / "current"), str(tmp_path / "topic")
+    first = locations.run_location_extract_delta(spark, locations.items(spark, data_dir, 1), store, table, topic, "1")
+    assert first == spark.read.parquet(table).count() or first > 0
+    second = locations.run_location_extract_delta(spark, locations.items(spark, data_dir, 2), store, table, topic, "2")
+    assert second == locations.location_extract_delta(spark, data_dir).count()
+
+
+def test_http_extract_with_a_made_up_client(spark):
+    class Client:
+        def fetch_json(self, url):
+            if "down" in url:
+                raise OSError("unreachable")
+            return 200, {"Page": 1, "Results": [{"LocationId": 1}, {"LocationId": 2}]}
+
+    replies = locations.http_extract(spark, "a.test,down.test,b.test", Client)
+    items = locations.reply_items(replies)
+    assert replies.count() == 3 and items.count() == 4

@@ -120,7 +120,7 @@ def _brute_sessions(events, gap_us):
     return sorted(out)
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 7, 3600])
+@pytest.mark.parametrize("bucket_seconds", [10, 17, 3600])
 def test_sessions_match_brute_force(spark, bucket_seconds):
     rng = random.Random(7)
     # A hot user with many events, exact-gap neighbours and repeated timestamps.
@@ -133,3 +133,42 @@ def test_sessions_match_brute_force(spark, bucket_seconds):
     got = sorted((r[0], r[1], r[2], r[3]) for r in got.select(
         "user", F.unix_micros("session_start"), F.unix_micros("session_end"), "events").collect())
     assert got == _brute_sessions(events, 10_000_000)
+
+
+def test_cogroup_keeps_both_sides(spark):
+    from sluice.operators.relational import cogroup
+    left = spark.createDataFrame([("line1", "a"), ("line2", "b"), ("line3", "c"), ("line4", "d")], "k string, value string")
+    right = spark.createDataFrame([("line1", "x"), ("site2", "y"), ("site3", "z"), ("line1", "w")], "k string, value string")
+    got = {r.k: (r.left, r.right) for r in cogroup(left, right, "k").collect()}
+    assert len(got) == 6 and got["line1"] == (["a"], ["w", "x"]) and got["site2"] == ([], ["y"])
+
+
+def test_parse_timestamps_tries_each_form(spark):
+    from sluice.functions.timefmt import parse_timestamps
+    df = spark.createDataFrame([("2024-03-01-10-20",), ("2024/03/01 10:20:00",), ("20240301102000",),
+                                ("2024-03-01 10:20:00.000 UTC",), ("n/a",)], "s string")
+    got = [r[0] for r in df.select(F.date_format(parse_timestamps(F.col("s")), "yyyy-MM-dd HH:mm")).collect()]
+    assert got == ["2024-03-01 10:20"] * 4 + [None]
+
+
+def test_rows_to_messages_keep_nulls(spark):
+    import json
+    from sluice.sinks.messages import rows_to_messages
+    df = spark.createDataFrame([("r1", None)], "row string, other string")
+    env = rows_to_messages(df, "src").first()
+    assert json.loads(bytes(env.data).decode("utf-8")) == {"row": "r1", "other": None, "SourceSystemName": "src"}
+    assert env.attributes["SourceSystemName"] == "src" and env.attributes["other"] is None
+
+
+def test_validation_gate_stops_on_failure(spark):
+    from sluice.operators.validation import DeliveryRejected, validation_gate
+    ok = spark.createDataFrame([("p", "exists", True)], "path string, check string, passed boolean")
+    validation_gate(ok)
+    with pytest.raises(DeliveryRejected):
+        validation_gate(ok.unionByName(spark.createDataFrame([("q", "header", False)], ok.schema)))
+
+
+def test_sessions_need_buckets_at_least_one_gap_long(spark):
+    df = spark.createDataFrame([("u", 0)], "user string, t long").withColumn("ts", F.timestamp_seconds("t"))
+    with pytest.raises(ValueError):
+        sessionize(df, "user", "ts", 10, 5)
