@@ -17,7 +17,7 @@ from sluice.functions.text import (comma_fields, field, is_int32_text, is_int64_
 from sluice.functions.timefmt import format_utc, utc_epoch_micros, utc_instant
 from sluice.sinks.tables import write_computed_table, write_table
 from sluice.sinks.text import write_labeled_text, write_windowed_text
-from sluice.sources.tables import read_table, spread
+from sluice.sources.tables import read_table
 
 RANGE_FORMAT = "%Y-%m-%d-%H-%M"  # start/stop bounds, yyyy-MM-dd-HH-mm in UTC
 DEFAULT_START = "1970-01-01-00-00"
@@ -28,7 +28,10 @@ def parse_score_lines(lines: DataFrame, col: str = "line") -> DataFrame:
     """Add ``valid, user, team, score, millis, n_fields`` to a frame of raw lines.
 
     The split and the trimmed number fields are computed once as columns and
-    then referenced, so each line is split and trimmed a single time.
+    then referenced, so each line is split and trimmed a single time. The
+    parsed row is emitted through a one-row ``inline``: filters on parsed
+    fields cannot be pushed below a generator, so they test the parsed values
+    instead of repeating the parsing inside the filter.
     """
     arr = lines.withColumn("_f", comma_fields(F.col(col)))
     arr = (arr.withColumn("n_fields", F.size("_f"))
@@ -36,17 +39,18 @@ def parse_score_lines(lines: DataFrame, col: str = "line") -> DataFrame:
            .withColumn("_m", trim_control(field(F.col("_f"), 3))))
     valid = (F.col("n_fields") >= 4) & is_int32_text(F.col("_s")) & is_int64_text(F.col("_m"))
     arr = arr.withColumn("valid", valid)
-    return (arr
-            .withColumn("user", F.when(F.col("valid"), trim_control(field(F.col("_f"), 0))))
-            .withColumn("team", F.when(F.col("valid"), trim_control(field(F.col("_f"), 1))))
-            .withColumn("score", F.when(F.col("valid"), F.col("_s").cast("int")))
-            .withColumn("millis", F.when(F.col("valid"), F.col("_m").cast("bigint")))
-            .drop("_f", "_s", "_m"))
+    parsed = (arr
+              .withColumn("user", F.when(F.col("valid"), trim_control(field(F.col("_f"), 0))))
+              .withColumn("team", F.when(F.col("valid"), trim_control(field(F.col("_f"), 1))))
+              .withColumn("score", F.when(F.col("valid"), F.col("_s").cast("int")))
+              .withColumn("millis", F.when(F.col("valid"), F.col("_m").cast("bigint")))
+              .drop("_f", "_s", "_m"))
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw line texts, spread over all cores when the table is a single small split."""
-    return spread(read_table(spark, data_dir, "score_lines").select("line"))
+    """The raw line texts (only the ``line`` column is read)."""
+    return read_table(spark, data_dir, "score_lines").select("line")
 
 
 def valid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
