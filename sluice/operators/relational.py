@@ -160,3 +160,13 @@ def row_to_map(df: DataFrame, columns: list[str] | None = None) -> Column:
     """The row (or the listed columns) as a text-to-text map; null values stay null."""
     columns = columns or df.columns
     return F.create_map(*[x for c in columns for x in (F.lit(c), F.col(c).cast("string"))])
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator so later filters test the computed columns.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expressions, so a filter on a parsed field would parse the row again.
+    Filters are not pushed below a generator; one row in gives one row out.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from sluice.functions.json import is_json_object, json_type, number_field, parse_object, string_field, utf8_text
 from sluice.functions.text import letter_words
 from sluice.operators.audit import error_event_rows
+from sluice.operators.relational import computed_once
 from sluice.session import ship_library
 from sluice.sources.tables import read_table
 
@@ -42,7 +43,8 @@ def unique_messages(df: DataFrame) -> DataFrame:
 
 def decode(df: DataFrame) -> DataFrame:
     """Adds ``text`` (valid UTF-8 or null) and ``payload`` (VARIANT when a JSON object, else null)."""
-    return df.withColumn("text", utf8_text(F.col("data"))).withColumn("payload", parse_object(F.col("text")))
+    decoded = df.withColumn("text", utf8_text(F.col("data"))).withColumn("payload", parse_object(F.col("text")))
+    return computed_once(decoded)
 
 
 # ------------------------------------------------------------------ reviews
@@ -54,9 +56,8 @@ def review_rows(decoded: DataFrame) -> DataFrame:
     """
     url = string_field(F.col("payload"), "$.url")
     positive = F.coalesce(string_field(F.col("payload"), "$.review") == "positive", F.lit(False))
-    return (decoded.select(url.alias("url"), F.when(positive, 1.0).otherwise(0.0).alias("score"),
-                           "publish_time", "message_id")
-            .where(F.col("url").isNotNull()))
+    return computed_once(decoded.select(url.alias("url"), F.when(positive, 1.0).otherwise(0.0).alias("score"),
+                                        "publish_time", "message_id")).where(F.col("url").isNotNull())
 
 
 def review_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import (comma_fields, field, is_int32_text, is_int64_text,
                                    pipe_record, trim_control)
+from sluice.operators.relational import computed_once
 from sluice.functions.timefmt import format_utc, utc_epoch_micros, utc_instant
 from sluice.sinks.tables import write_computed_table, write_table
 from sluice.sinks.text import write_labeled_text, write_windowed_text
@@ -45,7 +46,7 @@ def parse_score_lines(lines: DataFrame, col: str = "line") -> DataFrame:
               .withColumn("score", F.when(F.col("valid"), F.col("_s").cast("int")))
               .withColumn("millis", F.when(F.col("valid"), F.col("_m").cast("bigint")))
               .drop("_f", "_s", "_m"))
-    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
+    return computed_once(parsed)
 
 
 def score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
