@@ -40,3 +40,11 @@ TIMESTAMP_PATTERNS = ["yyyy-MM-dd-HH-mm", "yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:
 def parse_timestamps(c: Column, patterns: list[str] | None = None) -> Column:
     """The first pattern that parses wins; text no pattern fits gives null."""
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(p)) for p in (patterns or TIMESTAMP_PATTERNS)])
+
+
+def format_in_zone(spark: SparkSession, ts: Column, pattern: str, zone: str = "UTC") -> Column:
+    """Render a timestamp as wall time in ``zone`` with a datetime pattern (``uuuu`` is written ``yyyy``)."""
+    session_zone = spark.conf.get("spark.sql.session.timeZone")
+    wall = F.from_utc_timestamp(F.to_utc_timestamp(ts, session_zone), zone) if zone != "UTC" \
+        else F.to_utc_timestamp(ts, session_zone)
+    return F.date_format(wall, pattern.replace("uuuu", "yyyy"))

@@ -73,3 +73,28 @@ def error_event_rows(df: DataFrame, run_id: str, error_id: Column, event_time: C
                      event_time.cast("timestamp").alias("Error_Event_Timestamp"),
                      F.lit(component).alias("Component"), error_type.alias("Error_Type"),
                      description.alias("Error_Description"), message.alias("Error_Message"))
+
+
+NOT_APPLICABLE = "notapplicable"
+
+
+def audit_counts(df: DataFrame, stage: str, count_column: str, target: str, run_id: str, run_time: str,
+                 job_name: str, src_system_name: str) -> DataFrame:
+    """One audit row for ``stage`` carrying the row count of ``df`` in ``count_column``.
+
+    ``count_column`` is processed_records or valid_records; NotApplicable (any
+    case) for the column leaves the count out, and for the target leaves the
+    target table name empty. The count is one aggregate over ``df``.
+    """
+    counts = df.agg(F.count(F.lit(1)).alias("n"))
+    keep = count_column.lower() != NOT_APPLICABLE
+    counts = counts.select(
+        (F.col("n") if keep and count_column == "processed_records" else F.lit(None)).cast("bigint")
+        .alias("processed_records"),
+        (F.col("n") if keep and count_column == "valid_records" else F.lit(None)).cast("bigint")
+        .alias("valid_records"))
+    rows = audit_rows(counts, [stage], run_id, run_time, job_name, src_system_name,
+                      None if target.lower() == NOT_APPLICABLE else target)
+    if AUDIT_STAGES[stage][0] == "Running":
+        rows = rows.withColumn("invalid_records", F.lit(None).cast("bigint"))
+    return rows

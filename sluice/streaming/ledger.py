@@ -36,10 +36,16 @@ class Ledger:
     def first_seen(self, df: DataFrame, batch_id: int, key: str = "message_id",
                    time_col: str = "publish_time") -> DataFrame:
         """Rows whose key no earlier batch has seen (one per key); records them as seen."""
-        fresh = df.withColumn("_day", F.to_date(time_col)).dropDuplicates([key])
+        batch = df.withColumn("_day", F.to_date(time_col)).dropDuplicates([key]).persist()
         seen = self.read("seen", before=batch_id)
+        fresh = batch
         if seen is not None:
-            fresh = fresh.join(seen.select("_day", key), ["_day", key], "left_anti")
+            # Redeliveries repeat the publish time, so only the batch's days can hold them;
+            # the day list (a handful of dates) prunes the seen table to those partitions.
+            days = [r["_day"] for r in batch.select("_day").distinct().collect()]
+            seen = seen.where(F.col("_day").isin(days)) if days else seen.limit(0)
+            fresh = batch.join(seen.select("_day", key), ["_day", key], "left_anti")
         fresh = fresh.persist()
-        self.write(fresh.select(key, "_day"), "seen", batch_id)
+        self.write(fresh.select(key, "_day"), "seen", batch_id, extra_partitions=("_day",))
+        batch.unpersist()
         return fresh.drop("_day")
