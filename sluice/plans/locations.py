@@ -275,3 +275,16 @@ def run_location_extract_delta(spark: SparkSession, current_items: DataFrame, st
     rows = delta.join(canonical_records(current), ["canon", "LocationId", "FacilityName"], "left_semi")
     publish(envelopes(rows, F.col("canon")), topic_path, batch_id)
     return spark.read.parquet(topic_path).where(F.col("batch") == batch_id).count()
+
+
+def run_rows_to_typed(spark: SparkSession, data_dir: str, table: str, bad_rows: str) -> None:
+    """Write the typed rows to a table and the rejected items, with their reason, to a bad-rows output."""
+    from sluice.sinks.tables import write_table
+    good, bad = typed_locations(items(spark, data_dir))
+    write_table(good, table, mode="overwrite")
+    write_table(bad, bad_rows, mode="overwrite")
+
+
+def run_extract_results_ndjson(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write every reply item as one quoted JSON line."""
+    write_ndjson(extract_results_ndjson(spark, data_dir), path)

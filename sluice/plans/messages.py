@@ -328,3 +328,9 @@ SELECT 'run-0001' AS Run_ID, message_id AS Error_ID, publish_time AS Error_Event
   substring(coalesce(t, hex(data)), 1, 200) AS Error_Message
 FROM e WHERE et IS NOT NULL
 """
+
+
+def run_error_events(spark: SparkSession, data_dir: str, table: str, run_id: str = RUN_ID) -> None:
+    """Append the decode failures to the error events table."""
+    from sluice.sinks.tables import write_table
+    write_table(error_events(spark, data_dir, run_id), table, mode="append")

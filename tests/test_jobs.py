@@ -264,3 +264,28 @@ def test_http_extract_with_a_made_up_client(spark):
     replies = locations.http_extract(spark, "a.test,down.test,b.test", Client)
     items = locations.reply_items(replies)
     assert replies.count() == 3 and items.count() == 4
+
+
+def test_side_outputs_round_trip(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    masterdata.run_credential_routing(spark, data_dir, str(tmp_path / "routes"))
+    routes = sorted(os.path.basename(p) for p in glob.glob(str(tmp_path / "routes" / "route=*")))
+    assert routes == ["route=CDSCSR", "route=DEA", "route=StateProfLicense"]
+    assert spark.read.parquet(str(tmp_path / "routes")).count() == masterdata.credential_routing(spark, data_dir).count()
+
+    locations.run_rows_to_typed(spark, data_dir, str(tmp_path / "typed"), str(tmp_path / "bad"))
+    n_items = locations.items(spark, data_dir).count()
+    assert spark.read.parquet(str(tmp_path / "typed")).count() + spark.read.parquet(str(tmp_path / "bad")).count() == n_items
+
+    locations.run_extract_results_ndjson(spark, data_dir, str(tmp_path / "ndjson"))
+    back = spark.read.json(str(tmp_path / "ndjson"))
+    assert back.count() == n_items
+
+    messages.run_error_events(spark, data_dir, str(tmp_path / "errors"))
+    messages.run_error_events(spark, data_dir, str(tmp_path / "errors"))
+    assert spark.read.parquet(str(tmp_path / "errors")).count() == 2 * messages.error_events(spark, data_dir).count()
+
+    sites.run_site_extract_delta(spark, data_dir, str(tmp_path / "topic"))
+    payloads = [json.loads(bytes(r.data).decode("utf-8")) for r in spark.read.parquet(str(tmp_path / "topic")).collect()]
+    assert len(payloads) == sites.site_extract_delta(spark, data_dir).count()
+    assert all(len(p) == 26 for p in payloads)  # null fields are written, not dropped
