@@ -25,15 +25,18 @@ from sluice.streaming.runner import run_foreach_batch, table_stream
 ENRICHED = "message_id string, url string, id int, error string"
 
 
-def enrich(rows: DataFrame, make_transport: Callable[[], Transport]) -> DataFrame:
+def enrich(rows: DataFrame, make_transport: Callable[[], Transport], concurrency: int = 16) -> DataFrame:
     """``message_id, url`` rows -> ``message_id, url, id, error`` with one call per row."""
     def call(batches):
+        from concurrent.futures import ThreadPoolExecutor
         transport = make_transport()
-        for pdf in batches:
-            results = [transport(u) for u in pdf["url"]]
-            yield pd.DataFrame({"message_id": pdf["message_id"], "url": pdf["url"],
-                                "id": pd.array([r[0] for r in results], dtype="Int32"),
-                                "error": [r[1] for r in results]})
+        # Calls wait on the network, so each task keeps several in flight; order is preserved.
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            for pdf in batches:
+                results = list(pool.map(transport, pdf["url"]))
+                yield pd.DataFrame({"message_id": pdf["message_id"], "url": pdf["url"],
+                                    "id": pd.array([r[0] for r in results], dtype="Int32"),
+                                    "error": [r[1] for r in results]})
     return rows.select("message_id", "url").mapInPandas(call, ENRICHED)
 
 

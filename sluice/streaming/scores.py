@@ -94,6 +94,7 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EARLY_SCHEMA = "user string, session_start timestamp, session_end timestamp, events bigint, final boolean"
+_EARLY_OUT = "user string, start_us bigint, end_us bigint, events bigint, final boolean"
 _STATE_SCHEMA = "starts array<bigint>, lasts array<bigint>, counts array<bigint>"
 
 
@@ -129,10 +130,10 @@ def _early_sessions(gap_us: int):
 
 
 def _rows(user, sessions, gap_us, final):
-    return pd.DataFrame({"user": [user] * len(sessions),
-                         "session_start": pd.to_datetime([s[0] for s in sessions], unit="us", utc=True),
-                         "session_end": pd.to_datetime([s[1] + gap_us for s in sessions], unit="us", utc=True),
-                         "events": [s[2] for s in sessions], "final": [final] * len(sessions)})
+    # Times leave Python as epoch microseconds and become timestamps in Spark.
+    return pd.DataFrame({"user": [user] * len(sessions), "start_us": [s[0] for s in sessions],
+                         "end_us": [s[1] + gap_us for s in sessions], "events": [s[2] for s in sessions],
+                         "final": [final] * len(sessions)})
 
 
 def _store(state: GroupState, sessions, gap_us):
@@ -156,7 +157,9 @@ def run_session_early_results(spark: SparkSession, data_dir: str, root: str, gap
     events = (score_event_stream(spark, data_dir, max_files)
               .withWatermark("event_time", f"{lateness_seconds} seconds").select("user", "millis", "event_time"))
     results = events.groupBy("user").applyInPandasWithState(
-        _early_sessions(gap_us), EARLY_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        _early_sessions(gap_us), _EARLY_OUT, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    results = results.select("user", F.timestamp_micros("start_us").alias("session_start"),
+                             F.timestamp_micros("end_us").alias("session_end"), "events", "final")
     ledger = Ledger(spark, f"{root}/ledger")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
