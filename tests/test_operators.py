@@ -172,3 +172,32 @@ def test_sessions_need_buckets_at_least_one_gap_long(spark):
     df = spark.createDataFrame([("u", 0)], "user string, t long").withColumn("ts", F.timestamp_seconds("t"))
     with pytest.raises(ValueError):
         sessionize(df, "user", "ts", 10, 5)
+
+
+def test_audit_counts_and_not_applicable(spark):
+    from sluice.operators.audit import audit_counts
+    df = spark.range(7)
+    row = audit_counts(df, "countEntry", "valid_records", "NotApplicable", "r", "2024-04-01 00:00:00",
+                       "job", "src").first()
+    assert (row.valid_records, row.processed_records, row.target_tablename) == (7, None, None)
+    row = audit_counts(df, "PubsubCountEntry", "NOTAPPLICABLE", "tbl", "r", "2024-04-01 00:00:00", "job", "src").first()
+    assert (row.valid_records, row.processed_records, row.target_tablename) == (None, None, "tbl")
+
+
+def test_format_in_zone(spark):
+    from sluice.functions.timefmt import format_in_zone, utc_instant
+    df = spark.range(1).select(utc_instant("2024-03-10 12:00:00").alias("ts"))
+    got = df.select(format_in_zone(spark, F.col("ts"), "uuuu/MM/dd HH:mm:ss"),
+                    format_in_zone(spark, F.col("ts"), "yyyy-MM-dd HH:mm", "America/Los_Angeles")).first()
+    assert tuple(got) == ("2024/03/10 12:00:00", "2024-03-10 05:00")
+
+
+def test_load_ndjson_appends_or_replaces(spark, tmp_path):
+    from sluice.sources.tables import load_ndjson
+    (tmp_path / "a.json").write_text('{"x": 1, "y": "a"}\n{"x": 2}\n')
+    target = str(tmp_path / "t")
+    load_ndjson(spark, str(tmp_path / "a.json"), target, "append")
+    load_ndjson(spark, str(tmp_path / "a.json"), target, "append")
+    assert spark.read.parquet(target).count() == 4
+    load_ndjson(spark, str(tmp_path / "a.json"), target, "overwrite")
+    assert spark.read.parquet(target).count() == 2

@@ -90,3 +90,20 @@ def test_early_session_results_end_with_the_batch_sessions(spark, tmp_path):
     assert batch.count() == 5
     sessions = score_streams.run_session_windows(spark, str(data), str(tmp_path / "run2"))
     assert _bag(sessions) == _bag(batch.select("user", "session_start", "session_end", "events"))
+
+
+def test_topic_round_trip_and_stream_to_table(spark, tmp_path):
+    from sluice.sinks.messages import envelopes, publish
+    from sluice.sinks.tables import stream_to_table
+    from sluice.sources.messages import read_messages
+    # Made-up payloads published to a topic folder, then read back as a stream into a table.
+    rows = spark.createDataFrame([("m1", '{"a": 1}'), ("m2", "plain text")], "id string, body string")
+    topic = str(tmp_path / "topic")
+    publish(envelopes(rows, F.col("body"), message_id=F.col("id")), topic, 0)
+    stream = read_messages(spark, topic).select("message_id", F.col("data").cast("string").alias("text"))
+    stream_to_table(stream, "relayed_stream", str(tmp_path / "ckpt"), available_now=True)
+    assert sorted(tuple(r) for r in spark.table("relayed_stream").collect()) == [("m1", '{"a": 1}'), ("m2", "plain text")]
+    publish(envelopes(rows.where("id = 'm2'"), F.col("body"), message_id=F.lit("m3")), topic, 1)
+    stream_to_table(read_messages(spark, topic).select("message_id", F.col("data").cast("string").alias("text")),
+                    "relayed_stream", str(tmp_path / "ckpt"), available_now=True)
+    assert spark.table("relayed_stream").count() == 3  # resumed: only the new batch was added
