@@ -57,3 +57,27 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 10,
     return sessions.select(key, F.timestamp_micros("s").alias("session_start"),
                            F.timestamp_micros(F.col("last_t") + gap).alias("session_end"),
                            F.col("events").cast("bigint").alias("events"))
+
+
+def merge_session_runs(runs: DataFrame, key: str, gap_seconds: int = 10) -> DataFrame:
+    """Merge session runs computed on separate slices of events (for example one per micro-batch).
+
+    ``runs`` has ``key, first_us, last_us, n``: each run's events are less than
+    the gap apart. Runs of a key are swept in start order; a run opens a new
+    session when it starts at least one gap after every earlier run has ended,
+    otherwise it joins the running session. The result equals sessionizing
+    all the events at once. Runs are summaries (one per session and slice), so
+    this sorts far fewer rows than there were events.
+    """
+    gap = gap_seconds * 1_000_000
+    earlier = Window.partitionBy(key).orderBy("first_us", "last_us").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(key).orderBy("first_us", "last_us").rowsBetween(Window.unboundedPreceding,
+                                                                               Window.currentRow)
+    reach = F.max("last_us").over(earlier)
+    opens = reach.isNull() | ((F.col("first_us") - reach) >= gap)
+    marked = runs.withColumn("opens", opens)
+    marked = marked.withColumn("s", F.last(F.when(F.col("opens"), F.col("first_us")), ignorenulls=True).over(upto))
+    sessions = marked.groupBy(key, "s").agg(F.max("last_us").alias("last_us"), F.sum("n").alias("events"))
+    return sessions.select(key, F.timestamp_micros("s").alias("session_start"),
+                           F.timestamp_micros(F.col("last_us") + gap).alias("session_end"),
+                           F.col("events").cast("bigint").alias("events"))

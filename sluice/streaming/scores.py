@@ -30,33 +30,29 @@ def run_session_windows(spark: SparkSession, data_dir: str, root: str, gap_secon
                         max_files: int | None = None) -> DataFrame:
     """Sessions per user as a stream; no line is dropped as late.
 
-    Spark's session windows merge sessions that touch, so the window is given
-    the gap minus one microsecond (events exactly one gap apart stay apart)
-    and the microsecond is added back to the end. The aggregation runs in
-    complete mode - nothing is evicted, so late lines still join their
-    sessions - and each micro-batch replaces the sessions table with the
-    current result.
+    Each micro-batch sessionizes its own events (the skew-proof batch plan)
+    and appends those runs to the ledger, keyed by batch id; the sessions are
+    the runs merged on read. Per-trigger work is bounded by the batch, nothing
+    is kept in executor state, a late line simply joins or bridges runs when
+    merged, and a replayed batch replaces its own runs.
     """
-    gap_us = gap_seconds * 1_000_000 - 1
+    from sluice.operators.sessions import merge_session_runs, sessionize
+
     events = score_event_stream(spark, data_dir, max_files)
-    sessions = (events.groupBy("user", F.session_window("event_time", f"{gap_us} microseconds").alias("w"))
-                .agg(F.count(F.lit(1)).alias("events")))
-    target = f"{root}/sessions"
+    ledger = Ledger(spark, f"{root}/ledger")
+    gap = gap_seconds * 1_000_000
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("user", F.col("w.start").alias("session_start"),
-                      (F.col("w.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-                      F.col("events").cast("bigint").alias("events"))
-         .write.mode("overwrite").parquet(target))
-
-    conf = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-    previous = spark.conf.get(conf, "false")
-    spark.conf.set(conf, "true")  # merge sessions on each executor before the shuffle
-    try:
-        run_foreach_batch(sessions, handler, f"{root}/checkpoint", output_mode="complete")
-    finally:
-        spark.conf.set(conf, previous)
-    return spark.read.parquet(target)
+        runs = sessionize(batch, "user", "event_time", gap_seconds).select(
+            "user", F.unix_micros("session_start").alias("first_us"),
+            (F.unix_micros("session_end") - gap).alias("last_us"), F.col("events").alias("n"))
+        ledger.write(runs, "session_runs", batch_id)
+
+    run_foreach_batch(events, handler, f"{root}/checkpoint")
+    runs = ledger.read("session_runs")
+    if runs is None:
+        return spark.createDataFrame([], "user string, session_start timestamp, session_end timestamp, events bigint")
+    return merge_session_runs(runs.drop("batch_id"), "user", gap_seconds)
 
 
 def session_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,3 +107,16 @@ def test_topic_round_trip_and_stream_to_table(spark, tmp_path):
     stream_to_table(read_messages(spark, topic).select("message_id", F.col("data").cast("string").alias("text")),
                     "relayed_stream", str(tmp_path / "ckpt"), available_now=True)
     assert spark.table("relayed_stream").count() == 3  # resumed: only the new batch was added
+
+
+def test_sessions_merge_across_batches(spark, data_root, tmp_path):
+    # Score lines split into three files that arrive one after another, the last one late.
+    src = spark.read.parquet(os.path.join(data_root, "odd", "score_lines.parquet"))
+    table = tmp_path / "data" / "score_lines.parquet"
+    parts = src.randomSplit([1.0, 1.0, 1.0], seed=3)
+    root = str(tmp_path / "run")
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(str(table))
+        got = score_streams.run_session_windows(spark, str(tmp_path / "data"), root)
+    want = scores.session_windows_batch(spark, os.path.join(data_root, "odd"))
+    assert _bag(got) == _bag(want.select("user", "session_start", "session_end", "events"))
