@@ -1,19 +1,23 @@
 """Activity sessions: maximal runs of a key's events in which each event is less than
 ``gap`` after the previous one (events exactly ``gap`` apart start a new session).
 
-The batch form is exact and skew-proof, and scans its input once:
+One exact, skew-proof plan serves both raw events and session runs computed
+on separate slices of events (a run is ``first, last, n`` whose events are
+less than a gap apart; an event is a run with first = last). Runs merge when
+one starts less than a gap after an earlier one ends.
 
-1. Events are ordered only inside (key, time bucket) partitions. Events in the
-   last ``gap`` of a bucket are also copied into the next bucket as look-back
-   rows, so every event sees its predecessor when that predecessor is close
-   enough to matter, and whether it starts a session is decided locally.
-2. Each bucket's events collapse into fragments (runs without a start inside
-   them), at most one per session per bucket.
+1. Runs are ordered only inside (key, time bucket) partitions. A run is also
+   copied, as a look-back row, into every later bucket that starts before the
+   run's end plus the gap, so every run sees the reach of all earlier runs
+   that can still matter, and whether it opens a session is decided locally.
+2. Each bucket's runs collapse into fragments (stretches with no opening
+   inside), at most one per session per bucket.
 3. Fragments of a key are ordered by time and take the start of the last
    fragment that opens a session; sessions are then summed from fragments.
 
-A key holding a large share of all events is spread over as many tasks as it
-has buckets; only its fragments - one per session and bucket - meet in one task.
+The input is scanned once. A key holding a large share of all events is
+spread over as many tasks as it has buckets; only its fragments - one per
+session and bucket - meet in one task.
 """
 
 from __future__ import annotations
@@ -22,62 +26,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 10,
-               bucket_seconds: int = 3600) -> DataFrame:
-    """``key, session_start, session_end, events`` where session_end is the last event plus the gap."""
-    if bucket_seconds < gap_seconds:
-        raise ValueError("the time bucket must be at least as long as the gap")
-    gap = gap_seconds * 1_000_000
-    bucket = bucket_seconds * 1_000_000
-    t = F.unix_micros(F.col(ts))
-    b = F.floor(t / bucket)
-    near_end = (t - b * bucket) >= (bucket - gap)
-    # (bucket, is real event): every event in its own bucket, plus a look-back copy in the next one.
-    copies = F.array(F.struct(b.alias("b"), F.lit(True).alias("real")),
-                     F.when(near_end, F.struct((b + 1).alias("b"), F.lit(False).alias("real"))))
-    rows = (events.select(F.col(key), t.alias("t"), F.explode(F.array_compact(copies)).alias("c"))
-            .select(key, "t", "c.b", "c.real"))
+def _sessions_from_runs(runs: DataFrame, key: str, gap: int, bucket: int) -> DataFrame:
+    first_b = F.floor(F.col("first_us") / bucket)
+    last_b = F.floor((F.col("last_us") + gap - 1) / bucket)
+    copies = F.concat(F.array(F.struct(first_b.alias("b"), F.lit(True).alias("real"))),
+                      F.transform(F.sequence(first_b + 1, F.greatest(last_b, first_b + 1)),
+                                  lambda x: F.struct(x.alias("b"), F.lit(False).alias("real"))))
+    rows = (runs.select(key, "first_us", "last_us", "n", F.explode(copies).alias("c"))
+            .select(key, "first_us", "last_us", "n", "c.b", "c.real")
+            .where(F.col("real") | (F.col("b") <= F.floor((F.col("last_us") + gap - 1) / bucket))))
 
-    in_bucket = Window.partitionBy(key, "b").orderBy("t", "real")
-    prev = F.lag("t").over(in_bucket)
-    rows = rows.withColumn("starts", prev.isNull() | ((F.col("t") - prev) >= gap))
+    order = Window.partitionBy(key, "b").orderBy("first_us", "last_us", "real")
+    reach = F.max("last_us").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("opens", reach.isNull() | ((F.col("first_us") - reach) >= gap))
     rows = rows.where("real").withColumn(
-        "frag", F.sum(F.col("starts").cast("int")).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # Fragment 0 holds the events before the bucket's first session start (a continuation);
-    # every later fragment begins with a start.
+        "frag", F.sum(F.col("opens").cast("int")).over(
+            Window.partitionBy(key, "b").orderBy("first_us", "last_us")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Fragment 0 holds the runs before the bucket's first opening (a continuation);
+    # every later fragment begins with an opening.
     fragments = (rows.groupBy(key, "b", "frag")
-                 .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n"))
+                 .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
+                      F.sum("n").alias("n"))
                  .withColumn("opens", F.col("frag") > 0))
 
-    by_time = Window.partitionBy(key).orderBy("first_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_time = Window.partitionBy(key).orderBy("first_us").rowsBetween(Window.unboundedPreceding,
+                                                                       Window.currentRow)
     fragments = fragments.withColumn(
-        "s", F.last(F.when(F.col("opens"), F.col("first_t")), ignorenulls=True).over(by_time))
-    sessions = fragments.groupBy(key, "s").agg(F.max("last_t").alias("last_t"), F.sum("n").alias("events"))
+        "s", F.last(F.when(F.col("opens"), F.col("first_us")), ignorenulls=True).over(by_time))
+    sessions = fragments.groupBy(key, "s").agg(F.max("last_us").alias("last_us"), F.sum("n").alias("events"))
     return sessions.select(key, F.timestamp_micros("s").alias("session_start"),
-                           F.timestamp_micros(F.col("last_t") + gap).alias("session_end"),
+                           F.timestamp_micros(F.col("last_us") + gap).alias("session_end"),
                            F.col("events").cast("bigint").alias("events"))
 
 
-def merge_session_runs(runs: DataFrame, key: str, gap_seconds: int = 10) -> DataFrame:
-    """Merge session runs computed on separate slices of events (for example one per micro-batch).
+def _check(gap_seconds: int, bucket_seconds: int) -> None:
+    if bucket_seconds < gap_seconds:
+        raise ValueError("the time bucket must be at least as long as the gap")
 
-    ``runs`` has ``key, first_us, last_us, n``: each run's events are less than
-    the gap apart. Runs of a key are swept in start order; a run opens a new
-    session when it starts at least one gap after every earlier run has ended,
-    otherwise it joins the running session. The result equals sessionizing
-    all the events at once. Runs are summaries (one per session and slice), so
-    this sorts far fewer rows than there were events.
-    """
-    gap = gap_seconds * 1_000_000
-    earlier = Window.partitionBy(key).orderBy("first_us", "last_us").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy(key).orderBy("first_us", "last_us").rowsBetween(Window.unboundedPreceding,
-                                                                               Window.currentRow)
-    reach = F.max("last_us").over(earlier)
-    opens = reach.isNull() | ((F.col("first_us") - reach) >= gap)
-    marked = runs.withColumn("opens", opens)
-    marked = marked.withColumn("s", F.last(F.when(F.col("opens"), F.col("first_us")), ignorenulls=True).over(upto))
-    sessions = marked.groupBy(key, "s").agg(F.max("last_us").alias("last_us"), F.sum("n").alias("events"))
-    return sessions.select(key, F.timestamp_micros("s").alias("session_start"),
-                           F.timestamp_micros(F.col("last_us") + gap).alias("session_end"),
-                           F.col("events").cast("bigint").alias("events"))
+
+def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 10,
+               bucket_seconds: int = 3600) -> DataFrame:
+    """``key, session_start, session_end, events`` where session_end is the last event plus the gap."""
+    _check(gap_seconds, bucket_seconds)
+    t = F.unix_micros(F.col(ts))
+    runs = events.select(F.col(key), t.alias("first_us"), t.alias("last_us"), F.lit(1).cast("bigint").alias("n"))
+    return _sessions_from_runs(runs, key, gap_seconds * 1_000_000, bucket_seconds * 1_000_000)
+
+
+def merge_session_runs(runs: DataFrame, key: str, gap_seconds: int = 10,
+                       bucket_seconds: int = 3600) -> DataFrame:
+    """Merge session runs (``key, first_us, last_us, n``) computed on separate slices of events,
+    for example one slice per micro-batch; the result equals sessionizing all events at once."""
+    _check(gap_seconds, bucket_seconds)
+    return _sessions_from_runs(runs.select(key, "first_us", "last_us", F.col("n").cast("bigint").alias("n")),
+                               key, gap_seconds * 1_000_000, bucket_seconds * 1_000_000)

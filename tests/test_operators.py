@@ -201,3 +201,24 @@ def test_load_ndjson_appends_or_replaces(spark, tmp_path):
     assert spark.read.parquet(target).count() == 4
     load_ndjson(spark, str(tmp_path / "a.json"), target, "overwrite")
     assert spark.read.parquet(target).count() == 2
+
+
+def test_merging_runs_that_span_buckets(spark):
+    from sluice.operators.sessions import merge_session_runs
+    rng = random.Random(11)
+    events = []
+    for _ in range(40):  # made-up bursts: some long enough to cross several 10-second buckets
+        start = rng.randrange(0, 400) * 1_000_000
+        for i in range(rng.randrange(1, 8)):
+            events.append(("k", start + i * rng.randrange(1, 9) * 1_000_000))
+    rng.shuffle(events)
+    slices = [events[i::3] for i in range(3)]  # three slices, as if from three micro-batches
+    runs = []
+    for part in slices:
+        for user, s, e, n in _brute_sessions(part, 10_000_000):
+            runs.append((user, s, e - 10_000_000, n))
+    df = spark.createDataFrame(runs, "k string, first_us long, last_us long, n long")
+    got = merge_session_runs(df, "k", 10, bucket_seconds=10)
+    got = sorted(tuple(r) for r in got.select("k", F.unix_micros("session_start"), F.unix_micros("session_end"),
+                                               "events").collect())
+    assert got == _brute_sessions(events, 10_000_000)
