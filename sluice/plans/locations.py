@@ -58,6 +58,7 @@ def null_text_paths(item_rows: DataFrame) -> frozenset:
     path, and only the qualifying paths - as many as the records have fields,
     not rows - reach the driver.
     """
+    ship_library(item_rows.sparkSession)
     kinds = item_rows.select("item").mapInPandas(_kinds_batches, "path string, kind string")
     per_path = kinds.groupBy("path").agg(F.collect_set("kind").alias("kinds"))
     ok = per_path.where(F.forall("kinds", lambda k: k.isin("str", "bool", "null")))
@@ -166,6 +167,7 @@ def _conform_batches(batches):
 def typed_locations(item_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rows, bad rows with reason). Checking runs per item in Python; typing is
     ``from_json`` on the conformed text under the declared schema."""
+    ship_library(item_rows.sparkSession)
     checked = item_rows.select("response_id", "position", "item").mapInPandas(
         _conform_batches, "response_id string, position bigint, item string, conformed string, reason string")
     good = checked.where(F.col("reason").isNull()).select(
@@ -197,6 +199,8 @@ def _canonical_batches(batches):
 
 
 def canonical_records(item_rows: DataFrame) -> DataFrame:
+    """``canon, LocationId, FacilityName`` per item; ``canon`` is the comparable text of the record."""
+    ship_library(item_rows.sparkSession)
     return item_rows.select("item").mapInPandas(
         _canonical_batches, "canon string, LocationId bigint, FacilityName string")
 
