@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.text import INTEGER_TEXT, comma_fields, field, named_fields
-from sluice.functions.timefmt import utc_epoch_micros
 from sluice.operators.audit import audit_rows, reject_rows
 from sluice.operators.validation import (check_files, failing_checks, passing_paths, state_stamps,
                                          verdict_rows)

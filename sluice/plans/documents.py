@@ -8,7 +8,6 @@ frequent words are combined on each executor before the shuffle.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.timefmt import utc_instant
 from sluice.operators.entities import (BLANK, Col, Const, Items, crosswalk, map_fields, ranked_list,
-                                       record, system_identifiers, to_column)
+                                       record, system_identifiers)
 from sluice.operators.relational import take_rows, union_all
 from sluice.operators.typed import ColumnSpec, project_by_spec, write_typed_table
 from sluice.sinks.tables import write_table

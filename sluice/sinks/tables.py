@@ -8,7 +8,6 @@ catalog table name. ``append`` creates the table when it is missing and
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def _is_path(target: str) -> bool:
