@@ -29,9 +29,10 @@ def folder_of(path: Column) -> Column:
 
 
 def line_stats_per_file(lines: DataFrame) -> DataFrame:
-    """``path, n_lines, first_line, max_stamp`` from ``path, line_no, line`` rows."""
+    """``path, n_lines, data_lines, first_line, max_stamp`` from ``path, line_no, line`` rows."""
     return lines.groupBy("path").agg(
         F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("line_no") != 1).alias("data_lines"),
         F.min_by("line", "line_no").alias("first_line"),
         F.max(trailing_stamp(F.col("line"))).alias("max_stamp"),
     )
@@ -47,7 +48,8 @@ def state_stamps(state_lines: DataFrame) -> DataFrame:
 def check_files(expected: DataFrame, listing: DataFrame, lines: DataFrame, header: str,
                 source: str, state: DataFrame | None = None, min_lines: int = 2,
                 files_per_folder: int = 1) -> DataFrame:
-    """One row per expected path with a boolean column per check."""
+    """One row per expected path with a boolean column per check, plus ``data_lines`` (lines
+    after line 1) so load counts need no second pass over the lines."""
     listed = listing.select("path", F.lit(True).alias("listed"))
     per_folder = listing.groupBy(folder_of(F.col("path")).alias("folder")).agg(
         F.count(F.lit(1)).alias("files_in_folder"))
@@ -72,6 +74,7 @@ def check_files(expected: DataFrame, listing: DataFrame, lines: DataFrame, heade
         (exists & (F.coalesce(F.col("n_lines"), F.lit(0)) >= min_lines)).alias("min_records"),
         (exists & F.coalesce(fresh, F.lit(False))).alias("fresh"),
         (exists & (F.coalesce(F.col("files_in_folder"), F.lit(0)) == files_per_folder)).alias("file_count"),
+        F.coalesce(F.col("data_lines"), F.lit(0)).alias("data_lines"),
     )
 
 
@@ -80,12 +83,16 @@ def verdict_rows(checked: DataFrame) -> DataFrame:
     return checked.unpivot(["path"], CHECKS, "check", "passed")
 
 
+def all_passed() -> Column:
+    ok = F.lit(True)
+    for c in CHECKS:
+        ok = ok & F.col(c)
+    return ok
+
+
 def passing_paths(checked: DataFrame) -> DataFrame:
     """Paths that pass every check (the gate: nothing else is loaded)."""
-    all_ok = F.lit(True)
-    for c in CHECKS:
-        all_ok = all_ok & F.col(c)
-    return checked.where(all_ok).select("path")
+    return checked.where(all_passed()).select("path")
 
 
 def failing_checks(checked: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from sluice.functions.text import INTEGER_TEXT, comma_fields, field, named_fields
 from sluice.operators.audit import audit_rows, reject_rows
-from sluice.operators.validation import (check_files, failing_checks, passing_paths, state_stamps,
-                                         verdict_rows)
+from sluice.operators.validation import (all_passed, check_files, failing_checks, passing_paths,
+                                         state_stamps, verdict_rows)
 from sluice.sinks.messages import envelopes, publish
 from sluice.sinks.tables import write_table
 from sluice.sinks.text import write_text
@@ -75,20 +75,21 @@ def load_property_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_property_lines(lines.join(passing, "path", "left_semi"))
 
 
-def _audit_counts(spark, data_dir, checks):
-    """One row: lines after line 1 in all listed property files, and how many of them load."""
-    files = read_table(spark, data_dir, "landing_files").where(F.col("path").startswith(PROPERTY_PREFIX))
-    lines = (_lines_under(spark, data_dir, PROPERTY_PREFIX).where(F.col("line_no") != 1)
-             .join(files.select("path"), "path", "left_semi"))
-    flagged = lines.join(passing_paths(checks).withColumn("ok", F.lit(True)), "path", "left")
-    return flagged.agg(F.count(F.lit(1)).alias("processed_records"),
-                       F.count_if(F.coalesce(F.col("ok"), F.lit(False))).alias("valid_records"))
+def _audit_counts(checks: DataFrame) -> DataFrame:
+    """One row: lines after line 1 in all listed property files, and how many of them load.
+
+    Both come from the per-file line counts the checks already computed.
+    """
+    listed = checks.where("exists")
+    return listed.agg(F.coalesce(F.sum("data_lines"), F.lit(0)).cast("bigint").alias("processed_records"),
+                      F.coalesce(F.sum(F.when(all_passed(), F.col("data_lines"))), F.lit(0)).cast("bigint")
+                      .alias("valid_records"))
 
 
 def delivery_audit_log(spark: SparkSession, data_dir: str, run_id: str = RUN_ID,
                        run_time: str = RUN_TIME) -> DataFrame:
     """Started, Running (record counts) and Finished audit rows of one property load run."""
-    counts = _audit_counts(spark, data_dir, property_checks(spark, data_dir))
+    counts = _audit_counts(property_checks(spark, data_dir))
     return audit_rows(counts, ["BatchJobStart", "countEntry", "Finished"], run_id, run_time,
                       "load_property_deliveries", PROPERTY_SOURCE, PROPERTY_SOURCE)
 
@@ -124,7 +125,7 @@ def run_load_property_deliveries(spark: SparkSession, data_dir: str, out_dir: st
         state = read_table(spark, data_dir, "landing_lines").where(F.col("path") == STATE_CSV)
         write_table(advanced_state_csv(state, PROPERTY_SOURCE, run_time),
                     f"{out_dir}/state/pull_state_csv", mode="overwrite")
-        audit = audit_rows(_audit_counts(spark, data_dir, checks), ["BatchJobStart", "countEntry", "Finished"],
+        audit = audit_rows(_audit_counts(checks), ["BatchJobStart", "countEntry", "Finished"],
                            run_id, run_time, "load_property_deliveries", PROPERTY_SOURCE, PROPERTY_SOURCE)
         write_table(audit, f"{out_dir}/audit", mode="append")
         return obs.get
