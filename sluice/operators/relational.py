@@ -57,34 +57,45 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
 
 def except_distinct(current: DataFrame, previous: DataFrame) -> DataFrame:
-    """Distinct rows of ``current`` equal (null-safe, by name) to no row of ``previous``.
-
-    Planned as one tagged union and one aggregation on the whole row: a single
-    shuffle, with repeated rows combined before it.
-    """
+    """Distinct rows of ``current`` equal (null-safe, by name) to no row of ``previous``."""
     cols = current.columns
     tagged = union_all(current.select(*cols, F.lit(True).alias("_cur")),
                        previous.select(*cols, F.lit(False).alias("_cur")))
-    flags = tagged.groupBy(*cols).agg(F.bool_or("_cur").alias("_in_cur"),
-                                      F.bool_or(~F.col("_cur")).alias("_in_prev"))
+    return except_distinct_sides(tagged, F.col("_cur"), cols)
+
+
+def except_distinct_sides(rows: DataFrame, is_current: Column, cols: list[str]) -> DataFrame:
+    """The same set difference for one frame holding both sides (``is_current`` tells them apart).
+
+    One aggregation on the whole row: a single shuffle, with repeated rows
+    combined before it. Both sides usually come from one scan of one table.
+    """
+    flags = rows.groupBy(*cols).agg(F.bool_or(is_current).alias("_in_cur"),
+                                    F.bool_or(~is_current).alias("_in_prev"))
     return flags.where(F.col("_in_cur") & ~F.col("_in_prev")).select(*cols)
 
 
 def compare_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Per distinct key: ``same``, ``changed``, ``left_only`` or ``right_only``.
+    """Per distinct key: ``same``, ``changed``, ``left_only`` or ``right_only``."""
+    cols = left.columns
+    signed = union_all(left.select(*cols, F.lit(True).alias("_left")),
+                       right.select(*cols, F.lit(False).alias("_left")))
+    return compare_sides(signed, F.col("_left"), key, cols)
+
 
-    Two sides are the same for a key when they hold the same bag of rows. Rows
-    are counted per (key, whole row) with +1 for the left and -1 for the right,
-    then rolled up per key; both steps aggregate before shuffling, so a hot key
-    costs no more than its distinct rows.
+def compare_sides(rows: DataFrame, is_left: Column, key: str, cols: list[str]) -> DataFrame:
+    """Per distinct key of a frame holding both sides: ``same`` when both sides hold the same
+    bag of rows, ``changed`` when the bags differ, else ``left_only`` / ``right_only``.
+
+    Rows are counted per (key, whole row) with +1 for the left and -1 for the
+    right, then rolled up per key; both steps aggregate before shuffling, so a
+    hot key costs no more than its distinct rows.
     """
-    cols = left.columns
-    signed = union_all(left.select(*cols, F.lit(1).alias("_side")),
-                       right.select(*cols, F.lit(-1).alias("_side")))
-    per_row = signed.groupBy(*cols).agg(
-        F.sum("_side").alias("_diff"),
-        F.bool_or(F.col("_side") > 0).alias("_l"),
-        F.bool_or(F.col("_side") < 0).alias("_r"))
+    side = F.when(is_left, F.lit(1)).otherwise(F.lit(-1))
+    per_row = rows.groupBy(*cols).agg(
+        F.sum(side).alias("_diff"),
+        F.bool_or(is_left).alias("_l"),
+        F.bool_or(~is_left).alias("_r"))
     per_key = per_row.groupBy(key).agg(
         F.bool_or(F.col("_diff") != 0).alias("_differs"),
         F.bool_or("_l").alias("_l"), F.bool_or("_r").alias("_r"))

@@ -233,8 +233,8 @@ def _identifier(values: dict) -> F.Column:
     return F.struct(*[(values.get(f, F.lit(""))).cast("string").alias(f) for f in IDENTIFIER_FIELDS])
 
 
-def practitioner_identifiers(providers: DataFrame, credentials: DataFrame) -> DataFrame:
-    """Per provider one list of 11-field identifiers: routed licences plus the four id columns."""
+def licence_identifiers(credentials: DataFrame) -> DataFrame:
+    """Per provider, the sorted list of identifiers of its routed licences."""
     label = F.element_at(F.create_map(*[x for k, v in LICENCE_LABELS.items() for x in (F.lit(k), F.lit(v))]),
                          F.col("LicenseTypeID_Code"))
     lic = credentials.where(F.col("LicenseTypeID_Code").isin(list(LICENCE_LABELS))).select(
@@ -244,13 +244,24 @@ def practitioner_identifiers(providers: DataFrame, credentials: DataFrame) -> Da
             "InitialIssueDate": F.col("Issued"), "RenewalDate": F.col("Renewed"),
             "ExpirationDate": F.col("Expired"), "StateProfessionalLicenseTypeCode": F.col("LicenseSubType_Code"),
             "Profession": F.col("StateProfessionID"), "CredentialInUseFlag": F.col("InUse")}).alias("id"))
-    per_provider = lic.groupBy("ProviderID").agg(F.sort_array(F.collect_list("id")).alias("licences"))
-    own = F.array(*[_identifier({"ManagedIdentifierType": F.lit(label), "ManagedIdentifierValue": F.col(c)})
-                    for label, c in zip(MANAGED_ID_LABELS, ["NPI", "MedicareNumber", "MedicaidNumber", "TaxID"])])
-    return (providers.select("ProviderID", own.alias("own"))
-            .join(per_provider, "ProviderID", "left")
-            .select("ProviderID", F.concat(F.coalesce("licences", F.array().cast("array<" + _ID_DDL + ">")),
-                                           "own").alias("Identifier")))
+    return lic.groupBy("ProviderID").agg(F.sort_array(F.collect_list("id")).alias("licences"))
+
+
+def own_identifiers() -> F.Column:
+    """The provider's four id columns as identifier items."""
+    return F.array(*[_identifier({"ManagedIdentifierType": F.lit(label), "ManagedIdentifierValue": F.col(c)})
+                     for label, c in zip(MANAGED_ID_LABELS, ["NPI", "MedicareNumber", "MedicaidNumber", "TaxID"])])
+
+
+def practitioner_identifiers(providers: DataFrame, credentials: DataFrame) -> DataFrame:
+    """Per provider one list of 11-field identifiers: routed licences plus the four id columns."""
+    return (providers.select("ProviderID", own_identifiers().alias("own"))
+            .join(licence_identifiers(credentials), "ProviderID", "left")
+            .select("ProviderID", _all_identifiers().alias("Identifier")))
+
+
+def _all_identifiers() -> F.Column:
+    return F.concat(F.coalesce("licences", F.array().cast("array<" + _ID_DDL + ">")), "own")
 
 
 _ID_DDL = "struct<" + ",".join(f"{f}:string" for f in IDENTIFIER_FIELDS) + ">"
@@ -284,13 +295,14 @@ def practitioner_entity(providers: DataFrame, credentials: DataFrame, boards: Da
         *[(F.col(src) if src else F.lit("")).cast("string").alias(dst) for dst, src in DEMOGRAPHIC_FIELDS.items()],
         F.array(phone("Mobile", "CellPhone"), phone("Pager", "Pager")).alias("Phone"),
         ranked_list(DEGREE_COLUMNS, "CredentialCode", "CredentialRank").alias("Credential"),
-        ranked_list(LANGUAGE_COLUMNS, "LanguageSpokenCode", "LanguageSpokenRank").alias("LanguageSpoken"))
-    ids = practitioner_identifiers(providers.select("ProviderID", "NPI", "MedicareNumber", "MedicaidNumber", "TaxID"),
-                                   credentials)
+        ranked_list(LANGUAGE_COLUMNS, "LanguageSpokenCode", "LanguageSpokenRank").alias("LanguageSpoken"),
+        own_identifiers().alias("own"))
     board_struct = F.struct(*[c for c in board_rows(boards).columns if c != "ProviderID"])
     board_lists = (board_rows(boards).groupBy("ProviderID")
                    .agg(F.sort_array(F.collect_list(board_struct)).alias("BoardCertification")))
-    out = base.join(ids, "ProviderID", "left").join(board_lists, "ProviderID", "left")
+    out = (base.join(licence_identifiers(credentials), "ProviderID", "left")
+           .withColumn("Identifier", _all_identifiers()).drop("own", "licences")
+           .join(board_lists, "ProviderID", "left"))
     if references is not None and institutions is not None:
         out = out.join(education_history(references, institutions), "ProviderID", "left")
     else:

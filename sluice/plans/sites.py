@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.operators.relational import (compare_by_key, except_distinct, keyed_join,
+from sluice.operators.relational import (compare_sides, except_distinct_sides, keyed_join,
                                          least_row_per_key, unpivot_text, upsert)
 from sluice.operators.schema import conform_to_schema
 from sluice.operators.snapshots import SnapshotStore
@@ -72,9 +72,15 @@ def site_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def extracts(spark: SparkSession, data_dir: str, numbers: list[int]) -> DataFrame:
+    """Rows of several extracts in one scan, with ``extract_no`` kept to tell them apart."""
+    return (read_table(spark, data_dir, "site_extracts")
+            .where(F.col("extract_no").isin(numbers)).select("extract_no", *SITE_COLUMNS))
+
+
 def compare_extracts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """same / changed / left_only / right_only per site_id between extracts 1 and 2."""
-    return compare_by_key(extract(spark, data_dir, 1), extract(spark, data_dir, 2), KEY)
+    """same / changed / left_only / right_only per site_id between extracts 1 and 2 (one scan)."""
+    return compare_sides(extracts(spark, data_dir, [1, 2]), F.col("extract_no") == 1, KEY, SITE_COLUMNS)
 
 
 def unpivot_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +120,9 @@ def distinct_site_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct rows of extract 2 equal to no row of extract 1: inserts and updates, never deletes."""
-    return except_distinct(extract(spark, data_dir, 2), extract(spark, data_dir, 1))
+    """Distinct rows of extract 2 equal to no row of extract 1: inserts and updates, never deletes
+    (one scan of both extracts)."""
+    return except_distinct_sides(extracts(spark, data_dir, [1, 2]), F.col("extract_no") == 2, SITE_COLUMNS)
 
 
 def delta_messages(delta: DataFrame) -> DataFrame:
