@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import (comma_fields, field, is_int32_text, is_int64_text,
                                    pipe_record, trim_control)
-from sluice.operators.relational import computed_once
 from sluice.functions.timefmt import format_utc, utc_epoch_micros, utc_instant
+from sluice.operators.relational import computed_once
+from sluice.operators.sessions import sessionize
 from sluice.sinks.tables import write_computed_table, write_table
-from sluice.sinks.text import write_labeled_text, write_windowed_text
+from sluice.sinks.text import labeled_line, write_labeled_text, write_text, write_windowed_text
 from sluice.sources.tables import read_table
+from sluice.sources.text import read_text
 
 RANGE_FORMAT = "%Y-%m-%d-%H-%M"  # start/stop bounds, yyyy-MM-dd-HH-mm in UTC
 DEFAULT_START = "1970-01-01-00-00"
@@ -129,7 +131,6 @@ def run_hourly_team_score(spark: SparkSession, data_dir: str, out_dir: str,
         stamp = format_utc(spark, F.col("window_start"), "yyyy-MM-dd HH:mm:ss.SSS")
         labels = {"team": F.col("team"), "total_score": F.col("total_score"), "window_start": stamp}
         write_labeled_text(totals, labels, f"{out_dir}/hourly_lines")
-        from sluice.sinks.text import labeled_line
         write_windowed_text(totals, labeled_line(labels), F.col("window_start"),
                             F.col("window_start") + F.expr("INTERVAL 60 MINUTES"),
                             f"{out_dir}/hourly_windows", shards=3)
@@ -252,7 +253,6 @@ def score_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_windows_batch(spark: SparkSession, data_dir: str, gap_seconds: int = 10) -> DataFrame:
     """Activity sessions per user over all valid score lines (batch form)."""
-    from sluice.operators.sessions import sessionize
     return sessionize(score_events(spark, data_dir), "user", "event_time", gap_seconds)
 
 
@@ -269,6 +269,4 @@ FROM s GROUP BY u, sid
 
 def run_copy_text_skip_header(spark: SparkSession, input_glob: str, out_dir: str) -> None:
     """Copy text files to ``out_dir`` as text, dropping the first line of each file."""
-    from sluice.sources.text import read_text
-    from sluice.sinks.text import write_text
     write_text(read_text(spark, input_glob, skip_header=True), out_dir)
