@@ -90,68 +90,82 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EARLY_SCHEMA = "user string, session_start timestamp, session_end timestamp, events bigint, final boolean"
 _EARLY_OUT = "user string, start_us bigint, end_us bigint, events bigint, final boolean"
-_STATE_SCHEMA = "starts array<bigint>, lasts array<bigint>, counts array<bigint>"
+_STATE_SCHEMA = "users array<string>, starts array<bigint>, lasts array<bigint>, counts array<bigint>"
+_STATE_COLUMNS = ["user", "start", "last", "n"]
+
+
+def merge_open_sessions(spans: pd.DataFrame, gap_us: int) -> pd.DataFrame:
+    """Merge ``user, start, last, n, fresh`` spans into sessions, vectorised.
+
+    Spans of a user are swept in start order; a span opens a session when it
+    starts at least one gap after every earlier span of the user has ended.
+    ``fresh`` marks sessions that took in a new event.
+    """
+    spans = spans.sort_values(["user", "start", "last"], kind="stable").reset_index(drop=True)
+    reach = spans.groupby("user", sort=False)["last"].cummax().groupby(spans["user"], sort=False).shift()
+    opens = reach.isna() | (spans["start"] >= reach + gap_us)
+    spans["session"] = opens.cumsum()
+    merged = spans.groupby("session", sort=False).agg(
+        user=("user", "first"), start=("start", "min"), last=("last", "max"), n=("n", "sum"),
+        fresh=("fresh", "any"))
+    return merged.reset_index(drop=True)
 
 
 def _early_sessions(gap_us: int):
+    """State function for one key group: the open sessions of every user hashed to it."""
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.hasTimedOut:
-            sessions = list(zip(*state.get)) if state.exists else []
-            watermark = state.getCurrentWatermarkMs() * 1000
-            closed = [s for s in sessions if s[1] + gap_us <= watermark]
-            still_open = [s for s in sessions if s[1] + gap_us > watermark]
-            if closed:
-                yield _rows(user, closed, gap_us, True)
-            _store(state, still_open, gap_us)
+        stored = (pd.DataFrame(dict(zip(_STATE_COLUMNS, state.get))) if state.exists
+                  else pd.DataFrame({c: pd.Series(dtype="object" if c == "user" else "int64")
+                                     for c in _STATE_COLUMNS}))
+        stored["fresh"] = False
+        new = [pd.DataFrame({"user": pdf["user"], "start": pdf["millis"].astype("int64") * 1000,
+                             "last": pdf["millis"].astype("int64") * 1000, "n": 1, "fresh": True})
+               for pdf in batches]
+        spans = pd.concat([stored, *new], ignore_index=True) if new else stored
+        sessions = merge_open_sessions(spans, gap_us) if len(spans) else spans
+        watermark = state.getCurrentWatermarkMs() * 1000
+        closed = sessions["last"] + gap_us <= watermark
+        running = sessions[~closed & sessions["fresh"]]
+        if len(running):
+            yield _rows(running, gap_us, False)
+        if closed.any():
+            yield _rows(sessions[closed], gap_us, True)
+        still_open = sessions[~closed]
+        if len(still_open) == 0:
+            state.remove()
             return
-        sessions = [tuple(s) for s in zip(*state.get)] if state.exists else []
-        times = sorted(t for pdf in batches for t in (pdf["millis"].astype("int64") * 1000).tolist())
-        # One sweep over open sessions and new events, both as (start, last, count, new?) by start.
-        spans = sorted([(s[0], s[1], s[2], False) for s in sessions] + [(t, t, 1, True) for t in times])
-        merged = []
-        for start, last, count, fresh in spans:
-            if merged and start < merged[-1][1] + gap_us:
-                m = merged[-1]
-                merged[-1] = (m[0], max(m[1], last), m[2] + count, m[3] or fresh)
-            else:
-                merged.append((start, last, count, fresh))
-        sessions = [m[:3] for m in merged]
-        touched_now = [m[:3] for m in merged if m[3]]
-        if touched_now:
-            yield _rows(user, touched_now, gap_us, False)
-        _store(state, sessions, gap_us)
+        state.update(tuple(still_open[c].tolist() for c in _STATE_COLUMNS))
+        state.setTimeoutTimestamp(int(still_open["last"].min() + gap_us) // 1000)
     return update
 
 
-def _rows(user, sessions, gap_us, final):
+def _rows(sessions: pd.DataFrame, gap_us: int, final: bool) -> pd.DataFrame:
     # Times leave Python as epoch microseconds and become timestamps in Spark.
-    return pd.DataFrame({"user": [user] * len(sessions), "start_us": [s[0] for s in sessions],
-                         "end_us": [s[1] + gap_us for s in sessions], "events": [s[2] for s in sessions],
-                         "final": [final] * len(sessions)})
-
-
-def _store(state: GroupState, sessions, gap_us):
-    if not sessions:
-        state.remove()
-        return
-    state.update(([s[0] for s in sessions], [s[1] for s in sessions], [s[2] for s in sessions]))
-    state.setTimeoutTimestamp(min(s[1] for s in sessions) // 1000 + gap_us // 1000)
+    return pd.DataFrame({"user": sessions["user"].to_numpy(), "start_us": sessions["start"].to_numpy(),
+                         "end_us": (sessions["last"] + gap_us).to_numpy(), "events": sessions["n"].to_numpy(),
+                         "final": final})
 
 
 def run_session_early_results(spark: SparkSession, data_dir: str, root: str, gap_seconds: int = 10,
-                              lateness_seconds: int = 0, max_files: int | None = None) -> DataFrame:
+                              lateness_seconds: int = 0, key_groups: int | None = None,
+                              max_files: int | None = None) -> DataFrame:
     """Per user, a running result after every micro-batch that touches a session, and a final
     row once the watermark passes the session's last event plus the gap.
 
-    Open sessions are the per-user state; an event-time timeout closes them.
-    Only final rows are deterministic; they equal the batch sessions.
+    Users are hashed into ``key_groups`` groups (default: four per shuffle
+    partition) and each group's state holds the open sessions of its users, so
+    the state function runs once per group and batch rather than once per
+    user. Open sessions are bounded by the watermark; closed ones leave the
+    state as final rows. Only final rows are deterministic; they equal the
+    batch sessions.
     """
     ship_library(spark)
     gap_us = gap_seconds * 1_000_000
+    groups = key_groups or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     events = (score_event_stream(spark, data_dir, max_files)
-              .withWatermark("event_time", f"{lateness_seconds} seconds").select("user", "millis", "event_time"))
-    results = events.groupBy("user").applyInPandasWithState(
+              .withWatermark("event_time", f"{lateness_seconds} seconds")
+              .select(F.pmod(F.xxhash64("user"), F.lit(groups)).alias("key_group"), "user", "millis", "event_time"))
+    results = events.groupBy("key_group").applyInPandasWithState(
         _early_sessions(gap_us), _EARLY_OUT, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     results = results.select("user", F.timestamp_micros("start_us").alias("session_start"),
                              F.timestamp_micros("end_us").alias("session_end"), "events", "final")
