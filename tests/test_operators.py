@@ -222,3 +222,31 @@ def test_merging_runs_that_span_buckets(spark):
     got = sorted(tuple(r) for r in got.select("k", F.unix_micros("session_start"), F.unix_micros("session_end"),
                                                "events").collect())
     assert got == _brute_sessions(events, 10_000_000)
+
+
+def test_project_strings_can_spell_out_nulls(spark):
+    from sluice.operators.schema import conform_to_schema, project_strings
+    from pyspark.sql import types as T
+    df = spark.createDataFrame([(1, None)], "a int, b string")
+    assert tuple(project_strings(df, ["a", "b"]).first()) == ("1", None)
+    assert tuple(project_strings(df, ["a", "b"], null_text="null").first()) == ("1", "null")
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("c", T.StringType())])
+    with pytest.raises(ValueError):
+        conform_to_schema(df, schema)
+    assert tuple(conform_to_schema(df.select("a"), schema).first()) == (1, None)
+
+
+def test_results_do_not_depend_on_partition_count(spark, data_root):
+    import os
+    from sluice.plans import sites
+    data_dir = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        bags = []
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            bags.append((rows(sites.compare_extracts_by_key(spark, data_dir)),
+                         rows(sites.distinct_site_per_key(spark, data_dir))))
+        assert bags[0] == bags[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

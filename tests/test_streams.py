@@ -120,3 +120,53 @@ def test_sessions_merge_across_batches(spark, data_root, tmp_path):
         got = score_streams.run_session_windows(spark, str(tmp_path / "data"), root)
     want = scores.session_windows_batch(spark, os.path.join(data_root, "odd"))
     assert _bag(got) == _bag(want.select("user", "session_start", "session_end", "events"))
+
+
+def _messages_table(spark, tmp_path, rows):
+    data = tmp_path / "data"
+    spark.createDataFrame(rows, "message_id string, topic string, publish_time timestamp, data binary, "
+                                "attributes array<struct<key:string,value:string>>") \
+        .coalesce(1).write.parquet(str(data / "messages.parquet"))
+    return str(data)
+
+
+def test_commands_run_only_registered_queries(spark, tmp_path):
+    import datetime as dt
+    from sluice.streaming.commands import run_refresh_on_message
+    t = dt.datetime(2024, 3, 1)
+    # Made-up command messages: an object, a bare name, an unknown name and a repeated delivery.
+    rows = [("c1", "commands", t, bytearray(b'{"query": "counts", "requested_by": "test"}'), None),
+            ("c2", "commands", t, bytearray(b"counts"), None),
+            ("c3", "commands", t, bytearray(b"DROP TABLE x"), None),
+            ("c1", "commands", t, bytearray(b'{"query": "counts", "requested_by": "test"}'), None)]
+    data_dir = _messages_table(spark, tmp_path, rows)
+    calls = []
+
+    def counts(spark_, data_dir_):
+        calls.append(1)
+        return spark_.range(3)
+
+    out = run_refresh_on_message(spark, data_dir, str(tmp_path / "run"), registry={"counts": counts})
+    assert sorted((r.command_message_id, r.query, r.result_rows) for r in out.collect()) == \
+        [("c1", "counts", 3), ("c2", "counts", 3)]
+    assert len(calls) == 1  # one run per named query and batch, however many commands name it
+    quarantine = spark.read.parquet(str(tmp_path / "run" / "ledger" / "quarantine"))
+    assert [r.message_id for r in quarantine.collect()] == ["c3"]
+
+
+def test_enrichment_with_a_made_up_transport(spark, tmp_path):
+    import datetime as dt
+    from sluice.streaming.enrich import run_enrich_and_fan_out
+    t = dt.datetime(2024, 3, 1)
+    rows = [("r1", "reviews", t, bytearray(b'{"url": "https://shop.test/p/1", "review": "positive"}'), None),
+            ("r2", "reviews", t, bytearray(b'{"url": "https://shop.test/p/404"}'), None),
+            ("r3", "reviews", t, bytearray(b"\xff\xfe"), None)]
+    data_dir = _messages_table(spark, tmp_path, rows)
+
+    def make_transport():
+        return lambda url: ((404, None) if url and url.endswith("404") else (200, None)) if url else (None, "no url")
+
+    out = run_enrich_and_fan_out(spark, data_dir, str(tmp_path / "run"), make_transport=make_transport)
+    assert sorted((r.message_id, r.id) for r in out.collect()) == [("r1", 200), ("r2", 404), ("r3", None)]
+    topic = spark.read.parquet(str(tmp_path / "run" / "topics" / "reviews-enriched"))
+    assert topic.count() == 3
