@@ -181,3 +181,18 @@ def computed_once(df: DataFrame) -> DataFrame:
     Filters are not pushed below a generator; one row in gives one row out.
     """
     return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def line_stats(df: DataFrame, col: str = "line") -> DataFrame:
+    """One row: lines, blank lines (empty after trimming spaces and control characters) and the
+    count, sum, least, greatest and mean of line length in code points; one pass, partial."""
+    length = F.length(col).cast("bigint")
+    blank = F.regexp_replace(F.col(col), r"^[\x00-\x20]+|[\x00-\x20]+$", "") == ""
+    return df.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(blank).alias("blank_lines"),
+        F.coalesce(F.sum(length), F.lit(0)).cast("bigint").alias("total_length"),
+        F.min(length).alias("min_length"),
+        F.max(length).alias("max_length"),
+        (F.sum(length) / F.count(F.lit(1))).cast("double").alias("mean_length"),
+    )

@@ -104,3 +104,20 @@ def write_typed_table(spark: SparkSession, df: DataFrame, specs: list[ColumnSpec
     else:
         create_typed_table(spark, target, specs)
         rows.write.insertInto(target, overwrite=(mode == "overwrite"))
+
+
+def convert_strings(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Convert text columns in place: ``double``; ``long`` through double (``"42.00"`` is 42);
+    ``boolean`` true only for ``true`` in any case. Null stays null."""
+    out = df
+    for name, kind in types.items():
+        out = out.withColumn(name, _convert(F.col(name), ColumnSpec(name, name, kind=kind)).cast(_TYPES[kind]))
+    return out
+
+
+def columns_to_json(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Render map, list and record columns as JSON text; null stays null."""
+    out = df
+    for name in cols:
+        out = out.withColumn(name, F.when(F.col(name).isNotNull(), F.to_json(F.col(name))))
+    return out

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluice.functions.text import (comma_fields, field, is_int32_text, is_int64_text,
                                    pipe_record, trim_control)
 from sluice.functions.timefmt import format_utc, utc_epoch_micros, utc_instant
-from sluice.operators.relational import computed_once
+from sluice.operators.relational import computed_once, line_stats as line_counters
 from sluice.operators.sessions import sessionize
 from sluice.sinks.tables import write_computed_table, write_table
 from sluice.sinks.text import labeled_line, write_labeled_text, write_text, write_windowed_text
@@ -166,16 +166,7 @@ def run_reject_score_lines(spark: SparkSession, data_dir: str, reject_table: str
 
 def line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line count, blank lines and the distribution of line length (code points) in one pass."""
-    lines = read_table(spark, data_dir, "score_lines").select("line")
-    length = F.length("line").cast("bigint")
-    return lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(trim_control(F.col("line")) == "").alias("blank_lines"),
-        F.coalesce(F.sum(length), F.lit(0)).cast("bigint").alias("total_length"),
-        F.min(length).alias("min_length"),
-        F.max(length).alias("max_length"),
-        (F.sum(length) / F.count(F.lit(1))).cast("double").alias("mean_length"),
-    )
+    return line_counters(read_table(spark, data_dir, "score_lines").select("line"), "line")
 
 
 def copy_text_skip_header(spark: SparkSession, data_dir: str) -> DataFrame:

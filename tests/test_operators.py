@@ -250,3 +250,13 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
         assert bags[0] == bags[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_convert_strings_and_json_columns(spark):
+    from sluice.operators.typed import columns_to_json, convert_strings
+    df = spark.createDataFrame([("1234.56", "42.00", "TRUE", {"k": "v"}), (None, "7", "yes", None)],
+                               "d string, l string, b string, m map<string,string>")
+    got = convert_strings(df, {"d": "double", "l": "long", "b": "boolean"}).collect()
+    assert (got[0].d, got[0].l, got[0].b) == (1234.56, 42, True)
+    assert (got[1].d, got[1].l, got[1].b) == (None, 7, False)
+    assert [r.m for r in columns_to_json(df, ["m"]).collect()] == ['{"k":"v"}', None]
