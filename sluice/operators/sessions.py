@@ -26,15 +26,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _sessions_from_runs(runs: DataFrame, key: str, gap: int, bucket: int) -> DataFrame:
+def _run_copies(runs: DataFrame, key: str, gap: int, bucket: int) -> DataFrame:
+    """Each run in its own bucket, plus look-back copies in the later buckets it can reach."""
     first_b = F.floor(F.col("first_us") / bucket)
     last_b = F.floor((F.col("last_us") + gap - 1) / bucket)
     copies = F.concat(F.array(F.struct(first_b.alias("b"), F.lit(True).alias("real"))),
                       F.transform(F.sequence(first_b + 1, F.greatest(last_b, first_b + 1)),
                                   lambda x: F.struct(x.alias("b"), F.lit(False).alias("real"))))
-    rows = (runs.select(key, "first_us", "last_us", "n", F.explode(copies).alias("c"))
+    return (runs.select(key, "first_us", "last_us", "n", F.explode(copies).alias("c"))
             .select(key, "first_us", "last_us", "n", "c.b", "c.real")
-            .where(F.col("real") | (F.col("b") <= F.floor((F.col("last_us") + gap - 1) / bucket))))
+            .where(F.col("real") | (F.col("b") <= last_b)))
+
+
+def _event_copies(events: DataFrame, key: str, ts: str, gap: int, bucket: int) -> DataFrame:
+    """Events are runs of one instant: at most one look-back copy, into the next bucket."""
+    t = F.unix_micros(F.col(ts))
+    b = F.floor(t / bucket)
+    copies = F.array_compact(F.array(
+        F.struct(b.alias("b"), F.lit(True).alias("real")),
+        F.when(t + gap - 1 >= (b + 1) * bucket, F.struct((b + 1).alias("b"), F.lit(False).alias("real")))))
+    return (events.select(F.col(key), t.alias("t"), F.explode(copies).alias("c"))
+            .select(key, F.col("t").alias("first_us"), F.col("t").alias("last_us"),
+                    F.lit(1).cast("bigint").alias("n"), "c.b", "c.real"))
+
+
+def _sessions(rows: DataFrame, key: str, gap: int) -> DataFrame:
 
     order = Window.partitionBy(key, "b").orderBy("first_us", "last_us", "real")
     reach = F.max("last_us").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -69,9 +85,8 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 10,
                bucket_seconds: int = 3600) -> DataFrame:
     """``key, session_start, session_end, events`` where session_end is the last event plus the gap."""
     _check(gap_seconds, bucket_seconds)
-    t = F.unix_micros(F.col(ts))
-    runs = events.select(F.col(key), t.alias("first_us"), t.alias("last_us"), F.lit(1).cast("bigint").alias("n"))
-    return _sessions_from_runs(runs, key, gap_seconds * 1_000_000, bucket_seconds * 1_000_000)
+    gap, bucket = gap_seconds * 1_000_000, bucket_seconds * 1_000_000
+    return _sessions(_event_copies(events, key, ts, gap, bucket), key, gap)
 
 
 def merge_session_runs(runs: DataFrame, key: str, gap_seconds: int = 10,
@@ -79,5 +94,6 @@ def merge_session_runs(runs: DataFrame, key: str, gap_seconds: int = 10,
     """Merge session runs (``key, first_us, last_us, n``) computed on separate slices of events,
     for example one slice per micro-batch; the result equals sessionizing all events at once."""
     _check(gap_seconds, bucket_seconds)
-    return _sessions_from_runs(runs.select(key, "first_us", "last_us", F.col("n").cast("bigint").alias("n")),
-                               key, gap_seconds * 1_000_000, bucket_seconds * 1_000_000)
+    gap, bucket = gap_seconds * 1_000_000, bucket_seconds * 1_000_000
+    runs = runs.select(key, "first_us", "last_us", F.col("n").cast("bigint").alias("n"))
+    return _sessions(_run_copies(runs, key, gap, bucket), key, gap)

@@ -170,3 +170,17 @@ def test_enrichment_with_a_made_up_transport(spark, tmp_path):
     assert sorted((r.message_id, r.id) for r in out.collect()) == [("r1", 200), ("r2", 404), ("r3", None)]
     topic = spark.read.parquet(str(tmp_path / "run" / "topics" / "reviews-enriched"))
     assert topic.count() == 3
+
+
+def test_windowed_word_files_and_quarantine(spark, data_root, tmp_path):
+    import glob
+    data_dir = os.path.join(data_root, "odd")
+    counts = message_streams.run_windowed_word_count(spark, data_dir, str(tmp_path / "words"),
+                                                     text_path=str(tmp_path / "words" / "windows"))
+    folders = glob.glob(str(tmp_path / "words" / "windows" / "window_start=*" / "window_end=*"))
+    assert len(folders) == counts.select("window_start").distinct().count()
+    assert all(len(glob.glob(os.path.join(f, "part-*"))) <= 3 for f in folders)
+    message_streams.run_review_stats_stream(spark, data_dir, str(tmp_path / "reviews"))
+    quarantined = spark.read.parquet(str(tmp_path / "reviews" / "ledger" / "quarantine"))
+    reviews = messages.review_rows(messages.decode(messages.messages(spark, data_dir, "reviews"))).count()
+    assert quarantined.count() + reviews == messages.messages(spark, data_dir, "reviews").count()
