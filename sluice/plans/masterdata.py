@@ -149,7 +149,8 @@ def credential_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_credential_routing(spark: SparkSession, data_dir: str, root: str) -> None:
     """Write every route to its own table in one pass (``<root>/route=<code>``)."""
-    credential_routing(spark, data_dir).write.mode("overwrite").partitionBy("route").parquet(root)
+    (credential_routing(spark, data_dir).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("route").parquet(root))
 
 
 # --------------------------------------------------------- practitioner lists

@@ -43,4 +43,5 @@ def write_windowed_text(df: DataFrame, line: Column, window_start: Column, windo
     ).withColumn("shard", F.pmod(F.xxhash64("value"), F.lit(shards)))
     (out.repartition("window_start", "window_end", "shard")
         .drop("shard")
-        .write.mode(mode).partitionBy("window_start", "window_end").text(path))
+        .write.mode(mode).option("partitionOverwriteMode", "static")
+        .partitionBy("window_start", "window_end").text(path))
