@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.json import string_field
@@ -74,11 +74,10 @@ def run_refresh_on_message(spark: SparkSession, data_dir: str, root: str,
             names = [r["query"] for r in ok.select("query").distinct().collect()]
             rows = {}
             for name in sorted(names):
-                result = registry[name](spark, data_dir)
-                target = f"{ledger.path('results')}/{name}"
-                (result.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
-                rows[name] = spark.read.parquet(target).where(F.col("batch_id") == batch_id).count()
+                written = Observation(f"{name}_{batch_id}")
+                result = registry[name](spark, data_dir).observe(written, F.count(F.lit(1)).alias("rows"))
+                ledger.write(result, f"results/{name}", batch_id)
+                rows[name] = written.get["rows"]
             counts = spark.createDataFrame([(n, c) for n, c in rows.items()], "query string, result_rows bigint")
             follow = ok.join(counts, "query", "left").select(
                 F.col("message_id").alias("command_message_id"), "query", F.lit("refreshed").alias("status"),
