@@ -95,10 +95,11 @@ def write_ndjson(records: DataFrame, path: str) -> None:
 
 # ------------------------------------------------------------ typed records
 
-LOCATION_TYPES = ["Clinic", "Hospital", "Lab", "Urgent Care"]
-# Declared shape: name -> kind, or a nested dict for a record.
+LOCATION_TYPES = ("Clinic", "Hospital", "Lab", "Urgent Care")
+# Declared shape: name -> kind ("string", "boolean", "bigint", "double", "date", "strings"),
+# a tuple of allowed strings (an enum), a dict (a nested record) or [dict] (a list of records).
 LOCATION_SHAPE = {
-    "LocationId": "bigint", "FacilityName": "string", "LocationType": "enum", "Address": {
+    "LocationId": "bigint", "FacilityName": "string", "LocationType": LOCATION_TYPES, "Address": {
         "Line1": "string", "Line2": "string", "City": "string", "StateCode": "string", "Zip": "string",
         "Verified": "boolean"},
     "Phone": "string", "Fax": "string", "AcceptingNewPatients": "boolean", "OpenWeekends": "boolean",
@@ -112,53 +113,68 @@ LOCATION_SCHEMA = (
     "Notes string, Hours struct<Mon:string,Sat:string,Open24:boolean>, Rating double")
 
 
+def _is_int(v) -> bool:
+    return isinstance(v, int) and not isinstance(v, bool)
+
+
+def _conform_value(v, spec, where: str):
+    bad = ValueError(f"bad value for {where}")
+    if isinstance(spec, dict):
+        return conform(v, spec, f"{where}.")
+    if isinstance(spec, list):
+        if not isinstance(v, list):
+            raise bad
+        return [None if x is None else conform(x, spec[0], f"{where}[].") for x in v]
+    if isinstance(spec, tuple):
+        if not isinstance(v, str) or v not in spec:
+            raise bad
+        return v
+    checks = {
+        "string": lambda x: isinstance(x, str),
+        "boolean": lambda x: isinstance(x, bool),
+        "bigint": lambda x: _is_int(x) and -2**63 <= x < 2**63,
+        "double": lambda x: _is_int(x) or isinstance(x, float),
+        "date": lambda x: isinstance(x, str) and _iso_date(x),
+        "strings": lambda x: isinstance(x, list) and all(y is None or isinstance(y, str) for y in x),
+    }
+    if not checks[spec](v):
+        raise bad
+    return float(v) if spec == "double" else v
+
+
+def _iso_date(text: str) -> bool:
+    import datetime as dt
+    try:
+        dt.date.fromisoformat(text)
+        return len(text) == 10
+    except ValueError:
+        return False
+
+
 def conform(value, shape: dict, where: str = ""):
-    """Rename keys to the declared names (case-insensitively) and check JSON types.
+    """Rename keys to the declared names (case-insensitively) and check JSON types, recursively.
 
-    Returns the conformed dict, or raises ValueError naming the first problem.
+    Absent and null fields give null. Returns the conformed dict, or raises
+    ValueError naming the first unknown field or bad value.
     """
     if not isinstance(value, dict):
-        raise ValueError(f"{where or 'item'} is not an object")
+        raise ValueError(f"{where or 'item '}is not an object")
     names = {k.lower(): k for k in shape}
     out = {}
     for key, v in value.items():
         name = names.get(key.lower())
         if name is None:
             raise ValueError(f"unknown field {where}{key}")
-        spec = shape[name]
-        if v is None:
-            out[name] = None
-        elif isinstance(spec, dict):
-            out[name] = conform(v, spec, f"{where}{name}.")
-        elif spec in ("string", "enum"):
-            if not isinstance(v, str) or (spec == "enum" and v not in LOCATION_TYPES):
-                raise ValueError(f"bad value for {where}{name}")
-            out[name] = v
-        elif spec == "boolean":
-            if not isinstance(v, bool):
-                raise ValueError(f"bad value for {where}{name}")
-            out[name] = v
-        elif spec == "bigint":
-            if isinstance(v, bool) or not isinstance(v, int) or not -2**63 <= v < 2**63:
-                raise ValueError(f"bad value for {where}{name}")
-            out[name] = v
-        elif spec == "double":
-            if isinstance(v, bool) or not isinstance(v, (int, float)):
-                raise ValueError(f"bad value for {where}{name}")
-            out[name] = float(v)
-        elif spec == "strings":
-            if not isinstance(v, list) or any(x is not None and not isinstance(x, str) for x in v):
-                raise ValueError(f"bad value for {where}{name}")
-            out[name] = v
+        out[name] = None if v is None else _conform_value(v, shape[name], f"{where}{name}")
     return out
 
 
-def _conform_batches(batches):
+def _conform_batches(batches, shape=LOCATION_SHAPE):
     for pdf in batches:
         texts, reasons = [], []
         for t in pdf["item"]:
             try:
-                texts.append(compact(conform(loads(t), LOCATION_SHAPE)))
+                texts.append(compact(conform(loads(t), shape)))
                 reasons.append(None)
             except ValueError as e:
                 texts.append(None)
@@ -167,19 +183,29 @@ def _conform_batches(batches):
                             "conformed": texts, "reason": reasons})
 
 
-def typed_locations(item_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, bad rows with reason). Checking runs per item in Python; typing is
-    ``from_json`` on the conformed text under the declared schema."""
+def typed_rows(item_rows: DataFrame, shape: dict, ddl: str) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, bad rows with reason) for JSON items under a declared shape.
+
+    Checking runs per item in Python (names are matched case-insensitively
+    and unknown fields are errors at any depth); typing is ``from_json`` on
+    the conformed text under the declared schema.
+    """
     ship_library(item_rows.sparkSession)
     checked = item_rows.select("response_id", "position", "item").mapInPandas(
-        _conform_batches, "response_id string, position bigint, item string, conformed string, reason string")
+        lambda batches: _conform_batches(batches, shape),
+        "response_id string, position bigint, item string, conformed string, reason string")
     good = checked.where(F.col("reason").isNull()).select(
-        "response_id", "position", F.from_json("conformed", LOCATION_SCHEMA).alias("r")).select(
+        "response_id", "position", F.from_json("conformed", ddl).alias("r")).select(
         "response_id", "position", "r.*")
     bad = checked.where(F.col("reason").isNotNull()).select("response_id", "position", "item", "reason")
     return good, bad
 
 
+def typed_locations(item_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed location rows, bad rows with reason)."""
+    return typed_rows(item_rows, LOCATION_SHAPE, LOCATION_SCHEMA)
+
+
 def rows_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result items converted to typed location rows; items that do not fit are left out."""
     return typed_locations(items(spark, data_dir))[0]

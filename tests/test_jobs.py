@@ -289,3 +289,17 @@ def test_side_outputs_round_trip(spark, data_root, tmp_path):
     payloads = [json.loads(bytes(r.data).decode("utf-8")) for r in spark.read.parquet(str(tmp_path / "topic")).collect()]
     assert len(payloads) == sites.site_extract_delta(spark, data_dir).count()
     assert all(len(p) == 26 for p in payloads)  # null fields are written, not dropped
+
+
+def test_typed_rows_with_dates_enums_and_record_lists(spark):
+    # Made-up loose records with nested record lists, ISO dates and an enum.
+    shape = {"id": "bigint", "when": "date", "kind": ("A", "B"), "parts": [{"n": "double", "tag": "string"}]}
+    ddl = "id bigint, when date, kind string, parts array<struct<n:double,tag:string>>"
+    items = [{"ID": 1, "When": "2024-03-01", "kind": "A", "parts": [{"N": 2, "tag": "x"}, None]},
+             {"id": 2, "when": "2024-02-30"}, {"id": 3, "kind": "C"}, {"id": 4, "parts": [{"n": 1, "extra": 1}]}]
+    df = spark.createDataFrame([("r", i, json.dumps(v)) for i, v in enumerate(items)],
+                               "response_id string, position bigint, item string")
+    good, bad = locations.typed_rows(df, shape, ddl)
+    row = good.collect()
+    assert len(row) == 1 and str(row[0].when) == "2024-03-01" and row[0].parts[0].n == 2.0
+    assert sorted(r.position for r in bad.collect()) == [1, 2, 3]
