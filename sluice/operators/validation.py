@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.text import comma_fields, field, trailing_stamp
+from sluice.sources.text import match_files, read_text_lines
 
 CHECKS = ["exists", "header", "min_records", "fresh", "file_count"]
 
@@ -45,15 +46,26 @@ def state_stamps(state_lines: DataFrame) -> DataFrame:
             .groupBy("source").agg(F.max_by("st", "line_no").alias("state_stamp")))
 
 
-def check_files(expected: DataFrame, listing: DataFrame, lines: DataFrame, header: str,
+def positioned_line_stats(lines: DataFrame) -> DataFrame:
+    """The same per-file statistics for lines read from files (``path, position, line``)."""
+    return lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.greatest(F.count(F.lit(1)) - 1, F.lit(0)).alias("data_lines"),
+        F.min_by("line", "position").alias("first_line"),
+        F.max(trailing_stamp(F.col("line"))).alias("max_stamp"),
+    )
+
+
+def check_files(expected: DataFrame, listing: DataFrame, lines: DataFrame | None, header: str,
                 source: str, state: DataFrame | None = None, min_lines: int = 2,
-                files_per_folder: int = 1) -> DataFrame:
+                files_per_folder: int = 1, stats: DataFrame | None = None) -> DataFrame:
     """One row per expected path with a boolean column per check, plus ``data_lines`` (lines
     after line 1) so load counts need no second pass over the lines."""
     listed = listing.select("path", F.lit(True).alias("listed"))
     per_folder = listing.groupBy(folder_of(F.col("path")).alias("folder")).agg(
         F.count(F.lit(1)).alias("files_in_folder"))
-    stats = line_stats_per_file(lines.join(listing.select("path"), "path", "left_semi"))
+    if stats is None:
+        stats = line_stats_per_file(lines.join(listing.select("path"), "path", "left_semi"))
     files = (expected.select("path").distinct()
              .join(listed, "path", "left")
              .join(stats, "path", "left")
@@ -114,3 +126,14 @@ def validation_gate(verdicts: DataFrame) -> None:
     examples = [f"{r.path}: {r.check}" for r in failed.limit(5).collect()]
     if examples:
         raise DeliveryRejected(f"{failed.count()} failed checks, e.g. {examples}")
+
+
+def check_folder(spark, glob: str, header: str, source: str, state: DataFrame | None = None,
+                 also_expected: tuple[str, ...] = (), min_lines: int = 2, files_per_folder: int = 1) -> DataFrame:
+    """The checks for the files of a landing folder, read directly: the listing comes from the
+    file system (empty files included) and every file is read once as text."""
+    listing = match_files(spark, glob).select("path")
+    extra = spark.createDataFrame([(p,) for p in also_expected], "path string")
+    stats = positioned_line_stats(read_text_lines(spark, glob))
+    return check_files(listing.unionByName(extra), listing, None, header, source, state, min_lines,
+                       files_per_folder, stats=stats)

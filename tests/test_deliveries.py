@@ -91,3 +91,26 @@ def test_names_table_is_replaced(spark, data_root, tmp_path):
     assert spark.read.parquet(target).count() == deliveries.names_ingestion(spark, data_dir).count()
     deliveries.run_attendance_by_employee(spark, data_dir, str(tmp_path / "attendance"))
     assert spark.read.text(str(tmp_path / "attendance")).first().value.startswith("('")
+
+
+def test_checks_on_a_landing_folder(spark, tmp_path):
+    from sluice.operators.validation import check_folder
+    # Made-up delivery files in their own folders, plus two unrelated files sharing a folder.
+    files = {"a/new.csv": f"{HEADER}\n1,x,2024-01-03 00:00:00\n", "b/badhead.csv": f" {HEADER}\n1,x,2024-01-03\n",
+             "c/onlyhead.csv": f"{HEADER}\n", "d/empty.csv": "", "e/one.csv": f"{HEADER}\n1,x,20240105000000\n",
+             "e/two.csv": f"{HEADER}\n1,x,20240105000000\n"}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    state = spark.createDataFrame([("src", 20240102000000)], "source string, state_stamp long") \
+        .selectExpr("source", "cast(state_stamp as decimal(38,0)) as state_stamp")
+    missing = "file:" + str(tmp_path / "f" / "missing.csv")
+    checked = check_folder(spark, str(tmp_path / "*" / "*.csv"), HEADER, "src", state, (missing,))
+    got = {r.path.split("/")[-1]: [r.exists, r.header, r.min_records, r.fresh, r.file_count]
+           for r in checked.collect()}
+    assert got["new.csv"] == [True] * 5
+    assert got["badhead.csv"] == [True, False, True, False, True]  # its stamp has too few digits to be newer
+    assert got["onlyhead.csv"] == [True, True, False, False, True]
+    assert got["empty.csv"] == [True, False, False, False, True]
+    assert got["one.csv"] == got["two.csv"] == [True, True, True, True, False]
+    assert got["missing.csv"] == [False] * 5
