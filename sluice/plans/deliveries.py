@@ -21,6 +21,7 @@ from sluice.sinks.messages import envelopes, publish
 from sluice.sinks.tables import write_table
 from sluice.sinks.text import write_text
 from sluice.sources.tables import read_table
+from sluice.sources.text import read_text
 
 # Header of a property_master delivery file, exactly as delivered.
 PROPERTY_HEADER = ("id_property,Ministry,Health_System,Property_Name,Street_Address,Address_2,City,"
@@ -308,3 +309,15 @@ SELECT path, line_no,
     {{'k': 'SourceSystemName', 'v': 'property_master'}}], lambda x: x.v IS NOT NULL)) AS attributes
 FROM r WHERE regexp_full_match(id_property, '[+-]?[0-9]+') AND try_cast(id_property AS DECIMAL(38,0)) > 2250
 """
+
+
+def read_delimited_files(spark: SparkSession, glob: str, names: list[str], skip_header: bool = True) -> DataFrame:
+    """Delimited text files read directly: optionally without each file's first line, then parsed
+    quote-blind into ``names`` (untrimmed text, extra fields dropped, missing ones null)."""
+    return read_text(spark, glob, skip_header).select(*named_fields(F.col("line"), names))
+
+
+def run_load_delimited_files(spark: SparkSession, glob: str, names: list[str], table: str,
+                             mode: str = "overwrite") -> None:
+    """Load delivered files into a text table, replacing it (or appending) and creating it if missing."""
+    write_table(read_delimited_files(spark, glob, names), table, mode=mode)

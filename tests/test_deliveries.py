@@ -114,3 +114,15 @@ def test_checks_on_a_landing_folder(spark, tmp_path):
     assert got["empty.csv"] == [True, False, False, False, True]
     assert got["one.csv"] == got["two.csv"] == [True, True, True, True, False]
     assert got["missing.csv"] == [False] * 5
+
+
+def test_load_delimited_files(spark, tmp_path):
+    # Made-up baby-name files: CRLF endings, a quoted name holding a comma, a short line.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_bytes(b'state,gender,year,name,number,created_date\r\n'
+                                            b'FL,F,1990,"Last, First",12,2024-03-01\r\nTX,M\r\n')
+    (tmp_path / "in" / "b.csv").write_bytes(b"state,gender,year,name,number,created_date\n")
+    target = str(tmp_path / "names")
+    deliveries.run_load_delimited_files(spark, str(tmp_path / "in" / "*.csv"), deliveries.NAME_COLUMNS, target)
+    rows = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    assert rows == [("FL", "F", "1990", "Last", " First", "12"), ("TX", "M", None, None, None, None)]
