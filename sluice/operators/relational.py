@@ -87,15 +87,17 @@ def compare_sides(rows: DataFrame, is_left: Column, key: str, cols: list[str]) -
     """Per distinct key of a frame holding both sides: ``same`` when both sides hold the same
     bag of rows, ``changed`` when the bags differ, else ``left_only`` / ``right_only``.
 
-    Rows are counted per (key, whole row) with +1 for the left and -1 for the
+    Rows are counted per (key, row digest) with +1 for the left and -1 for the
     right, then rolled up per key; both steps aggregate before shuffling, so a
-    hot key costs no more than its distinct rows.
+    hot key costs no more than its distinct rows. Only the key and a SHA-256
+    digest of the row (its JSON text, which tells null from '' and the text
+    'null') cross the network, not the whole row.
     """
-    side = F.when(is_left, F.lit(1)).otherwise(F.lit(-1))
-    per_row = rows.groupBy(*cols).agg(
-        F.sum(side).alias("_diff"),
-        F.bool_or(is_left).alias("_l"),
-        F.bool_or(~is_left).alias("_r"))
+    digest = F.sha2(F.to_json(F.struct(*cols)), 256)
+    per_row = rows.select(key, digest.alias("_row"), is_left.alias("_is_left")).groupBy(key, "_row").agg(
+        F.sum(F.when(F.col("_is_left"), F.lit(1)).otherwise(F.lit(-1))).alias("_diff"),
+        F.bool_or("_is_left").alias("_l"),
+        F.bool_or(~F.col("_is_left")).alias("_r"))
     per_key = per_row.groupBy(key).agg(
         F.bool_or(F.col("_diff") != 0).alias("_differs"),
         F.bool_or("_l").alias("_l"), F.bool_or("_r").alias("_r"))
