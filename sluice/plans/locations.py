@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.jsontree import canonical, compact, field_kinds, loads, quote_literals
-from sluice.operators.relational import except_distinct
 from sluice.operators.snapshots import SnapshotStore
 from sluice.session import ship_library
 from sluice.sinks.messages import envelopes, publish
@@ -235,11 +234,18 @@ def canonical_records(item_rows: DataFrame) -> DataFrame:
 
 
 def record_delta(current_items: DataFrame, previous_items: DataFrame) -> DataFrame:
-    """Distinct current records equal to no previous record (fields by name, literals as text)."""
-    cur = canonical_records(current_items)
-    prev = canonical_records(previous_items).select("canon")
-    new = except_distinct(cur.select("canon"), prev)
-    return cur.join(new, "canon", "left_semi").dropDuplicates(["canon"])
+    """Distinct current records equal to no previous record (fields by name, literals as text).
+
+    Both pulls are tagged and grouped once by a SHA-256 digest of each record's
+    comparable text, so one shuffle of digests (not whole records) decides the delta.
+    """
+    tagged = (canonical_records(current_items).withColumn("_cur", F.lit(True))
+              .unionByName(canonical_records(previous_items).withColumn("_cur", F.lit(False))))
+    flags = tagged.groupBy(F.sha2("canon", 256).alias("_digest")).agg(
+        F.bool_or("_cur").alias("_in_cur"), F.bool_or(~F.col("_cur")).alias("_in_prev"),
+        F.max(F.when(F.col("_cur"), F.col("LocationId"))).alias("LocationId"),
+        F.max(F.when(F.col("_cur"), F.col("FacilityName"))).alias("FacilityName"))
+    return flags.where(F.col("_in_cur") & ~F.col("_in_prev")).select("_digest", "LocationId", "FacilityName")
 
 
 def location_extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +308,8 @@ def run_location_extract_delta(spark: SparkSession, current_items: DataFrame, st
     except FileNotFoundError:
         previous = spark.createDataFrame([], "item string")
     delta = record_delta(current, previous)
-    rows = delta.join(canonical_records(current), ["canon", "LocationId", "FacilityName"], "left_semi")
+    records = canonical_records(current).withColumn("_digest", F.sha2("canon", 256))
+    rows = records.join(delta.select("_digest"), "_digest", "left_semi").dropDuplicates(["_digest"])
     publish(envelopes(rows, F.col("canon")), topic_path, batch_id)
     return spark.read.parquet(topic_path).where(F.col("batch") == batch_id).count()
 
