@@ -67,12 +67,17 @@ def except_distinct(current: DataFrame, previous: DataFrame) -> DataFrame:
 def except_distinct_sides(rows: DataFrame, is_current: Column, cols: list[str]) -> DataFrame:
     """The same set difference for one frame holding both sides (``is_current`` tells them apart).
 
-    One aggregation on the whole row: a single shuffle, with repeated rows
-    combined before it. Both sides usually come from one scan of one table.
+    One aggregation keyed by a SHA-256 digest of the row's JSON text (which
+    tells null from '' and from the text 'null'): a single shuffle, with
+    repeated rows combined before it, and previous rows cross the network as
+    digests only. Both sides usually come from one scan of one table.
     """
-    flags = rows.groupBy(*cols).agg(F.bool_or(is_current).alias("_in_cur"),
-                                    F.bool_or(~is_current).alias("_in_prev"))
-    return flags.where(F.col("_in_cur") & ~F.col("_in_prev")).select(*cols)
+    tagged = rows.select(F.sha2(F.to_json(F.struct(*cols)), 256).alias("_digest"),
+                         is_current.alias("_is_cur"), F.struct(*cols).alias("_row"))
+    flags = tagged.groupBy("_digest").agg(
+        F.bool_or("_is_cur").alias("_in_cur"), F.bool_or(~F.col("_is_cur")).alias("_in_prev"),
+        F.first(F.when(F.col("_is_cur"), F.col("_row")), ignorenulls=True).alias("_row"))
+    return flags.where(F.col("_in_cur") & ~F.col("_in_prev")).select("_row.*")
 
 
 def compare_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
