@@ -524,7 +524,7 @@ WITH t AS (
                        AND try_strptime(bd, '%Y-%m-%d') IS NOT NULL, false) THEN NULL ELSE 'BirthDate' END
   ], lambda x: x IS NOT NULL) AS failed FROM t
 )
-SELECT 'run-0001' AS Run_ID, ProviderID AS Error_Event_ID, TIMESTAMP '2024-04-01 00:00:00' AS Error_Event_Timestamp,
+SELECT 'run-0001' AS Run_ID, ProviderID AS Error_Event_ID, TIMESTAMPTZ '2024-04-01 00:00:00+00' AS Error_Event_Timestamp,
   len(failed)::BIGINT AS Invalid_Attribute_CNT, array_to_string(failed, '||') AS Error_Description,
   'Open' AS Status, 'md_provider' AS Src_System_Name
 FROM f WHERE len(failed) > 0

@@ -208,7 +208,7 @@ SELECT tm AS team, CAST(sum(CAST(s AS BIGINT)) AS BIGINT) AS total_score FROM v
 
 HOURLY_TEAM_SCORE_SQL = _VALID_SQL + """
 SELECT tm AS team,
-  make_timestamp(CAST(floor(CAST(m AS BIGINT) / 3600000) AS BIGINT) * 3600000000) AS window_start,
+  make_timestamp(CAST(floor(CAST(m AS BIGINT) / 3600000) AS BIGINT) * 3600000000) AT TIME ZONE 'UTC' AS window_start,
   CAST(sum(CAST(s AS BIGINT)) AS BIGINT) AS total_score
 FROM v WHERE ok AND CAST(m AS BIGINT) > 0 AND CAST(m AS BIGINT) < 4102444800000
 GROUP BY 1, 2
@@ -218,7 +218,7 @@ REJECT_SCORE_LINES_SQL = _VALID_SQL + """
 SELECT array_to_string(a, '|') || '|' AS reject_record, 'run-0001' AS run_id,
   'score_lines' AS src_name,
   CASE WHEN n < 4 THEN 'missing fields' ELSE 'invalid number' END AS reject_reason,
-  TIMESTAMP '2024-04-01 00:00:00' AS rejected_record_timestamp
+  TIMESTAMPTZ '2024-04-01 00:00:00+00' AS rejected_record_timestamp
 FROM v WHERE NOT ok
 """
 
@@ -252,7 +252,8 @@ SESSION_WINDOWS_SQL = _VALID_SQL + """
 l AS (SELECT u, t, lag(t) OVER (PARTITION BY u ORDER BY t) AS p FROM e),
 s AS (SELECT u, t, sum(CASE WHEN p IS NULL OR t - p >= 10000000 THEN 1 ELSE 0 END)
         OVER (PARTITION BY u ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM l)
-SELECT u AS "user", make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + 10000000) AS session_end,
+SELECT u AS "user", make_timestamp(min(t)) AT TIME ZONE 'UTC' AS session_start,
+  make_timestamp(max(t) + 10000000) AT TIME ZONE 'UTC' AS session_end,
   count(*) AS events
 FROM s GROUP BY u, sid
 """
