@@ -109,11 +109,13 @@ def windowed_word_count_batch(spark: SparkSession, data_dir: str, minutes: int =
 
 # ----------------------------------------------------------------- readings
 
-def reading_rows(decoded: DataFrame) -> DataFrame:
-    """Loaded readings: timestamp is the publish time; attr1 only when a JSON number, msg only
-    when a JSON string."""
+def reading_rows(decoded: DataFrame, stamp_publish_time: bool = True) -> DataFrame:
+    """Loaded readings: timestamp is the publish time (or, unstamped, the payload's own ISO
+    timestamp); attr1 only when a JSON number, msg only when a JSON string."""
+    ts = F.col("publish_time") if stamp_publish_time else \
+        F.try_to_timestamp(string_field(F.col("payload"), "$.timestamp"))
     return decoded.where(F.col("payload").isNotNull()).select(
-        "message_id", F.col("publish_time").alias("timestamp"),
+        "message_id", ts.alias("timestamp"),
         number_field(F.col("payload"), "$.attr1").alias("attr1"),
         string_field(F.col("payload"), "$.msg").alias("msg"))
 

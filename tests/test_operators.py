@@ -260,3 +260,17 @@ def test_convert_strings_and_json_columns(spark):
     assert (got[0].d, got[0].l, got[0].b) == (1234.56, 42, True)
     assert (got[1].d, got[1].l, got[1].b) == (None, 7, False)
     assert [r.m for r in columns_to_json(df, ["m"]).collect()] == ['{"k":"v"}', None]
+
+
+def test_readings_keep_or_replace_their_timestamp(spark):
+    import datetime as dt
+    from sluice.plans import messages
+    # A made-up reading whose payload time differs from its publish time.
+    df = spark.createDataFrame([("m1", dt.datetime(2024, 3, 1, 1, 0), bytearray(
+        b'{"timestamp": "2024-03-01T00:44:29.215Z", "attr1": "12.5", "msg": 3}'))],
+        "message_id string, publish_time timestamp, data binary")
+    decoded = messages.decode(df)
+    stamped = messages.reading_rows(decoded).first()
+    own = messages.reading_rows(decoded, stamp_publish_time=False).first()
+    assert stamped.timestamp == dt.datetime(2024, 3, 1, 1, 0) and stamped.attr1 is None and stamped.msg is None
+    assert own.timestamp == dt.datetime(2024, 3, 1, 0, 44, 29, 215000)
