@@ -44,13 +44,23 @@ def keyed_join(left: DataFrame, right: DataFrame, key: str, how: str,
     raise ValueError(f"unsupported join {how!r}")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:
+    """One row per key: the row with the greatest ``order_by`` (a partial aggregate, so a hot key
+    is reduced on each executor before the shuffle)."""
+    cols = df.columns
+    return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order_by)).alias("_row")).select("_row.*")
+
+
+def upsert(stored: DataFrame, incoming: DataFrame, key: str, order_by: str | None = None) -> DataFrame:
     """Every incoming row once, plus every stored row whose key no incoming row has.
 
     The incoming row replaces the whole stored row; there are no deletes and no
     timestamp comparison. Re-applying the same incoming rows changes nothing.
+    With ``order_by``, incoming rows are first reduced to the latest per key.
     """
     incoming = incoming.select(stored.columns)
+    if order_by is not None:
+        incoming = latest_per_key(incoming, key, order_by)
     kept = stored.join(incoming.select(F.col(key).alias("_k")),
                        stored[key].eqNullSafe(F.col("_k")), "left_anti")
     return kept.unionByName(incoming)

@@ -274,3 +274,10 @@ def test_readings_keep_or_replace_their_timestamp(spark):
     own = messages.reading_rows(decoded, stamp_publish_time=False).first()
     assert stamped.timestamp == dt.datetime(2024, 3, 1, 1, 0) and stamped.attr1 is None and stamped.msg is None
     assert own.timestamp == dt.datetime(2024, 3, 1, 0, 44, 29, 215000)
+
+
+def test_upsert_can_keep_the_latest_incoming_row(spark):
+    stored = spark.createDataFrame([("1", "old", "1")], KV)
+    incoming = spark.createDataFrame([("1", "a", "5"), ("1", "b", "9"), ("2", "c", "1")], KV)
+    assert rows(upsert(stored, incoming, "id", order_by="ts")) == [("1", "b", "9"), ("2", "c", "1")]
+    assert len(rows(upsert(stored, incoming, "id"))) == 3
