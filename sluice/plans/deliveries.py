@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from sluice.functions.text import INTEGER_TEXT, comma_fields, field, named_fields
 from sluice.operators.audit import audit_rows, reject_rows
-from sluice.operators.validation import (all_passed, check_files, failing_checks, passing_paths,
+from sluice.operators.validation import (CHECKS, all_passed, check_files, failing_checks, passing_paths,
                                          state_stamps, verdict_rows)
 from sluice.sinks.messages import envelopes, publish
 from sluice.sinks.tables import write_table
@@ -321,3 +321,25 @@ def run_load_delimited_files(spark: SparkSession, glob: str, names: list[str], t
                              mode: str = "overwrite") -> None:
     """Load delivered files into a text table, replacing it (or appending) and creating it if missing."""
     write_table(read_delimited_files(spark, glob, names), table, mode=mode)
+
+
+def delivery_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per expected property delivery file: whether it loads, which checks it failed, and how many
+    data lines it holds - one row per file for monitoring, from the same single pass as the checks."""
+    checks = property_checks(spark, data_dir)
+    names = F.array_compact(F.array(*[F.when(~F.col(c), F.lit(c)) for c in CHECKS]))
+    return checks.select("path", all_passed().alias("loaded"), F.array_join(names, ",").alias("failed_checks"),
+                         F.col("data_lines").cast("bigint").alias("data_lines"))
+
+
+DELIVERY_FILE_SUMMARY_SQL = f"""
+WITH v AS ({VALIDATE_DELIVERIES_SQL}),
+d AS (SELECT path, count(*) FILTER (WHERE line_no <> 1) AS data_lines FROM landing_lines
+      WHERE path IN (SELECT path FROM landing_files) GROUP BY path)
+SELECT v.path, bool_and(passed) AS loaded,
+  coalesce(string_agg(CASE WHEN NOT passed THEN "check" END, ',' ORDER BY
+    CASE "check" WHEN 'exists' THEN 1 WHEN 'header' THEN 2 WHEN 'min_records' THEN 3 WHEN 'fresh' THEN 4 ELSE 5 END), '')
+    AS failed_checks,
+  coalesce(max(d.data_lines), 0)::BIGINT AS data_lines
+FROM v LEFT JOIN d ON d.path = v.path GROUP BY v.path
+"""

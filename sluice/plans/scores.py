@@ -262,3 +262,34 @@ FROM s GROUP BY u, sid
 def run_copy_text_skip_header(spark: SparkSession, input_glob: str, out_dir: str) -> None:
     """Copy text files to ``out_dir`` as text, dropping the first line of each file."""
     write_text(read_text(spark, input_glob, skip_header=True), out_dir)
+
+
+def score_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per score file: lines, valid lines, and invalid lines by reason (blank, missing fields,
+    invalid number) - the parse-error counters broken down by file, in one partial aggregation."""
+    parsed = parse_score_lines(read_table(spark, data_dir, "score_lines").select("file_name", "line"))
+    blank = trim_control(F.col("line")) == ""
+    invalid = ~F.col("valid")
+    return parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("valid").alias("valid_lines"),
+        F.count_if(invalid & blank).alias("blank_lines"),
+        F.count_if(invalid & ~blank & (F.col("n_fields") < 4)).alias("missing_fields"),
+        F.count_if(invalid & ~blank & (F.col("n_fields") >= 4)).alias("invalid_number"))
+
+
+SCORE_FILE_QUALITY_SQL = r"""
+WITH f AS (SELECT file_name, line, string_split(line, ',') AS a FROM score_lines),
+t AS (SELECT file_name, line, len(a) AS n,
+    regexp_replace(a[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s,
+    regexp_replace(a[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS m FROM f),
+v AS (SELECT *, coalesce(n >= 4
+    AND regexp_full_match(s, '[+-]?[0-9]+') AND try_cast(s AS INTEGER) IS NOT NULL
+    AND regexp_full_match(m, '[+-]?[0-9]+') AND try_cast(m AS BIGINT) IS NOT NULL, false) AS ok,
+  regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = '' AS blank FROM t)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE ok) AS valid_lines,
+  count(*) FILTER (WHERE NOT ok AND blank) AS blank_lines,
+  count(*) FILTER (WHERE NOT ok AND NOT blank AND n < 4) AS missing_fields,
+  count(*) FILTER (WHERE NOT ok AND NOT blank AND n >= 4) AS invalid_number
+FROM v GROUP BY file_name
+"""

@@ -59,6 +59,8 @@ CASES = [
     (messages.error_events, messages.ERROR_EVENTS_SQL),
     (documents.word_count, documents.WORD_COUNT_SQL),
     (documents.debugging_word_count, documents.DEBUGGING_WORD_COUNT_SQL),
+    (scores.score_file_quality, scores.SCORE_FILE_QUALITY_SQL),
+    (deliveries.delivery_file_summary, deliveries.DELIVERY_FILE_SUMMARY_SQL),
 ]
 
 DATA_SETS = ["sf0.001", "odd"]
