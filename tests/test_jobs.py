@@ -303,3 +303,13 @@ def test_typed_rows_with_dates_enums_and_record_lists(spark):
     row = good.collect()
     assert len(row) == 1 and str(row[0].when) == "2024-03-01" and row[0].parts[0].n == 2.0
     assert sorted(r.position for r in bad.collect()) == [1, 2, 3]
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
+    from sluice.__main__ import RUNS, TABLES, main
+    main(["list"])
+    listed = capsys.readouterr().out.split()
+    assert "hourly_team_score" in listed and set(listed) == set(RUNS) | set(TABLES)
+    main(["run", "code_dimension", "--data", os.path.join(data_root, "sf0.001"), "--out", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "code_dimension")).count() == \
+        masterdata.code_dimension(spark, os.path.join(data_root, "sf0.001")).count()
