@@ -57,10 +57,16 @@ def positioned_line_stats(lines: DataFrame) -> DataFrame:
 
 
 def check_files(expected: DataFrame, listing: DataFrame, lines: DataFrame | None, header: str,
-                source: str, state: DataFrame | None = None, min_lines: int = 2,
+                source: str | Column, state: DataFrame | None = None, min_lines: int = 2,
                 files_per_folder: int = 1, stats: DataFrame | None = None) -> DataFrame:
     """One row per expected path with a boolean column per check, plus ``data_lines`` (lines
-    after line 1) so load counts need no second pass over the lines."""
+    after line 1) so load counts need no second pass over the lines.
+
+    ``source`` names the deliveries' source; for one source its state stamp is
+    a single value read once (the state has one row per source). A column
+    (for example derived from the path) checks files of many sources at once
+    through an equi-join with the per-source state.
+    """
     listed = listing.select("path", F.lit(True).alias("listed"))
     per_folder = listing.groupBy(folder_of(F.col("path")).alias("folder")).agg(
         F.count(F.lit(1)).alias("files_in_folder"))
@@ -70,12 +76,15 @@ def check_files(expected: DataFrame, listing: DataFrame, lines: DataFrame | None
              .join(listed, "path", "left")
              .join(stats, "path", "left")
              .withColumn("folder", folder_of(F.col("path")))
-             .join(per_folder, "folder", "left")
-             .withColumn("source", F.lit(source)))
-    if state is not None:
-        files = files.join(state, "source", "left")
+             .join(per_folder, "folder", "left"))
+    if isinstance(source, str) or state is None:
+        stamp = None
+        if state is not None:
+            row = state.where(F.col("source") == source).select("state_stamp").first()
+            stamp = row[0] if row else None
+        files = files.withColumn("state_stamp", F.lit(stamp).cast("decimal(38,0)"))
     else:
-        files = files.withColumn("state_stamp", F.lit(None).cast("decimal(38,0)"))
+        files = files.withColumn("source", source).join(state.select("source", "state_stamp"), "source", "left")
     exists = F.coalesce(F.col("listed"), F.lit(False))
     fresh = F.col("max_stamp").isNotNull() & (
         F.col("state_stamp").isNull() | (F.col("max_stamp") > F.col("state_stamp")))
@@ -128,7 +137,7 @@ def validation_gate(verdicts: DataFrame) -> None:
         raise DeliveryRejected(f"{failed.count()} failed checks, e.g. {examples}")
 
 
-def check_folder(spark, glob: str, header: str, source: str, state: DataFrame | None = None,
+def check_folder(spark, glob: str, header: str, source: str | Column, state: DataFrame | None = None,
                  also_expected: tuple[str, ...] = (), min_lines: int = 2, files_per_folder: int = 1) -> DataFrame:
     """The checks for the files of a landing folder, read directly: the listing comes from the
     file system (empty files included) and every file is read once as text."""

@@ -55,7 +55,6 @@ def property_checks(spark: SparkSession, data_dir: str,
     extra = spark.createDataFrame([(p,) for p in also_expected], "path string")
     expected = listing.unionByName(extra)
     state = state_stamps(read_table(spark, data_dir, "landing_lines").where(F.col("path") == STATE_CSV))
-    state = state.where(F.col("source") == PROPERTY_SOURCE)
     lines = _lines_under(spark, data_dir, PROPERTY_PREFIX)
     return check_files(expected, files, lines, PROPERTY_HEADER, PROPERTY_SOURCE, state)
 
