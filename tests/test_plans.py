@@ -32,3 +32,12 @@ def test_parsing_is_not_repeated_inside_filters(spark, data_root):
     assert physical.count("split(line") == 1
     decoded = messages.review_stats(spark, os.path.join(data_root, "sf0.001"))
     assert decoded._jdf.queryExecution().sparkPlan().toString().count("try_parse_json") <= 1
+
+
+def test_no_keyless_joins_or_row_python_udfs(spark, data_root):
+    from sluice.__main__ import TABLES
+    data_dir = os.path.join(data_root, "sf0.001")
+    for name, job in TABLES.items():
+        plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+        for operator in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython"):
+            assert operator not in plan, (name, operator)
