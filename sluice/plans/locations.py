@@ -223,7 +223,10 @@ def _canonical_batches(batches):
             lid.append(i if isinstance(i, int) and not isinstance(i, bool) else None)
             n = d.get("FacilityName")
             name.append(n if isinstance(n, str) else None)
-        yield pd.DataFrame({"canon": canon, "LocationId": pd.array(lid, dtype="Int64"), "FacilityName": name})
+        out = pd.DataFrame({"canon": canon, "LocationId": pd.array(lid, dtype="Int64"), "FacilityName": name})
+        if "_cur" in pdf:
+            out["_cur"] = pdf["_cur"].to_numpy()
+        yield out
 
 
 def canonical_records(item_rows: DataFrame) -> DataFrame:
@@ -234,13 +237,21 @@ def canonical_records(item_rows: DataFrame) -> DataFrame:
 
 
 def record_delta(current_items: DataFrame, previous_items: DataFrame) -> DataFrame:
-    """Distinct current records equal to no previous record (fields by name, literals as text).
+    """Distinct current records equal to no previous record (fields by name, literals as text)."""
+    tagged = (current_items.select("item", F.lit(True).alias("_cur"))
+              .unionByName(previous_items.select("item", F.lit(False).alias("_cur"))))
+    return tagged_record_delta(tagged)
 
-    Both pulls are tagged and grouped once by a SHA-256 digest of each record's
-    comparable text, so one shuffle of digests (not whole records) decides the delta.
+
+def tagged_record_delta(tagged_items: DataFrame) -> DataFrame:
+    """The delta for one frame of ``item, _cur`` rows holding both pulls (usually one scan).
+
+    Records are grouped once by a SHA-256 digest of their comparable text, so
+    one shuffle of digests (not whole records) decides the delta.
     """
-    tagged = (canonical_records(current_items).withColumn("_cur", F.lit(True))
-              .unionByName(canonical_records(previous_items).withColumn("_cur", F.lit(False))))
+    ship_library(tagged_items.sparkSession)
+    tagged = tagged_items.select("item", "_cur").mapInPandas(
+        _canonical_batches, "canon string, LocationId bigint, FacilityName string, _cur boolean")
     flags = tagged.groupBy(F.sha2("canon", 256).alias("_digest")).agg(
         F.bool_or("_cur").alias("_in_cur"), F.bool_or(~F.col("_cur")).alias("_in_prev"),
         F.max(F.when(F.col("_cur"), F.col("LocationId"))).alias("LocationId"),
@@ -249,8 +260,9 @@ def record_delta(current_items: DataFrame, previous_items: DataFrame) -> DataFra
 
 
 def location_extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locations of pull 2 that are new or changed since pull 1."""
-    delta = record_delta(items(spark, data_dir, 2), items(spark, data_dir, 1))
+    """Locations of pull 2 that are new or changed since pull 1 (both pulls in one scan)."""
+    both = items(spark, data_dir).where(F.col("fetch_run").isin(1, 2))
+    delta = tagged_record_delta(both.select("item", (F.col("fetch_run") == 2).alias("_cur")))
     return delta.select("LocationId", "FacilityName")
 
 
