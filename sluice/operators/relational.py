@@ -213,3 +213,19 @@ def line_stats(df: DataFrame, col: str = "line") -> DataFrame:
         F.max(length).alias("max_length"),
         (F.sum(length) / F.count(F.lit(1))).cast("double").alias("mean_length"),
     )
+
+
+def merge_side_row(df: DataFrame, side, columns: list[str] | None = None) -> Column:
+    """The row (or ``columns``) as a text map merged with one side row: a key only in the side
+    row gets the side value; a shared key keeps the row's value unless it is null.
+
+    ``side`` is a dict or a one-row DataFrame (a singleton side input); the one
+    row is read once and becomes literals, so no join is planned.
+    """
+    if isinstance(side, DataFrame):
+        rows = side.limit(2).collect()
+        if len(rows) != 1:
+            raise ValueError(f"a side input must have exactly one row, got {len(rows)}")
+        side = {k: (None if v is None else str(v)) for k, v in rows[0].asDict().items()}
+    extra = F.create_map(*[x for k, v in side.items() for x in (F.lit(k), F.lit(v).cast("string"))])
+    return F.map_zip_with(row_to_map(df, columns), extra, lambda k, v1, v2: F.coalesce(v1, v2))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluice.functions.timefmt import utc_instant
 from sluice.operators.entities import (BLANK, Col, Const, Items, crosswalk, map_fields, ranked_list,
                                        record, system_identifiers)
-from sluice.operators.relational import take_rows, union_all
+from sluice.operators.relational import merge_side_row as merge_side, take_rows, union_all
 from sluice.operators.typed import ColumnSpec, project_by_spec, write_typed_table
 from sluice.sinks.tables import write_table
 from sluice.sources.tables import read_table
@@ -333,10 +333,7 @@ def merge_side_row(spark: SparkSession, data_dir: str, side: dict | None = None)
     """Each facility row as a text map, merged with one side row; the main row wins unless null."""
     side = FACILITY_SIDE_ROW if side is None else side
     fac = read_table(spark, data_dir, "md_facility")
-    main = F.create_map(*[x for c in FACILITY_COLUMNS for x in (F.lit(c), F.col(c).cast("string"))])
-    extra = F.create_map(*[x for k, v in side.items() for x in (F.lit(k), F.lit(v))])
-    merged = F.map_zip_with(main, extra, lambda k, v1, v2: F.coalesce(v1, v2))
-    return fac.select("FacilityID", merged.alias("merged"))
+    return fac.select("FacilityID", merge_side(fac, side, FACILITY_COLUMNS).alias("merged"))
 
 
 # ------------------------------------------------------------------ typed table

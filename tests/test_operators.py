@@ -281,3 +281,13 @@ def test_upsert_can_keep_the_latest_incoming_row(spark):
     incoming = spark.createDataFrame([("1", "a", "5"), ("1", "b", "9"), ("2", "c", "1")], KV)
     assert rows(upsert(stored, incoming, "id", order_by="ts")) == [("1", "b", "9"), ("2", "c", "1")]
     assert len(rows(upsert(stored, incoming, "id"))) == 3
+
+
+def test_side_row_from_a_one_row_frame(spark):
+    from sluice.operators.relational import merge_side_row
+    df = spark.createDataFrame([("1", None, "x")], "id string, a string, b string")
+    side = spark.createDataFrame([("s", "side")], "a string, extra string")
+    got = df.select(merge_side_row(df, side).alias("m")).first().m
+    assert got == {"id": "1", "a": "s", "b": "x", "extra": "side"}
+    with pytest.raises(ValueError):
+        merge_side_row(df, side.unionByName(side))
