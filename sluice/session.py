@@ -88,3 +88,25 @@ def ship_library(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="sluice")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def size_shuffles(spark: SparkSession, paths: list[str], target_bytes: int = 128 * 1024 * 1024,
+                  expansion: float = 3.0) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the size of the inputs and return it.
+
+    Compressed Parquet grows about ``expansion`` times in memory; the shuffle
+    gets enough partitions that each holds about ``target_bytes`` at that size
+    (never fewer than the cores), and adaptive execution coalesces the small
+    stages. Sizes come from the file system, not from reading the data.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        total += p.getFileSystem(conf).getContentSummary(p).getLength()
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(cores, int(total * expansion // target_bytes) + 1)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
+    return partitions

@@ -291,3 +291,16 @@ def test_side_row_from_a_one_row_frame(spark):
     assert got == {"id": "1", "a": "s", "b": "x", "extra": "side"}
     with pytest.raises(ValueError):
         merge_side_row(df, side.unionByName(side))
+
+
+def test_shuffle_sizing_follows_input_size(spark, data_root):
+    import os
+    from sluice.session import size_shuffles
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        small = size_shuffles(spark, [os.path.join(data_root, "sf0.001", "score_lines.parquet")])
+        assert small == spark.sparkContext.defaultParallelism
+        big = size_shuffles(spark, [os.path.join(data_root, "sf0.1")], target_bytes=1024 * 1024)
+        assert big > small and spark.conf.get("spark.sql.shuffle.partitions") == str(big)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
