@@ -26,15 +26,23 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
 
 def run_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                       output_mode: str = "append", available_now: bool = True,
-                      query_name: str | None = None):
-    """Run ``handler(batch, batch_id)`` on every micro-batch; with ``available_now`` process what
-    is there and stop. Restarting with the same checkpoint resumes after the last committed batch."""
+                      query_name: str | None = None, processing_time: str | None = None):
+    """Run ``handler(batch, batch_id)`` on every micro-batch.
+
+    With ``available_now`` the query processes what is there and stops (a
+    scheduled run); otherwise it keeps running, one micro-batch per
+    ``processing_time`` interval when given, and the started query is
+    returned. Restarting with the same checkpoint resumes after the last
+    committed batch.
+    """
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
     query = writer.start()
     if available_now:
         query.awaitTermination()
