@@ -35,7 +35,8 @@ class Ledger:
 
     def first_seen(self, df: DataFrame, batch_id: int, key: str = "message_id",
                    time_col: str = "publish_time") -> DataFrame:
-        """Rows whose key no earlier batch has seen (one per key); records them as seen."""
+        """Rows whose key no earlier batch has seen (one per key, with a ``_day`` column);
+        records them as seen. The result is persisted: unpersist it when the batch is done."""
         batch = df.withColumn("_day", F.to_date(time_col)).dropDuplicates([key]).persist()
         seen = self.read("seen", before=batch_id)
         fresh = batch
@@ -48,4 +49,4 @@ class Ledger:
         fresh = fresh.persist()
         self.write(fresh.select(key, "_day"), "seen", batch_id, extra_partitions=("_day",))
         batch.unpersist()
-        return fresh.drop("_day")
+        return fresh
