@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.jsontree import canonical, compact, field_kinds, loads, quote_literals
+from sluice.operators.audit import error_event_rows
 from sluice.operators.snapshots import SnapshotStore
 from sluice.session import ship_library
 from sluice.sinks.messages import envelopes, publish
@@ -336,3 +337,14 @@ def run_rows_to_typed(spark: SparkSession, data_dir: str, table: str, bad_rows:
 def run_extract_results_ndjson(spark: SparkSession, data_dir: str, path: str) -> None:
     """Write every reply item as one quoted JSON line."""
     write_ndjson(extract_results_ndjson(spark, data_dir), path)
+
+
+def pull_errors(responses: DataFrame, run_id: str) -> DataFrame:
+    """Error events for replies that give no items: bodies that are not JSON or have no Results array."""
+    parsed = responses.withColumn("_b", F.from_json("body", _RESULTS, {"mode": "PERMISSIVE"}))
+    failed = parsed.where(F.col("_b").isNull() | F.col("_b.Results").isNull())
+    return error_event_rows(failed, run_id, F.col("response_id"), F.col("requested_at"), "http_extract",
+                            F.lit("no_results"), F.concat(F.lit("reply from "), F.col("host"),
+                                                          F.lit(" with status "), F.col("status_code").cast("string"),
+                                                          F.lit(" has no Results array")),
+                            F.substring("body", 1, 200))

@@ -336,3 +336,10 @@ FROM e WHERE et IS NOT NULL
 def run_error_events(spark: SparkSession, data_dir: str, table: str, run_id: str = RUN_ID) -> None:
     """Append the decode failures to the error events table."""
     write_table(error_events(spark, data_dir, run_id), table, mode="append")
+
+
+def record_errors(bad_rows: DataFrame, run_id: str = RUN_ID) -> DataFrame:
+    """Error events for readings that do not fit the record schema (the bad rows of the decode)."""
+    return error_event_rows(bad_rows, run_id, F.col("message_id"), F.col("publish_time"), "json_to_records",
+                            F.lit("schema_mismatch"), F.col("reason"),
+                            F.substring(F.coalesce(F.col("data").cast("string"), F.lit("")), 1, 200))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.json import string_field
+from sluice.operators.audit import error_event_rows
 from sluice.plans import messages as M
 from sluice.session import run_folder, ship_library
 from sluice.sinks.messages import envelopes, publish
@@ -68,3 +69,10 @@ def run_enrich_and_fan_out(spark: SparkSession, data_dir: str, root: str, topic:
 def enrich_and_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review message checked against its product URL; status code as id."""
     return run_enrich_and_fan_out(spark, data_dir, run_folder(spark, "enrich_and_fan_out"))
+
+
+def enrichment_errors(enriched: DataFrame, run_id: str, event_time) -> DataFrame:
+    """Error events for messages whose HTTP call gave no status code."""
+    failed = enriched.where(F.col("id").isNull())
+    return error_event_rows(failed, run_id, F.col("message_id"), event_time, "enrich",
+                            F.lit("http_call_failed"), F.col("error"), F.col("url"))

@@ -313,3 +313,23 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
     main(["run", "code_dimension", "--data", os.path.join(data_root, "sf0.001"), "--out", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "code_dimension")).count() == \
         masterdata.code_dimension(spark, os.path.join(data_root, "sf0.001")).count()
+
+
+def test_error_events_from_pulls_and_records(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    responses = spark.read.parquet(os.path.join(data_dir, "search_responses.parquet"))
+    errors = locations.pull_errors(responses, "run-0001")
+
+    def has_items(body):
+        try:
+            parsed = json.loads(body)
+        except ValueError:
+            return False
+        return isinstance(parsed, dict) and isinstance(parsed.get("Results"), list)
+
+    no_items = [r for r in read_rows(data_root, "odd", "search_responses") if not has_items(r["body"])]
+    assert errors.count() == len(no_items)
+    assert set(errors.columns) == {"Run_ID", "Error_ID", "Error_Event_Timestamp", "Component", "Error_Type",
+                                   "Error_Description", "Error_Message"}
+    good, bad = messages.conforming_readings(messages.decode(messages.messages(spark, data_dir, "readings")))
+    assert messages.record_errors(bad).count() == bad.count()
