@@ -58,6 +58,7 @@ def run_enrich_and_fan_out(spark: SparkSession, data_dir: str, root: str, topic:
             ledger.write(enriched, "enriched", batch_id)
             payload = F.to_json(F.struct("message_id", "url", "id"), {"ignoreNullFields": "false"})
             publish(envelopes(enriched, payload, message_id=F.col("message_id")), topic_path, batch_id)
+            ledger.write(enrichment_errors(enriched, f"batch-{batch_id}", F.current_timestamp()), "errors", batch_id)
             enriched.unpersist()
         finally:
             fresh.unpersist()

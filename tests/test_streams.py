@@ -170,6 +170,8 @@ def test_enrichment_with_a_made_up_transport(spark, tmp_path):
     assert sorted((r.message_id, r.id) for r in out.collect()) == [("r1", 200), ("r2", 404), ("r3", None)]
     topic = spark.read.parquet(str(tmp_path / "run" / "topics" / "reviews-enriched"))
     assert topic.count() == 3
+    errors = spark.read.parquet(str(tmp_path / "run" / "ledger" / "errors"))
+    assert [r.Error_ID for r in errors.collect()] == ["r3"]
 
 
 def test_windowed_word_files_and_quarantine(spark, data_root, tmp_path):
