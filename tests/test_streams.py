@@ -186,3 +186,16 @@ def test_windowed_word_files_and_quarantine(spark, data_root, tmp_path):
     quarantined = spark.read.parquet(str(tmp_path / "reviews" / "ledger" / "quarantine"))
     reviews = messages.review_rows(messages.decode(messages.messages(spark, data_dir, "reviews"))).count()
     assert quarantined.count() + reviews == messages.messages(spark, data_dir, "reviews").count()
+
+
+def test_one_file_per_trigger_equals_batch(spark, data_root, tmp_path):
+    src = spark.read.parquet(os.path.join(data_root, "odd", "messages.parquet"))
+    table = tmp_path / "data" / "messages.parquet"
+    for part in src.randomSplit([1.0, 1.0, 1.0], seed=5):
+        part.coalesce(1).write.mode("append").parquet(str(table))
+    data_dir = str(tmp_path / "data")
+    got = message_streams.run_windowed_word_count(spark, data_dir, str(tmp_path / "run"), max_files=1)
+    batches = spark.read.parquet(str(tmp_path / "run" / "ledger" / "word_counts")).select("batch_id").distinct()
+    assert batches.count() == 3
+    want = messages.windowed_word_count_batch(spark, os.path.join(data_root, "odd"))
+    assert _bag(got) == _bag(want)
