@@ -43,3 +43,24 @@ def string_field(v: Column, path: str) -> Column:
 def number_field(v: Column, path: str) -> Column:
     """The field as double when it is a JSON number, else null."""
     return F.when(json_type(v, path).rlike(NUMBER_TYPES), F.try_variant_get(v, path, "double"))
+
+
+def quote_literals_column(c: Column, dtype) -> Column:
+    """Booleans become 'true'/'false' and nulls in string or boolean fields become 'null', at any
+    depth of a typed column (the schema is walked on the driver; rows stay in Spark)."""
+    from pyspark.sql import types as T
+    if isinstance(dtype, T.BooleanType):
+        return F.coalesce(F.when(c, F.lit("true")).when(~c, F.lit("false")), F.lit("null"))
+    if isinstance(dtype, (T.StringType, T.NullType)):
+        return F.coalesce(c.cast("string"), F.lit("null"))
+    if isinstance(dtype, T.StructType):
+        fields = [quote_literals_column(c[f.name], f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(c.isNotNull(), F.struct(*fields))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(c, lambda x: quote_literals_column(x, dtype.elementType))
+    return c
+
+
+def quote_literals_frame(df):
+    """Every column of a typed frame with boolean and null literals quoted as text (see above)."""
+    return df.select([quote_literals_column(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])

@@ -304,3 +304,14 @@ def test_shuffle_sizing_follows_input_size(spark, data_root):
         assert big > small and spark.conf.get("spark.sql.shuffle.partitions") == str(big)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_quote_literals_on_a_typed_frame(spark):
+    from sluice.functions.json import quote_literals_frame
+    # Made-up records: booleans and nulls at the top, inside a record and inside a list.
+    df = spark.createDataFrame(
+        [(True, None, 1, ("x", False), [True, None]), (None, "null and true", None, None, None)],
+        "open boolean, fax string, n long, a struct<s:string,b:boolean>, l array<boolean>")
+    got = [r.asDict(recursive=True) for r in quote_literals_frame(df).collect()]
+    assert got[0] == {"open": "true", "fax": "null", "n": 1, "a": {"s": "x", "b": "false"}, "l": ["true", "null"]}
+    assert got[1] == {"open": "null", "fax": "null and true", "n": None, "a": None, "l": None}
