@@ -64,3 +64,39 @@ def quote_literals_column(c: Column, dtype) -> Column:
 def quote_literals_frame(df):
     """Every column of a typed frame with boolean and null literals quoted as text (see above)."""
     return df.select([quote_literals_column(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+
+
+def prune_flagged(c: Column, dtype, flag: str = "isOv") -> Column:
+    """Typed form of attribute pruning: in a record of attribute lists, keep only items whose
+    ``flag`` is true, recursing into items whose ``value`` is itself a record of attribute lists.
+
+    A list that is empty on input becomes null (so ``to_json`` leaves the key out); a list
+    emptied by the filter stays []. The schema is walked on the driver; rows stay in Spark.
+    """
+    from pyspark.sql import types as T
+    fields = []
+    for f in dtype.fields:
+        ftype = f.dataType
+        if not (isinstance(ftype, T.ArrayType) and isinstance(ftype.elementType, T.StructType)):
+            fields.append(F.lit(None).cast(ftype).alias(f.name))
+            continue
+        items = c[f.name]
+        element = ftype.elementType
+        kept = F.filter(items, _flag_is_true(flag))
+        if "value" in element.names and isinstance(element["value"].dataType, T.StructType):
+            kept = F.transform(kept, _prune_value(element["value"].dataType, flag))
+        fields.append(F.when(F.size(items) > 0, kept).alias(f.name))
+    return F.when(c.isNotNull(), F.struct(*fields))
+
+
+def _flag_is_true(flag: str):
+    # One-argument functions: Spark passes an element index to two-argument ones.
+    def keep(x):
+        return F.coalesce(x[flag], F.lit(False))
+    return keep
+
+
+def _prune_value(inner, flag: str):
+    def prune(x):
+        return x.withField("value", prune_flagged(x["value"], inner, flag))
+    return prune

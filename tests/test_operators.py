@@ -315,3 +315,20 @@ def test_quote_literals_on_a_typed_frame(spark):
     got = [r.asDict(recursive=True) for r in quote_literals_frame(df).collect()]
     assert got[0] == {"open": "true", "fax": "null", "n": 1, "a": {"s": "x", "b": "false"}, "l": ["true", "null"]}
     assert got[1] == {"open": "null", "fax": "null and true", "n": None, "a": None, "l": None}
+
+
+def test_prune_flagged_typed_attributes(spark):
+    import json
+    from sluice.functions.json import prune_flagged
+    item = "struct<value:string,isOv:boolean>"
+    nested = f"struct<E:array<{item}>,F:array<{item}>>"
+    schema = (f"struct<A:array<{item}>,B:array<{item}>,C:array<{item}>,"
+              f"D:array<struct<value:{nested},isOv:boolean>>>")
+    text = json.dumps({"A": [], "B": [{"value": "x", "isOv": True}, {"value": "y", "isOv": False}],
+                       "C": [{"value": "z", "isOv": False}],
+                       "D": [{"value": {"E": [], "F": [{"value": "k", "isOv": True}, {"value": "m"}]}, "isOv": True}]})
+    df = spark.createDataFrame([(text,)], "t string").select(F.from_json("t", schema).alias("a"))
+    dtype = df.schema["a"].dataType
+    out = json.loads(df.select(F.to_json(prune_flagged(F.col("a"), dtype))).first()[0])
+    assert out == {"B": [{"value": "x", "isOv": True}], "C": [],
+                   "D": [{"value": {"F": [{"value": "k", "isOv": True}]}, "isOv": True}]}
