@@ -332,3 +332,24 @@ def test_prune_flagged_typed_attributes(spark):
     out = json.loads(df.select(F.to_json(prune_flagged(F.col("a"), dtype))).first()[0])
     assert out == {"B": [{"value": "x", "isOv": True}], "C": [],
                    "D": [{"value": {"F": [{"value": "k", "isOv": True}]}, "isOv": True}]}
+
+
+def test_conform_frame_types_names_and_enums(spark):
+    from pyspark.sql import types as T
+    from sluice.operators.schema import SchemaMismatch, conform_frame
+    # Made-up loose rows: upper-case names, text numbers and dates, a list of records, an enum.
+    loose = spark.createDataFrame(
+        [("1", "2024-03-01", "A", [("2.5", "true")]), ("x", "2024-03-01", "A", None),
+         ("3", "2024-02-30", "B", None), ("4", None, "C", [("1", "maybe")])],
+        "ID string, WHEN string, Kind string, Parts array<struct<N:string,OK:string>>")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("when", T.DateType()),
+                           T.StructField("kind", T.StringType()),
+                           T.StructField("parts", T.ArrayType(T.StructType([
+                               T.StructField("n", T.DoubleType()), T.StructField("ok", T.BooleanType())])))])
+    good, bad = conform_frame(loose, schema, {"kind": ["A", "B"]})
+    rows = good.collect()
+    assert len(rows) == 1 and rows[0].id == 1 and str(rows[0].when) == "2024-03-01"
+    assert rows[0].parts[0].n == 2.5 and rows[0].parts[0].ok is True
+    assert sorted(r.ID for r in bad.collect()) == ["3", "4", "x"]
+    with pytest.raises(SchemaMismatch):
+        conform_frame(loose.withColumn("extra", F.lit(1)), schema)
