@@ -229,3 +229,12 @@ def merge_side_row(df: DataFrame, side, columns: list[str] | None = None) -> Col
         side = {k: (None if v is None else str(v)) for k, v in rows[0].asDict().items()}
     extra = F.create_map(*[x for k, v in side.items() for x in (F.lit(k), F.lit(v).cast("string"))])
     return F.map_zip_with(row_to_map(df, columns), extra, lambda k, v1, v2: F.coalesce(v1, v2))
+
+
+def route_by_value(df: DataFrame, column: str, routes: list[str], columns: list[str]) -> DataFrame:
+    """Rows whose ``column`` equals one of ``routes`` exactly, tagged with that route; others dropped.
+
+    Writing the result with ``partitionBy("route")`` puts every route in its own
+    table folder in one pass over the input.
+    """
+    return df.where(F.col(column).isin(routes)).select(F.col(column).alias("route"), *columns)

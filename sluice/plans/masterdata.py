@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sluice.functions.timefmt import utc_instant
 from sluice.operators.entities import (BLANK, Col, Const, Items, crosswalk, map_fields, ranked_list,
                                        record, system_identifiers)
-from sluice.operators.relational import merge_side_row as merge_side, take_rows, union_all
+from sluice.operators.relational import merge_side_row as merge_side, route_by_value, take_rows, union_all
 from sluice.operators.typed import ColumnSpec, project_by_spec, write_typed_table
 from sluice.sinks.tables import write_table
 from sluice.sources.tables import read_table
@@ -143,8 +143,7 @@ CREDENTIAL_ROUTES = ["StateProfLicense", "DEA", "CDSCSR"]
 def credential_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials whose licence type is exactly one of the routes, tagged with that route."""
     cred = read_table(spark, data_dir, "md_credential")
-    routed = cred.where(F.col("LicenseTypeID_Code").isin(CREDENTIAL_ROUTES))
-    return routed.select(F.col("LicenseTypeID_Code").alias("route"), *CREDENTIAL_COLUMNS)
+    return route_by_value(cred, "LicenseTypeID_Code", CREDENTIAL_ROUTES, CREDENTIAL_COLUMNS)
 
 
 def run_credential_routing(spark: SparkSession, data_dir: str, root: str) -> None:
