@@ -81,3 +81,16 @@ def ranked_list(columns: list[str], code_field: str, rank_field: str) -> Column:
     items = F.array(*[F.struct(F.col(c).cast("string").alias(code_field), F.lit(str(i)).alias(rank_field))
                       for i, c in enumerate(columns, start=1)])
     return F.filter(items, lambda x: x[code_field].isNotNull())
+
+
+def code_dimension(df: DataFrame, dimensions: dict[str, list[str]], source_label: str) -> DataFrame:
+    """``dimension, code, crosswalks``: distinct non-null codes per dimension across its columns.
+
+    One explode of (dimension, code) pairs feeds one distinct, which combines
+    repeats on each executor before the shuffle. Codes compare as exact text.
+    """
+    pairs = F.array(*[F.struct(F.lit(dim).alias("dimension"), F.col(c).cast("string").alias("code"))
+                      for dim, cols in dimensions.items() for c in cols])
+    codes = df.select(F.inline(pairs)).where(F.col("code").isNotNull()).distinct()
+    return codes.select("dimension", "code", F.struct(F.lit(f"configuration/sources/{source_label}").alias("type"),
+                                                      F.col("code").alias("value")).alias("crosswalks"))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.timefmt import utc_instant
-from sluice.operators.entities import (BLANK, Col, Const, Items, crosswalk, map_fields, ranked_list,
-                                       record, system_identifiers)
+from sluice.operators.entities import (BLANK, Col, Const, Items, crosswalk, map_fields, ranked_list, record,
+                                       system_identifiers)
+from sluice.operators.entities import code_dimension as dimension_codes
 from sluice.operators.relational import merge_side_row as merge_side, route_by_value, take_rows, union_all
 from sluice.operators.typed import ColumnSpec, project_by_spec, write_typed_table
 from sluice.sinks.tables import write_table
@@ -118,17 +119,8 @@ CODE_DIMENSIONS = {
 
 
 def code_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct non-null codes per dimension across its numbered columns, each with a crosswalk.
-
-    One explode of (dimension, code) pairs feeds one distinct, which combines
-    repeats before the shuffle.
-    """
-    providers = read_table(spark, data_dir, "md_provider")
-    pairs = F.array(*[F.struct(F.lit(dim).alias("dimension"), F.col(c).alias("code"))
-                      for dim, cols in CODE_DIMENSIONS.items() for c in cols])
-    codes = providers.select(F.inline(pairs)).where(F.col("code").isNotNull()).distinct()
-    return codes.select("dimension", "code", F.struct(F.lit(f"configuration/sources/{SOURCE}").alias("type"),
-                                                      F.col("code").alias("value")).alias("crosswalks"))
+    """Distinct codes of clinical expertise, specialty and ministry, each with a crosswalk."""
+    return dimension_codes(read_table(spark, data_dir, "md_provider"), CODE_DIMENSIONS, SOURCE)
 
 
 # -------------------------------------------------------------- credentials
