@@ -238,3 +238,14 @@ def route_by_value(df: DataFrame, column: str, routes: list[str], columns: list[
     table folder in one pass over the input.
     """
     return df.where(F.col(column).isin(routes)).select(F.col(column).alias("route"), *columns)
+
+
+def advance_state(state: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """The state table with the columns in ``updates`` replaced for the keys it names; other
+    columns and other keys are kept. ``updates`` holds one row per key (a few sources), so the
+    left join is a small one."""
+    changed = [c for c in updates.columns if c != key]
+    u = updates.select(F.col(key), *[F.col(c).alias(f"_new_{c}") for c in changed])
+    joined = state.join(u, key, "left")
+    return joined.select(*[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in changed else F.col(c)
+                           for c in state.columns])

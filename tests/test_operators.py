@@ -353,3 +353,11 @@ def test_conform_frame_types_names_and_enums(spark):
     assert sorted(r.ID for r in bad.collect()) == ["3", "4", "x"]
     with pytest.raises(SchemaMismatch):
         conform_frame(loose.withColumn("extra", F.lit(1)), schema)
+
+
+def test_advance_state_keeps_other_fields_and_sources(spark):
+    from sluice.operators.relational import advance_state
+    state = spark.createDataFrame([("a", "2024-01-01", "batch"), ("b", "2024-01-02", "stream")],
+                                  "source string, last_pull string, mode string")
+    updates = spark.createDataFrame([("a", "2024-04-01")], "source string, last_pull string")
+    assert rows(advance_state(state, updates, "source")) == [("a", "2024-04-01", "batch"), ("b", "2024-01-02", "stream")]
