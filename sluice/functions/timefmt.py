@@ -48,3 +48,12 @@ def format_in_zone(spark: SparkSession, ts: Column, pattern: str, zone: str = "U
     wall = F.from_utc_timestamp(F.to_utc_timestamp(ts, session_zone), zone) if zone != "UTC" \
         else F.to_utc_timestamp(ts, session_zone)
     return F.date_format(wall, pattern.replace("uuuu", "yyyy"))
+
+
+# Epoch milliseconds whose microseconds still fit in 64 bits (the timestamp range).
+_MAX_MILLIS = (2**63 - 1) // 1000
+
+
+def event_time_from_millis(millis: Column) -> Column:
+    """Timestamp of epoch milliseconds; null (not an overflow error) outside the timestamp range."""
+    return F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(millis))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import (comma_fields, field, is_int32_text, is_int64_text,
                                    pipe_record, trim_control)
-from sluice.functions.timefmt import format_utc, utc_epoch_micros, utc_instant
+from sluice.functions.timefmt import event_time_from_millis, format_utc, utc_epoch_micros, utc_instant
 from sluice.operators.relational import computed_once, line_stats as line_counters
 from sluice.operators.sessions import sessionize
 from sluice.sinks.tables import write_computed_table, write_table
@@ -104,7 +104,7 @@ def hourly_team_totals(events: DataFrame, start: str = DEFAULT_START, stop: str
     lo = utc_epoch_micros(start, RANGE_FORMAT) // 1000
     hi = utc_epoch_micros(stop, RANGE_FORMAT) // 1000
     counted = events.where((F.col("millis") > lo) & (F.col("millis") < hi))
-    counted = counted.withColumn("event_time", F.timestamp_millis("millis"))
+    counted = counted.withColumn("event_time", event_time_from_millis(F.col("millis")))
     return (counted.groupBy("team", F.window("event_time", f"{minutes} minutes").alias("w"))
             .agg(F.sum(F.col("score").cast("bigint")).alias("total_score"))
             .select("team", F.col("w.start").alias("window_start"), "total_score"))
@@ -238,8 +238,11 @@ DISTINCT_LINES_SQL = "SELECT DISTINCT line FROM score_lines"
 
 
 def score_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid score events with ``event_time`` from their epoch milliseconds."""
-    return valid_scores(spark, data_dir).withColumn("event_time", F.timestamp_millis("millis"))
+    """Valid score events with ``event_time`` from their epoch milliseconds. A 64-bit value
+    beyond the timestamp range has no event time, so it is left out of time-based jobs
+    instead of failing them."""
+    events = valid_scores(spark, data_dir).withColumn("event_time", event_time_from_millis(F.col("millis")))
+    return events.where(F.col("event_time").isNotNull())
 
 
 def session_windows_batch(spark: SparkSession, data_dir: str, gap_seconds: int = 10) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sluice.functions.timefmt import event_time_from_millis
 from sluice.operators.sessions import merge_session_runs, sessionize
 from sluice.plans.scores import parse_score_lines
 from sluice.session import run_folder, ship_library
@@ -24,7 +25,8 @@ from sluice.streaming.runner import run_foreach_batch, table_stream
 def score_event_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     parsed = parse_score_lines(table_stream(spark, data_dir, "score_lines", max_files))
     return (parsed.where("valid").select("user", "team", "score", "millis")
-            .withColumn("event_time", F.timestamp_millis("millis")))
+            .withColumn("event_time", event_time_from_millis(F.col("millis")))
+            .where(F.col("event_time").isNotNull()))
 
 
 def run_session_windows(spark: SparkSession, data_dir: str, root: str, gap_seconds: int = 10,

@@ -361,3 +361,10 @@ def test_advance_state_keeps_other_fields_and_sources(spark):
                                   "source string, last_pull string, mode string")
     updates = spark.createDataFrame([("a", "2024-04-01")], "source string, last_pull string")
     assert rows(advance_state(state, updates, "source")) == [("a", "2024-04-01", "batch"), ("b", "2024-01-02", "stream")]
+
+
+def test_out_of_range_millis_do_not_fail_time_jobs(spark):
+    from sluice.functions.timefmt import event_time_from_millis
+    df = spark.createDataFrame([(9223372036854775807,), (1711843199776,)], "m long")
+    got = [r[0] for r in df.select(event_time_from_millis(F.col("m"))).collect()]
+    assert got[0] is None and got[1] is not None
