@@ -368,3 +368,17 @@ def test_out_of_range_millis_do_not_fail_time_jobs(spark):
     df = spark.createDataFrame([(9223372036854775807,), (1711843199776,)], "m long")
     got = [r[0] for r in df.select(event_time_from_millis(F.col("m"))).collect()]
     assert got[0] is None and got[1] is not None
+
+
+def test_empty_inputs_give_empty_or_zero_results(spark):
+    from sluice.operators.relational import except_distinct, line_stats, compare_by_key
+    from sluice.operators.sessions import merge_session_runs
+    events = spark.createDataFrame([], "user string, ts timestamp")
+    assert sessionize(events, "user", "ts").count() == 0
+    assert merge_session_runs(spark.createDataFrame([], "user string, first_us long, last_us long, n long"),
+                              "user").count() == 0
+    empty = spark.createDataFrame([], KV)
+    assert except_distinct(empty, empty).count() == 0 and compare_by_key(empty, empty, "id").count() == 0
+    assert rows(upsert(empty, empty, "id")) == []
+    stats = line_stats(spark.createDataFrame([], "line string")).first()
+    assert (stats.lines, stats.blank_lines, stats.total_length, stats.mean_length) == (0, 0, 0, None)
