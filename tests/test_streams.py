@@ -199,3 +199,25 @@ def test_one_file_per_trigger_equals_batch(spark, data_root, tmp_path):
     assert batches.count() == 3
     want = messages.windowed_word_count_batch(spark, os.path.join(data_root, "odd"))
     assert _bag(got) == _bag(want)
+
+
+def test_early_results_merge_a_late_bridging_event(spark, tmp_path):
+    # Made-up score lines in two files: the second brings a late event that joins two sessions
+    # of the first, and a much later event that closes everything before it.
+    base = 1_700_000_000_000
+    table = tmp_path / "data" / "score_lines.parquet"
+
+    def write(offsets):
+        lines = [f"u,T,1,{base + ms}" for ms in offsets]
+        spark.createDataFrame([("f", i + 1, l) for i, l in enumerate(lines)],
+                              "file_name string, line_no bigint, line string") \
+            .coalesce(1).write.mode("append").parquet(str(table))
+
+    root = str(tmp_path / "run")
+    write([0, 15000])
+    first = score_streams.run_session_early_results(spark, str(tmp_path / "data"), root, lateness_seconds=60)
+    assert first.where("final").count() == 0  # the watermark has not passed either session yet
+    write([8000, 500000])
+    got = score_streams.run_session_early_results(spark, str(tmp_path / "data"), root, lateness_seconds=60)
+    finals = [(r.events, r.session_end) for r in got.where("final").collect()]
+    assert len(finals) == 1 and finals[0][0] == 3  # 0, 8 s and 15 s form one session
