@@ -221,3 +221,24 @@ def test_early_results_merge_a_late_bridging_event(spark, tmp_path):
     got = score_streams.run_session_early_results(spark, str(tmp_path / "data"), root, lateness_seconds=60)
     finals = [(r.events, r.session_end) for r in got.where("final").collect()]
     assert len(finals) == 1 and finals[0][0] == 3  # 0, 8 s and 15 s form one session
+
+
+def test_leaderboard_accepts_lines_up_to_the_allowed_lateness(spark, tmp_path):
+    # Made-up score lines: a first file at 10:00, then a file with one line an hour late and one
+    # three hours late (beyond the 120-minute allowance once the watermark has moved).
+    hour = 3_600_000
+    base = 1_709_287_200_000  # 2024-03-01 10:00 UTC
+    table = tmp_path / "data" / "score_lines.parquet"
+
+    def write(lines):
+        spark.createDataFrame([("f", i + 1, l) for i, l in enumerate(lines)],
+                              "file_name string, line_no bigint, line string") \
+            .coalesce(1).write.mode("append").parquet(str(table))
+
+    root = str(tmp_path / "run")
+    write([f"u,red,5,{base}", f"u,red,1,{base + 10 * 60_000}"])
+    score_streams.run_leaderboard(spark, str(tmp_path / "data"), root)
+    write([f"u,red,7,{base - hour}", f"u,red,100,{base - 3 * hour}"])
+    got = {(r.team, r.window_start.hour): r.total_score
+           for r in score_streams.run_leaderboard(spark, str(tmp_path / "data"), root).collect()}
+    assert got == {("red", 10): 6, ("red", 9): 7}
