@@ -8,6 +8,8 @@ give nothing, whatever their status code.
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +21,19 @@ from sluice.operators.snapshots import SnapshotStore
 from sluice.session import ship_library
 from sluice.sinks.messages import envelopes, publish
 from sluice.sinks.tables import write_table
+from sluice.sources.http import HttpClient
 from sluice.sources.tables import read_table
 
 _RESULTS = T.StructType([T.StructField("Results", T.ArrayType(T.StringType()))])
 
 
-def reply_items(responses: DataFrame) -> DataFrame:
-    """``response_id, fetch_run, position, item``: one row per element of a reply's Results,
-    the element as JSON text (repeats kept, 0-based position)."""
+def reply_items(responses: DataFrame, field: str = "Results") -> DataFrame:
+    """``response_id, fetch_run, position, item``: one row per element of a reply's ``field``
+    array, the element as JSON text (repeats kept, 0-based position)."""
+    schema = T.StructType([T.StructField(field, T.ArrayType(T.StringType()))])
     parsed = responses.select("response_id", "fetch_run",
-                              F.from_json("body", _RESULTS, {"mode": "PERMISSIVE"}).alias("b"))
-    return parsed.select("response_id", "fetch_run", F.posexplode("b.Results").alias("position", "item")) \
+                              F.from_json("body", schema, {"mode": "PERMISSIVE"}).alias("b"))
+    return parsed.select("response_id", "fetch_run", F.posexplode(F.col("b")[field]).alias("position", "item")) \
         .withColumn("position", F.col("position").cast("bigint"))
 
 
@@ -271,15 +275,21 @@ def location_extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 SEARCH_BODY = {"Page": 1, "PageSize": 6000}
 
 
-def http_extract(spark: SparkSession, hosts: str, make_client, path: str = "/search") -> DataFrame:
+def search_client(timeout: float = 30.0):
+    """A client that POSTs the fixed search request as JSON and decodes the JSON reply."""
+    return HttpClient(timeout=timeout, method="POST", body=json.dumps(SEARCH_BODY).encode("utf-8"),
+                      headers={"Content-Type": "application/json"})
+
+
+def http_extract(spark: SparkSession, hosts: str, make_client=None, path: str = "/search",
+                 fetch_run: int = 1) -> DataFrame:
     """Pull every host of a comma list once; ``response_id, fetch_run, host, status_code, body`` rows.
 
     Hosts become rows and the calls run in ``mapInPandas`` (one client per
     task), so many hosts are pulled in parallel and no reply passes through
     the driver. Feed the result to ``reply_items``.
     """
-    import json as _json
-
+    make_client = make_client or search_client
     ship_library(spark)
     host_rows = spark.createDataFrame([(hosts,)], "hosts string").select(
         F.explode(F.split("hosts", ",")).alias("host")).where(F.trim("host") != "")
@@ -292,13 +302,14 @@ def http_extract(spark: SparkSession, hosts: str, make_client, path: str = "/sea
                 url = f"https://{h.strip()}{path}"
                 try:
                     status, body = client.fetch_json(url)
-                    out.append((h, status, _json.dumps(body)))
+                    out.append((h, status, json.dumps(body)))
                 except Exception as e:  # a failed pull yields a reply without Results
-                    out.append((h, None, _json.dumps({"error": str(e)})))
+                    out.append((h, None, json.dumps({"error": str(e)})))
             yield pd.DataFrame(out, columns=["host", "status_code", "body"])
 
     replies = host_rows.mapInPandas(call, "host string, status_code int, body string")
-    return replies.select(F.sha2("host", 256).alias("response_id"), F.lit(1).cast("bigint").alias("fetch_run"),
+    return replies.select(F.sha2(F.concat_ws("/", F.lit(str(fetch_run)), "host"), 256).alias("response_id"),
+                          F.lit(fetch_run).cast("bigint").alias("fetch_run"),
                           "host", "status_code", "body")
 
 
