@@ -291,21 +291,15 @@ def http_extract(spark: SparkSession, hosts: str, make_client=None, path: str =
     """
     make_client = make_client or search_client
     ship_library(spark)
-    host_rows = spark.createDataFrame([(hosts,)], "hosts string").select(
-        F.explode(F.split("hosts", ",")).alias("host")).where(F.trim("host") != "")
+    names = [h.strip() for h in hosts.split(",") if h.strip()]
+    # One partition per host, so the pulls run in parallel tasks (an explicit count is kept as is).
+    host_rows = spark.createDataFrame([(h,) for h in names], "host string").repartition(max(len(names), 1))
 
     def call(batches):
         client = make_client()
         for pdf in batches:
-            out = []
-            for h in pdf["host"]:
-                url = f"https://{h.strip()}{path}"
-                try:
-                    status, body = client.fetch_json(url)
-                    out.append((h, status, json.dumps(body)))
-                except Exception as e:  # a failed pull yields a reply without Results
-                    out.append((h, None, json.dumps({"error": str(e)})))
-            yield pd.DataFrame(out, columns=["host", "status_code", "body"])
+            out = [(h, *client.fetch(f"https://{h}{path}")) for h in pdf["host"]]
+            yield pd.DataFrame(out, columns=["host", "status_code", "body"]).astype({"status_code": "Int32"})
 
     replies = host_rows.mapInPandas(call, "host string, status_code int, body string")
     return replies.select(F.sha2(F.concat_ws("/", F.lit(str(fetch_run)), "host"), 256).alias("response_id"),

@@ -42,11 +42,17 @@ class HttpClient:
             self._down[host] = reason
             return None, reason
 
-    def fetch_json(self, url: str):
-        """POST/GET and decode a JSON reply body (used by extract pulls)."""
+    def fetch(self, url: str) -> tuple[int | None, str]:
+        """Send the request and return ``(status, reply text)``; an error status keeps its body,
+        a connection failure gives ``(None, error text)``."""
         req = urllib.request.Request(url, data=self.body, method=self.method, headers=self.headers)
-        with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-            return int(resp.status), json.loads(resp.read().decode("utf-8"))
+        try:
+            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+                return int(resp.status), resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as e:
+            return int(e.code), e.read().decode("utf-8", errors="replace")
+        except (urllib.error.URLError, OSError, ValueError) as e:
+            return None, json.dumps({"error": f"{type(e).__name__}: {e}"})
 
 
 def default_transport_factory(timeout: float = 5.0) -> Callable[[], Transport]:

@@ -256,14 +256,15 @@ def test_extract_rotation_publishes_the_delta(spark, data_root, tmp_path):
 
 def test_http_extract_with_a_made_up_client(spark):
     class Client:
-        def fetch_json(self, url):
+        def fetch(self, url):
             if "down" in url:
-                raise OSError("unreachable")
-            return 200, {"Page": 1, "Results": [{"LocationId": 1}, {"LocationId": 2}]}
+                return None, json.dumps({"error": "unreachable"})
+            return 200, json.dumps({"Page": 1, "Results": [{"LocationId": 1}, {"LocationId": 2}]})
 
-    replies = locations.http_extract(spark, "a.test,down.test,b.test", Client)
+    replies = locations.http_extract(spark, "a.test,down.test, b.test,", Client)
     items = locations.reply_items(replies)
     assert replies.count() == 3 and items.count() == 4
+    assert replies.rdd.getNumPartitions() == 3  # one pull per task
 
 
 def test_side_outputs_round_trip(spark, data_root, tmp_path):
