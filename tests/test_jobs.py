@@ -255,6 +255,7 @@ def test_extract_rotation_publishes_the_delta(spark, data_root, tmp_path):
 
 
 def test_http_extract_with_a_made_up_client(spark):
+    # A made-up client standing in for the search hosts: one host is unreachable.
     class Client:
         def fetch(self, url):
             if "down" in url:

@@ -285,6 +285,7 @@ def test_upsert_can_keep_the_latest_incoming_row(spark):
 
 def test_side_row_from_a_one_row_frame(spark):
     from sluice.operators.relational import merge_side_row
+    # Made-up main and side rows.
     df = spark.createDataFrame([("1", None, "x")], "id string, a string, b string")
     side = spark.createDataFrame([("s", "side")], "a string, extra string")
     got = df.select(merge_side_row(df, side).alias("m")).first().m
@@ -320,6 +321,7 @@ def test_quote_literals_on_a_typed_frame(spark):
 def test_prune_flagged_typed_attributes(spark):
     import json
     from sluice.functions.json import prune_flagged
+    # A made-up attribute tree: an empty list, mixed flags, and a nested attribute record.
     item = "struct<value:string,isOv:boolean>"
     nested = f"struct<E:array<{item}>,F:array<{item}>>"
     schema = (f"struct<A:array<{item}>,B:array<{item}>,C:array<{item}>,"

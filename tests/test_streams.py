@@ -158,6 +158,7 @@ def test_enrichment_with_a_made_up_transport(spark, tmp_path):
     import datetime as dt
     from sluice.streaming.enrich import run_enrich_and_fan_out
     t = dt.datetime(2024, 3, 1)
+    # Made-up review messages; the third payload is deliberately not UTF-8.
     rows = [("r1", "reviews", t, bytearray(b'{"url": "https://shop.test/p/1", "review": "positive"}'), None),
             ("r2", "reviews", t, bytearray(b'{"url": "https://shop.test/p/404"}'), None),
             ("r3", "reviews", t, bytearray(b"\xff\xfe"), None)]
