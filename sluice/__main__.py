@@ -91,10 +91,12 @@ def main(argv: list[str] | None = None) -> None:
     out = args.out.rstrip("/")
     if args.job in RUNS:
         result = RUNS[args.job](spark, args.data, out)
-        if result is not None and not hasattr(result, "write"):
-            print(result)
-        elif hasattr(result, "write"):
+        if hasattr(result, "write"):
             result.write.mode("overwrite").parquet(f"{out}/{args.job}")
+        elif hasattr(result, "current_path"):
+            print(f"current snapshot: {result.current_path()}")
+        elif result is not None:
+            print(result)
     elif args.job in TABLES:
         TABLES[args.job](spark, args.data).write.mode("overwrite").parquet(f"{out}/{args.job}")
     else:
