@@ -29,31 +29,61 @@ def score_event_stream(spark: SparkSession, data_dir: str, max_files: int | None
             .where(F.col("event_time").isNotNull()))
 
 
+def _as_runs(sessions: DataFrame, gap: int) -> DataFrame:
+    return sessions.select("user", F.unix_micros("session_start").alias("first_us"),
+                           (F.unix_micros("session_end") - gap).alias("last_us"), F.col("events").alias("n"))
+
+
+def _current_runs(ledger: Ledger, upto: int | None = None) -> DataFrame | None:
+    """The newest compaction (merged runs up to some batch) plus the runs written after it.
+
+    With ``upto`` only runs of batches up to it and compactions written before it count,
+    so a replayed batch never reads the compaction it is about to replace.
+    """
+    compactions = ledger.read("session_compactions")
+    runs = ledger.read("session_runs")
+    if runs is not None and upto is not None:
+        runs = runs.where(F.col("batch_id") <= upto)
+    if compactions is None:
+        return runs.drop("batch_id") if runs is not None else None
+    if upto is not None:
+        compactions = compactions.where(F.col("batch_id") < upto)
+    latest = compactions.agg(F.max("batch_id")).first()[0]
+    if latest is None:
+        return runs.drop("batch_id") if runs is not None else None
+    base = compactions.where(F.col("batch_id") == latest).drop("batch_id")
+    later = runs.where(F.col("batch_id") > latest).drop("batch_id") if runs is not None else None
+    return base.unionByName(later) if later is not None else base
+
+
 def run_session_windows(spark: SparkSession, data_dir: str, root: str, gap_seconds: int = 10,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, compact_every: int = 50) -> DataFrame:
     """Sessions per user as a stream; no line is dropped as late.
 
     Each micro-batch sessionizes its own events (the skew-proof batch plan)
     and appends those runs to the ledger, keyed by batch id; the sessions are
-    the runs merged on read. Per-trigger work is bounded by the batch, nothing
-    is kept in executor state, a late line simply joins or bridges runs when
-    merged, and a replayed batch replaces its own runs.
+    the runs merged on read. Every ``compact_every`` batches the runs so far
+    are merged once more and written as a compaction, so reads merge one
+    compaction plus the runs after it rather than the whole history. Per-trigger
+    work is bounded by the batch, nothing is kept in executor state, a late
+    line simply joins or bridges runs when merged, and a replayed batch
+    replaces its own runs and compaction.
     """
     events = score_event_stream(spark, data_dir, max_files)
     ledger = Ledger(spark, f"{root}/ledger")
     gap = gap_seconds * 1_000_000
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        runs = sessionize(batch, "user", "event_time", gap_seconds).select(
-            "user", F.unix_micros("session_start").alias("first_us"),
-            (F.unix_micros("session_end") - gap).alias("last_us"), F.col("events").alias("n"))
-        ledger.write(runs, "session_runs", batch_id)
+        ledger.write(_as_runs(sessionize(batch, "user", "event_time", gap_seconds), gap), "session_runs", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            merged = merge_session_runs(_current_runs(ledger, upto=batch_id), "user", gap_seconds)
+            ledger.write(_as_runs(merged, gap), "session_compactions", batch_id)
 
     run_foreach_batch(events, handler, f"{root}/checkpoint")
-    runs = ledger.read("session_runs")
+    runs = _current_runs(ledger)
     if runs is None:
         return spark.createDataFrame([], "user string, session_start timestamp, session_end timestamp, events bigint")
-    return merge_session_runs(runs.drop("batch_id"), "user", gap_seconds)
+    return merge_session_runs(runs, "user", gap_seconds)
 
 
 def session_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -243,3 +243,16 @@ def test_leaderboard_accepts_lines_up_to_the_allowed_lateness(spark, tmp_path):
     got = {(r.team, r.window_start.hour): r.total_score
            for r in score_streams.run_leaderboard(spark, str(tmp_path / "data"), root).collect()}
     assert got == {("red", 10): 6, ("red", 9): 7}
+
+
+def test_session_runs_compact_without_changing_sessions(spark, data_root, tmp_path):
+    src = spark.read.parquet(os.path.join(data_root, "odd", "score_lines.parquet"))
+    table = tmp_path / "data" / "score_lines.parquet"
+    for part in src.randomSplit([1.0, 1.0, 1.0, 1.0, 1.0], seed=9):
+        part.coalesce(1).write.mode("append").parquet(str(table))
+    got = score_streams.run_session_windows(spark, str(tmp_path / "data"), str(tmp_path / "run"),
+                                            max_files=1, compact_every=2)
+    compactions = spark.read.parquet(str(tmp_path / "run" / "ledger" / "session_compactions"))
+    assert sorted(r.batch_id for r in compactions.select("batch_id").distinct().collect()) == [1, 3]
+    want = scores.session_windows_batch(spark, os.path.join(data_root, "odd"))
+    assert _bag(got) == _bag(want.select("user", "session_start", "session_end", "events"))
