@@ -78,6 +78,13 @@ def review_window_partials(reviews: DataFrame, seconds: int = 60) -> DataFrame:
             .select("url", F.col("w.start").alias("window_start"), "n", "pos", "first_date", "last_date"))
 
 
+def combine_review_partials(partials: DataFrame) -> DataFrame:
+    """Partials merged into partials of the same shape (for compacting them)."""
+    return (partials.groupBy("url", "window_start")
+            .agg(F.sum("n").alias("n"), F.sum("pos").alias("pos"),
+                 F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")))
+
+
 def merge_review_partials(partials: DataFrame) -> DataFrame:
     return (partials.groupBy("url", "window_start")
             .agg(F.sum("n").alias("num_reviews"), (F.sum("pos") / F.sum("n")).alias("score"),

@@ -50,3 +50,29 @@ class Ledger:
         self.write(fresh.select(key, "_day"), "seen", batch_id, extra_partitions=("_day",))
         batch.unpersist()
         return fresh
+
+    def current(self, name: str, upto: int | None = None) -> DataFrame | None:
+        """Rows of ``name`` as of now (or of batch ``upto``): the newest compaction written
+        before that point plus the batches after it, without ``batch_id``.
+
+        A replayed batch therefore never reads the compaction it is about to replace.
+        """
+        rows = self.read(name)
+        if rows is not None and upto is not None:
+            rows = rows.where(F.col("batch_id") <= upto)
+        compacted = self.read(f"{name}_compacted")
+        if compacted is not None and upto is not None:
+            compacted = compacted.where(F.col("batch_id") < upto)
+        latest = compacted.agg(F.max("batch_id")).first()[0] if compacted is not None else None
+        if latest is None:
+            return rows.drop("batch_id") if rows is not None else None
+        base = compacted.where(F.col("batch_id") == latest).drop("batch_id")
+        if rows is None:
+            return base
+        return base.unionByName(rows.where(F.col("batch_id") > latest).drop("batch_id"))
+
+    def compact(self, name: str, merge, batch_id: int, every: int) -> None:
+        """Every ``every`` batches, merge what ``name`` holds so far (``merge`` must be
+        associative: merged rows merge again like the originals) into a compaction."""
+        if every and (batch_id + 1) % every == 0:
+            self.write(merge(self.current(name, upto=batch_id)), f"{name}_compacted", batch_id)

@@ -41,19 +41,23 @@ def _topic_batches(spark, data_dir, root, topic, handle, max_files):
 
 
 def run_review_stats_stream(spark: SparkSession, data_dir: str, root: str, seconds: int = 60,
-                            max_files: int | None = None) -> DataFrame:
-    """Stream reviews into per-batch window partials; return the merged window statistics."""
+                            max_files: int | None = None, compact_every: int = 50) -> DataFrame:
+    """Stream reviews into per-batch window partials; return the merged window statistics.
+
+    Every ``compact_every`` batches the partials so far are combined into one
+    compaction, so reads combine one compaction plus the batches after it.
+    """
     def handle(ledger, decoded, batch_id):
         decoded = decoded.persist()
         reviews = M.review_rows(decoded)
         bad = decoded.join(reviews.select("message_id"), "message_id", "left_anti")
         ledger.write(_quarantine(bad, F.lit("not a review")), "quarantine", batch_id)
         ledger.write(M.review_window_partials(reviews, seconds), "review_partials", batch_id)
+        ledger.compact("review_partials", M.combine_review_partials, batch_id, compact_every)
         decoded.unpersist()
 
     ledger = _topic_batches(spark, data_dir, root, "reviews", handle, max_files)
-    partials = ledger.read("review_partials")
-    return M.merge_review_partials(partials.drop("batch_id"))
+    return M.merge_review_partials(ledger.current("review_partials"))
 
 
 def review_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +65,24 @@ def review_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_review_stats_stream(spark, data_dir, run_folder(spark, "review_stats_stream"))
 
 
+def _sum_word_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "word").agg(F.sum("count").alias("count"))
+
+
 def run_windowed_word_count(spark: SparkSession, data_dir: str, root: str, minutes: int = 10,
-                            max_files: int | None = None, text_path: str | None = None) -> DataFrame:
+                            max_files: int | None = None, text_path: str | None = None,
+                            compact_every: int = 50) -> DataFrame:
     """Stream review texts into per-batch (window, word) counts; return the merged counts.
 
-    With ``text_path`` the merged counts are also written as one file set per window.
+    With ``text_path`` the merged counts are also written as one file set per
+    window. Counts are compacted every ``compact_every`` batches.
     """
     def handle(ledger, decoded, batch_id):
         ledger.write(M.word_window_counts(M.review_words(decoded), minutes), "word_counts", batch_id)
+        ledger.compact("word_counts", _sum_word_counts, batch_id, compact_every)
 
     ledger = _topic_batches(spark, data_dir, root, "reviews", handle, max_files)
-    counts = (ledger.read("word_counts").groupBy("window_start", "word")
-              .agg(F.sum("count").alias("count")))
+    counts = _sum_word_counts(ledger.current("word_counts"))
     if text_path:
         line = F.concat_ws(": ", F.col("word"), F.col("count").cast("string"))
         write_windowed_text(counts, line, F.col("window_start"),

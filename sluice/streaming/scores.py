@@ -34,28 +34,6 @@ def _as_runs(sessions: DataFrame, gap: int) -> DataFrame:
                            (F.unix_micros("session_end") - gap).alias("last_us"), F.col("events").alias("n"))
 
 
-def _current_runs(ledger: Ledger, upto: int | None = None) -> DataFrame | None:
-    """The newest compaction (merged runs up to some batch) plus the runs written after it.
-
-    With ``upto`` only runs of batches up to it and compactions written before it count,
-    so a replayed batch never reads the compaction it is about to replace.
-    """
-    compactions = ledger.read("session_compactions")
-    runs = ledger.read("session_runs")
-    if runs is not None and upto is not None:
-        runs = runs.where(F.col("batch_id") <= upto)
-    if compactions is None:
-        return runs.drop("batch_id") if runs is not None else None
-    if upto is not None:
-        compactions = compactions.where(F.col("batch_id") < upto)
-    latest = compactions.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return runs.drop("batch_id") if runs is not None else None
-    base = compactions.where(F.col("batch_id") == latest).drop("batch_id")
-    later = runs.where(F.col("batch_id") > latest).drop("batch_id") if runs is not None else None
-    return base.unionByName(later) if later is not None else base
-
-
 def run_session_windows(spark: SparkSession, data_dir: str, root: str, gap_seconds: int = 10,
                         max_files: int | None = None, compact_every: int = 50) -> DataFrame:
     """Sessions per user as a stream; no line is dropped as late.
@@ -73,14 +51,15 @@ def run_session_windows(spark: SparkSession, data_dir: str, root: str, gap_secon
     ledger = Ledger(spark, f"{root}/ledger")
     gap = gap_seconds * 1_000_000
 
+    def merge(runs: DataFrame) -> DataFrame:
+        return _as_runs(merge_session_runs(runs, "user", gap_seconds), gap)
+
     def handler(batch: DataFrame, batch_id: int) -> None:
         ledger.write(_as_runs(sessionize(batch, "user", "event_time", gap_seconds), gap), "session_runs", batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            merged = merge_session_runs(_current_runs(ledger, upto=batch_id), "user", gap_seconds)
-            ledger.write(_as_runs(merged, gap), "session_compactions", batch_id)
+        ledger.compact("session_runs", merge, batch_id, compact_every)
 
     run_foreach_batch(events, handler, f"{root}/checkpoint")
-    runs = _current_runs(ledger)
+    runs = ledger.current("session_runs")
     if runs is None:
         return spark.createDataFrame([], "user string, session_start timestamp, session_end timestamp, events bigint")
     return merge_session_runs(runs, "user", gap_seconds)

@@ -195,9 +195,12 @@ def test_one_file_per_trigger_equals_batch(spark, data_root, tmp_path):
     for part in src.randomSplit([1.0, 1.0, 1.0], seed=5):
         part.coalesce(1).write.mode("append").parquet(str(table))
     data_dir = str(tmp_path / "data")
-    got = message_streams.run_windowed_word_count(spark, data_dir, str(tmp_path / "run"), max_files=1)
+    got = message_streams.run_windowed_word_count(spark, data_dir, str(tmp_path / "run"), max_files=1,
+                                                  compact_every=2)
     batches = spark.read.parquet(str(tmp_path / "run" / "ledger" / "word_counts")).select("batch_id").distinct()
     assert batches.count() == 3
+    compacted = spark.read.parquet(str(tmp_path / "run" / "ledger" / "word_counts_compacted"))
+    assert [r.batch_id for r in compacted.select("batch_id").distinct().collect()] == [1]
     want = messages.windowed_word_count_batch(spark, os.path.join(data_root, "odd"))
     assert _bag(got) == _bag(want)
 
@@ -252,7 +255,7 @@ def test_session_runs_compact_without_changing_sessions(spark, data_root, tmp_pa
         part.coalesce(1).write.mode("append").parquet(str(table))
     got = score_streams.run_session_windows(spark, str(tmp_path / "data"), str(tmp_path / "run"),
                                             max_files=1, compact_every=2)
-    compactions = spark.read.parquet(str(tmp_path / "run" / "ledger" / "session_compactions"))
+    compactions = spark.read.parquet(str(tmp_path / "run" / "ledger" / "session_runs_compacted"))
     assert sorted(r.batch_id for r in compactions.select("batch_id").distinct().collect()) == [1, 3]
     want = scores.session_windows_batch(spark, os.path.join(data_root, "odd"))
     assert _bag(got) == _bag(want.select("user", "session_start", "session_end", "events"))
