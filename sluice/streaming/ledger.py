@@ -4,7 +4,9 @@ Every table is partitioned by ``batch_id`` and each micro-batch overwrites
 only its own partition, so a batch that is replayed after a failure replaces
 what its first attempt wrote instead of adding to it. Message ids seen so far
 are kept in the ``seen`` table, partitioned by publish day too, so the
-redelivery check reads only the days present in the batch.
+redelivery check reads only the days present in the batch. Tables of
+mergeable partials can be compacted every few batches (``compact``); readers
+take the newest compaction plus the batches after it (``current``).
 """
 
 from __future__ import annotations
