@@ -259,3 +259,20 @@ def test_session_runs_compact_without_changing_sessions(spark, data_root, tmp_pa
     assert sorted(r.batch_id for r in compactions.select("batch_id").distinct().collect()) == [1, 3]
     want = scores.session_windows_batch(spark, os.path.join(data_root, "odd"))
     assert _bag(got) == _bag(want.select("user", "session_start", "session_end", "events"))
+
+
+def test_ledger_compaction_and_replay(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+
+    def total(df):
+        return df.groupBy("k").agg(F.sum("n").alias("n"))
+
+    for batch_id in range(5):
+        ledger.write(spark.createDataFrame([("a", 1)], "k string, n long"), "counts", batch_id)
+        ledger.compact("counts", total, batch_id, every=2)
+    assert [tuple(r) for r in total(ledger.current("counts")).collect()] == [("a", 5)]
+    # replaying batch 3 (which wrote a compaction) rebuilds that compaction from the runs alone
+    ledger.write(spark.createDataFrame([("a", 1)], "k string, n long"), "counts", 3)
+    ledger.compact("counts", total, 3, every=2)
+    assert [tuple(r) for r in total(ledger.current("counts")).collect()] == [("a", 5)]
+    assert [tuple(r) for r in total(ledger.current("counts", upto=2)).collect()] == [("a", 3)]
