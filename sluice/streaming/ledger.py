@@ -39,10 +39,11 @@ class Ledger:
                    time_col: str = "publish_time") -> DataFrame:
         """Rows whose key no earlier batch has seen (one per key, with a ``_day`` column);
         records them as seen. The result is persisted: unpersist it when the batch is done."""
-        batch = df.withColumn("_day", F.to_date(time_col)).dropDuplicates([key]).persist()
+        batch = df.withColumn("_day", F.to_date(time_col)).dropDuplicates([key])
         seen = self.read("seen", before=batch_id)
         fresh = batch
         if seen is not None:
+            batch = batch.persist()  # read twice: for its days and for the check
             # Redeliveries repeat the publish time, so only the batch's days can hold them;
             # the day list (a handful of dates) prunes the seen table to those partitions.
             days = [r["_day"] for r in batch.select("_day").distinct().collect()]
@@ -50,7 +51,8 @@ class Ledger:
             fresh = batch.join(seen.select("_day", key), ["_day", key], "left_anti")
         fresh = fresh.persist()
         self.write(fresh.select(key, "_day"), "seen", batch_id, extra_partitions=("_day",))
-        batch.unpersist()
+        if fresh is not batch:
+            batch.unpersist()
         return fresh
 
     def current(self, name: str, upto: int | None = None) -> DataFrame | None:
