@@ -1,0 +1,13 @@
+"""Cutting the lineage of intermediate tables that several later steps read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sluice.session import work_root
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once and kept in the checkpoint folder that all executors share."""
+    work_root(rows.sparkSession)
+    return rows.checkpoint()
