@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import byte_bpe, license_scan, quality_classifier, quality_rules, token_counts
+from sluice.llm import (byte_bpe, decontamination, license_scan, line_dedup, near_dedup, passage_dedup,
+                        quality_classifier, quality_rules, token_counts)
 
 QUALITY_KEPT_AT = 0.7
 TOKEN_LIMIT = 4096
@@ -54,3 +55,23 @@ def piece_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document under a SentencePiece model, and whether they exceed a context window."""
     counted = token_counts.count_tokens(_table(spark, data_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of documents that also stand elsewhere, equal or nearly so, with the first of each class."""
+    return line_dedup.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that an earlier document has too."""
+    return passage_dedup.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_dedup.near_duplicate_classes(_table(spark, data_dir, "documents"))

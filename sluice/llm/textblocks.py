@@ -20,6 +20,10 @@ CHUNK_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+# Words without their marks: only ASCII letters and digits and all other characters count.
+MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+LOWERED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+
 _tables: dict[str, np.ndarray] = {}
 
 
@@ -61,9 +65,9 @@ def text_blocks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Blo
         first = last
 
 
-def words(block: Block) -> Spans:
-    """The words of a block in order."""
-    inside = ~SPACE[block.data]
+def words(block: Block, separators: np.ndarray = SPACE) -> Spans:
+    """The words of a block in order: runs of bytes that the table ``separators`` doesn't mark."""
+    inside = ~separators[block.data]
     n = len(inside)
     edge = np.zeros(n + 1, bool)
     edge[block.offsets] = True
@@ -89,6 +93,12 @@ def lines(block: Block) -> Spans:
     return Spans(start, end[np.lexsort((end, last))], row)
 
 
+def plain_words(block: Block) -> tuple[Spans, np.ndarray]:
+    """Words without marks, and hashes that ignore the case of ASCII letters."""
+    word = words(block, MARKS)
+    return word, Hasher(LOWERED[block.data])(word.start, word.end)
+
+
 def row_of(block: Block, position: np.ndarray) -> np.ndarray:
     """The text that holds the byte at each position."""
     return np.searchsorted(block.offsets, position, "right") - 1
@@ -157,3 +167,16 @@ def portions(texts: list[str], chars: int = 4 * CHUNK_BYTES) -> Iterator[list[st
             yield texts[first:k + 1]
             first, size = k + 1, 0
     yield texts[first:]
+
+
+def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
+    """Length of the longest common subsequence; the bits of one integer are a row of its table."""
+    places: dict[int, int] = {}
+    for k, value in enumerate(left.tolist()):
+        places[value] = places.get(value, 0) | 1 << k
+    full = (1 << len(left)) - 1
+    row = full
+    for value in right.tolist():
+        if at := row & places.get(value, 0):
+            row = ((row + at) | (row - at)) & full
+    return len(left) - row.bit_count()
