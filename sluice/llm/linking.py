@@ -31,6 +31,6 @@ def linked_classes(links: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select("v", "u"))
         large = _least_neighbour(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        small = _least_neighbour(large.distinct())
+        small = _least_neighbour(large)
         edges = settled(small.select("u", F.col("low").alias("v"))
                         .union(small.where("v <> low").select("v", "low")).distinct())

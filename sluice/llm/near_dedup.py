@@ -6,9 +6,8 @@ arrival. Two documents agree in a register with the probability Jaccard similari
 weighted shingles. A process ends once it is later than all registers of its document.
 
 Documents that agree in a whole band of registers may be near duplicates. In each band
-bucket they are first compared with one central member, so a group of n copies costs n
-comparisons. Members that are then still in different classes are compared by their
-signatures where they stand, and only promising pairs leave the join.
+bucket they are compared with one central member, so a group of n copies costs n comparisons.
+Members that this leaves in other classes get a central member of their own, round by round.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.linking import linked_classes
@@ -105,30 +104,48 @@ def _may_be_similar(one: str, other: str, similarity: float) -> Column:
     return differ <= (1 - similarity + SLACK) * REGISTERS
 
 
+def _compared_with_leaders(members: DataFrame, known: DataFrame, classes: DataFrame | None, similarity: float) -> DataFrame:
+    """Promising pairs (``a``, ``b``) of one leader and the other members of each bucket.
+
+    The leader is the member that meets most others in all buckets, as it stands closest to the
+    text that all were copied from. Once there are ``classes``, the leader is the one that meets
+    most outside the first leader's class, and is compared with all other classes.
+    """
+    meets = F.struct("met", "id")
+    if classes is None:
+        placed = members.join(known, "id").withColumn("class_id", F.col("id"))
+        leaders = placed.groupBy("bucket").agg(F.max_by(F.struct("id", "sketch", "class_id"), meets).alias("leader"))
+    else:
+        placed = members.join(known, "id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
+        top = placed.groupBy("bucket").agg(F.max_by("class_id", meets).alias("top"), F.min("class_id").alias("low"),
+                                           F.max("class_id").alias("high")).where("low <> high").select("bucket", "top")
+        leaders = (placed.join(top, "bucket").where("class_id <> top").groupBy("bucket")
+                   .agg(F.max_by(F.struct("id", "sketch", "class_id"), meets).alias("leader")))
+    leaders = leaders.select("bucket", F.col("leader.id").alias("other"), F.col("leader.sketch").alias("other_sketch"),
+                             F.col("leader.class_id").alias("other_class"))
+    return (placed.join(leaders, "bucket").where(F.col("class_id") != F.col("other_class"))
+            .where(_may_be_similar("sketch", "other_sketch", similarity))
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+
+
 def near_duplicate_links(signatures: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links (``a``, ``b``) that join all documents of ``texts`` which a chain of similar pairs connects."""
-    members = signatures.select(F.col("doc_id").alias("id"), "sketch", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = settled(members.join(sizes, "bucket"))
-    # the member that meets most others stands closest to the text that all were copied from
-    central = members.groupBy("id").agg(F.sum("size").alias("met"))
-    leaders = (members.join(central, "id").groupBy("bucket")
-               .agg(F.max_by(F.struct("id", "sketch"), F.struct("met", "id")).alias("leader"))
-               .select("bucket", F.col("leader.id").alias("b"), F.col("leader.sketch").alias("leader_sketch")))
-    first = (members.join(leaders, "bucket").where("id <> b").where(_may_be_similar("sketch", "leader_sketch", similarity))
-             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
-    links = settled(similar_pairs(settled(first), texts, similarity))
-
-    classes = linked_classes(links)
-    placed = (members.join(classes, "id", "left")
-              .select("bucket", "id", "sketch", F.coalesce("class_id", "id").alias("class_id")))
-    mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
-    left = placed.join(mixed.select("bucket"), "bucket")
-    right = left.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("id", "sketch", "class_id")))
-    rest = (left.join(right, (left["bucket"] == right["bucket"]) & (F.col("class_id") < F.col("other_class_id"))
-                      & _may_be_similar("sketch", "other_sketch", similarity))
-            .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
-    return links.union(similar_pairs(settled(rest.join(first, ["a", "b"], "left_anti")), texts, similarity))
+    """Links (``a``, ``b``) that join the documents of ``texts`` which a chain of similar pairs connects.
+
+    Members of a bucket meet its leader, then a leader from outside the first one's class, and
+    so on until a round finds no further link.
+    """
+    members = settled(signatures.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
+                      .withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1"))
+    known = settled(members.groupBy("id").agg(F.sum("size").alias("met"))
+                    .join(signatures.select(F.col("doc_id").alias("id"), "sketch"), "id"))
+    pairs = settled(_compared_with_leaders(members, known, None, similarity))
+    links = settled(similar_pairs(pairs, texts, similarity))
+    while True:
+        again = settled(_compared_with_leaders(members, known, linked_classes(links), similarity).join(pairs, ["a", "b"], "left_anti"))
+        found = settled(similar_pairs(again, texts, similarity))
+        if found.isEmpty():
+            return links
+        links, pairs = links.union(found), pairs.union(again)
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -142,7 +159,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     signed = settled(document_signatures(docs))
     copies = signed.where("bands is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     firsts = signed.join(copies.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-    classes = linked_classes(near_duplicate_links(firsts.dropDuplicates(["doc_id"]), docs.select("doc_id", "text"), similarity))
+    classes = linked_classes(near_duplicate_links(firsts, docs.select("doc_id", "text"), similarity))
     placed = copies.join(classes, copies["first_id"] == classes["id"], "left").select(
         "digest", F.coalesce("class_id", "first_id").alias("class_id"))
     alone = F.when(F.col("bands").isNotNull(), F.col("digest"))

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from sluice.session import work_root
 
 
 def settled(rows: DataFrame) -> DataFrame:
-    """``rows``, computed once and kept in the checkpoint folder that all executors share."""
-    work_root(rows.sparkSession)
-    return rows.checkpoint()
+    """``rows``, computed once and read back from a table in the folder that all executors share.
+
+    Unlike a checkpoint, the table starts a plan of its own: loops don't drag along what the
+    optimiser has inferred in earlier rounds, and its true size is known.
+    """
+    path = f"{work_root(rows.sparkSession)}/tables/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
