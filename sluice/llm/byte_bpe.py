@@ -25,8 +25,8 @@ from sluice.session import ship_library
 
 # English contractions, letters, numbers, other marks, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MAX_REMEMBERED = 400_000  # cuts of text whose ids a worker keeps
-MERGED_AT_ONCE = 1 << 19  # tree leaves
+MAX_REMEMBERED = 250_000  # cuts of text whose ids a worker keeps
+MERGED_AT_ONCE = 1 << 18  # tree leaves
 
 _BITS = 31  # of a leaf, for the position; the rank stands above them
 _NONE = np.int64(1 << 62)
@@ -139,7 +139,7 @@ def _map_column(rows: DataFrame, ranks_path: str, pattern: str, source: str, tar
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks_file, pattern)
-        for batch in batches:
+        for batch in (part for batch in batches for part in portions(batch, batch.num_columns - 1)):
             values = convert(encoder, batch.column(batch.num_columns - 1))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.binary())], names=[*batch.schema.names, target])
 
@@ -155,7 +155,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     Null and empty texts have no ids. A column of ``docs`` that is named ``ids`` is replaced.
     """
     return _map_column(docs, ranks_path, pattern, "text", "ids",
-                       lambda encoder, column: [ids for texts in portions(strings(column)) for ids in encoder.encode(texts)])
+                       lambda encoder, column: encoder.encode(strings(column)))
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:

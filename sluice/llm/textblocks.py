@@ -158,15 +158,10 @@ def strings(texts: pa.Array) -> list[str]:
     return [t.decode("utf-8", "replace") for t in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
 
 
-def portions(texts: list[str], chars: int = 4 * CHUNK_BYTES) -> Iterator[list[str]]:
-    """Neighbouring texts in lists of about ``chars`` characters, none of them cut."""
-    first = size = 0
-    for k, text in enumerate(texts):
-        size += len(text)
-        if size >= chars:
-            yield texts[first:k + 1]
-            first, size = k + 1, 0
-    yield texts[first:]
+def portions(batch: pa.RecordBatch, column: int, size: int = 2 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows of a batch with about ``size`` bytes in ``column``, so that results stay small."""
+    for block in text_blocks(batch.column(column), size):
+        yield batch.slice(block.first, block.rows)
 
 
 def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:

@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.textblocks import strings
+from sluice.llm.textblocks import portions, strings
 from sluice.session import ship_library
 
 SPACE_MARK = "▁"
@@ -97,7 +97,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(model)
-        for batch in batches:
+        for batch in (part for batch in batches for part in portions(batch, 2)):
             totals = []
             for text in strings(batch.column(2)):
                 if len(counter) > MAX_REMEMBERED:
