@@ -25,7 +25,7 @@ from sluice.session import ship_library
 
 # English contractions, letters, numbers, other marks, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MAX_REMEMBERED = 250_000  # cuts of text whose ids a worker keeps
+MAX_REMEMBERED = 1_000_000  # cuts of text whose ids a worker keeps
 MERGED_AT_ONCE = 1 << 18  # tree leaves
 
 _BITS = 31  # of a leaf, for the position; the rank stands above them

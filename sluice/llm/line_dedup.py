@@ -39,12 +39,12 @@ def trimmed_lines(block: Block) -> tuple[Spans, np.ndarray]:
 
 
 def bigram_maps(block: Block, line: Spans) -> np.ndarray:
-    """64 bits for each line that tell which byte pairs it holds; an edit changes four of them at most."""
+    """64 bits for each line: whether it holds an odd number of the byte pairs of each kind. An edit changes four at most."""
     data = np.append(block.data, 0).astype(np.uint64)
     pair = np.uint64(1) << (mix(data[:-1] * np.uint64(257) + data[1:]) >> np.uint64(58))
     pair = np.append(pair, np.uint64(0))
     edges = np.column_stack([line.start, np.maximum(line.end - 1, line.start + 1)]).reshape(-1)
-    return np.bitwise_or.reduceat(pair, edges)[::2] if len(edges) else np.zeros(0, np.uint64)
+    return np.bitwise_xor.reduceat(pair, edges)[::2] if len(edges) else np.zeros(0, np.uint64)
 
 
 def _segment(length: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from sluice.llm.textblocks import portions, strings
 from sluice.session import ship_library
 
 SPACE_MARK = "▁"
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 1_000_000
 
 
 class PieceCounter(dict):
