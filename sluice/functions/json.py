@@ -20,8 +20,14 @@ def utf8_text(data: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as JSON with an object at the top (null text gives false)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when ``text`` is one JSON object and nothing else (null text gives false).
+
+    The parsers behind these functions stop after the first value, so the text is also
+    parsed inside a list and as a field, where anything that follows it is an error.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & inside, F.lit(False))
 
 
 def parse_object(text: Column) -> Column:

@@ -25,11 +25,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+LAST_MICROSECOND = 2**63 - 1  # that a timestamp can hold; sessions that would end later end there
+
 
 def _run_copies(runs: DataFrame, key: str, gap: int, bucket: int) -> DataFrame:
     """Each run in its own bucket, plus look-back copies in the later buckets it can reach."""
     first_b = F.floor(F.col("first_us") / bucket)
-    last_b = F.floor((F.col("last_us") + gap - 1) / bucket)
+    # the last microseconds that a timestamp can hold leave no room for adding the gap first
+    last_b = F.floor(F.col("last_us") / bucket) + F.floor((F.pmod("last_us", F.lit(bucket)) + gap - 1) / bucket)
     copies = F.concat(F.array(F.struct(first_b.alias("b"), F.lit(True).alias("real"))),
                       F.transform(F.sequence(first_b + 1, F.greatest(last_b, first_b + 1)),
                                   lambda x: F.struct(x.alias("b"), F.lit(False).alias("real"))))
@@ -44,7 +47,7 @@ def _event_copies(events: DataFrame, key: str, ts: str, gap: int, bucket: int) -
     b = F.floor(t / bucket)
     copies = F.array_compact(F.array(
         F.struct(b.alias("b"), F.lit(True).alias("real")),
-        F.when(t + gap - 1 >= (b + 1) * bucket, F.struct((b + 1).alias("b"), F.lit(False).alias("real")))))
+        F.when(F.pmod(t, F.lit(bucket)) + gap - 1 >= bucket, F.struct((b + 1).alias("b"), F.lit(False).alias("real")))))
     return (events.select(F.col(key), t.alias("t"), F.explode(copies).alias("c"))
             .select(key, F.col("t").alias("first_us"), F.col("t").alias("last_us"),
                     F.lit(1).cast("bigint").alias("n"), "c.b", "c.real"))
@@ -54,7 +57,7 @@ def _sessions(rows: DataFrame, key: str, gap: int) -> DataFrame:
 
     order = Window.partitionBy(key, "b").orderBy("first_us", "last_us", "real")
     reach = F.max("last_us").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("opens", reach.isNull() | ((F.col("first_us") - reach) >= gap))
+    rows = rows.withColumn("opens", reach.isNull() | F.coalesce(F.try_subtract("first_us", reach) >= gap, F.lit(True)))
     rows = rows.where("real").withColumn(
         "frag", F.sum(F.col("opens").cast("int")).over(
             Window.partitionBy(key, "b").orderBy("first_us", "last_us")
@@ -72,7 +75,7 @@ def _sessions(rows: DataFrame, key: str, gap: int) -> DataFrame:
         "s", F.last(F.when(F.col("opens"), F.col("first_us")), ignorenulls=True).over(by_time))
     sessions = fragments.groupBy(key, "s").agg(F.max("last_us").alias("last_us"), F.sum("n").alias("events"))
     return sessions.select(key, F.timestamp_micros("s").alias("session_start"),
-                           F.timestamp_micros(F.col("last_us") + gap).alias("session_end"),
+                           F.timestamp_micros(F.coalesce(F.try_add("last_us", F.lit(gap)), F.lit(LAST_MICROSECOND))).alias("session_end"),
                            F.col("events").cast("bigint").alias("events"))
 
 

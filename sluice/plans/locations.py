@@ -352,4 +352,4 @@ def pull_errors(responses: DataFrame, run_id: str) -> DataFrame:
                             F.lit("no_results"), F.concat(F.lit("reply from "), F.col("host"),
                                                           F.lit(" with status "), F.col("status_code").cast("string"),
                                                           F.lit(" has no Results array")),
-                            F.substring("body", 1, 200))
+                            F.col("body"))

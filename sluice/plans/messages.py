@@ -191,9 +191,9 @@ def decode_errors(decoded: DataFrame, run_id: str = RUN_ID) -> DataFrame:
     failed = decoded.withColumn("etype", etype).where(F.col("etype").isNotNull())
     description = F.when(F.col("etype") == "invalid_utf8", F.lit("payload is not valid UTF-8")) \
         .otherwise(F.concat(F.lit("payload of topic "), F.col("topic"), F.lit(" is not a JSON object")))
-    preview = F.substring(F.coalesce(F.col("text"), F.hex(F.col("data"))), 1, 200)
+    payload = F.coalesce(F.col("text"), F.hex(F.col("data")))
     return error_event_rows(failed, run_id, F.col("message_id"), F.col("publish_time"), "message_decode",
-                            F.col("etype"), description, preview)
+                            F.col("etype"), description, payload)
 
 
 def error_events(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> DataFrame:
@@ -335,7 +335,7 @@ SELECT 'run-0001' AS Run_ID, message_id AS Error_ID, publish_time AS Error_Event
   'message_decode' AS Component, et AS Error_Type,
   CASE WHEN et = 'invalid_utf8' THEN 'payload is not valid UTF-8'
        ELSE 'payload of topic ' || topic || ' is not a JSON object' END AS Error_Description,
-  substring(coalesce(t, hex(data)), 1, 200) AS Error_Message
+  coalesce(t, hex(data)) AS Error_Message
 FROM e WHERE et IS NOT NULL
 """
 
@@ -349,4 +349,4 @@ def record_errors(bad_rows: DataFrame, run_id: str = RUN_ID) -> DataFrame:
     """Error events for readings that do not fit the record schema (the bad rows of the decode)."""
     return error_event_rows(bad_rows, run_id, F.col("message_id"), F.col("publish_time"), "json_to_records",
                             F.lit("schema_mismatch"), F.col("reason"),
-                            F.substring(F.coalesce(F.col("data").cast("string"), F.lit("")), 1, 200))
+                            F.coalesce(F.col("data").cast("string"), F.lit("")))

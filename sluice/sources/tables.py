@@ -26,16 +26,3 @@ def load_ndjson(spark: SparkSession, path: str, target: str, mode: str = "append
     df = spark.read.json(path)
     write_table(df, target, mode)
     return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work every core when the input has fewer splits than cores.
-
-    A large input already has more splits than cores and comes back unchanged,
-    so this never adds a shuffle at scale; a small file with one row group is
-    dealt round-robin to all cores before parsing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -6,7 +6,8 @@ what its first attempt wrote instead of adding to it. Message ids seen so far
 are kept in the ``seen`` table, partitioned by publish day too, so the
 redelivery check reads only the days present in the batch. Tables of
 mergeable partials can be compacted every few batches (``compact``); readers
-take the newest compaction plus the batches after it (``current``).
+take the newest compaction plus the batches after it (``current``). The columns
+of a table are kept beside it, so a table of batches without rows reads as empty.
 """
 
 from __future__ import annotations
@@ -25,14 +26,20 @@ class Ledger:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
-        (df.withColumn("batch_id", F.lit(int(batch_id)))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        dated = df.withColumn("batch_id", F.lit(int(batch_id)))
+        if not exists(self.spark, self.path(f"columns/{name}")):
+            self.spark.createDataFrame([], dated.schema).write.mode("overwrite").parquet(self.path(f"columns/{name}"))
+        (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("batch_id", *extra_partitions).parquet(self.path(name)))
 
     def read(self, name: str, before: int | None = None) -> DataFrame | None:
-        if not exists(self.spark, self.path(name)):
+        if not exists(self.spark, self.path(f"columns/{name}")):
             return None
-        df = self.spark.read.parquet(self.path(name))
+        schema = self.spark.read.parquet(self.path(f"columns/{name}")).schema
+        if exists(self.spark, self.path(name)):
+            df = self.spark.read.schema(schema).parquet(self.path(name))
+        else:
+            df = self.spark.createDataFrame([], schema)
         return df if before is None else df.where(F.col("batch_id") < before)
 
     def first_seen(self, df: DataFrame, batch_id: int, key: str = "message_id",

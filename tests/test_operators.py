@@ -384,3 +384,21 @@ def test_empty_inputs_give_empty_or_zero_results(spark):
     assert rows(upsert(empty, empty, "id")) == []
     stats = line_stats(spark.createDataFrame([], "line string")).first()
     assert (stats.lines, stats.blank_lines, stats.total_length, stats.mean_length) == (0, 0, 0, None)
+
+
+def test_json_objects_are_told_from_other_text(spark):
+    from sluice.functions.json import is_json_object
+
+    texts = {'{"a":1}': True, ' {"a":{}} ': True, "{}": True, '{"a":1} trailing': False, '{"a":1}{"b":2}': False,
+             "{'a':1}": False, '{"a":1},{"b":2}': False, "[1]": False, "1": False, "": False, '{"a":': False, None: False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_object(F.col("t")).alias("ok")).collect()
+    assert {r.t: r.ok for r in rows} == texts
+
+
+def test_session_at_the_greatest_time(spark):
+    from sluice.operators.sessions import sessionize
+
+    last = 9223372036854775000
+    events = spark.createDataFrame([("u", last), ("u", last - 5_000_000), ("u", 0)], "u string, t long").select("u", F.timestamp_micros("t").alias("ts"))
+    found = sessionize(events, "u", "ts").select(F.unix_micros("session_start").alias("s"), "events").collect()
+    assert {(r.s, r.events) for r in found} == {(last - 5_000_000, 2), (0, 1)}

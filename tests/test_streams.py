@@ -276,3 +276,15 @@ def test_ledger_compaction_and_replay(spark, tmp_path):
     ledger.compact("counts", total, 3, every=2)
     assert [tuple(r) for r in total(ledger.current("counts")).collect()] == [("a", 5)]
     assert [tuple(r) for r in total(ledger.current("counts", upto=2)).collect()] == [("a", 3)]
+
+
+def test_ledger_table_without_rows_reads_as_empty_and_goes_on(spark, tmp_path):
+    from sluice.streaming.ledger import Ledger
+
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    rows = spark.createDataFrame([("a", 1)], "message_id string, n int")
+    assert ledger.read("out") is None
+    ledger.write(rows.where("false"), "out", 0)
+    assert ledger.read("out").count() == 0 and ledger.current("out").columns == ["message_id", "n"]
+    ledger.write(rows, "out", 1)
+    assert [r.message_id for r in Ledger(spark, ledger.root).read("out").collect()] == ["a"]
