@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from sluice.plans import deliveries, documents, locations, masterdata, messages, scores, sites
+from sluice.plans import deliveries, documents, locations, masterdata, messages, practitioners, registries, scores, sites
 from sluice.streaming import commands, enrich
 from sluice.streaming import messages as message_streams
 from sluice.streaming import scores as score_streams
@@ -29,6 +29,7 @@ RUNS = {
     "attendance_by_employee": lambda s, d, o: deliveries.run_attendance_by_employee(s, d, f"{o}/attendance"),
     "site_snapshot_sync": lambda s, d, o: sites.run_site_snapshot_sync(s, d, f"{o}/store", table=f"{o}/sites"),
     "site_extract_delta": lambda s, d, o: sites.run_site_extract_delta(s, d, f"{o}/topics/sites"),
+    "cdc_sync": lambda s, d, o: registries.run_cdc_sync(s, d, o) and None,
     "credential_routing": lambda s, d, o: masterdata.run_credential_routing(s, d, f"{o}/credentials"),
     "write_typed_table": lambda s, d, o: masterdata.run_write_typed_table(s, d, f"{o}/credentials_typed"),
     "dq_split": lambda s, d, o: masterdata.run_dq_split(s, d, o),
@@ -58,13 +59,16 @@ TABLES = {
     "unpivot_sites": sites.unpivot_sites, "sites_full_outer_join": sites.sites_full_outer_join,
     "sites_left_outer_join": sites.sites_left_outer_join, "sites_inner_join": sites.sites_inner_join,
     "distinct_site_per_key": sites.distinct_site_per_key,
+    "site_history": sites.site_history, "current_properties": deliveries.current_properties,
     "validate_deliveries": deliveries.validate_deliveries, "delivery_audit_log": deliveries.delivery_audit_log,
     "delivery_file_summary": deliveries.delivery_file_summary,
     "count_names_by_gender": deliveries.count_names_by_gender, "advance_pull_state": deliveries.advance_pull_state,
     "location_entity": masterdata.location_entity, "organization_entity": masterdata.organization_entity,
     "code_dimension": masterdata.code_dimension, "ranked_codes": masterdata.ranked_codes,
     "board_certifications": masterdata.board_certifications, "merge_side_row": masterdata.merge_side_row,
-    "limit_rows": masterdata.limit_rows, "practitioner_entity": masterdata.board_and_credentials_entity,
+    "limit_rows": masterdata.limit_rows, "education_history": practitioners.education_history,
+    "alias_list": practitioners.alias_list, "practitioner_identifiers": practitioners.practitioner_identifiers,
+    "practitioner_entity": practitioners.practitioner_entity,
     "review_stats": messages.review_stats, "review_stats_windowed": messages.review_stats_windowed,
     "prune_attributes": messages.prune_attributes,
     "debugging_word_count": documents.debugging_word_count,

@@ -72,6 +72,16 @@ def named_fields(line: Column, names: list[str], sep: str = ",") -> list[Column]
     return [field(arr, i).alias(n) for i, n in enumerate(names)]
 
 
+def quoted_fields(line: Column, names: list[str]) -> list[Column]:
+    """Comma-delimited fields where commas inside double quotes don't split; the quotes are removed.
+
+    ``line`` holds no line feed, so line feeds can stand for the commas that split.
+    """
+    parts = F.transform(F.split(line, '"'), lambda s, i: F.when(i % 2 == 0, F.translate(s, ",", "\n")).otherwise(s))
+    arr = F.split(F.array_join(parts, ""), "\n")
+    return [field(arr, i).alias(n) for i, n in enumerate(names)]
+
+
 def trailing_stamp(c: Column) -> Column:
     """Digits of the text after the last comma as a number; null when there are none."""
     digits = F.regexp_replace(F.substring_index(c, ",", -1), "[^0-9]", "")

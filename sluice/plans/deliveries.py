@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.text import INTEGER_TEXT, comma_fields, field, named_fields
+from sluice.functions.text import INTEGER_TEXT, comma_fields, field, named_fields, quoted_fields, trailing_stamp
 from sluice.operators.audit import audit_rows, reject_rows
 from sluice.operators.validation import (CHECKS, all_passed, check_files, failing_checks, passing_paths,
                                          state_stamps, verdict_rows)
@@ -75,6 +75,22 @@ def load_property_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_property_lines(lines.join(passing, "path", "left_semi"))
 
 
+def current_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest loaded row per property, unless that row says the property is deleted.
+
+    Latest is the greatest stamp at the line's end, then the greatest path and line
+    number. The choice is a partial aggregate, so a property with very many rows is
+    reduced on each executor first.
+    """
+    lines = _lines_under(spark, data_dir, PROPERTY_PREFIX).where(F.col("line_no") != 1)
+    loaded = lines.join(passing_paths(property_checks(spark, data_dir)), "path", "left_semi")
+    rows = loaded.select(trailing_stamp(F.col("line")).alias("stamp"), "path", "line_no",
+                         *quoted_fields(F.col("line"), PROPERTY_COLUMNS)).where(F.col("id_property") != "")
+    latest = rows.groupBy("id_property").agg(F.max(F.struct("stamp", "path", "line_no", *PROPERTY_COLUMNS[1:])).alias("row"))
+    return (latest.where(~F.col("row.isDeleted").eqNullSafe("true"))
+            .select("id_property", *[f"row.{c}" for c in (*PROPERTY_COLUMNS[1:], "path", "line_no")]))
+
+
 def _audit_counts(checks: DataFrame) -> DataFrame:
     """One row: lines after line 1 in all listed property files, and how many of them load.
 
@@ -342,3 +358,16 @@ SELECT v.path, bool_and(passed) AS loaded,
   coalesce(max(d.data_lines), 0)::BIGINT AS data_lines
 FROM v LEFT JOIN d ON d.path = v.path GROUP BY v.path
 """
+
+_OUTSIDE_QUOTES = """string_split(list_aggregate(list_transform(string_split(line, '"'),
+  lambda s, i: CASE WHEN i % 2 = 1 THEN replace(s, ',', chr(10)) ELSE s END), 'string_agg', ''), chr(10))"""
+
+CURRENT_PROPERTIES_SQL = f"""
+WITH {_PASSING},
+fields AS (SELECT path, line_no, {_STAMP} AS stamp, {_OUTSIDE_QUOTES} AS f
+           FROM landing_lines JOIN passing USING (path) WHERE line_no <> 1),
+latest AS (SELECT * FROM fields WHERE f[1] <> '' QUALIFY row_number() OVER (
+  PARTITION BY f[1] ORDER BY stamp DESC NULLS LAST, path DESC, line_no DESC) = 1)
+SELECT {", ".join(f"f[{i}] AS {c}" for i, c in enumerate(PROPERTY_COLUMNS, start=1))}, path, line_no
+FROM latest WHERE f[15] IS DISTINCT FROM 'true'
+"""

@@ -1,10 +1,8 @@
-"""Master-data jobs: nested location, organization and practitioner entities, code
-dimensions, credential routing, data-quality splits and typed tables.
+"""Master-data jobs: nested location and organization entities, code dimensions, credential
+routing, board certifications, data-quality splits and typed tables.
 
 All md_* columns are text; values are copied unchanged, nulls stay null and
-target fields with no source are ''. Child lists (credentials, boards,
-education, aliases) are aggregated per provider first and then left-joined, so
-each join has one row per provider on its right side.
+target fields with no source are ''.
 """
 
 from __future__ import annotations
@@ -181,136 +179,6 @@ def board_certifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return board_rows(read_table(spark, data_dir, "md_board"))
 
 
-REFERENCE_FIELDS = {  # education record field: reference or institution column
-    "ReferenceID": "ReferenceID", "AcademicDegreeCode": "DegreeEarnedID_Code", "SubjectOfStudy": "Subject",
-    "ReferenceInUseFlag": "InUse", "AcademicDegreeStartDate": "StartDate", "AcademicDegreeEndDate": "EndDate",
-    "EducationInstitution": "Name", "EducationTypeCode": "ReferenceType",
-}
-
-
-def education_history(references: DataFrame, institutions: DataFrame) -> DataFrame:
-    """Per provider, the list of education records: references joined to their institutions.
-
-    Institutions (one row per ReferenceSourceID) are joined first; the per-provider
-    list is a partial aggregate. Records are sorted so the list is repeatable.
-    """
-    inst = institutions.select("ReferenceSourceID", "Name", "ReferenceType")
-    joined = references.join(inst, "ReferenceSourceID", "left")
-    rec = F.struct(*[F.col(src).cast("string").alias(dst) for dst, src in REFERENCE_FIELDS.items()])
-    return joined.groupBy("ProviderID").agg(F.sort_array(F.collect_list(rec)).alias("Education"))
-
-
-ALIAS_TYPES = ["OTHER", "PreviousName"]
-
-
-def alias_list(aliases: DataFrame) -> DataFrame:
-    """Per provider, aliases of type OTHER or PreviousName as alias records (sorted, repeatable)."""
-    kept = aliases.where(F.col("AliasTypeID_Code").isin(ALIAS_TYPES))
-    rec = F.struct(F.col("AliasID").alias("AliasID"), F.col("AliasTypeID_Code").alias("AliasNameTypeCode"),
-                   F.col("GivenName").alias("AliasGivenName"), F.lit("").alias("AliasMiddleName"),
-                   F.col("FamilyName").alias("AliasFamilyName"))
-    return kept.groupBy("ProviderID").agg(F.sort_array(F.collect_list(rec)).alias("Alias"))
-
-
-# Identifier labels for the routed licence types.
-LICENCE_LABELS = {"StateProfLicense": "State Professional License",
-                  "DEA": "Drug Enforcement Agency Number",
-                  "CDSCSR": "Controlled Dangerous Substance License Number"}
-IDENTIFIER_FIELDS = ["ManagedIdentifierType", "ManagedIdentifierValue", "IssuingAuthority", "State",
-                     "InitialIssueDate", "EffectiveDate", "RenewalDate", "ExpirationDate",
-                     "StateProfessionalLicenseTypeCode", "Profession", "CredentialInUseFlag"]
-_ID_DDL = "struct<" + ",".join(f"{f}:string" for f in IDENTIFIER_FIELDS) + ">"
-
-
-def _identifier(values: dict) -> F.Column:
-    return F.struct(*[(values.get(f, F.lit(""))).cast("string").alias(f) for f in IDENTIFIER_FIELDS])
-
-
-def licence_identifiers(credentials: DataFrame) -> DataFrame:
-    """Per provider, the sorted list of identifiers of its routed licences."""
-    label = F.element_at(F.create_map(*[x for k, v in LICENCE_LABELS.items() for x in (F.lit(k), F.lit(v))]),
-                         F.col("LicenseTypeID_Code"))
-    lic = credentials.where(F.col("LicenseTypeID_Code").isin(list(LICENCE_LABELS))).select(
-        "ProviderID", _identifier({
-            "ManagedIdentifierType": label, "ManagedIdentifierValue": F.col("LicenseNumber"),
-            "IssuingAuthority": F.col("LicensureBoardID_Code"), "State": F.col("State"),
-            "InitialIssueDate": F.col("Issued"), "RenewalDate": F.col("Renewed"),
-            "ExpirationDate": F.col("Expired"), "StateProfessionalLicenseTypeCode": F.col("LicenseSubType_Code"),
-            "Profession": F.col("StateProfessionID"), "CredentialInUseFlag": F.col("InUse")}).alias("id"))
-    return lic.groupBy("ProviderID").agg(F.sort_array(F.collect_list("id")).alias("licences"))
-
-
-def own_identifiers() -> F.Column:
-    """The provider's four id columns as identifier items."""
-    return F.array(*[_identifier({"ManagedIdentifierType": F.lit(label), "ManagedIdentifierValue": F.col(c)})
-                     for label, c in zip(MANAGED_ID_LABELS, ["NPI", "MedicareNumber", "MedicaidNumber", "TaxID"])])
-
-
-def practitioner_identifiers(providers: DataFrame, credentials: DataFrame) -> DataFrame:
-    """Per provider one list of 11-field identifiers: routed licences plus the four id columns."""
-    return (providers.select("ProviderID", own_identifiers().alias("own"))
-            .join(licence_identifiers(credentials), "ProviderID", "left")
-            .select("ProviderID", _all_identifiers().alias("Identifier")))
-
-
-def _all_identifiers() -> F.Column:
-    return F.concat(F.coalesce("licences", F.array().cast("array<" + _ID_DDL + ">")), "own")
-
-DEMOGRAPHIC_FIELDS = {  # practitioner field: md_provider column ('' when None)
-    "ProviderID": "ProviderID", "GivenName": "FirstName", "FamilyName": "LastName", "MiddleName": "MiddleName",
-    "FullName": None, "DOB": "BirthDate", "AdministrativeGenderCode": "GenderID_Code", "SSN": "SSN",
-    "NameSuffixCode": "SuffixID_Code", "FieldofLicensureCode": "FieldOfLicensureID_Code",
-    "PreferredName": "PreferredName", "NamePrefixCode": "PrefixID_Code", "RaceCode": "RaceID_Code",
-    "EthnicityCode": "EthnicityID_Code", "DomesticPartnerName": "SpouseName",
-    "MaritalStatusCode": "MaritalStatusID_Code", "DeceasedFlag": "Deceased", "DeathDate": "DeceasedDate",
-    "NPI": "NPI", "MedicareNumber": "MedicareNumber", "MedicaidNumber": "MedicaidNumber", "TaxID": "TaxID",
-    "Status": None,
-}
-
-
-def practitioner_entity(providers: DataFrame, credentials: DataFrame, boards: DataFrame,
-                        references: DataFrame | None = None, institutions: DataFrame | None = None,
-                        aliases: DataFrame | None = None) -> DataFrame:
-    """One nested practitioner record per provider.
-
-    Demographics, Mobile and Pager phones, identifiers, and the education,
-    alias, board, degree and language lists. Each child list is aggregated per
-    provider before a left join, so every join is one row per provider.
-    """
-    def phone(kind, column):
-        return F.struct(F.lit(kind).alias("PhoneType"), F.col(column).alias("Number"),
-                        F.lit("").alias("Extension"), F.lit("").alias("Rank"))
-
-    base = providers.select(
-        *[(F.col(src) if src else F.lit("")).cast("string").alias(dst) for dst, src in DEMOGRAPHIC_FIELDS.items()],
-        F.array(phone("Mobile", "CellPhone"), phone("Pager", "Pager")).alias("Phone"),
-        ranked_list(DEGREE_COLUMNS, "CredentialCode", "CredentialRank").alias("Credential"),
-        ranked_list(LANGUAGE_COLUMNS, "LanguageSpokenCode", "LanguageSpokenRank").alias("LanguageSpoken"),
-        own_identifiers().alias("own"))
-    board_struct = F.struct(*[c for c in board_rows(boards).columns if c != "ProviderID"])
-    board_lists = (board_rows(boards).groupBy("ProviderID")
-                   .agg(F.sort_array(F.collect_list(board_struct)).alias("BoardCertification")))
-    out = (base.join(licence_identifiers(credentials), "ProviderID", "left")
-           .withColumn("Identifier", _all_identifiers()).drop("own", "licences")
-           .join(board_lists, "ProviderID", "left"))
-    if references is not None and institutions is not None:
-        out = out.join(education_history(references, institutions), "ProviderID", "left")
-    else:
-        out = out.withColumn("Education", F.lit(None).cast("array<string>"))
-    if aliases is not None:
-        out = out.join(alias_list(aliases), "ProviderID", "left")
-    else:
-        out = out.withColumn("Alias", F.lit(None).cast("array<string>"))
-    return out
-
-
-def board_and_credentials_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Practitioner records built from providers, credentials and boards only."""
-    return practitioner_entity(read_table(spark, data_dir, "md_provider"),
-                               read_table(spark, data_dir, "md_credential"),
-                               read_table(spark, data_dir, "md_board"))
-
-
 # ------------------------------------------------------------- side row merge
 
 FACILITY_COLUMNS = ["FacilityID", "Code", "Comments", "Archived", "LastUpdated"]

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,6 +125,29 @@ def site_extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return except_distinct_sides(extracts(spark, data_dir, [1, 2]), F.col("extract_no") == 2, SITE_COLUMNS)
 
 
+def site_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every site, with the extract it came with and the one that ended it.
+
+    A version is a longest run of successive extracts with the same row for the
+    site (the least one where an extract repeats the key). ``valid_to`` is null
+    while the newest extract still holds the version. Extracts are reduced to a
+    row per site before the window, so its groups hold a row per extract at most.
+    """
+    rows = read_table(spark, data_dir, "site_extracts")
+    per_site = rows.groupBy(KEY, "extract_no").agg(F.min(F.struct(*SITE_COLUMNS)).alias("row"))
+    numbers = rows.select("extract_no").distinct()  # a row per extract
+    following = numbers.select("extract_no", F.lead("extract_no").over(Window.orderBy("extract_no")).alias("next_no"))
+    by_time = Window.partitionBy(KEY).orderBy("extract_no")
+    continues = ((F.lag("next_no").over(by_time) == F.col("extract_no"))
+                 & F.lag("row").over(by_time).eqNullSafe(F.col("row")))
+    versions = (per_site.join(following, "extract_no")
+                .withColumn("starts", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1))
+                .withColumn("version", F.sum("starts").over(by_time))
+                .groupBy(KEY, "version").agg(F.first("row").alias("row"), F.min("extract_no").alias("valid_from"),
+                                             F.max_by("next_no", "extract_no").alias("valid_to")))
+    return versions.select("row.*", "valid_from", "valid_to")
+
+
 def delta_messages(delta: DataFrame) -> DataFrame:
     """Each delta row as a UTF-8 JSON message, null fields kept."""
     payload = F.to_json(F.struct(*delta.columns), {"ignoreNullFields": "false"})
@@ -211,25 +234,15 @@ EXCEPT
 SELECT {_COLS} FROM site_extracts WHERE extract_no = 1
 """
 
-
-class EntityConfig:
-    """One synced entity: its record schema, store folder name and primary key."""
-
-    def __init__(self, name: str, schema: T.StructType, key: str):
-        self.name, self.schema, self.key = name, schema, key
-
-
-def cdc_sync(spark: SparkSession, store_root: str, entities: list[EntityConfig],
-             incoming: dict[str, DataFrame], table_root: str | None = None) -> dict[str, str]:
-    """Per configured entity: load its snapshot (creating an empty one), upsert the incoming
-    rows, commit a new version and refresh its table. Returns the new version per entity."""
-    versions = {}
-    for entity in entities:
-        store = SnapshotStore(spark, f"{store_root}/{entity.name}", entity.schema)
-        if entity.name in incoming:
-            versions[entity.name] = sync_snapshot(store, incoming[entity.name], entity.key)
-        else:
-            versions[entity.name] = store.bootstrap()
-        if table_root:
-            refresh_table(store, f"{table_root}/{entity.name}")
-    return versions
+SITE_HISTORY_SQL = f"""
+WITH picked AS (
+  SELECT * FROM site_extracts QUALIFY row_number() OVER (PARTITION BY site_id, extract_no ORDER BY
+    {", ".join(f"{c} COLLATE C ASC NULLS FIRST" for c in SITE_COLUMNS)}) = 1),
+numbers AS (SELECT extract_no, row_number() OVER (ORDER BY extract_no) AS place FROM (SELECT DISTINCT extract_no FROM site_extracts)),
+runs AS (
+  SELECT p.*, n.place, n.place - row_number() OVER (PARTITION BY {_COLS} ORDER BY n.place) AS run
+  FROM picked p JOIN numbers n USING (extract_no)),
+versions AS (SELECT {_COLS}, run, min(extract_no) AS valid_from, max(place) AS last_place FROM runs GROUP BY {_COLS}, run)
+SELECT {", ".join(f"v.{c}" for c in SITE_COLUMNS)}, v.valid_from, n.extract_no AS valid_to
+FROM versions v LEFT JOIN numbers n ON n.place = v.last_place + 1
+"""

@@ -229,7 +229,8 @@ def test_word_count_text_and_counters(spark, data_root, tmp_path):
 
 
 def test_multi_entity_sync(spark, data_root, tmp_path):
-    from sluice.plans.sites import EntityConfig, SITE_SCHEMA, cdc_sync, extract
+    from sluice.plans.registries import EntityConfig, sync_entities
+    from sluice.plans.sites import SITE_SCHEMA, extract
     from pyspark.sql import types as T
     data_dir = os.path.join(data_root, "odd")
     users = T.StructType([T.StructField(c, T.StringType()) for c in ["id", "Name", "ts"]])
@@ -237,11 +238,11 @@ def test_multi_entity_sync(spark, data_root, tmp_path):
                 "users": spark.createDataFrame([("10", "A", "11")], users)}
     entities = [EntityConfig("sites", SITE_SCHEMA, "site_id"), EntityConfig("users", users, "id"),
                 EntityConfig("empty", users, "id")]
-    cdc_sync(spark, str(tmp_path / "store"), entities, incoming, str(tmp_path / "tables"))
+    sync_entities(spark, str(tmp_path / "store"), entities, incoming, str(tmp_path / "tables"))
     assert spark.read.parquet(str(tmp_path / "tables" / "users")).count() == 1
     assert spark.read.parquet(str(tmp_path / "tables" / "empty")).count() == 0
-    cdc_sync(spark, str(tmp_path / "store"), entities, {"users": spark.createDataFrame([("10", "B", "9")], users)},
-             str(tmp_path / "tables"))
+    sync_entities(spark, str(tmp_path / "store"), entities, {"users": spark.createDataFrame([("10", "B", "9")], users)},
+                  str(tmp_path / "tables"))
     assert [r.Name for r in spark.read.parquet(str(tmp_path / "tables" / "users")).collect()] == ["B"]
 
 

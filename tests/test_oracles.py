@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from sluice.plans import deliveries, documents, masterdata, messages, scores, sites
+from sluice.plans import deliveries, documents, masterdata, messages, practitioners, registries, scores, sites
 from sluice.streaming import messages as message_streams
 from sluice.streaming import scores as score_streams
 from tests.oracle import assert_same_bag, duck
@@ -32,6 +32,9 @@ CASES = [
     (deliveries.validate_deliveries, deliveries.VALIDATE_DELIVERIES_SQL),
     (deliveries.load_property_deliveries, deliveries.LOAD_PROPERTY_DELIVERIES_SQL),
     (deliveries.delivery_audit_log, deliveries.DELIVERY_AUDIT_LOG_SQL),
+    (deliveries.current_properties, deliveries.CURRENT_PROPERTIES_SQL),
+    (registries.cdc_sync, registries.CDC_SYNC_SQL),
+    (sites.site_history, sites.SITE_HISTORY_SQL),
     (deliveries.names_ingestion, deliveries.NAMES_INGESTION_SQL),
     (deliveries.count_names_by_gender, deliveries.COUNT_NAMES_BY_GENDER_SQL),
     (deliveries.attendance_by_employee, deliveries.ATTENDANCE_BY_EMPLOYEE_SQL),
@@ -46,6 +49,9 @@ CASES = [
     (masterdata.merge_side_row, masterdata.MERGE_SIDE_ROW_SQL),
     (masterdata.write_typed_table_rows, masterdata.WRITE_TYPED_TABLE_ROWS_SQL),
     (masterdata.dq_split, masterdata.DQ_SPLIT_SQL),
+    (practitioners.education_history, practitioners.EDUCATION_HISTORY_SQL),
+    (practitioners.alias_list, practitioners.ALIAS_LIST_SQL),
+    (practitioners.practitioner_identifiers, practitioners.PRACTITIONER_IDENTIFIERS_SQL),
     (messages.review_stats, messages.REVIEW_STATS_SQL),
     (messages.review_stats_windowed, messages.REVIEW_STATS_STREAM_SQL),
     (message_streams.review_stats_stream, messages.REVIEW_STATS_STREAM_SQL),
