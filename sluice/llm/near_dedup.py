@@ -141,11 +141,13 @@ def near_duplicate_links(signatures: DataFrame, texts: DataFrame, similarity: fl
     pairs = settled(_compared_with_leaders(members, known, None, similarity))
     links = settled(similar_pairs(pairs, texts, similarity))
     while True:
-        again = settled(_compared_with_leaders(members, known, linked_classes(links), similarity).join(pairs, ["a", "b"], "left_anti"))
+        classes = linked_classes(links)
+        again = settled(_compared_with_leaders(members, known, classes, similarity).join(pairs, ["a", "b"], "left_anti"))
         found = settled(similar_pairs(again, texts, similarity))
+        links = classes.toDF("a", "b").union(found.select("a", "b"))  # a link to the class stands for all links within
         if found.isEmpty():
             return links
-        links, pairs = links.union(found), pairs.union(again)
+        pairs = pairs.union(again)
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -129,3 +129,13 @@ def test_fuzzy_passages_are_found_and_others_are_not(spark):
     found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r.doc_id, r.source_id, r.start_word, r.end_word, r.source_start, r.source_end) for r in found] == [(1, 0, 15, 84, 90, 160)]
     assert found[0].similarity > 0.95
+
+
+def test_linked_classes_of_chains_rings_and_stars(spark):
+    chain = [(i, i + 1) for i in range(40, 60)]
+    ring = [(1, 5), (5, 3), (3, 1), (3, 3)]
+    star = [(100, 107), (104, 100), (100, 107)]
+    got = linking.linked_classes(spark.createDataFrame(chain + ring + star, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == sorted([(i, 40) for i in range(40, 61)] + [(i, 1) for i in (1, 3, 5)]
+                                             + [(i, 100) for i in (100, 104, 107)])
+    assert linking.linked_classes(spark.createDataFrame([], "a long, b long")).isEmpty()
