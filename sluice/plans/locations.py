@@ -271,23 +271,39 @@ def location_extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return delta.select("LocationId", "FacilityName")
 
 
-# One fixed search request per host: first page only, the largest page size the hosts allow.
-SEARCH_BODY = {"Page": 1, "PageSize": 6000}
+PAGE_SIZE = 6000  # the largest that the hosts allow
 
 
 def search_client(timeout: float = 30.0):
-    """A client that POSTs the fixed search request as JSON and decodes the JSON reply."""
-    return HttpClient(timeout=timeout, method="POST", body=json.dumps(SEARCH_BODY).encode("utf-8"),
-                      headers={"Content-Type": "application/json"})
+    """A client that POSTs search requests as JSON."""
+    return HttpClient(timeout=timeout, method="POST", headers={"Content-Type": "application/json"})
+
+
+def _host_pages(client, host: str, path: str):
+    """``host, page, status_code, body`` per page, until the host's ``TotalCount`` is reached or a
+    reply brings no results."""
+    page, received = 1, 0
+    while True:
+        status, body = client.fetch(f"https://{host}{path}", json.dumps({"Page": page, "PageSize": PAGE_SIZE}).encode())
+        yield host, page, status, body
+        try:
+            reply = json.loads(body)
+            results, total = reply["Results"], reply["TotalCount"]
+            received += len(results)
+            if not results or received >= total:
+                return
+        except (ValueError, KeyError, TypeError):  # an error reply: there is nothing to go on from
+            return
+        page += 1
 
 
 def http_extract(spark: SparkSession, hosts: str, make_client=None, path: str = "/search",
                  fetch_run: int = 1) -> DataFrame:
-    """Pull every host of a comma list once; ``response_id, fetch_run, host, status_code, body`` rows.
+    """Pull all pages of every host of a comma list; ``response_id, fetch_run, host, status_code, body`` rows.
 
-    Hosts become rows and the calls run in ``mapInPandas`` (one client per
-    task), so many hosts are pulled in parallel and no reply passes through
-    the driver. Feed the result to ``reply_items``.
+    Hosts become rows and the calls run in ``mapInPandas`` (one client per task), so many hosts
+    are pulled in parallel, a task holds one page at a time, and no reply passes through the
+    driver. Feed the result to ``reply_items``.
     """
     make_client = make_client or search_client
     ship_library(spark)
@@ -298,11 +314,12 @@ def http_extract(spark: SparkSession, hosts: str, make_client=None, path: str =
     def call(batches):
         client = make_client()
         for pdf in batches:
-            out = [(h, *client.fetch(f"https://{h}{path}")) for h in pdf["host"]]
-            yield pd.DataFrame(out, columns=["host", "status_code", "body"]).astype({"status_code": "Int32"})
+            for host in pdf["host"]:
+                for reply in _host_pages(client, host, path):
+                    yield pd.DataFrame([reply], columns=["host", "page", "status_code", "body"]).astype({"status_code": "Int32"})
 
-    replies = host_rows.mapInPandas(call, "host string, status_code int, body string")
-    return replies.select(F.sha2(F.concat_ws("/", F.lit(str(fetch_run)), "host"), 256).alias("response_id"),
+    replies = host_rows.mapInPandas(call, "host string, page long, status_code int, body string")
+    return replies.select(F.sha2(F.concat_ws("/", F.lit(str(fetch_run)), "host", F.col("page").cast("string")), 256).alias("response_id"),
                           F.lit(fetch_run).cast("bigint").alias("fetch_run"),
                           "host", "status_code", "body")
 

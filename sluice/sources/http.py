@@ -1,18 +1,16 @@
 """HTTP calls made from executors, one client per task.
 
 A transport is any callable ``url -> (status_code | None, error | None)``; jobs
-take one as a parameter so tests and replays can inject their own. The default
-client gives up on a host for the rest of the task after a connection-level
-failure, so an unreachable service costs one failed call per task, not one per
-row. Calls may repeat when a task is retried; the results are keyed by
-message so a retried batch overwrites its earlier output.
+take one as a parameter so tests and replays can inject their own. A failed
+call says nothing about the next: every URL is called. Calls may repeat when a
+task is retried; the results are keyed by message so a retried batch overwrites
+its earlier output.
 """
 
 from __future__ import annotations
 
 import json
 import urllib.error
-import urllib.parse
 import urllib.request
 from collections.abc import Callable
 
@@ -23,14 +21,10 @@ class HttpClient:
     def __init__(self, timeout: float = 5.0, method: str = "GET", body: bytes | None = None,
                  headers: dict | None = None):
         self.timeout, self.method, self.body, self.headers = timeout, method, body, headers or {}
-        self._down: dict[str, str] = {}
 
     def __call__(self, url: str) -> tuple:
         if not url:
             return None, "no url"
-        host = urllib.parse.urlsplit(url).netloc
-        if host in self._down:
-            return None, self._down[host]
         req = urllib.request.Request(url, data=self.body, method=self.method, headers=self.headers)
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
@@ -38,14 +32,12 @@ class HttpClient:
         except urllib.error.HTTPError as e:
             return int(e.code), None
         except (urllib.error.URLError, OSError, ValueError) as e:
-            reason = f"{type(e).__name__}: {e}"
-            self._down[host] = reason
-            return None, reason
+            return None, f"{type(e).__name__}: {e}"
 
-    def fetch(self, url: str) -> tuple[int | None, str]:
-        """Send the request and return ``(status, reply text)``; an error status keeps its body,
+    def fetch(self, url: str, body: bytes | None = None) -> tuple[int | None, str]:
+        """Send the request, with ``body`` if given, and return ``(status, reply text)``; an error status keeps its body,
         a connection failure gives ``(None, error text)``."""
-        req = urllib.request.Request(url, data=self.body, method=self.method, headers=self.headers)
+        req = urllib.request.Request(url, data=self.body if body is None else body, method=self.method, headers=self.headers)
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return int(resp.status), resp.read().decode("utf-8", errors="replace")

@@ -256,19 +256,47 @@ def test_extract_rotation_publishes_the_delta(spark, data_root, tmp_path):
 
 
 def test_http_extract_with_a_made_up_client(spark):
-    # A made-up client standing in for the search hosts: one host is unreachable.
+    # A made-up client standing in for the search hosts: one is unreachable, one has two pages.
     class Client:
-        def fetch(self, url):
+        def fetch(self, url, body):
             if "down" in url:
                 return None, json.dumps({"error": "unreachable"})
-            return 200, json.dumps({"Page": 1, "Results": [{"LocationId": 1}, {"LocationId": 2}]})
+            page, total = json.loads(body)["Page"], 3 if "long" in url else 2
+            results = [{"LocationId": 1}, {"LocationId": 2}] if page == 1 else [{"LocationId": 3}]
+            return 200, json.dumps({"Page": page, "TotalCount": total, "Results": results})
 
-    replies = locations.http_extract(spark, "a.test,down.test, b.test,", Client)
+    replies = locations.http_extract(spark, "a.test,down.test, long.test,", Client)
     items = locations.reply_items(replies)
-    assert replies.count() == 3 and items.count() == 4
+    assert sorted(r.host for r in replies.collect()) == ["a.test", "down.test", "long.test", "long.test"]
+    assert items.count() == 5 and replies.select("response_id").distinct().count() == 4
     assert replies.rdd.getNumPartitions() == 3  # one pull per task
 
 
+def test_http_client_calls_a_host_again_after_a_failure(monkeypatch):
+    from sluice.sources import http
+    calls = []
+
+    class Reply:
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *error):
+            return None
+
+    def urlopen(request, timeout):
+        calls.append(request.full_url)
+        if len(calls) == 1:
+            raise OSError("reset")
+        return Reply()
+
+    monkeypatch.setattr(http.urllib.request, "urlopen", urlopen)
+    client = http.HttpClient()
+    assert client("http://a.test/1") == (None, "OSError: reset")
+    assert client("http://a.test/2") == (200, None)
+
+
 def test_side_outputs_round_trip(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
     masterdata.run_credential_routing(spark, data_dir, str(tmp_path / "routes"))
