@@ -7,6 +7,7 @@ records and does the grouping, joining and diffing around them.
 from __future__ import annotations
 
 import json
+import re
 
 SEP = "\x1f"  # joins the steps of a field path; '[]' marks "any list element"
 
@@ -72,11 +73,16 @@ def canonical(value) -> str:
         if isinstance(v, list):
             return [norm(x) for x in v]
         return v
-    return json.dumps(norm(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return whole_characters(json.dumps(norm(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False))
 
 
 def compact(value) -> str:
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return whole_characters(json.dumps(value, separators=(",", ":"), ensure_ascii=False))
+
+
+def whole_characters(text: str) -> str:
+    """``text`` with halves of surrogate pairs, which UTF-8 cannot hold, written as their JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def loads(text):

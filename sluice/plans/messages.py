@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.json import is_json_object, json_type, number_field, parse_object, string_field, utf8_text
+from sluice.functions.jsontree import compact, whole_characters
 from sluice.functions.text import letter_words
 from sluice.operators.audit import error_event_rows
 from sluice.operators.relational import computed_once
@@ -243,9 +244,9 @@ def _prune_batches(batches):
             if not isinstance(payload, dict) or not isinstance(payload.get("attributes"), dict):
                 continue
             eid = payload.get("Id")
-            eid = eid if isinstance(eid, str) or eid is None else json.dumps(eid)
+            eid = eid if eid is None else whole_characters(eid) if isinstance(eid, str) else json.dumps(eid)
             for key, kept in prune_tree(payload["attributes"]).items():
-                rows.append((mid, eid, key, json.dumps(kept, separators=(",", ":"), ensure_ascii=False)))
+                rows.append((mid, eid, whole_characters(key), compact(kept)))
         yield pd.DataFrame(rows, columns=["message_id", "entity_id", "attribute", "kept"])
 
 

@@ -31,17 +31,18 @@ def write_labeled_text(df: DataFrame, labels: dict[str, Column], path: str,
 
 def write_windowed_text(df: DataFrame, line: Column, window_start: Column, window_end: Column,
                         path: str, shards: int = 3, mode: str = "overwrite") -> None:
-    """One folder of at most ``shards`` files per window, named by the window's start and end.
+    """One folder of ``shards`` files per window, named by the window's start and end.
 
-    Rows are hashed on their text into shards, so each (window, shard) pair is
-    written by exactly one task and a window never has more than ``shards`` files.
+    Rows are hashed on their text into shards. Each (window, shard) pair is written by one task,
+    and the shards of a window by different tasks, so only a shard without rows has no file.
     """
     out = df.select(
         line.alias("value"),
         F.date_format(window_start, "yyyy-MM-dd'T'HH-mm-ss").alias("window_start"),
         F.date_format(window_end, "yyyy-MM-dd'T'HH-mm-ss").alias("window_end"),
-    ).withColumn("shard", F.pmod(F.xxhash64("value"), F.lit(shards)))
-    (out.repartition("window_start", "window_end", "shard")
-        .drop("shard")
+    )
+    groups = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = F.pmod(F.xxhash64("window_start", "window_end"), F.lit(groups))
+    (out.repartitionById(groups * shards, (group * shards + F.pmod(F.xxhash64("value"), F.lit(shards))).cast("int"))
         .write.mode(mode).option("partitionOverwriteMode", "static")
         .partitionBy("window_start", "window_end").text(path))

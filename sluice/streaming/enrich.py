@@ -1,13 +1,14 @@
 """Per-message HTTP enrichment that fans out to a table and a topic.
 
 Each message of the stream gets one HTTP call; the status code becomes its
-``id``. The calls run in ``mapInPandas`` with one client per task, the
-enriched batch is stored once (persisted) and feeds both sinks, and both sinks
-are keyed by micro-batch id so a replayed batch replaces its output.
+``id``. The calls run in ``mapInPandas`` with one client per task. The enriched
+batch goes to the table, and from there to the topic; both are keyed by
+micro-batch id so a replayed batch replaces its output.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 import pandas as pd
@@ -26,8 +27,10 @@ from sluice.streaming.runner import run_foreach_batch, table_stream
 ENRICHED = "message_id string, url string, id int, error string"
 
 
-def enrich(rows: DataFrame, make_transport: Callable[[], Transport], concurrency: int = 16) -> DataFrame:
-    """``message_id, url`` rows -> ``message_id, url, id, error`` with one call per row."""
+def enrich(rows: DataFrame, make_transport: Callable[[], Transport], concurrency: int = 16,
+           retry_after: float = 0.5) -> DataFrame:
+    """``message_id, url`` rows -> ``message_id, url, id, error`` with one call per row, and a second one
+    after ``retry_after`` seconds for those without an answer."""
     def call(batches):
         from concurrent.futures import ThreadPoolExecutor
         transport = make_transport()
@@ -35,6 +38,11 @@ def enrich(rows: DataFrame, make_transport: Callable[[], Transport], concurrency
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for pdf in batches:
                 results = list(pool.map(transport, pdf["url"]))
+                failed = [k for k, (status, _) in enumerate(results) if status is None and pdf["url"][k]]
+                if failed:
+                    time.sleep(retry_after)
+                    for k, result in zip(failed, pool.map(transport, pdf["url"][failed])):
+                        results[k] = result
                 yield pd.DataFrame({"message_id": pdf["message_id"], "url": pdf["url"],
                                     "id": pd.array([r[0] for r in results], dtype="Int32"),
                                     "error": [r[1] for r in results]})
@@ -54,12 +62,11 @@ def run_enrich_and_fan_out(spark: SparkSession, data_dir: str, root: str, topic:
     def handler(batch: DataFrame, batch_id: int) -> None:
         fresh = ledger.first_seen(batch.where(F.col("topic") == topic), batch_id)
         try:
-            enriched = enrich(M.decode(fresh).select("message_id", url.alias("url")), make_transport).persist()
-            ledger.write(enriched, "enriched", batch_id)
+            ledger.write(enrich(M.decode(fresh).select("message_id", url.alias("url")), make_transport), "enriched", batch_id)
+            enriched = ledger.read("enriched").where(F.col("batch_id") == batch_id).drop("batch_id")  # calls are not repeated
             payload = F.to_json(F.struct("message_id", "url", "id"), {"ignoreNullFields": "false"})
             publish(envelopes(enriched, payload, message_id=F.col("message_id")), topic_path, batch_id)
             ledger.write(enrichment_errors(enriched, f"batch-{batch_id}", F.current_timestamp()), "errors", batch_id)
-            enriched.unpersist()
         finally:
             fresh.unpersist()
 

@@ -402,3 +402,18 @@ def test_session_at_the_greatest_time(spark):
     events = spark.createDataFrame([("u", last), ("u", last - 5_000_000), ("u", 0)], "u string, t long").select("u", F.timestamp_micros("t").alias("ts"))
     found = sessionize(events, "u", "ts").select(F.unix_micros("session_start").alias("s"), "events").collect()
     assert {(r.s, r.events) for r in found} == {(last - 5_000_000, 2), (0, 1)}
+
+
+def test_windows_have_all_their_shards(spark, tmp_path):
+    from sluice.sinks.text import write_windowed_text
+    rows = spark.range(400).selectExpr("cast(id as string) as line", "timestamp_seconds(id % 5 * 3600) as start")
+    write_windowed_text(rows, F.col("line"), F.col("start"), F.col("start") + F.expr("interval 1 hour"), str(tmp_path / "w"))
+    folders = list((tmp_path / "w").glob("window_start=*/window_end=*"))
+    assert [len(list(f.glob("part-*"))) for f in folders] == [3] * 5
+    assert spark.read.text(str(tmp_path / "w")).count() == 400
+
+
+def test_halves_of_characters_stay_escapes():
+    from sluice.functions.jsontree import canonical, compact, loads
+    value = loads('{"a":"\\ud83d cut","b":"\\ud83d\\ude00"}')
+    assert compact(value) == canonical(value) == '{"a":"\\ud83d cut","b":"\U0001f600"}'

@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from sluice.plans import deliveries, documents, masterdata, messages, practitioners, registries, scores, sites
+from sluice.plans import (deliveries, documents, masterdata, messages, practitioners, property_runs, registries, scores,
+                          sites)
 from sluice.streaming import messages as message_streams
 from sluice.streaming import scores as score_streams
 from tests.oracle import assert_same_bag, duck
@@ -33,6 +34,7 @@ CASES = [
     (deliveries.load_property_deliveries, deliveries.LOAD_PROPERTY_DELIVERIES_SQL),
     (deliveries.delivery_audit_log, deliveries.DELIVERY_AUDIT_LOG_SQL),
     (deliveries.current_properties, deliveries.CURRENT_PROPERTIES_SQL),
+    (property_runs.daily_property_loads, property_runs.DAILY_PROPERTY_LOADS_SQL),
     (registries.cdc_sync, registries.CDC_SYNC_SQL),
     (sites.site_history, sites.SITE_HISTORY_SQL),
     (deliveries.names_ingestion, deliveries.NAMES_INGESTION_SQL),

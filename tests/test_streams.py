@@ -288,3 +288,18 @@ def test_ledger_table_without_rows_reads_as_empty_and_goes_on(spark, tmp_path):
     assert ledger.read("out").count() == 0 and ledger.current("out").columns == ["message_id", "n"]
     ledger.write(rows, "out", 1)
     assert [r.message_id for r in Ledger(spark, ledger.root).read("out").collect()] == ["a"]
+
+
+def test_failed_calls_are_tried_again(spark):
+    def transport():
+        calls = []
+
+        def call(url):
+            calls.append(url)
+            return (200, None) if url == "up" or calls.count(url) > 1 and url == "once" else (None, "refused")
+        return call
+
+    from sluice.streaming.enrich import enrich
+    rows = spark.createDataFrame([("1", "up"), ("2", "once"), ("3", "down"), ("4", None)], "message_id string, url string").coalesce(1)
+    got = {r.message_id: (r.id, r.error) for r in enrich(rows, transport, retry_after=0).collect()}
+    assert got == {"1": (200, None), "2": (200, None), "3": (None, "refused"), "4": (None, "refused")}
