@@ -9,12 +9,15 @@ overwritten. This assumes one writer per store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.sinks.avro import write_avro
 from sluice.sources.avro import read_avro
 from sluice.sources.files import exists, list_dirs
 
+PUBLISHED = "version string, batch_id string"
+
 
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None, fmt: str = "avro"):
@@ -49,6 +52,20 @@ class SnapshotStore:
             return self.spark.read.text(path)
         return read_avro(self.spark, path, self.schema)
 
+    def published_before(self, batch_id: str) -> str | None:
+        """Path of the newest version that another batch than ``batch_id`` has published."""
+        done = f"{self.root}/published"
+        if not exists(self.spark, done):
+            return None
+        version = (self.spark.read.schema(PUBLISHED).parquet(done).where(F.col("batch_id") != batch_id)
+                   .agg(F.max("version")).first()[0])
+        return version and f"{self.root}/{version}"
+
+    def mark_published(self, path: str, batch_id: str) -> None:
+        """Record that ``batch_id`` has published the version at ``path``."""
+        row = [(path.rsplit("/", 1)[1], batch_id)]
+        self.spark.createDataFrame(row, PUBLISHED).write.mode("append").parquet(f"{self.root}/published")
+
     def _write(self, df: DataFrame) -> str:
         versions = self._all_versions()
         nxt = (int(versions[-1][1:]) + 1) if versions else 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.nested import FieldSpec, misfits, record_type, record_values
-from sluice.plans.messages import decode, messages
+from sluice.plans.messages import decode, delivered, unique_messages
 from sluice.sinks.tables import write_table
 
 _NAME = FieldSpec("name", "value", strip=True)
@@ -36,7 +36,7 @@ def typed_entities(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def entity_exports_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row for each entity export that fits the declared fields."""
-    return typed_entities(decode(messages(spark, data_dir, "entities")))[0]
+    return unique_messages(typed_entities(decode(delivered(spark, data_dir, "entities")))[0])
 
 
 def run_entity_exports_typed(spark: SparkSession, data_dir: str, table: str, rejected: str) -> None:
@@ -44,7 +44,7 @@ def run_entity_exports_typed(spark: SparkSession, data_dir: str, table: str, rej
 
     Parquet does not keep NOT NULL, so the columns' metadata say which ones are required.
     """
-    good, bad = typed_entities(decode(messages(spark, data_dir, "entities")))
+    good, bad = map(unique_messages, typed_entities(decode(delivered(spark, data_dir, "entities"))))
     schema = record_type((FieldSpec("message_id", "message_id", required=True), *ENTITY_FIELDS))
     write_table(good.select(*[F.col(f.name).cast(f.dataType).alias(f.name, metadata={"required": not f.nullable}) for f in schema]),
                 table, mode="overwrite")

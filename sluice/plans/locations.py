@@ -328,24 +328,22 @@ def run_location_extract_delta(spark: SparkSession, current_items: DataFrame, st
                                table: str, topic_path: str, batch_id: str) -> int:
     """Rotate, load and publish one pull.
 
-    The quoted JSON lines of the pull are written as a new extract version
-    (so the version before it becomes the previous extract), the table is
-    replaced from the new version with an inferred schema, and every record
-    that is new or changed against the previous version is published.
+    The quoted JSON lines of the pull are written as a new extract version, the table is
+    replaced from it with an inferred schema, and every record that is new or changed against
+    the version that an earlier batch published last is published. A run that was stopped can
+    be repeated under its ``batch_id``: it compares with the same version again.
     """
-
     store = SnapshotStore(spark, store_root, None, fmt="text")
-    store.commit(quoted_records(current_items).select("record"))
-    write_table(spark.read.json(f"{store.current_path()}"), table, mode="overwrite")
+    version = store.commit(quoted_records(current_items).select("record"))
+    write_table(spark.read.json(version), table, mode="overwrite")
     current = store.read().select(F.col("value").alias("item"))
-    try:
-        previous = store.read(back=1).select(F.col("value").alias("item"))
-    except FileNotFoundError:
-        previous = spark.createDataFrame([], "item string")
+    before = store.published_before(batch_id)
+    previous = spark.read.text(before).toDF("item") if before else spark.createDataFrame([], "item string")
     delta = record_delta(current, previous)
     records = canonical_records(current).withColumn("_digest", F.sha2("canon", 256))
     rows = records.join(delta.select("_digest"), "_digest", "left_semi").dropDuplicates(["_digest"])
     publish(envelopes(rows, F.col("canon")), topic_path, batch_id)
+    store.mark_published(version, batch_id)
     return spark.read.parquet(topic_path).where(F.col("batch") == batch_id).count()
 
 

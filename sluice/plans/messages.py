@@ -38,9 +38,14 @@ def messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> Da
     return unique_messages(df)
 
 
+def delivered(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """Messages of one topic with their redeliveries, for jobs that decode them first and then shuffle
+    only the fields they need to drop the copies."""
+    return read_table(spark, data_dir, "messages").where(F.col("topic") == topic)
+
+
 def unique_messages(df: DataFrame) -> DataFrame:
-    """One row per message_id (redeliveries are identical rows); a partial aggregate whose
-    shuffle also spreads the payload decoding that follows over all tasks."""
+    """One row per message_id (redeliveries are identical rows)."""
     return df.dropDuplicates(["message_id"])
 
 
@@ -65,7 +70,7 @@ def review_rows(decoded: DataFrame) -> DataFrame:
 
 def review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per URL: number of reviews, mean score, first and last publish time."""
-    reviews = review_rows(decode(messages(spark, data_dir, "reviews")))
+    reviews = unique_messages(review_rows(decode(delivered(spark, data_dir, "reviews"))))
     return reviews.groupBy("url").agg(F.count(F.lit(1)).alias("num_reviews"), F.avg("score").alias("score"),
                                       F.min("publish_time").alias("first_date"),
                                       F.max("publish_time").alias("last_date"))
@@ -94,7 +99,7 @@ def merge_review_partials(partials: DataFrame) -> DataFrame:
 
 def review_stats_windowed(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
     """Batch form of the windowed review statistics (every message counts, however late)."""
-    reviews = review_rows(decode(messages(spark, data_dir, "reviews")))
+    reviews = unique_messages(review_rows(decode(delivered(spark, data_dir, "reviews"))))
     return merge_review_partials(review_window_partials(reviews, seconds))
 
 
@@ -130,7 +135,7 @@ def reading_rows(decoded: DataFrame, stamp_publish_time: bool = True) -> DataFra
 
 def ingest_json_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the readings ingest."""
-    return reading_rows(decode(messages(spark, data_dir, "readings")))
+    return unique_messages(reading_rows(decode(delivered(spark, data_dir, "readings"))))
 
 
 def conforming_readings(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -154,7 +159,7 @@ def conforming_readings(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def json_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that conform to the record schema."""
-    return conforming_readings(decode(messages(spark, data_dir, "readings")))[0]
+    return unique_messages(conforming_readings(decode(delivered(spark, data_dir, "readings")))[0])
 
 
 def run_json_to_records(spark: SparkSession, data_dir: str, avro_path: str, bad_path: str) -> None:

@@ -255,6 +255,24 @@ def test_extract_rotation_publishes_the_delta(spark, data_root, tmp_path):
     assert second == locations.location_extract_delta(spark, data_dir).count()
 
 
+def test_a_pull_stopped_before_publishing_can_be_repeated(spark, data_root, tmp_path, monkeypatch):
+    data_dir = os.path.join(data_root, "odd")
+    places = [str(tmp_path / name) for name in ("extracts", "current", "topic")]
+    pull = lambda n: locations.run_location_extract_delta(spark, locations.items(spark, data_dir, n), *places, str(n))
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    pull(1)
+    with monkeypatch.context() as patch:
+        patch.setattr(locations, "publish", stopped)
+        with pytest.raises(RuntimeError):
+            pull(2)
+    delta = locations.location_extract_delta(spark, data_dir).count()
+    assert pull(2) == delta > 0
+    assert pull(2) == delta  # also after it was published
+
+
 def test_http_extract_with_a_made_up_client(spark):
     # A made-up client standing in for the search hosts: one is unreachable, one has two pages.
     class Client:
