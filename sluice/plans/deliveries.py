@@ -18,7 +18,7 @@ from sluice.operators.audit import audit_rows, reject_rows
 from sluice.operators.validation import (CHECKS, all_passed, check_files, failing_checks, passing_paths,
                                          state_stamps, verdict_rows)
 from sluice.sinks.messages import envelopes, publish
-from sluice.sinks.tables import write_table
+from sluice.sinks.tables import write_run, write_table
 from sluice.sinks.text import write_text
 from sluice.sources.tables import read_table
 from sluice.sources.text import read_text
@@ -122,9 +122,9 @@ def run_load_property_deliveries(spark: SparkSession, data_dir: str, out_dir: st
                                  run_id: str = RUN_ID, run_time: str = RUN_TIME) -> dict:
     """Validate, then load passing files, record rejects, advance state and write audit rows.
 
-    Outputs below ``out_dir``: ``verdicts``, ``property`` (appended), ``rejects``
-    (appended), ``state/pull_state_csv`` (a new version, only after the load
-    committed) and ``audit`` (appended).
+    Outputs below ``out_dir``: ``verdicts``, ``state/pull_state_csv`` (only after the load
+    committed), and ``property``, ``rejects`` and ``audit``, where each run has its own part: a
+    run that is repeated under its ``run_id`` replaces its rows.
     """
     checks = property_checks(spark, data_dir).persist()
     try:
@@ -133,17 +133,16 @@ def run_load_property_deliveries(spark: SparkSession, data_dir: str, out_dir: st
         lines = _lines_under(spark, data_dir, PROPERTY_PREFIX).where(F.col("line_no") != 1)
         loaded = parse_property_lines(lines.join(passing, "path", "left_semi"))
         obs = Observation("property_load")
-        write_table(loaded.observe(obs, F.count(F.lit(1)).alias("loaded_rows")),
-                    f"{out_dir}/property", mode="append")
+        write_run(loaded.observe(obs, F.count(F.lit(1)).alias("loaded_rows")), f"{out_dir}/property", run_id)
         failed = failing_checks(checks)
-        write_table(reject_rows(failed, F.col("path"), F.concat(F.lit("failed checks: "), F.col("failed")),
-                                run_id, PROPERTY_SOURCE, run_time), f"{out_dir}/rejects", mode="append")
+        write_run(reject_rows(failed, F.col("path"), F.concat(F.lit("failed checks: "), F.col("failed")),
+                              run_id, PROPERTY_SOURCE, run_time), f"{out_dir}/rejects", run_id)
         state = read_table(spark, data_dir, "landing_lines").where(F.col("path") == STATE_CSV)
         write_table(advanced_state_csv(state, PROPERTY_SOURCE, run_time),
                     f"{out_dir}/state/pull_state_csv", mode="overwrite")
         audit = audit_rows(_audit_counts(checks), ["BatchJobStart", "countEntry", "Finished"],
                            run_id, run_time, "load_property_deliveries", PROPERTY_SOURCE, PROPERTY_SOURCE)
-        write_table(audit, f"{out_dir}/audit", mode="append")
+        write_run(audit, f"{out_dir}/audit", run_id)
         return obs.get
     finally:
         checks.unpersist()

@@ -28,8 +28,9 @@ def write_table(df: DataFrame, target: str, mode: str = "append",
         writer.saveAsTable(target)
 
 
-def read_back(spark, target: str) -> DataFrame:
-    return spark.read.parquet(target) if _is_path(target) else spark.table(target)
+def write_run(df: DataFrame, folder: str, run_id: str) -> None:
+    """Write the rows of one run to its own part of a table folder, in place of an earlier try of the same run."""
+    write_table(df, f"{folder}/run={run_id}", mode="overwrite")
 
 
 def computed_columns(df: DataFrame, columns: dict[str, tuple[str, Column]]) -> DataFrame:

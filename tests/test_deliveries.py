@@ -69,6 +69,8 @@ def test_load_run_writes_every_output(spark, data_root, tmp_path):
     assert last.line == "property_master,2024-04-01 00:00:00"
     audit = spark.read.parquet(str(tmp_path / "audit")).where("job_status = 'Running'").first()
     assert audit.valid_records == loaded.count()
+    deliveries.run_load_property_deliveries(spark, data_dir, str(tmp_path))  # the same run again replaces its rows
+    assert spark.read.parquet(str(tmp_path / "property")).count() == audit.valid_records
 
 
 def test_publish_then_advance_state(spark, data_root, tmp_path):

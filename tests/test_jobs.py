@@ -355,10 +355,12 @@ def test_typed_rows_with_dates_enums_and_record_lists(spark):
 
 
 def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
-    from sluice.__main__ import RUNS, TABLES, main
+    from sluice.__main__ import RUNS, STAMPED_RUNS, TABLES, main
     main(["list"])
     listed = capsys.readouterr().out.split()
-    assert "hourly_team_score" in listed and set(listed) == set(RUNS) | set(TABLES)
+    assert "hourly_team_score" in listed and set(listed) == set(RUNS) | set(STAMPED_RUNS) | set(TABLES)
+    with pytest.raises(SystemExit):  # a job that stamps its rows needs to be told the run
+        main(["run", "dq_split", "--data", os.path.join(data_root, "sf0.001"), "--out", str(tmp_path)])
     main(["run", "code_dimension", "--data", os.path.join(data_root, "sf0.001"), "--out", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "code_dimension")).count() == \
         masterdata.code_dimension(spark, os.path.join(data_root, "sf0.001")).count()
