@@ -4,7 +4,7 @@ Each document is sampled for seeds: of every twelve neighbouring five-word runs,
 the least hash. Occurrences of a seed are matched with its first one, so a passage in n
 documents gives n matches a seed, not n squared. The matches of two documents are chained in
 order: a Fenwick tree over places in the source holds the best chain that ends before each,
-and gaps cost. Chains that are long enough are aligned word by word.
+and gaps cost. Chains that are long enough are aligned word by word, and divided where they don't align.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.shingles import with_texts
 from sluice.llm.storage import settled
-from sluice.llm.textblocks import Hasher, common_subsequence, text_blocks, window_hashes, words
+from sluice.llm.textblocks import Hasher, aligned_places, text_blocks, window_hashes, words
 from sluice.session import ship_library
 
 SEED_WORDS = 5
@@ -95,15 +95,57 @@ def chains(places: list[int], source_places: list[int]) -> list[Chain]:
     return found
 
 
-def aligned(chain: Chain, text: np.ndarray, source: np.ndarray) -> tuple[Chain, float]:
-    """The chain drawn out over equal words at both ends, and the share of its words that align."""
+def stretches(places: np.ndarray, source_places: np.ndarray, min_words: int, similarity: float) -> list[tuple[int, int]]:
+    """First and last of the aligned words of each stretch in which ``similarity`` of the words align.
+
+    The widest stretch comes first, then the widest of what is left on either side of it. An end
+    in which fewer words align than not is cut off.
+    """
+    way = np.append(0, np.cumsum(np.maximum(np.diff(places), np.diff(source_places))))
+    number = np.arange(len(way))
+    surplus, lead = number - similarity * way, 2 * number - way
+    found, parts = [], [(0, len(way))]
+    while parts:
+        low, high = parts.pop()
+        if high <= low or way[high - 1] - way[low] + 1 < min_words:
+            continue
+        least = np.minimum.accumulate(surplus[low:high])
+        begin = low + np.searchsorted(-least, -(surplus[low:high] + 1 - similarity + 1e-9))
+        last = int(np.argmax(way[low:high] - way[begin]))
+        first, last = int(begin[last]), low + last
+        if way[last] - way[first] + 1 < min_words:
+            continue
+        last = first + int(np.argmax(lead[first:last + 1]))
+        first = last - int(np.argmin(lead[first:last + 1][::-1]))
+        found.append((first, last))
+        parts += [(low, first), (last + 1, high)]
+    return found
+
+
+def aligned(chain: Chain, text: np.ndarray, source: np.ndarray, min_words: int, similarity: float) -> list[tuple[Chain, float]]:
+    """The passages of a chain, each drawn out over equal words at both ends, and the share of their words that align.
+
+    A chain can go on over words that don't align; what lies on either side is then a passage of its own.
+    """
     start, end, source_start, source_end = chain
     while start and source_start and text[start - 1] == source[source_start - 1]:
         start, source_start = start - 1, source_start - 1
     while end < len(text) and source_end < len(source) and text[end] == source[source_end]:
         end, source_end = end + 1, source_end + 1
-    common = common_subsequence(text[start:end], source[source_start:source_end])
-    return Chain(start, end, source_start, source_end), common / max(end - start, source_end - source_start)
+    x, y = aligned_places(text[start:end], source[source_start:source_end])
+    found = []
+    # common words can align beyond the end of a passage instead of in it, until it is drawn out
+    for first, last in stretches(x + start, y + source_start, min_words // 2, similarity):
+        a, b, c, d = x[first] + start, x[last] + start + 1, y[first] + source_start, y[last] + source_start + 1
+        common = last - first + 1
+        while a > start and c > source_start and text[a - 1] == source[c - 1]:
+            a, c, common = a - 1, c - 1, common + 1
+        while b < end and d < source_end and text[b] == source[d]:
+            b, d, common = b + 1, d + 1, common + 1
+        share = common / max(b - a, d - c)
+        if b - a >= min_words and share >= similarity:
+            found.append((Chain(int(a), int(b), int(c), int(d)), float(share)))
+    return found
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -144,8 +186,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
                     sides.append(np.split(Hasher(block.data)(word.start, word.end), np.searchsorted(word.row, np.arange(1, block.rows))))
                 places = zip(*(c.to_pylist() for c in batch.slice(k, 100).columns[2:6]))
                 for i, (place, text, source) in enumerate(zip(places, *sides)):
-                    passage, share = aligned(Chain(*place), text, source)
-                    if passage.end - passage.start >= min_words and share >= similarity:
+                    for passage, share in aligned(Chain(*place), text, source, min_words, similarity):
                         rows.append(k + i)
                         found.append(passage)
                         shares.append(share)

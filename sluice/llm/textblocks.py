@@ -105,7 +105,7 @@ def row_of(block: Block, position: np.ndarray) -> np.ndarray:
 
 
 def _powers(name: str, base: int, n: int) -> np.ndarray:
-    if len(_tables.get(name, ())) < n:
+    if name not in _tables or len(_tables[name]) < n:
         table = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
         table[0] = 1
         _tables[name] = np.multiply.accumulate(table)
@@ -175,3 +175,41 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
         if at := row & places.get(value, 0):
             row = ((row + at) | (row - at)) & full
     return len(left) - row.bit_count()
+
+
+def aligned_places(left: np.ndarray, right: np.ndarray, every: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``left`` and in ``right`` of a longest common subsequence.
+
+    The bits of one integer are a row of its table. Only one row in ``every`` is kept; the way
+    back computes those between again.
+    """
+    places: dict[int, int] = {}
+    for k, value in enumerate(left.tolist()):
+        places[value] = places.get(value, 0) | 1 << k
+    full, values = (1 << len(left)) - 1, right.tolist()
+
+    def rows(row: int, some: list[int]) -> list[int]:
+        found = [row]
+        for value in some:
+            if at := row & places.get(value, 0):
+                row = ((row + at) | (row - at)) & full
+            found.append(row)
+        return found
+
+    kept = [full]
+    for k in range(0, len(values), every):
+        kept.append(rows(kept[-1], values[k:k + every])[-1])
+    pairs, i = [], len(left)
+    for k in reversed(range(0, len(values), every)):
+        table = rows(kept[k // every], values[k:k + every])
+        j = len(table) - 1
+        while i and j:
+            if table[j] >> (i - 1) & 1:
+                i -= 1
+                continue
+            j -= 1
+            if table[j] >> (i - 1) & 1:
+                i -= 1
+                pairs.append((i, k + j))
+    found = np.array(pairs[::-1], np.int64).reshape(-1, 2)
+    return found[:, 0], found[:, 1]

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 
 from sluice.llm import line_dedup, linking, near_dedup, passage_dedup
+from sluice.llm.textblocks import aligned_places
 
 
 def components(ids, linked):
@@ -131,6 +132,29 @@ def test_fuzzy_passages_are_found_and_others_are_not(spark):
     assert found[0].similarity > 0.95
 
 
+def test_passages_with_other_text_between_them_are_each_found(spark):
+    draw = random.Random(7)
+    make = lambda n: ["".join(draw.choice("abcdefghijk") for _ in range(7)) for _ in range(n)]
+    one, other = make(100), make(60)
+    texts = [make(20) + one + make(70) + other + make(9), one + make(80) + other + make(30)]
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.start_word, r.end_word, r.source_start, r.source_end, r.similarity) for r in found) == [
+        (0, 100, 20, 120, 1.0), (180, 240, 190, 250, 1.0)]
+
+
+def test_aligned_places_are_a_longest_common_subsequence():
+    draw = np.random.default_rng(8)
+    for _ in range(200):
+        left, right = (draw.integers(0, 6, draw.integers(0, 40)) for _ in range(2))
+        table = np.zeros((len(left) + 1, len(right) + 1), int)
+        for i, a in enumerate(left):
+            for j, b in enumerate(right):
+                table[i + 1, j + 1] = table[i, j] + 1 if a == b else max(table[i, j + 1], table[i + 1, j])
+        x, y = aligned_places(left, right, every=7)
+        assert len(x) == table[-1, -1] and (left[x] == right[y]).all() and (np.diff(x) > 0).all() and (np.diff(y) > 0).all()
+
+
 def test_linked_classes_of_chains_rings_and_stars(spark):
     chain = [(i, i + 1) for i in range(40, 60)]
     ring = [(1, 5), (5, 3), (3, 1), (3, 3)]
