@@ -7,7 +7,9 @@ weighted shingles. A process ends once it is later than all registers of its doc
 
 Documents that agree in a whole band of registers may be near duplicates. In each band
 bucket they are compared with one central member, so a group of n copies costs n comparisons.
-Members that this leaves in other classes get a central member of their own, round by round.
+Buckets that this leaves with several classes are compared whole: dealt into blocks, with all
+texts of two blocks side by side, so that large buckets neither make a row for each pair nor
+land in one task.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.linking import linked_classes
-from sluice.llm.shingles import distinct_shingles, similar_pairs
+from sluice.llm.shingles import MAX_BROADCAST_IDS, distinct_shingles, similar_pairs
 from sluice.llm.storage import settled
 from sluice.llm.textblocks import BASE, mix, text_blocks
 from sluice.session import ship_library
@@ -31,6 +33,8 @@ REGISTERS = BANDS * ROWS
 SLACK = 0.11         # three standard deviations of a similarity that 125 registers estimate
 ARRIVALS_AT_ONCE = 1 << 17
 SKETCH_LONGS = 8     # four bits of each register
+BLOCK_MEMBERS = 100  # on average, of a bucket that is compared whole
+SHINGLES_AT_ONCE = 4096
 
 _LOW_BITS = 0x1111111111111111
 
@@ -104,50 +108,89 @@ def _may_be_similar(one: str, other: str, similarity: float) -> Column:
     return differ <= (1 - similarity + SLACK) * REGISTERS
 
 
-def _compared_with_leaders(members: DataFrame, known: DataFrame, classes: DataFrame | None, similarity: float) -> DataFrame:
+def _compared_with_leaders(members: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
     """Promising pairs (``a``, ``b``) of one leader and the other members of each bucket.
 
     The leader is the member that meets most others in all buckets, as it stands closest to the
-    text that all were copied from. Once there are ``classes``, the leader is the one that meets
-    most outside the first leader's class, and is compared with all other classes.
+    text that all were copied from.
     """
-    meets = F.struct("met", "id")
-    if classes is None:
-        placed = members.join(known, "id").withColumn("class_id", F.col("id"))
-        leaders = placed.groupBy("bucket").agg(F.max_by(F.struct("id", "sketch", "class_id"), meets).alias("leader"))
-    else:
-        placed = members.join(known, "id").join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-        top = placed.groupBy("bucket").agg(F.max_by("class_id", meets).alias("top"), F.min("class_id").alias("low"),
-                                           F.max("class_id").alias("high")).where("low <> high").select("bucket", "top")
-        leaders = (placed.join(top, "bucket").where("class_id <> top").groupBy("bucket")
-                   .agg(F.max_by(F.struct("id", "sketch", "class_id"), meets).alias("leader")))
-    leaders = leaders.select("bucket", F.col("leader.id").alias("other"), F.col("leader.sketch").alias("other_sketch"),
-                             F.col("leader.class_id").alias("other_class"))
-    return (placed.join(leaders, "bucket").where(F.col("class_id") != F.col("other_class"))
+    placed = members.join(known, "id")
+    leaders = (placed.groupBy("bucket").agg(F.max_by(F.struct("id", "sketch"), F.struct("met", "id")).alias("leader"))
+               .select("bucket", F.col("leader.id").alias("other"), F.col("leader.sketch").alias("other_sketch")))
+    return (placed.join(leaders, "bucket").where(F.col("id") != F.col("other"))
             .where(_may_be_similar("sketch", "other_sketch", similarity))
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
+def _undecided(members: DataFrame, known: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """``bucket`` and ``id`` of members that may be similar to a member of another class in their bucket."""
+    placed = members.join(known, "id").join(classes, "id", "left").select("bucket", "id", "sketch", F.coalesce("class_id", "id").alias("class_id"))
+    mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low <> high")
+    placed = settled(placed.join(mixed.select("bucket"), "bucket"))
+    others = placed.select(F.col("bucket").alias("other_bucket"), F.col("class_id").alias("other_class"), F.col("sketch").alias("other_sketch"))
+    return placed.join(others, (F.col("bucket") == F.col("other_bucket")) & (F.col("class_id") != F.col("other_class"))
+                       & _may_be_similar("sketch", "other_sketch", similarity), "left_semi").select("bucket", "id")
+
+
+def first_similar(texts: pa.Array, similarity: float) -> np.ndarray:
+    """For each text the first one that a chain of similar pairs connects with it."""
+    row, hashes, _ = distinct_shingles(next(text_blocks(texts, chunk_bytes=1 << 62)))
+    n = len(texts)
+    size = np.bincount(row, minlength=n)
+    _, column, held = np.unique(hashes, return_inverse=True, return_counts=True)
+    common = held[column] > 1
+    row, column = row[common], (np.cumsum(held > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((n, n), np.float32)
+    for k in range(0, int(column.max(initial=-1)) + 1, SHINGLES_AT_ONCE):
+        some = slice(*np.searchsorted(column, [k, k + SHINGLES_AT_ONCE]))
+        table = np.zeros((n, SHINGLES_AT_ONCE), np.float32)
+        table[row[some], column[some] - k] = 1
+        both += table @ table.T
+    near = both / np.maximum(size[:, None] + size - both, 1) >= similarity
+    np.fill_diagonal(near, True)
+    first = np.arange(n)
+    while True:
+        lower = np.where(near, first, n).min(axis=1)
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _links_within(undecided: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) of all members of each bucket that a chain of similar pairs in two blocks connects."""
+    sizes = undecided.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    dealt = (undecided.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or block <> other")
+             .select("bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "id"))
+    ids = undecided.select(F.col("id").alias("doc_id")).distinct()
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    named = texts.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "text")
+
+    def link(group: pa.Table) -> pa.Table:
+        first = first_similar(group.column("text").combine_chunks(), similarity)
+        linked = np.flatnonzero(first != np.arange(len(first)))
+        member = group.column("id")
+        return pa.table({"a": member.take(pa.array(first[linked])), "b": member.take(pa.array(linked))})
+
+    kind = undecided.schema["id"].dataType.simpleString()
+    return dealt.join(named, "id").groupBy("bucket", "one", "two").applyInArrow(link, f"a {kind}, b {kind}")
+
+
 def near_duplicate_links(signatures: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) that join the documents of ``texts`` which a chain of similar pairs connects.
 
-    Members of a bucket meet its leader, then a leader from outside the first one's class, and
-    so on until a round finds no further link.
+    Members of a bucket meet its leader first. Those that may still be similar to a member of
+    another class are then compared with all others of their bucket.
     """
     members = settled(signatures.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
                       .withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1"))
     known = settled(members.groupBy("id").agg(F.sum("size").alias("met"))
                     .join(signatures.select(F.col("doc_id").alias("id"), "sketch"), "id"))
-    pairs = settled(_compared_with_leaders(members, known, None, similarity))
-    links = settled(similar_pairs(pairs, texts, similarity))
-    while True:
-        classes = linked_classes(links)
-        again = settled(_compared_with_leaders(members, known, classes, similarity).join(pairs, ["a", "b"], "left_anti"))
-        found = settled(similar_pairs(again, texts, similarity))
-        links = classes.toDF("a", "b").union(found.select("a", "b"))  # a link to the class stands for all links within
-        if found.isEmpty():
-            return links
-        pairs = pairs.union(again)
+    links = settled(similar_pairs(settled(_compared_with_leaders(members, known, similarity)), texts, similarity))
+    undecided = settled(_undecided(members, known, settled(linked_classes(links)), similarity))
+    return links.union(settled(_links_within(undecided, texts, similarity)))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

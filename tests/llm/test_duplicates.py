@@ -48,6 +48,22 @@ def test_near_duplicate_classes_match_all_pairs(corpus):
     assert {r.doc_id: r.class_id for r in found} == components(sorted(sets), near)
 
 
+def test_all_classes_of_a_bucket_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", 4)
+    draw = random.Random(9)
+    texts = []
+    for k in range(12):
+        words = [f"{k}-{draw.randrange(10**6)}" for _ in range(100)]
+        texts += [" ".join(words[:100 - n]) for n in range(3)]
+    draw.shuffle(texts)
+    sketch = [0] * near_dedup.SKETCH_LONGS
+    signatures = spark.createDataFrame([(i, [1], sketch) for i in range(len(texts))], "doc_id long, bands array<long>, sketch array<long>")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    links = near_dedup.near_duplicate_links(signatures, docs, 0.8)
+    subject = [t.split("-")[0] for t in texts]
+    assert {r.id: r.class_id for r in linking.linked_classes(links).collect()} == {i: subject.index(s) for i, s in enumerate(subject)}
+
+
 def test_one_of_each_class_stays(corpus, empty):
     kept = near_dedup.keep_one_of_each(corpus)
     assert kept.columns == corpus.columns
