@@ -3,7 +3,8 @@
 Every shingle of a document sends out a Poisson process whose rate is the shingle's weight.
 Each arrival falls on a random register, and a register keeps the shingle of its earliest
 arrival. Two documents agree in a register with the probability Jaccard similarity of their
-weighted shingles. A process ends once it is later than all registers of its document.
+weighted shingles. A process ends once it is later than all registers of its document. All
+distinct shingles weigh the same, as in the similarity that is verified in the end.
 
 Documents that agree in a whole band of registers may be near duplicates. In each band
 bucket they are compared with one central member, so a group of n copies costs n comparisons.
@@ -64,16 +65,16 @@ def prob_min_hash(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, rows
 def document_signatures(docs: DataFrame) -> DataFrame:
     """``doc_id``, a ``digest`` of the text, ``bands`` (a hash for each band) and ``sketch`` of every row.
 
-    A shingle that occurs n times in its document weighs 1 + ln n. Texts without words have
-    neither bands nor sketch.
+    How often a shingle occurs in its document doesn't matter. Texts without words have neither
+    bands nor sketch.
     """
     ship_library(docs.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(2)):
-                row, shingle, count = distinct_shingles(block)
-                signature = mix(prob_min_hash(row, shingle, 1 + np.log(count), block.rows))
+                row, shingle, _ = distinct_shingles(block)
+                signature = mix(prob_min_hash(row, shingle, np.ones(len(row)), block.rows))
                 bands = np.tile(np.arange(BANDS, dtype=np.uint64), (block.rows, 1))
                 for k in range(ROWS):
                     bands = mix(bands * np.uint64(BASE) + signature[:, k::ROWS])

@@ -82,6 +82,13 @@ def test_signatures_estimate_similarity():
     assert abs(agree - 400 / 600) < 0.02
 
 
+def test_repeated_blocks_leave_signatures_unchanged(spark):
+    block, own = ([f"{name}{k}" for k in range(50)] for name in "ab")
+    docs = spark.createDataFrame([(n, " ".join(block * n + own)) for n in (2, 12)], "doc_id long, text string")
+    one, other = near_dedup.document_signatures(docs).collect()
+    assert one.bands == other.bands and one.sketch == other.sketch
+
+
 def test_chain_of_links_is_one_class(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(50, 51), (51, 50), (7, 7)], "a long, b long")
     got = {r.id: r.class_id for r in linking.linked_classes(links).distinct().collect()}
