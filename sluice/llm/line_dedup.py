@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.linking import linked_classes
-from sluice.llm.shingles import MAX_BROADCAST_IDS
+from sluice.llm.shingles import MAX_BROADCAST_IDS, PAIRS_AT_ONCE, jaccard
 from sluice.llm.storage import settled
 from sluice.llm.textblocks import BASE, SPACE, Block, Hasher, Spans, lines, mix, text_blocks
 from sluice.session import ship_library
 
 EDITS = 2
 MIN_BYTES = 20      # shorter lines must be equal: two edits would make other words of them
-WHOLE_COPY = 0.5    # a document that repeats elsewhere to more than this part is a copy itself
+WHOLE_COPY = 0.5    # a document that repeats to more than this part may be a copy itself
+SIMILARITY = 0.8    # of a copy's shingles and its original's
 
 
 def trimmed_lines(block: Block) -> tuple[Spans, np.ndarray]:
@@ -207,15 +208,42 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .select("doc_id", "line_no", "bytes", F.col("origin.doc_id").alias("first_doc"), F.col("origin.line_no").alias("first_line")))
 
 
-def drop_repeated_lines(docs: DataFrame, whole_copy: float = WHOLE_COPY) -> DataFrame:
+def _copies(candidates: DataFrame, originals: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id`` of the ``candidates`` whose ``copy`` has enough of the shingles of their original's ``kept`` text."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, PAIRS_AT_ONCE):
+                some = batch.slice(k, PAIRS_AT_ONCE)
+                yield some.select(["doc_id"]).filter(pa.array(jaccard(some.column(1), some.column(2)) >= similarity))
+
+    wanted = candidates.select(F.col("original").alias("doc_id")).distinct()
+    kept = originals.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("original"), "kept")
+    return (candidates.join(kept, "original").select("doc_id", "copy", "kept")
+            .mapInArrow(check, f"doc_id {candidates.schema['doc_id'].dataType.simpleString()}").distinct())
+
+
+def drop_repeated_lines(docs: DataFrame, whole_copy: float = WHOLE_COPY, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` without lines that an earlier document has, or that stand earlier in the same one.
 
-    A document of which more than ``whole_copy`` repeats earlier ones is a copy as a whole;
-    it keeps its text, for a later step to keep or drop whole documents. Other columns stay.
+    Of a document that repeats to more than ``whole_copy`` and is a near copy of one other
+    document, the lines that it has from there stay, for a later step to keep or drop whole
+    documents; both lose the same other lines, so they stay alike. Other columns stay.
     """
-    later = repeated_lines(docs).where("doc_id <> first_doc or line_no <> first_line").groupBy("doc_id").agg(
-        F.collect_set("line_no").alias("_dropped"), F.sum("bytes").alias("_bytes"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("_dropped", k)), "\n")
-    partly = F.col("_bytes") <= whole_copy * F.octet_length("text")
-    return (docs.join(later, "doc_id", "left").withColumn("text", F.when(partly, kept).otherwise(F.col("text")))
+    later = settled(repeated_lines(docs).where("doc_id <> first_doc or line_no <> first_line"))
+    original = (later.where("doc_id <> first_doc").groupBy("doc_id", "first_doc").agg(F.sum("bytes").alias("shared"))
+                .groupBy("doc_id").agg(F.max_by("first_doc", F.struct("shared", "first_doc")).alias("original")))
+    dropped = settled(later.join(original, "doc_id", "left").groupBy("doc_id").agg(
+        F.first("original").alias("original"), F.sum("bytes").alias("repeated"), F.collect_set("line_no").alias("lines"),
+        F.collect_set(F.when(F.col("first_doc") == F.col("original"), F.col("line_no"))).alias("shared")))
+    without = lambda lines: F.array_join(F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains(lines, k)), "\n")
+    others = F.array_except("lines", "shared")
+    texts = docs.select("doc_id", "text").join(dropped, "doc_id", "left")
+    candidates = (texts.where(F.col("original").isNotNull() & (F.col("repeated") > whole_copy * F.octet_length("text")))
+                  .select("doc_id", "original", without(others).alias("copy")))
+    originals = texts.select("doc_id", F.when(F.col("lines").isNull(), F.col("text")).otherwise(without(F.col("lines"))).alias("kept"))
+    copies = settled(_copies(candidates, originals, similarity))
+    unwanted = (dropped.join(copies.withColumn("copied", F.lit(True)), "doc_id", "left")
+                .select("doc_id", F.when(F.col("copied"), others).otherwise(F.col("lines")).alias("_dropped")))
+    return (docs.join(unwanted, "doc_id", "left")
+            .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(without(F.col("_dropped"))))
             .select(*(F.col(f"`{c}`") for c in docs.columns)))

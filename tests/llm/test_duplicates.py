@@ -143,6 +143,15 @@ def test_only_partly_repeated_documents_lose_lines(spark):
     assert got == {0: rows[0][1], 9: rows[0][1], 10: None} | {k: rows[k][1].split("\n")[0] for k in (1, 2, 3)}
 
 
+def test_pages_of_common_lines_are_no_copies(spark):
+    line = lambda k: f"line {k} " + "abcdefghijklmnop"[k] * 30
+    texts = ["\n".join(map(line, some)) for some in ([0, 1], [2, 3], [4, 5], [0, 2, 4, 6], [7, 7, 7], [0, 8, 9, 10], [0, 8, 9, 10])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    want = [[0, 1], [2, 3], [4, 5], [6], [7], [8, 9, 10], [8, 9, 10]]  # the last is a copy of the one before
+    assert got == {k: "\n".join(map(line, some)) for k, some in enumerate(want)}
+
+
 def test_fuzzy_passages_are_found_and_others_are_not(spark):
     draw = random.Random(6)
     make = lambda n: ["".join(draw.choice("abcdefghijk") for _ in range(7)) for _ in range(n)]
