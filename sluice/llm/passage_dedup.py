@@ -1,10 +1,11 @@
 """Passages that repeat across documents, also when some of their words differ.
 
-Each document is sampled for seeds: of every twelve neighbouring five-word runs, the one with
-the least hash. Occurrences of a seed are matched with its first one, so a passage in n
+Each document is sampled for seeds: of every four neighbouring five-word runs, the one with
+the least hash, so that passages with every fifth word changed keep some. Occurrences of a seed are matched with its first one, so a passage in n
 documents gives n matches a seed, not n squared. The matches of two documents are chained in
 order: a Fenwick tree over places in the source holds the best chain that ends before each,
-and gaps cost. Chains that are long enough are aligned word by word, and divided where they don't align.
+and gaps cost. Around chains of two
+seeds or more the texts are aligned word by word, as far as most words align.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from sluice.llm.textblocks import Hasher, aligned_places, text_blocks, window_ha
 from sluice.session import ship_library
 
 SEED_WORDS = 5
-WINDOW = 12
+WINDOW = 4
 GAP_COST = 0.1       # of a skipped word on either side, against 1 for a matched word
 MIN_WORDS = 40       # of a passage
 MIN_SIMILARITY = 0.8
@@ -123,29 +124,41 @@ def stretches(places: np.ndarray, source_places: np.ndarray, min_words: int, sim
 
 
 def aligned(chain: Chain, text: np.ndarray, source: np.ndarray, min_words: int, similarity: float) -> list[tuple[Chain, float]]:
-    """The passages of a chain, each drawn out over equal words at both ends, and the share of their words that align.
+    """The passages in and around a chain, and the share of their words that align.
 
-    A chain can go on over words that don't align; what lies on either side is then a passage of its own.
+    A chain can go on over words that don't align; what lies on either side is then a passage of
+    its own. Passages that come near the ends of the compared words are looked for further out.
     """
-    start, end, source_start, source_end = chain
-    while start and source_start and text[start - 1] == source[source_start - 1]:
-        start, source_start = start - 1, source_start - 1
-    while end < len(text) and source_end < len(source) and text[end] == source[source_end]:
-        end, source_end = end + 1, source_end + 1
-    x, y = aligned_places(text[start:end], source[source_start:source_end])
-    found = []
-    # common words can align beyond the end of a passage instead of in it, until it is drawn out
-    for first, last in stretches(x + start, y + source_start, min_words // 2, similarity):
-        a, b, c, d = x[first] + start, x[last] + start + 1, y[first] + source_start, y[last] + source_start + 1
-        common = last - first + 1
-        while a > start and c > source_start and text[a - 1] == source[c - 1]:
-            a, c, common = a - 1, c - 1, common + 1
-        while b < end and d < source_end and text[b] == source[d]:
-            b, d, common = b + 1, d + 1, common + 1
-        share = common / max(b - a, d - c)
-        if b - a >= min_words and share >= similarity:
-            found.append((Chain(int(a), int(b), int(c), int(d)), float(share)))
-    return found
+    reach, near = min_words, min_words // 2
+    while True:
+        start, source_start = max(chain.start - reach, 0), max(chain.source_start - reach, 0)
+        end, source_end = min(chain.end + reach, len(text)), min(chain.source_end + reach, len(source))
+        x, y = aligned_places(text[start:end], source[source_start:source_end])
+        found = []
+        # common words can align beyond the end of a passage instead of in it, until it is drawn out
+        for first, last in stretches(x, y, near, similarity):
+            a, b, c, d = x[first] + start, x[last] + start + 1, y[first] + source_start, y[last] + source_start + 1
+            common = last - first + 1
+            while a > start and c > source_start and text[a - 1] == source[c - 1]:
+                a, c, common = a - 1, c - 1, common + 1
+            while b < end and d < source_end and text[b] == source[d]:
+                b, d, common = b + 1, d + 1, common + 1
+            found.append((Chain(int(a), int(b), int(c), int(d)), float(common / max(b - a, d - c))))
+        before = start and source_start and any(p.start - start < near or p.source_start - source_start < near for p, _ in found)
+        after = end < len(text) and source_end < len(source) and any(end - p.end < near or source_end - p.source_end < near for p, _ in found)
+        if not before and not after:
+            return [(p, share) for p, share in found if p.end - p.start >= min_words and share >= similarity]
+        reach *= 2
+
+
+def passages(found: list[Chain], text: np.ndarray, source: np.ndarray, min_words: int, similarity: float) -> list[tuple[Chain, float]]:
+    """The passages around all chains of two texts, each once."""
+    kept: list[tuple[Chain, float]] = []
+    for chain in found:
+        if not any(p.start <= chain.start and chain.end <= p.end and p.source_start <= chain.source_start and chain.source_end <= p.source_end for p, _ in kept):
+            kept += [(q, share) for q, share in aligned(chain, text, source, min_words, similarity)
+                     if not any(q.start < p.end and p.start < q.end and q.source_start < p.source_end and p.source_start < q.source_end for p, _ in kept)]
+    return kept
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -165,28 +178,25 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
-            for k, (x, y) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
-                # the part beyond the outer seeds is at most a window long at either end
-                long = [c for c in chains(x, y) if c.end - c.start + 2 * WINDOW >= min_words]
-                rows += [k] * len(long)
-                found += long
-            table = np.array(found, np.int32).reshape(-1, 4)
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(rows, pa.int32())) for c in batch.columns[:2]), *map(pa.array, table.T.copy())],
-                                             names=["doc_id", "source_id", *Chain._fields])
+            # a single common run of words is no sign of a passage
+            found = [[n for c in chains(x, y) if c.end - c.start > SEED_WORDS for n in c]
+                     for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            some = pa.array([k for k, c in enumerate(found) if c], pa.int32())
+            yield pa.RecordBatch.from_arrays([*(c.take(some) for c in batch.columns[:2]), pa.array([c for c in found if c], pa.list_(pa.int32()))],
+                                             names=["doc_id", "source_id", "chains"])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found, shares = [], [], []
             for k in range(0, batch.num_rows, 100):
                 sides = []
-                for texts in batch.slice(k, 100).columns[6:]:
+                for texts in batch.slice(k, 100).columns[3:]:
                     block = next(text_blocks(texts, chunk_bytes=1 << 62))
                     word = words(block)
                     sides.append(np.split(Hasher(block.data)(word.start, word.end), np.searchsorted(word.row, np.arange(1, block.rows))))
-                places = zip(*(c.to_pylist() for c in batch.slice(k, 100).columns[2:6]))
-                for i, (place, text, source) in enumerate(zip(places, *sides)):
-                    for passage, share in aligned(Chain(*place), text, source, min_words, similarity):
+                for i, (places, text, source) in enumerate(zip(batch.column(2).slice(k, 100).to_pylist(), *sides)):
+                    chained = [Chain(*places[n:n + 4]) for n in range(0, len(places), 4)]
+                    for passage, share in passages(chained, text, source, min_words, similarity):
                         rows.append(k + i)
                         found.append(passage)
                         shares.append(share)
@@ -195,7 +205,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
                 [*(c.take(pa.array(rows, pa.int32())) for c in batch.columns[:2]), *map(pa.array, table.T.copy()), pa.array(shares, pa.float64())],
                 names=["doc_id", "source_id", "start_word", "end_word", "source_start", "source_end", "similarity"])
 
-    chained = matches.mapInArrow(chain, f"doc_id {kind}, source_id {kind}, start int, end int, source_start int, source_end int")
+    chained = matches.mapInArrow(chain, f"doc_id {kind}, source_id {kind}, chains array<int>")
     return (with_texts(settled(chained), docs.select("doc_id", "text"), ("doc_id", "source_id"))
-            .select("doc_id", "source_id", "start", "end", "source_start", "source_end", "text_doc_id", "text_source_id")
+            .select("doc_id", "source_id", "chains", "text_doc_id", "text_source_id")
             .mapInArrow(align, f"doc_id {kind}, source_id {kind}, {shape}, similarity double"))

@@ -175,6 +175,19 @@ def test_passages_with_other_text_between_them_are_each_found(spark):
         (0, 100, 20, 120, 1.0), (180, 240, 190, 250, 1.0)]
 
 
+def test_passages_with_many_changed_words_are_found_whole(spark):
+    draw = random.Random(11)
+    make = lambda n: ["".join(draw.choice("abcdefghijk") for _ in range(7)) for _ in range(n)]
+    rows = []
+    for k in range(40):
+        passage = make(60)
+        edited = [f"changed{i}" if i % 10 == 5 else w for i, w in enumerate(passage)]
+        rows += [(2 * k, " ".join(make(50) + passage + make(50))), (2 * k + 1, " ".join(make(70) + edited + make(50)))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.source_id, r.start_word, r.end_word, r.source_start, r.source_end) for r in found) == [
+        (2 * k + 1, 2 * k, 70, 130, 50, 110) for k in range(40)]
+
+
 def test_aligned_places_are_a_longest_common_subsequence():
     draw = np.random.default_rng(8)
     for _ in range(200):
