@@ -1,8 +1,9 @@
 """Passages that repeat across documents, also when some of their words differ.
 
 Each document is sampled for seeds: of every four neighbouring five-word runs, the one with
-the least hash, so that passages with every fifth word changed keep some. Occurrences of a seed are matched with its first one, so a passage in n
-documents gives n matches a seed, not n squared. The matches of two documents are chained in
+the least hash, so that passages with every fifth word changed keep some. Occurrences of a seed are matched with its first one, and with the last
+one before that has the same next seed: the first ones of common phrases are scattered over many
+documents. So a passage in n documents gives 2n matches a seed, not n squared. The matches of two documents are chained in
 order: a Fenwick tree over places in the source holds the best chain that ends before each,
 and gaps cost. Around chains of two
 seeds or more the texts are aligned word by word, as far as most words align.
@@ -40,7 +41,7 @@ class Chain(NamedTuple):
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """``seed``, ``doc_id`` and ``place`` (a word number) of all sampled five-word runs."""
+    """``seed``, ``doc_id``, ``place`` (a word number) and ``next`` (the seed that follows, or null) of all sampled five-word runs."""
     ship_library(docs.sparkSession)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,12 +57,14 @@ def seeds(docs: DataFrame) -> DataFrame:
                 inside = (least < len(grams)) & (row[np.minimum(least, len(grams) - 1)] == row)
                 chosen = np.unique(least[inside])
                 begins = np.searchsorted(word.row, row[chosen])
+                last = np.append(row[chosen][1:] != row[chosen][:-1], True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams[chosen].view(np.int64)), batch.column(0).slice(block.first, block.rows).take(pa.array(row[chosen])),
-                     pa.array((first[chosen] - begins).astype(np.int32))], names=["seed", "doc_id", "place"])
+                     pa.array((first[chosen] - begins).astype(np.int32)),
+                     pa.array(np.roll(grams[chosen], -1).view(np.int64), mask=last)], names=["seed", "doc_id", "place", "next"])
 
     chosen = docs.select("doc_id", "text")
-    return chosen.mapInArrow(sample, f"seed long, doc_id {chosen.schema[0].dataType.simpleString()}, place int")
+    return chosen.mapInArrow(sample, f"seed long, doc_id {chosen.schema[0].dataType.simpleString()}, place int, next long")
 
 
 def chains(places: list[int], source_places: list[int]) -> list[Chain]:
@@ -166,13 +169,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
 
     ``start_word`` to ``end_word`` (from 0, end excluded) is its place in ``doc_id``,
     ``source_start`` to ``source_end`` that in ``source_id``; ``similarity`` is the share of
-    words that align. Equal documents repeat as a whole. Null, empty and short texts have no
+    words that align. A passage that several earlier documents have can appear with more than
+    one of them. Equal documents repeat as a whole. Null, empty and short texts have no
     passages; passages that repeat only inside one document don't count.
     """
-    same = Window.partitionBy("seed")
-    matches = (seeds(docs).withColumn("first", F.min(F.struct("doc_id", "place")).over(same))
-               .where("doc_id <> first.doc_id").groupBy("doc_id", F.col("first.doc_id").alias("source_id"))
-               .agg(F.collect_list("place").alias("places"), F.collect_list("first.place").alias("source_places")))
+    same, alike = Window.partitionBy("seed"), Window.partitionBy("seed", "next").orderBy("doc_id", "place")
+    place = F.struct("doc_id", "place")
+    # one exchange by seed serves both windows
+    before = F.when(F.col("next").isNotNull(), F.lag(place).over(alike))
+    matches = (seeds(docs).repartition("seed").withColumn("before", before).withColumn("first", F.min(place).over(same))
+               .select("doc_id", "place", F.explode(F.array_distinct(F.array_compact(F.array("first", "before")))).alias("source"))
+               .where("doc_id <> source.doc_id").groupBy("doc_id", F.col("source.doc_id").alias("source_id"))
+               .agg(F.collect_list("place").alias("places"), F.collect_list("source.place").alias("source_places")))
     kind = docs.schema["doc_id"].dataType.simpleString()
     shape = "start_word int, end_word int, source_start int, source_end int"
 

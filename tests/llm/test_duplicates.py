@@ -188,6 +188,17 @@ def test_passages_with_many_changed_words_are_found_whole(spark):
         (2 * k + 1, 2 * k, 70, 130, 50, 110) for k in range(40)]
 
 
+def test_passages_of_phrases_from_many_documents_are_found(spark):
+    draw = random.Random(12)
+    make = lambda n: ["".join(draw.choice("abcdefghijk") for _ in range(7)) for _ in range(n)]
+    passage = make(60)
+    # every run of five words stands in an earlier document of its own
+    texts = [make(30) + passage[k:k + 5] + make(30) for k in range(56)] + [make(30) + passage + make(30), make(50) + passage + make(9)]
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.source_id, r.start_word, r.end_word) for r in found] == [(57, 56, 50, 110)]
+
+
 def test_aligned_places_are_a_longest_common_subsequence():
     draw = np.random.default_rng(8)
     for _ in range(200):
