@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import (byte_bpe, decontamination, license_scan, line_dedup, near_dedup, passage_dedup,
-                        quality_classifier, quality_rules, token_counts)
+from sluice.llm import (alignment, byte_bpe, decontamination, license_scan, line_dedup, manifest, mixing, near_dedup,
+                        passage_dedup, quality_classifier, quality_rules, token_counts)
+from sluice.llm.places import numbered
 
 QUALITY_KEPT_AT = 0.7
 TOKEN_LIMIT = 4096
+MIX_WEIGHTS = (5, 2, 1)
+MIX_SHARE = 1.5  # of all words
+MIX_REPEATS = 2
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +79,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_dedup.near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document goes into a mix in which sources weigh 5, 2, 1, 5, 2, 1, ... by name."""
+    sized, sources = mixing.source_sizes(_table(spark, data_dir, "documents"))
+    weight = F.array(*map(F.lit, MIX_WEIGHTS))[(F.col("place") % len(MIX_WEIGHTS)).cast("int")]
+    weighted = numbered(sources, F.asc_nulls_last("source")).withColumn("weight", weight)
+    return mixing.mix_to_targets(sized, mixing.with_targets(weighted, MIX_SHARE, MIX_REPEATS), MIX_REPEATS)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a SentencePiece model go together in every document."""
+    return alignment.align_tokens(_table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for every document, tried on texts of which half have lost their line breaks."""
+    docs = _table(spark, data_dir, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    return manifest.merkle_proofs(docs, changed).withColumn("verified", F.col("folded_root") == F.col("root"))
