@@ -16,11 +16,10 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import regex
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -33,7 +32,6 @@ from sluice.llm.textblocks import portions, strings
 from sluice.session import ship_library
 
 LINKS_IN_BUNDLE = 1 << 22
-REMEMBERED_BYTES = 8 << 20  # of words whose pieces a task keeps
 SPACE_MARK = "▁"
 
 _DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -57,33 +55,18 @@ class ByteTokens:
 
 
 class PieceTokens:
-    """A SentencePiece vocabulary whose pieces never run on past a space into the next word."""
+    """A SentencePiece vocabulary with the bytes of each piece."""
 
     def __init__(self, model: bytes):
         self.model = p = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [p.id_to_piece(i) for i in range(p.get_piece_size())]
-        if any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
-            raise ValueError("this vocabulary has pieces of several words")
         self.bytes = [bytes([int(x[3:5], 16)]) if p.is_byte(i) else x.replace(SPACE_MARK, " ").encode() for i, x in enumerate(pieces)]
         self.length = np.array(list(map(len, self.bytes)))
-        self.words = regex.compile(" *[^ ]+| +").findall
-        self.space = [p.piece_to_id(SPACE_MARK)]  # the model adds it to a text, but not to an empty one
-        self.known: dict[str, list[int] | None] = {}
-        self.held = 0
-
-    def encode(self, text: str) -> list[int] | None:
-        """Ids of a text that begins with a space; None where they don't spell it."""
-        words = self.words(text)
-        if new := list(set(words).difference(self.known)):
-            if self.held > REMEMBERED_BYTES:
-                self.known, self.held = {}, 0
-                new = list(set(words))
-            for word, ids in zip(new, self.model.encode([w[1:] for w in new], num_threads=1)):
-                ids = ids or self.space
-                self.known[word] = ids if b"".join(map(self.bytes.__getitem__, ids)) == word.encode() else None
-                self.held += len(word)
-        found = [self.known[word] for word in words]
-        return None if None in found else list(chain.from_iterable(found))
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Ids of each text; none where they don't spell a space and the text."""
+        found = self.model.encode(texts, num_threads=1)
+        return [ids if b"".join(map(self.bytes.__getitem__, ids)) == b" " + text.encode() else [] for text, ids in zip(texts, found)]
 
 
 def _agreeing(a: list[int], i: int, b: list[int], j: int) -> int:
@@ -99,41 +82,57 @@ def _agreeing(a: list[int], i: int, b: list[int], j: int) -> int:
     return min(length, len(a) - i)
 
 
-def align(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int], list[int]]:
-    """(last token of each group in ``a``, the same in ``b``, linked tokens of ``a``, their partners in ``b``).
+def align(a: list[int], b: list[int]) -> np.ndarray:
+    """Linked tokens as runs: first token of ``a``, first of ``b``, length, and whether each link of it closes a group.
 
     ``a`` and ``b`` are the ends of the tokens in bytes, both up to the same byte.
     """
-    last_a, last_b, link_a, link_b = [], [], [], []
+    runs = []
     i = j = 0
     while i < len(a):
         if length := _agreeing(a, i, b, j):
-            for found, first in ((last_a, i), (link_a, i), (last_b, j), (link_b, j)):
-                found.extend(range(first, first + length))
+            runs.append((i, j, length, 1))
             i, j = i + length, j + length
             continue
-        while True:  # an irregular group: whichever token ends first makes way for the next
-            link_a.append(i)
-            link_b.append(j)
-            end_a, end_b = a[i], b[j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                break
-        last_a.append(i - 1)
-        last_b.append(j - 1)
-    return last_a, last_b, link_a, link_b
-
-
-def spelled_groups(a: list[int], b: list[int], last_a: list[int], last_b: list[int]) -> str:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    groups, i, j = [], 0, 0
-    for x, y in zip(last_a, last_b):
-        if x == i and y == j:
-            groups.append(f"{a[x]}|{b[y]}")
-        else:
-            groups.append(f"{','.join(map(str, a[i:x + 1]))}|{','.join(map(str, b[j:y + 1]))}")
-        i, j = x + 1, y + 1
-    return ";".join(groups)
+        end_a, end_b = a[i], b[j]
+        while end_a != end_b:  # an irregular group: whichever token ends first makes way for the next
+            runs.append((i, j, 1, 0))
+            if end_a < end_b:
+                i += 1
+                end_a = a[i]
+            else:
+                j += 1
+                end_b = b[j]
+        runs.append((i, j, 1, 1))
+        i, j = i + 1, j + 1
+    return np.array(runs, np.int64).reshape(-1, 4)
+
+
+def expanded(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(token of ``a``, token of ``b``, whether its group ends) for every link."""
+    i, j, length, closes = runs.T
+    along = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    return np.repeat(i, length) + along, np.repeat(j, length) + along, np.repeat(closes, length) > 0
+
+
+class GroupSpeller:
+    """Writes groups of ids as text: ``a1,a2|b1;a3|b2,b3``."""
+
+    def __init__(self, n_a: int, n_b: int):
+        self.first_b = 2 * n_a
+        self.names = [f"{i}{mark}" for n, last in ((n_a, "|"), (n_b, ";")) for i in range(n) for mark in (",", last)]
+
+    def spell(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+        """``last_a`` and ``last_b`` are the places of each group's last tokens."""
+        size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        written = np.empty(len(a) + len(b), np.int64)
+        # a token stands behind those of its own side and those of the other side's groups that are done
+        place_a = np.arange(len(a)) + np.repeat(last_b + 1 - size_b, size_a)
+        place_b = np.arange(len(b)) + np.repeat(last_a + 1, size_b)
+        written[place_a], written[place_b] = 2 * a, self.first_b + 2 * b
+        written[place_a[last_a]] += 1
+        written[place_b[last_b]] += 1
+        return "".join(map(self.names.__getitem__, written.tolist()))[:-1]
 
 
 class Bundle:
@@ -142,16 +141,16 @@ class Bundle:
     def __init__(self, name: int):
         self.name, self.rows, self.links, self.size = name, [], [], 0
 
-    def add(self, doc_id: int | None, a: list[int], b: list[int], groups: str, n_groups: int, links: np.ndarray) -> None:
-        self.rows.append((doc_id, len(a), len(b), n_groups, len(links), sha256(groups.encode()).hexdigest() if groups else ""))
+    def add(self, doc_id: int | None, n_a: int, n_b: int, n_groups: int, groups: str, links: np.ndarray) -> None:
+        self.rows.append((doc_id, n_a, n_b, n_groups, len(links), sha256(groups.encode()).hexdigest() if groups else ""))
         self.links.append(links)
         self.size += len(links)
 
     def batch(self, schema: pa.Schema) -> pa.RecordBatch:
         """One row for each text; the first also has the bundle's different links and how many texts hold each."""
         sizes = list(map(len, self.links))
-        pairs, at = np.unique(np.concatenate(self.links), return_inverse=True)
-        holders = np.unique(at * len(sizes) + np.repeat(np.arange(len(sizes)), sizes)) // len(sizes)
+        at, pairs = pd.factorize(np.concatenate(self.links))
+        holders = pd.unique(at * len(sizes) + np.repeat(np.arange(len(sizes)), sizes)) // len(sizes)
         ends = np.cumsum([0, *sizes])
         packed = at.astype("<i4")
         columns = [pa.array(x, field.type) for x, field in zip(zip(*self.rows), schema)]
@@ -171,18 +170,18 @@ _ALIGNED = pa.schema([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.in
 def _bundled(docs: DataFrame, byte_model: bytes, piece_model: bytes, links_in_bundle: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = ByteTokens(byte_model), PieceTokens(piece_model)
-        first = TaskContext.get().partitionId() << 32
-        bundle = Bundle(first)
+        speller = GroupSpeller(len(left.length), len(right.length))
+        bundle = Bundle(TaskContext.get().partitionId() << 32)
         for batch in (part for batch in batches for part in portions(batch, 1)):
-            for doc_id, text in zip(batch.column(0).to_pylist(), strings(batch.column(1))):
-                a = left.encode(" " + text) if text else []
-                b = right.encode(" " + text) if text else []
-                if not b:
-                    bundle.add(doc_id, [], [], "", 0, np.zeros(0, np.int64))
+            texts = strings(batch.column(1))
+            for doc_id, text, b in zip(batch.column(0).to_pylist(), texts, right.encode(texts)):
+                if not text or not b:
+                    bundle.add(doc_id, 0, 0, 0, "", np.zeros(0, np.int64))
                     continue
-                last_a, last_b, link_a, link_b = align(np.cumsum(left.length[a]).tolist(), np.cumsum(right.length[b]).tolist())
-                links = np.array(a)[link_a] * len(right.length) + np.array(b)[link_b]
-                bundle.add(doc_id, a, b, spelled_groups(a, b, last_a, last_b), len(last_a), links)
+                a, b = np.array(left.encode(" " + text)), np.array(b)
+                link_a, link_b, closes = expanded(align(np.cumsum(left.length[a]).tolist(), np.cumsum(right.length[b]).tolist()))
+                groups = speller.spell(a, b, link_a[closes], link_b[closes])
+                bundle.add(doc_id, len(a), len(b), int(closes.sum()), groups, a[link_a] * len(right.length) + b[link_b])
                 if bundle.size >= links_in_bundle:
                     yield bundle.batch(_ALIGNED)
                     bundle = Bundle(bundle.name + 1)

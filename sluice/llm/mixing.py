@@ -17,7 +17,7 @@ from sluice.llm.places import matched, numbered
 from sluice.llm.storage import settled
 
 BLOCK_WORDS = 16
-SHARD_ROWS = 1 << 17
+SHARD_ROWS = 1 << 13
 COPIES_AT_ONCE = 4096
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -94,9 +94,9 @@ def mix_to_targets(sized: DataFrame, targets: DataFrame, most: float, seed: int
     and repeated rows are documents of their own.
     """
     wanted = targets.agg(F.sum("target")).first()[0] or 0.0
-    quotas = apportion(targets.select("source", "source_size", "source_rows", "target", F.lit(0).alias("mix"), F.col("target").alias("votes"),
+    quotas = apportion(settled(targets.select("source", "source_size", "source_rows", "target", F.lit(0).alias("mix"), F.col("target").alias("votes"),
                                       F.lit(round(wanted / block_words)).cast("long").alias("seats"),
-                                      F.ceil(F.col("source_size") * most / block_words).alias("most")), "mix", "source")
+                                      F.ceil(F.col("source_size") * most / block_words).alias("most"))), "mix", "source")
     quotas = quotas.select("source", "source_size", "source_rows", "target", F.col("won").alias("seats"))
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "size", "batch")
