@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -25,7 +25,7 @@ from sluice.session import ship_library
 
 # English contractions, letters, numbers, other marks, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MAX_REMEMBERED = 1_000_000  # cuts of text whose ids a worker keeps
+REMEMBERED_BYTES = 32 << 20  # of cuts of text and their ids, which a task keeps until it ends
 MERGED_AT_ONCE = 1 << 18  # tree leaves
 
 _BITS = 31  # of a leaf, for the position; the rank stands above them
@@ -39,20 +39,30 @@ class BytePairEncoder:
         lines = (line.split() for line in ranks_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)])
         self.size = max(self.tokens) + 1
+        self.cuts = regex.compile(pattern).findall
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    @cached_property
+    def bytes(self) -> np.ndarray:
+        """The token of each single byte."""
+        return np.array([self.ranks[bytes([b])] for b in range(256)])
+
+    @cached_property
+    def merges(self) -> np.ndarray:
+        """Pairs of tokens in order, and the rank of what each pair makes; decoding needs neither."""
         pairs = sorted((self.ranks[token[:k]] * self.size + self.ranks[token[k:]], rank)
                        for token, rank in self.ranks.items() for k in range(1, len(token))
                        if token[:k] in self.ranks and token[k:] in self.ranks)
-        self.pairs, self.joined = np.array(pairs).T.copy()
-        self.cuts = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
+        return np.array(pairs).T.copy()
 
     def leaf(self, left: np.ndarray, right: np.ndarray, position: np.ndarray) -> np.ndarray:
         """What the tree holds for a pair of tokens: rank, then position; ``_NONE`` where none joins them."""
+        pairs, joined = self.merges
         pair = left * self.size + right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, (self.joined[at] << _BITS) | position, _NONE)
+        at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+        return np.where(pairs[at] == pair, (joined[at] << _BITS) | position, _NONE)
 
     def merge(self, cuts: list[bytes], leaves: int) -> list[bytes]:
         """Packed ids of cuts of 2 to ``leaves`` bytes; every step makes the next merge of each of them."""
@@ -117,28 +127,25 @@ class BytePairEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > MAX_REMEMBERED:
-            self.known.clear()
+        if self.held > REMEMBERED_BYTES:
+            self.known, self.held = {}, 0
         cut = [self.cuts(text) for text in texts]
-        self.learn(set(chain.from_iterable(cut)).difference(self.known))
+        new = set(chain.from_iterable(cut)).difference(self.known)
+        self.learn(new)
+        self.held += sum(200 + 2 * len(text) for text in new)  # two Python objects and their place in a dictionary
         return [b"".join(map(self.known.__getitem__, c)) for c in cut]
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(packed).cast("I")))
 
 
-@lru_cache(maxsize=2)
-def _encoder(ranks_file: bytes, pattern: str) -> BytePairEncoder:
-    return BytePairEncoder(ranks_file, pattern)
-
-
 def _map_column(rows: DataFrame, ranks_path: str, pattern: str, source: str, target: str, convert) -> DataFrame:
     ship_library(rows.sparkSession)
     with open(ranks_path, "rb") as file:
         ranks_file = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks_file, pattern)
+        encoder = BytePairEncoder(ranks_file, pattern)  # its memory is free again when the task ends
         for batch in (part for batch in batches for part in portions(batch, batch.num_columns - 1)):
             values = convert(encoder, batch.column(batch.num_columns - 1))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.binary())], names=[*batch.schema.names, target])
@@ -152,7 +159,8 @@ def _map_column(rows: DataFrame, ranks_path: str, pattern: str, source: str, tar
 def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with ``ids``: the token ids of ``text``, packed as little-endian unsigned 32-bit numbers.
 
-    Null and empty texts have no ids. A column of ``docs`` that is named ``ids`` is replaced.
+    Null and empty texts have no ids, and texts of any length are encoded whole. A column of ``docs``
+    that is named ``ids`` is replaced, and by ``decode_documents`` one that is named ``decoded``.
     """
     return _map_column(docs, ranks_path, pattern, "text", "ids",
                        lambda encoder, column: encoder.encode(strings(column)))

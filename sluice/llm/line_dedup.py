@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.linking import linked_classes
-from sluice.llm.shingles import MAX_BROADCAST_IDS, PAIRS_AT_ONCE, jaccard
+from sluice.llm.shingles import MAX_BROADCAST_IDS, PAIRS_AT_ONCE, jaccard, text_key
 from sluice.llm.storage import settled
 from sluice.llm.textblocks import BASE, SPACE, Block, Hasher, Spans, lines, mix, text_blocks
 from sluice.session import ship_library
@@ -227,9 +227,11 @@ def drop_repeated_lines(docs: DataFrame, whole_copy: float = WHOLE_COPY, similar
 
     Of a document that repeats to more than ``whole_copy`` and is a near copy of one other
     document, the lines that it has from there stay, for a later step to keep or drop whole
-    documents; both lose the same other lines, so they stay alike. Other columns stay.
+    documents; both lose the same other lines, so they stay alike. Other columns stay. Different texts
+    under one ``doc_id`` are documents of their own; rows equal in both count as one and stay alike.
     """
-    later = settled(repeated_lines(docs).where("doc_id <> first_doc or line_no <> first_line"))
+    texts = docs.select(text_key().alias("doc_id"), "text")
+    later = settled(repeated_lines(texts).where("doc_id <> first_doc or line_no <> first_line"))
     original = (later.where("doc_id <> first_doc").groupBy("doc_id", "first_doc").agg(F.sum("bytes").alias("shared"))
                 .groupBy("doc_id").agg(F.max_by("first_doc", F.struct("shared", "first_doc")).alias("original")))
     dropped = settled(later.join(original, "doc_id", "left").groupBy("doc_id").agg(
@@ -237,13 +239,13 @@ def drop_repeated_lines(docs: DataFrame, whole_copy: float = WHOLE_COPY, similar
         F.collect_set(F.when(F.col("first_doc") == F.col("original"), F.col("line_no"))).alias("shared")))
     without = lambda lines: F.array_join(F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains(lines, k)), "\n")
     others = F.array_except("lines", "shared")
-    texts = docs.select("doc_id", "text").join(dropped, "doc_id", "left")
+    texts = texts.join(dropped, "doc_id", "left")
     candidates = (texts.where(F.col("original").isNotNull() & (F.col("repeated") > whole_copy * F.octet_length("text")))
                   .select("doc_id", "original", without(others).alias("copy")))
     originals = texts.select("doc_id", F.when(F.col("lines").isNull(), F.col("text")).otherwise(without(F.col("lines"))).alias("kept"))
     copies = settled(_copies(candidates, originals, similarity))
     unwanted = (dropped.join(copies.withColumn("copied", F.lit(True)), "doc_id", "left")
-                .select("doc_id", F.when(F.col("copied"), others).otherwise(F.col("lines")).alias("_dropped")))
-    return (docs.join(unwanted, "doc_id", "left")
+                .select(F.col("doc_id").alias("_key"), F.when(F.col("copied"), others).otherwise(F.col("lines")).alias("_dropped")))
+    return (docs.withColumn("_key", text_key()).join(unwanted, "_key", "left")
             .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(without(F.col("_dropped"))))
             .select(*(F.col(f"`{c}`") for c in docs.columns)))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.linking import linked_classes
-from sluice.llm.shingles import MAX_BROADCAST_IDS, distinct_shingles, similar_pairs
+from sluice.llm.shingles import MAX_BROADCAST_IDS, distinct_shingles, similar_pairs, text_key
 from sluice.llm.storage import settled
 from sluice.llm.textblocks import BASE, mix, text_blocks
 from sluice.session import ship_library
@@ -214,6 +214,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents of ``docs`` whose id is the least of their class; their rows are unchanged."""
-    firsts = near_duplicate_classes(docs, similarity).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi")
+    """One document of each class of near duplicates, the one with the least ``doc_id``; its row is unchanged.
+
+    Different texts under one ``doc_id`` are documents of their own. Of rows that are equal in both,
+    null texts included, one stays.
+    """
+    keyed = docs.withColumn("_key", text_key())
+    classes = settled(near_duplicate_classes(docs.select(text_key().alias("doc_id"), "text"), similarity).where("doc_id = class_id")
+                      .groupBy(F.col("doc_id").alias("_key")).agg(F.count(F.lit(1)).alias("_rows")))
+    kept = keyed.join(classes, "_key")
+    again = kept.where("_rows > 1").dropDuplicates(["_key"])  # only these rows are shuffled whole
+    return kept.where("_rows = 1").unionByName(again).select(*(F.col(f"`{c}`") for c in docs.columns))

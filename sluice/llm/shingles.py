@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.textblocks import Block, Hasher, mix, text_blocks, window_hashes, words
@@ -16,6 +16,11 @@ PAIRS_AT_ONCE = 100
 MAX_BROADCAST_IDS = 1_000_000
 
 
+def text_key() -> Column:
+    """Names a document by its ``doc_id`` and its text, as ids may repeat."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def distinct_shingles(block: Block, size: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, hash, count) of each distinct run of ``size`` words in each text.
 
