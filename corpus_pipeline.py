@@ -43,11 +43,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as token ids; those whose ids don't decode to their text would be left out."""
+    """Documents as token ids, and whether these decode to the text again."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
     encoded = encode_documents(docs.select("doc_id", "lang", "source", "text"), ranks)
-    return (decode_documents(encoded, ranks).where("decoded = cast(coalesce(text, '') as binary)")
-            .selectExpr("doc_id", "lang", "source", "ids", "cast(octet_length(ids) / 4 as long) as n_tokens"))
+    return decode_documents(encoded, ranks).selectExpr(
+        "doc_id", "lang", "source", "ids", "cast(octet_length(ids) / 4 as long) as n_tokens",
+        "decoded = cast(coalesce(text, '') as binary) as decodes")
 
 
 STAGES = [
