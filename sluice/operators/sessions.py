@@ -12,12 +12,14 @@ one starts less than a gap after an earlier one ends.
    that can still matter, and whether it opens a session is decided locally.
 2. Each bucket's runs collapse into fragments (stretches with no opening
    inside), at most one per session per bucket.
-3. Fragments of a key are ordered by time and take the start of the last
-   fragment that opens a session; sessions are then summed from fragments.
+3. A fragment that begins and ends inside its bucket is a finished session.
+   Only a bucket's first fragment, if it continues an earlier one, and its
+   last, which may go on later, are open; a key's open fragments are ordered
+   by time and take the start of the last one that opens a session.
 
 The input is scanned once. A key holding a large share of all events is
-spread over as many tasks as it has buckets; only its fragments - one per
-session and bucket - meet in one task.
+spread over as many tasks as it has buckets; at most two rows for each of its
+buckets meet in one task, however many sessions it has.
 """
 
 from __future__ import annotations
@@ -53,8 +55,9 @@ def _event_copies(events: DataFrame, key: str, ts: str, gap: int, bucket: int) -
                     F.lit(1).cast("bigint").alias("n"), "c.b", "c.real"))
 
 
-def _sessions(rows: DataFrame, key: str, gap: int) -> DataFrame:
-
+def fragments(rows: DataFrame, key: str, gap: int) -> DataFrame:
+    """Stretches of runs inside each bucket: ``first_us``, ``last_us``, ``n``, whether it ``opens`` a session,
+    and ``finished`` (its start) unless it may belong together with fragments of other buckets."""
     order = Window.partitionBy(key, "b").orderBy("first_us", "last_us", "real")
     reach = F.max("last_us").over(order.rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("opens", reach.isNull() | F.coalesce(F.try_subtract("first_us", reach) >= gap, F.lit(True)))
@@ -64,16 +67,18 @@ def _sessions(rows: DataFrame, key: str, gap: int) -> DataFrame:
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     # Fragment 0 holds the runs before the bucket's first opening (a continuation);
     # every later fragment begins with an opening.
-    fragments = (rows.groupBy(key, "b", "frag")
-                 .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
-                      F.sum("n").alias("n"))
-                 .withColumn("opens", F.col("frag") > 0))
-
-    by_time = Window.partitionBy(key).orderBy("first_us").rowsBetween(Window.unboundedPreceding,
-                                                                       Window.currentRow)
-    fragments = fragments.withColumn(
+    found = rows.groupBy(key, "b", "frag").agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
+                                               F.sum("n").alias("n"))
+    inside = (F.col("frag") > 0) & (F.col("frag") < F.max("frag").over(Window.partitionBy(key, "b")))
+    return found.withColumn("opens", F.col("frag") > 0).withColumn("finished", F.when(inside, F.col("first_us")))
+
+
+def _sessions(rows: DataFrame, key: str, gap: int) -> DataFrame:
+    by_time = (Window.partitionBy(key, "finished").orderBy("first_us")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = fragments(rows, key, gap).withColumn(
         "s", F.last(F.when(F.col("opens"), F.col("first_us")), ignorenulls=True).over(by_time))
-    sessions = fragments.groupBy(key, "s").agg(F.max("last_us").alias("last_us"), F.sum("n").alias("events"))
+    sessions = placed.groupBy(key, "finished", "s").agg(F.max("last_us").alias("last_us"), F.sum("n").alias("events"))
     return sessions.select(key, F.timestamp_micros("s").alias("session_start"),
                            F.timestamp_micros(F.coalesce(F.try_add("last_us", F.lit(gap)), F.lit(LAST_MICROSECOND))).alias("session_end"),
                            F.col("events").cast("bigint").alias("events"))

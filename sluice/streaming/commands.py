@@ -1,10 +1,10 @@
 """Command messages that refresh registered table queries.
 
 A command's payload is ``{"query": name, ...}`` or the bare name. Only names
-in the registry run - payload text is never executed as SQL. For each
-micro-batch the job runs every named query once, appends its result to that
-query's table (keyed by batch id), and sends one follow-up message per
-command. Unknown names and undecodable payloads are quarantined.
+in the registry run - payload text is never executed as SQL. All commands of
+a micro-batch see the same data, so each named query is computed once; its
+result is appended to that query's table for every command that asked for it,
+under the command's message id, and every command gets a follow-up message. Unknown names and undecodable payloads are quarantined.
 """
 
 from __future__ import annotations
@@ -76,7 +76,9 @@ def run_refresh_on_message(spark: SparkSession, data_dir: str, root: str,
             for name in sorted(names):
                 written = Observation(f"{name}_{batch_id}")
                 result = registry[name](spark, data_dir).observe(written, F.count(F.lit(1)).alias("rows"))
-                ledger.write(result, f"results/{name}", batch_id)
+                asked = ok.where(F.col("query") == name).select(F.collect_list("message_id").alias("ids")).first()["ids"]
+                for_each = F.explode(F.lit(asked)).alias("command_message_id")
+                ledger.write(result.select(for_each, *result.columns), f"results/{name}", batch_id)
                 rows[name] = written.get["rows"]
             counts = spark.createDataFrame([(n, c) for n, c in rows.items()], "query string, result_rows bigint")
             follow = ok.join(counts, "query", "left").select(

@@ -49,29 +49,60 @@ def enrich(rows: DataFrame, make_transport: Callable[[], Transport], concurrency
     return rows.select("message_id", "url").mapInPandas(call, ENRICHED)
 
 
+def _waits(attempts: Column, delay_seconds: float, longest_seconds: float) -> Column:
+    """Seconds until the next call: doubled after each failure, up to a day by default."""
+    return F.least(F.lit(float(longest_seconds)), F.pow(F.lit(2.0), F.least(attempts - 1, F.lit(30))) * float(delay_seconds))
+
+
 def run_enrich_and_fan_out(spark: SparkSession, data_dir: str, root: str, topic: str = "reviews",
                            url: Column | None = None, make_transport: Callable[[], Transport] | None = None,
-                           max_files: int | None = None) -> DataFrame:
-    """Enrich every message of ``topic`` once and write it to the enriched table and topic."""
+                           max_files: int | None = None, delay_seconds: float = 60.0, longest_seconds: float = 86400.0,
+                           attempts: int = 10) -> DataFrame:
+    """Enrich every message of ``topic`` and write it to the enriched table and topic.
+
+    A message whose call got no answer waits in a queue and is called again in the first batch after its
+    delay, which doubles with each failure. It reaches the table and the topic once it has an answer, or
+    without an id after ``attempts`` batches. Each batch stores the queue that it leaves behind, so a
+    replayed batch starts from the same one. The result has the messages that still wait too, without an id.
+    """
     ship_library(spark)
     url = url if url is not None else string_field(F.col("payload"), "$.url")
     make_transport = make_transport or default_transport_factory(timeout=5.0)
     ledger = Ledger(spark, f"{root}/ledger")
     topic_path = f"{root}/topics/{topic}-enriched"
+    stored = lambda name, batch_id: ledger.read(name).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        fresh = ledger.first_seen(batch.where(F.col("topic") == topic), batch_id)
+        asked = M.decode(batch.where(F.col("topic") == topic)).select("message_id", "publish_time", url.alias("url"))
+        fresh = ledger.first_seen(asked, batch_id)
         try:
-            ledger.write(enrich(M.decode(fresh).select("message_id", url.alias("url")), make_transport), "enriched", batch_id)
-            enriched = ledger.read("enriched").where(F.col("batch_id") == batch_id).drop("batch_id")  # calls are not repeated
+            calls = fresh.select("message_id", "url", F.lit(0).alias("tried"))
+            waiting = stored("queue", batch_id - 1) if batch_id and ledger.read("queue") is not None else None
+            if waiting is not None:
+                due = F.col("due") <= F.current_timestamp()
+                calls = calls.unionByName(waiting.where(due).select("message_id", "url", "tried"))
+            ledger.write(enrich(calls, make_transport), "calls", batch_id)
+            called = stored("calls", batch_id).join(calls.select("message_id", "tried"), "message_id").withColumn("tried", F.col("tried") + 1)
+            failed = F.col("id").isNull() & F.col("url").isNotNull() & (F.col("tried") < attempts)
+            queue = called.where(failed).select("message_id", "url", "error", "tried", F.timestamp_seconds(
+                F.unix_timestamp() + _waits(F.col("tried"), delay_seconds, longest_seconds)).alias("due"))
+            ledger.write(queue if waiting is None else queue.unionByName(waiting.where(~due)), "queue", batch_id)
+            ledger.write(called.where(~failed).drop("tried"), "enriched", batch_id)
+            enriched = stored("enriched", batch_id)
             payload = F.to_json(F.struct("message_id", "url", "id"), {"ignoreNullFields": "false"})
             publish(envelopes(enriched, payload, message_id=F.col("message_id")), topic_path, batch_id)
-            ledger.write(enrichment_errors(enriched, f"batch-{batch_id}", F.current_timestamp()), "errors", batch_id)
+            ledger.write(spark.createDataFrame([(batch_id,)], "n int"), "last_batch", batch_id)
+            ledger.write(enrichment_errors(called.drop("tried"), f"batch-{batch_id}", F.current_timestamp()), "errors", batch_id)
         finally:
             fresh.unpersist()
 
     run_foreach_batch(table_stream(spark, data_dir, "messages", max_files), handler, f"{root}/checkpoint")
-    return ledger.read("enriched").drop("batch_id")
+    queues = ledger.read("queue")
+    if queues is None:
+        return spark.createDataFrame([], ENRICHED)
+    last = ledger.read("last_batch").agg(F.max("n")).first()[0]
+    waiting = queues.where(F.col("batch_id") == last).select("message_id", "url", F.lit(None).cast("int").alias("id"), "error")
+    return ledger.read("enriched").drop("batch_id").unionByName(waiting)
 
 
 def enrich_and_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,10 @@ restarted job resumes where it stopped.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -70,12 +73,20 @@ def session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_session_windows(spark, data_dir, run_folder(spark, "session_windows"))
 
 
+def newest_totals(updates: DataFrame) -> DataFrame:
+    """The total of each team and window from the latest batch that changed it."""
+    return updates.groupBy("team", "window_start").agg(F.max_by("total_score", "updated_in").alias("total_score"),
+                                                       F.max("updated_in").alias("updated_in"))
+
+
 def run_leaderboard(spark: SparkSession, data_dir: str, root: str, minutes: int = 60,
-                    lateness_minutes: int = 120, max_files: int | None = None) -> DataFrame:
+                    lateness_minutes: int = 120, max_files: int | None = None, compact_every: int = 50) -> DataFrame:
     """Running team totals per window, accepting lines up to ``lateness_minutes`` late.
 
     Updated totals are appended per micro-batch to the ledger; the current
-    leaderboard is each (team, window)'s total from its latest batch.
+    leaderboard is each (team, window)'s total from its latest batch. Every
+    ``compact_every`` batches the newest totals are written together, and reads
+    take these and the batches after them.
     """
     events = score_event_stream(spark, data_dir, max_files).withWatermark("event_time", f"{lateness_minutes} minutes")
     totals = (events.groupBy("team", F.window("event_time", f"{minutes} minutes").alias("w"))
@@ -83,15 +94,15 @@ def run_leaderboard(spark: SparkSession, data_dir: str, root: str, minutes: int
     ledger = Ledger(spark, f"{root}/ledger")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        ledger.write(batch.select("team", F.col("w.start").alias("window_start"), "total_score"),
-                     "updates", batch_id)
+        ledger.write(batch.select("team", F.col("w.start").alias("window_start"), "total_score",
+                                  F.lit(batch_id).cast("bigint").alias("updated_in")), "updates", batch_id)
+        ledger.compact("updates", newest_totals, batch_id, compact_every)
 
     run_foreach_batch(totals, handler, f"{root}/checkpoint", output_mode="update")
-    updates = ledger.read("updates")
+    updates = ledger.current("updates")
     if updates is None:
         return spark.createDataFrame([], "team string, window_start timestamp, total_score bigint")
-    return (updates.groupBy("team", "window_start")
-            .agg(F.max_by("total_score", "batch_id").alias("total_score")))
+    return newest_totals(updates).drop("updated_in")
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,87 +110,87 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_leaderboard(spark, data_dir, run_folder(spark, "leaderboard"))
 
 
-EARLY_SCHEMA = "user string, session_start timestamp, session_end timestamp, events bigint, final boolean"
-_EARLY_OUT = "user string, start_us bigint, end_us bigint, events bigint, final boolean"
-_STATE_SCHEMA = "users array<string>, starts array<bigint>, lasts array<bigint>, counts array<bigint>"
-_STATE_COLUMNS = ["user", "start", "last", "n"]
+EARLY_SCHEMA = ("user string, session_start timestamp, session_end timestamp, events bigint, final boolean, "
+                "withdrawn boolean")
+_EARLY_OUT = "user string, start bigint, last bigint, events bigint, final boolean, withdrawn boolean"
+_STATE_SCHEMA = "users array<string>, starts array<bigint>, lasts array<bigint>, counts array<bigint>, closed array<boolean>"
+KEY_GROUPS = 1024
 
 
-def merge_open_sessions(spans: pd.DataFrame, gap_us: int) -> pd.DataFrame:
-    """Merge ``user, start, last, n, fresh`` spans into sessions, vectorised.
+def add_event(sessions: list[list], time: int, gap: int) -> tuple[list, list[list]]:
+    """Put an event into ``sessions`` (``[start, last, events, closed]`` in order of time).
 
-    Spans of a user are swept in start order; a span opens a session when it
-    starts at least one gap after every earlier span of the user has ended.
-    ``fresh`` marks sessions that took in a new event.
+    Returns the session that now holds it, and those that it took the place of. At most one session
+    on either side is less than a gap away, as sessions are that far apart themselves.
     """
-    spans = spans.sort_values(["user", "start", "last"], kind="stable").reset_index(drop=True)
-    reach = spans.groupby("user", sort=False)["last"].cummax().groupby(spans["user"], sort=False).shift()
-    opens = reach.isna() | (spans["start"] >= reach + gap_us)
-    spans["session"] = opens.cumsum()
-    merged = spans.groupby("session", sort=False).agg(
-        user=("user", "first"), start=("start", "min"), last=("last", "max"), n=("n", "sum"),
-        fresh=("fresh", "any"))
-    return merged.reset_index(drop=True)
-
-
-def _early_sessions(gap_us: int):
-    """State function for one key group: the open sessions of every user hashed to it."""
+    k = bisect_right(sessions, time, key=itemgetter(0))
+    first = k - 1 if k and time - sessions[k - 1][1] < gap else k
+    after = k + 1 if k < len(sessions) and sessions[k][0] - time < gap else k
+    joined = sessions[first:after]
+    session = [min([time, *(s[0] for s in joined)]), max([time, *(s[1] for s in joined)]), 1 + sum(s[2] for s in joined), False]
+    sessions[first:after] = [session]
+    return session, joined
+
+
+def _early_sessions(gap: int, kept: int):
+    """State function for one key group: the sessions of every user hashed to it, in milliseconds."""
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored = (pd.DataFrame(dict(zip(_STATE_COLUMNS, state.get))) if state.exists
-                  else pd.DataFrame({c: pd.Series(dtype="object" if c == "user" else "int64")
-                                     for c in _STATE_COLUMNS}))
-        stored["fresh"] = False
-        new = [pd.DataFrame({"user": pdf["user"], "start": pdf["millis"].astype("int64") * 1000,
-                             "last": pdf["millis"].astype("int64") * 1000, "n": 1, "fresh": True})
-               for pdf in batches]
-        spans = pd.concat([stored, *new], ignore_index=True) if new else stored
-        sessions = merge_open_sessions(spans, gap_us) if len(spans) else spans
-        watermark = state.getCurrentWatermarkMs() * 1000
-        closed = sessions["last"] + gap_us <= watermark
-        running = sessions[~closed & sessions["fresh"]]
-        if len(running):
-            yield _rows(running, gap_us, False)
-        if closed.any():
-            yield _rows(sessions[closed], gap_us, True)
-        still_open = sessions[~closed]
-        if len(still_open) == 0:
+        users: dict[str, list[list]] = defaultdict(list)
+        for user, *session in zip(*state.get) if state.exists else ():
+            users[user].append(session)
+        watermark = state.getCurrentWatermarkMs()
+        for events in batches:
+            rows = []
+            events = events[events["time"].notna()].sort_values("time", kind="stable")
+            for user, time in zip(events["user"], events["time"].astype("int64").tolist()):
+                session, joined = add_event(users[user], time, gap)
+                rows += [(user, *s[:3], True, True) for s in joined if s[3]]
+                rows.append((user, *session[:3], False, False))
+            yield pd.DataFrame(rows, columns=_EARLY_COLUMNS)
+        rows = []
+        for user, sessions in users.items():
+            for session in sessions:
+                if not session[3] and session[1] + gap <= watermark:
+                    session[3] = True
+                    rows.append((user, *session[:3], True, False))
+        yield pd.DataFrame(rows, columns=_EARLY_COLUMNS)
+        left = [(user, *s) for user, sessions in users.items() for s in sessions if s[1] + gap + kept > watermark]
+        if not left:
             state.remove()
             return
-        state.update(tuple(still_open[c].tolist() for c in _STATE_COLUMNS))
-        state.setTimeoutTimestamp(int(still_open["last"].min() + gap_us) // 1000)
+        state.update(tuple(map(list, zip(*left))))
+        state.setTimeoutTimestamp(min(last + gap + (kept if closed else 0) for _, _, last, _, closed in left))
     return update
 
 
-def _rows(sessions: pd.DataFrame, gap_us: int, final: bool) -> pd.DataFrame:
-    # Times leave Python as epoch microseconds and become timestamps in Spark.
-    return pd.DataFrame({"user": sessions["user"].to_numpy(), "start_us": sessions["start"].to_numpy(),
-                         "end_us": (sessions["last"] + gap_us).to_numpy(), "events": sessions["n"].to_numpy(),
-                         "final": final})
+_EARLY_COLUMNS = ["user", "start", "last", "events", "final", "withdrawn"]
 
 
 def run_session_early_results(spark: SparkSession, data_dir: str, root: str, gap_seconds: int = 10,
-                              lateness_seconds: int = 0, key_groups: int | None = None,
+                              kept_seconds: int = 7 * 86400, key_groups: int = KEY_GROUPS,
                               max_files: int | None = None) -> DataFrame:
-    """Per user, a running result after every micro-batch that touches a session, and a final
-    row once the watermark passes the session's last event plus the gap.
-
-    Users are hashed into ``key_groups`` groups (default: four per shuffle
-    partition) and each group's state holds the open sessions of its users, so
-    the state function runs once per group and batch rather than once per
-    user. Open sessions are bounded by the watermark; closed ones leave the
-    state as final rows. Only final rows are deterministic; they equal the
-    batch sessions.
+    """A running result after each event, and a final one when its session closes.
+
+    A session closes once the latest event time of earlier batches is a gap past its last event. No event is
+    too late: sessions stay known for ``kept_seconds`` after they close, and an event that joins a closed one
+    gives that session's final result again as ``withdrawn``, then a new running and final result. The final
+    results without those withdrawn are the sessions. An event later than ``kept_seconds`` is a
+    session of its own or joins what is still known.
+
+    Users are hashed into ``key_groups`` groups with one state each, so the state function doesn't run once for
+    every user. Their number belongs to the checkpoint and is independent of the shuffle partitions.
     """
     ship_library(spark)
-    gap_us = gap_seconds * 1_000_000
-    groups = key_groups or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    events = (score_event_stream(spark, data_dir, max_files)
-              .withWatermark("event_time", f"{lateness_seconds} seconds")
-              .select(F.pmod(F.xxhash64("user"), F.lit(groups)).alias("key_group"), "user", "millis", "event_time"))
+    events = score_event_stream(spark, data_dir, max_files)
+    # Each event also gives a row that only moves the clock. Rows without a clock are never dropped as late.
+    clock = F.array(F.struct(F.lit(None).cast("timestamp").alias("clock"), F.col("millis").alias("time")),
+                    F.struct(F.col("event_time").alias("clock"), F.lit(None).cast("bigint").alias("time")))
+    events = (events.select(F.pmod(F.xxhash64("user"), F.lit(key_groups)).alias("key_group"), "user", F.explode(clock).alias("x"))
+              .select("key_group", "user", "x.time", "x.clock").withWatermark("clock", "0 seconds"))
     results = events.groupBy("key_group").applyInPandasWithState(
-        _early_sessions(gap_us), _EARLY_OUT, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    results = results.select("user", F.timestamp_micros("start_us").alias("session_start"),
-                             F.timestamp_micros("end_us").alias("session_end"), "events", "final")
+        _early_sessions(gap_seconds * 1000, kept_seconds * 1000), _EARLY_OUT, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    results = results.select("user", F.timestamp_millis("start").alias("session_start"),
+                             F.timestamp_millis(F.col("last") + gap_seconds * 1000).alias("session_end"), "events", "final", "withdrawn")
     ledger = Ledger(spark, f"{root}/ledger")
 
     def handler(batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,7 @@
 """Streams: resume from a checkpoint without losing or repeating rows, and replay-safe batches."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,23 +74,60 @@ def test_relay_needs_another_topic(spark, data_root, tmp_path):
                                            out_topic_path=str(tmp_path / "topics" / "readings"))
 
 
-def test_early_session_results_end_with_the_batch_sessions(spark, tmp_path):
-    # Made-up score lines: one user, sessions split at exactly 10 s, and a much later line that
-    # moves the watermark past every earlier session.
-    base = 1_700_000_000_000
-    offsets = [("u", 0), ("u", 5000), ("u", 15000), ("u", 40000), ("u", 40000), ("v", 1000), ("u", 100000000)]
-    lines = [f"{u},T,1,{base + ms}" for u, ms in offsets]
-    data = tmp_path / "data"
-    spark.createDataFrame([("f", i + 1, l) for i, l in enumerate(lines)],
-                          "file_name string, line_no bigint, line string") \
-        .coalesce(1).write.parquet(str(data / "score_lines.parquet"))
-    got = score_streams.run_session_early_results(spark, str(data), str(tmp_path / "run"))
-    finals = sorted((r.user, r.events) for r in got.where("final").collect())
-    assert finals == [("u", 1), ("u", 2), ("u", 2), ("v", 1)]
-    batch = scores.session_windows_batch(spark, str(data))
-    assert batch.count() == 5
-    sessions = score_streams.run_session_windows(spark, str(data), str(tmp_path / "run2"))
-    assert _bag(sessions) == _bag(batch.select("user", "session_start", "session_end", "events"))
+def _score_lines(spark, folder, offsets, base=1_700_000_000_000):
+    """Adds a file of made-up score lines: (user, milliseconds after the base)."""
+    lines = [("f", k + 1, f"{user},T,1,{base + ms}") for k, (user, ms) in enumerate(offsets)]
+    (spark.createDataFrame(lines, "file_name string, line_no bigint, line string").coalesce(1)
+     .write.mode("append").parquet(str(folder / "score_lines.parquet")))
+
+
+def _final_sessions(results):
+    """(user, start, end, events) of final results that no later event has withdrawn."""
+    count = Counter()
+    for r in results.where("final").collect():
+        count[r.user, r.session_start, r.session_end, r.events] += -1 if r.withdrawn else 1
+    assert min(count.values()) >= 0
+    return sorted(count.elements())
+
+
+def test_each_event_gives_a_running_result(spark, tmp_path):
+    # One user with sessions split at exactly 10 s, and a second one in between.
+    _score_lines(spark, tmp_path, [("u", 0), ("u", 5000), ("u", 15000), ("u", 40000), ("u", 40000), ("v", 1000)])
+    got = score_streams.run_session_early_results(spark, str(tmp_path), str(tmp_path / "run"))
+    running = [(r.user, r.session_start.second - 20, r.events) for r in got.where("not final").orderBy("user", "session_start", "events").collect()]
+    assert running == [("u", 0, 1), ("u", 0, 2), ("u", 15, 1), ("u", 40 - 60, 1), ("u", 40 - 60, 2), ("v", 1, 1)]
+
+
+def test_late_events_change_closed_sessions_whatever_the_partitions(spark, tmp_path):
+    # The second file joins two closed sessions by an event between them and brings one that is hours late.
+    files = [[("u", 0), ("u", 15000), ("v", 100_000_000)], [("u", 8000), ("u", -20_000_000), ("v", 100_000_001)],
+             [("w", 200_000_000), ("u", 90_000)], [("w", 300_000_000)], [("w", 300_000_001)]]
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for k, offsets in enumerate(files):
+            _score_lines(spark, tmp_path, offsets)
+            spark.conf.set("spark.sql.shuffle.partitions", str(2 + k))
+            got = score_streams.run_session_early_results(spark, str(tmp_path), str(tmp_path / "run"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert got.where("not final").count() == sum(map(len, files))
+    assert got.where("withdrawn").count() == 2
+    closed = [tuple(r) for r in scores.session_windows_batch(spark, str(tmp_path)).collect() if r.user != "w" or r.events == 1]
+    assert _final_sessions(got) == sorted(closed)
+
+
+def test_open_fragments_are_at_most_two_for_each_bucket(spark):
+    # A user with a session every 20 seconds for five hours, and sessions across the hours.
+    from sluice.operators import sessions
+    times = sorted({*range(0, 18000, 20), *range(3590, 3620), *range(7190, 7215, 5)})
+    events = spark.createDataFrame([("u", t) for t in times], "user string, t long").select("user", F.timestamp_seconds("t").alias("t"))
+    second = 1_000_000
+    found = sessions.fragments(sessions._event_copies(events, "user", "t", 10 * second, 3600 * second), "user", 10 * second)
+    assert found.where("finished is null").groupBy("user", "b").count().agg(F.max("count")).first()[0] <= 2
+    assert found.where("finished is not null").count() > 800
+    starts = [t for k, t in enumerate(times) if k == 0 or t - times[k - 1] >= 10]
+    rows = sessions.sessionize(events, "user", "t").orderBy("session_start").collect()
+    assert [int(r.session_start.timestamp()) for r in rows] == starts and sum(r.events for r in rows) == len(times)
 
 
 def test_topic_round_trip_and_stream_to_table(spark, tmp_path):
@@ -140,16 +178,11 @@ def test_commands_run_only_registered_queries(spark, tmp_path):
             ("c3", "commands", t, bytearray(b"DROP TABLE x"), None),
             ("c1", "commands", t, bytearray(b'{"query": "counts", "requested_by": "test"}'), None)]
     data_dir = _messages_table(spark, tmp_path, rows)
-    calls = []
-
-    def counts(spark_, data_dir_):
-        calls.append(1)
-        return spark_.range(3)
-
-    out = run_refresh_on_message(spark, data_dir, str(tmp_path / "run"), registry={"counts": counts})
+    out = run_refresh_on_message(spark, data_dir, str(tmp_path / "run"), registry={"counts": lambda session, _: session.range(3)})
     assert sorted((r.command_message_id, r.query, r.result_rows) for r in out.collect()) == \
         [("c1", "counts", 3), ("c2", "counts", 3)]
-    assert len(calls) == 1  # one run per named query and batch, however many commands name it
+    stored = spark.read.parquet(str(tmp_path / "run" / "ledger" / "results" / "counts")).collect()
+    assert sorted((r.command_message_id, r.id) for r in stored) == [(c, n) for c in ("c1", "c2") for n in range(3)]
     quarantine = spark.read.parquet(str(tmp_path / "run" / "ledger" / "quarantine"))
     assert [r.message_id for r in quarantine.collect()] == ["c3"]
 
@@ -205,28 +238,6 @@ def test_one_file_per_trigger_equals_batch(spark, data_root, tmp_path):
     assert _bag(got) == _bag(want)
 
 
-def test_early_results_merge_a_late_bridging_event(spark, tmp_path):
-    # Made-up score lines in two files: the second brings a late event that joins two sessions
-    # of the first, and a much later event that closes everything before it.
-    base = 1_700_000_000_000
-    table = tmp_path / "data" / "score_lines.parquet"
-
-    def write(offsets):
-        lines = [f"u,T,1,{base + ms}" for ms in offsets]
-        spark.createDataFrame([("f", i + 1, l) for i, l in enumerate(lines)],
-                              "file_name string, line_no bigint, line string") \
-            .coalesce(1).write.mode("append").parquet(str(table))
-
-    root = str(tmp_path / "run")
-    write([0, 15000])
-    first = score_streams.run_session_early_results(spark, str(tmp_path / "data"), root, lateness_seconds=60)
-    assert first.where("final").count() == 0  # the watermark has not passed either session yet
-    write([8000, 500000])
-    got = score_streams.run_session_early_results(spark, str(tmp_path / "data"), root, lateness_seconds=60)
-    finals = [(r.events, r.session_end) for r in got.where("final").collect()]
-    assert len(finals) == 1 and finals[0][0] == 3  # 0, 8 s and 15 s form one session
-
-
 def test_leaderboard_accepts_lines_up_to_the_allowed_lateness(spark, tmp_path):
     # Made-up score lines: a first file at 10:00, then a file with one line an hour late and one
     # three hours late (beyond the 120-minute allowance once the watermark has moved).
@@ -303,3 +314,39 @@ def test_failed_calls_are_tried_again(spark):
     rows = spark.createDataFrame([("1", "up"), ("2", "once"), ("3", "down"), ("4", None)], "message_id string, url string").coalesce(1)
     got = {r.message_id: (r.id, r.error) for r in enrich(rows, transport, retry_after=0).collect()}
     assert got == {"1": (200, None), "2": (200, None), "3": (None, "refused"), "4": (None, "refused")}
+
+
+def test_leaderboard_reads_the_newest_totals_only(spark, tmp_path):
+    for k in range(5):
+        _score_lines(spark, tmp_path, [("u", k), ("v", 3_600_000)])
+        got = score_streams.run_leaderboard(spark, str(tmp_path), str(tmp_path / "run"), compact_every=2)
+    assert sorted(r.total_score for r in got.collect()) == [5, 5]
+    kept = Ledger(spark, str(tmp_path / "run" / "ledger"))
+    assert kept.read("updates").count() > kept.current("updates").count()
+
+
+def test_a_service_that_was_down_gets_its_calls_later(spark, tmp_path):
+    import datetime as dt
+    from sluice.streaming.enrich import run_enrich_and_fan_out
+    up = tmp_path / "up"  # the made-up service answers while this file exists
+
+    def make_transport(path=str(up)):
+        return lambda url: (200, None) if os.path.exists(path) or url.endswith("always") else (None, "refused")
+
+    def run(number, url, **options):
+        rows = [(f"m{number}", "reviews", dt.datetime(2024, 3, 1), bytearray(b'{"url": "https://shop.test/%s"}' % url), None)]
+        (spark.createDataFrame(rows, "message_id string, topic string, publish_time timestamp, data binary, attributes array<struct<key:string,value:string>>")
+         .coalesce(1).write.mode("append").parquet(str(tmp_path / "data" / "messages.parquet")))
+        out = run_enrich_and_fan_out(spark, str(tmp_path / "data"), str(tmp_path / "run"), make_transport=make_transport, **options)
+        topic = spark.read.parquet(str(tmp_path / "run" / "topics" / "reviews-enriched"))
+        return {r.message_id: r.id for r in out.collect()}, sorted(r.message_id for r in topic.collect())
+
+    assert run(0, b"always", delay_seconds=0) == ({"m0": 200}, ["m0"])
+    assert run(1, b"down", delay_seconds=0) == ({"m0": 200, "m1": None}, ["m0"])
+    up.write_text("")
+    assert run(2, b"new", delay_seconds=0) == ({"m0": 200, "m1": 200, "m2": 200}, ["m0", "m1", "m2"])
+    up.unlink()
+    assert run(3, b"down", attempts=1) == ({"m0": 200, "m1": 200, "m2": 200, "m3": None}, ["m0", "m1", "m2", "m3"])
+    assert run(4, b"down", delay_seconds=900)[0]["m4"] is None
+    up.write_text("")
+    assert run(5, b"new")[0]["m4"] is None  # its delay isn't over
