@@ -71,7 +71,7 @@ def check_files(expected: DataFrame, listing: DataFrame, lines: DataFrame | None
     per_folder = listing.groupBy(folder_of(F.col("path")).alias("folder")).agg(
         F.count(F.lit(1)).alias("files_in_folder"))
     if stats is None:
-        stats = line_stats_per_file(lines.join(listing.select("path"), "path", "left_semi"))
+        stats = line_stats_per_file(lines)  # one row per file before anything is joined
     files = (expected.select("path").distinct()
              .join(listed, "path", "left")
              .join(stats, "path", "left")
@@ -95,7 +95,7 @@ def check_files(expected: DataFrame, listing: DataFrame, lines: DataFrame | None
         (exists & (F.coalesce(F.col("n_lines"), F.lit(0)) >= min_lines)).alias("min_records"),
         (exists & F.coalesce(fresh, F.lit(False))).alias("fresh"),
         (exists & (F.coalesce(F.col("files_in_folder"), F.lit(0)) == files_per_folder)).alias("file_count"),
-        F.coalesce(F.col("data_lines"), F.lit(0)).alias("data_lines"),
+        F.coalesce(F.when(exists, F.col("data_lines")), F.lit(0)).alias("data_lines"),
     )
 
 

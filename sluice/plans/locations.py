@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.json import is_json_object
 from sluice.functions.jsontree import canonical, compact, field_kinds, loads, quote_literals
 from sluice.operators.audit import error_event_rows
 from sluice.operators.snapshots import SnapshotStore
@@ -29,10 +30,11 @@ _RESULTS = T.StructType([T.StructField("Results", T.ArrayType(T.StringType()))])
 
 def reply_items(responses: DataFrame, field: str = "Results") -> DataFrame:
     """``response_id, fetch_run, position, item``: one row per element of a reply's ``field``
-    array, the element as JSON text (repeats kept, 0-based position)."""
+    array, the element as JSON text (repeats kept, 0-based position). Only a body that is one JSON
+    object has items; the reader behind ``from_json`` would also take one with other text around it."""
     schema = T.StructType([T.StructField(field, T.ArrayType(T.StringType()))])
     parsed = responses.select("response_id", "fetch_run",
-                              F.from_json("body", schema, {"mode": "PERMISSIVE"}).alias("b"))
+                              F.when(is_json_object(F.col("body")), F.from_json("body", schema)).alias("b"))
     return parsed.select("response_id", "fetch_run", F.posexplode(F.col("b")[field]).alias("position", "item")) \
         .withColumn("position", F.col("position").cast("bigint"))
 
@@ -279,12 +281,13 @@ def search_client(timeout: float = 30.0):
     return HttpClient(timeout=timeout, method="POST", headers={"Content-Type": "application/json"})
 
 
-def _host_pages(client, host: str, path: str):
+def _host_pages(client, host: str, path: str, search: dict, page_size: int):
     """``host, page, status_code, body`` per page, until the host's ``TotalCount`` is reached or a
     reply brings no results."""
     page, received = 1, 0
     while True:
-        status, body = client.fetch(f"https://{host}{path}", json.dumps({"Page": page, "PageSize": PAGE_SIZE}).encode())
+        request = {**search, "page": page, "pageSize": page_size}
+        status, body = client.fetch(f"https://{host}{path}", json.dumps(request).encode())
         yield host, page, status, body
         try:
             reply = json.loads(body)
@@ -297,33 +300,88 @@ def _host_pages(client, host: str, path: str):
         page += 1
 
 
-def http_extract(spark: SparkSession, hosts: str, make_client=None, path: str = "/search",
-                 fetch_run: int = 1) -> DataFrame:
-    """Pull all pages of every host of a comma list; ``response_id, fetch_run, host, status_code, body`` rows.
+def search_hosts(hosts: DataFrame, client_of, search: dict | None = None, page_size: int = PAGE_SIZE,
+                 path: str = "/api/locations/search", fetch_run: int = 1) -> DataFrame:
+    """All pages that the hosts (``host`` and any further columns) give for a search; ``response_id, fetch_run,
+    host, status_code, body`` rows.
 
-    Hosts become rows and the calls run in ``mapInPandas`` (one client per task), so many hosts
-    are pulled in parallel, a task holds one page at a time, and no reply passes through the
-    driver. Feed the result to ``reply_items``.
+    ``search`` is the filter, such as ``stateCode`` and ``locationType``; it is sent with the page and the page
+    size in each request's JSON body. ``client_of`` makes the client of a host from its row. The calls
+    run in ``mapInPandas``, so many hosts are searched in parallel, a task holds one page at a time, and
+    no reply passes through the driver. Feed the result to ``reply_items``.
     """
-    make_client = make_client or search_client
-    ship_library(spark)
-    names = [h.strip() for h in hosts.split(",") if h.strip()]
-    # One partition per host, so the pulls run in parallel tasks (an explicit count is kept as is).
-    host_rows = spark.createDataFrame([(h,) for h in names], "host string").repartition(max(len(names), 1))
+    ship_library(hosts.sparkSession)
 
     def call(batches):
-        client = make_client()
         for pdf in batches:
-            for host in pdf["host"]:
-                for reply in _host_pages(client, host, path):
+            for row in pdf.to_dict("records"):
+                for reply in _host_pages(client_of(row), row["host"], path, search or {}, page_size):
                     yield pd.DataFrame([reply], columns=["host", "page", "status_code", "body"]).astype({"status_code": "Int32"})
 
-    replies = host_rows.mapInPandas(call, "host string, page long, status_code int, body string")
+    replies = hosts.mapInPandas(call, "host string, page long, status_code int, body string")
     return replies.select(F.sha2(F.concat_ws("/", F.lit(str(fetch_run)), "host", F.col("page").cast("string")), 256).alias("response_id"),
                           F.lit(fetch_run).cast("bigint").alias("fetch_run"),
                           "host", "status_code", "body")
 
 
+def http_extract(spark: SparkSession, hosts: str, make_client=None, search: dict | None = None, **options) -> DataFrame:
+    """``search_hosts`` for a comma list of hosts, each pulled in a task of its own."""
+    make_client = make_client or search_client
+    names = [h.strip() for h in hosts.split(",") if h.strip()]
+    # An explicit count of partitions is kept as is.
+    host_rows = spark.createDataFrame([(h,) for h in names], "host string").repartition(max(len(names), 1))
+    return search_hosts(host_rows, lambda row: make_client(), search, **options)
+
+
+class RecordedHost:
+    """Answers searches from the reply that a host once gave, for searching a stored pull again."""
+
+    def __init__(self, body: str):
+        try:
+            results = json.loads(body)["Results"]
+        except (ValueError, KeyError, TypeError):
+            results = None
+        self.locations = [r for r in results if isinstance(r, dict)] if isinstance(results, list) else []
+
+    def fetch(self, url: str, body: bytes) -> tuple[int, str]:
+        search = json.loads(body)
+        hits = [r for r in self.locations if self._fits(r, search)]
+        first = (search["page"] - 1) * search["pageSize"]
+        return 200, json.dumps({"Page": search["page"], "PageSize": search["pageSize"], "TotalCount": len(hits),
+                                "Results": hits[first:first + search["pageSize"]]})
+
+    @staticmethod
+    def _fits(location: dict, search: dict) -> bool:
+        address = location.get("Address")
+        held = {"stateCode": address.get("StateCode") if isinstance(address, dict) else None, "locationType": location.get("LocationType")}
+        return all(not search.get(name) or value == search[name] for name, value in held.items())
+
+
+def filtered_location_search(spark: SparkSession, data_dir: str, state: str = "IN", location_type: str = "Clinic",
+                             page_size: int = PAGE_SIZE) -> DataFrame:
+    """Locations of one state and type from every host of the second recorded pull."""
+    recorded = read_table(spark, data_dir, "search_responses").where("fetch_run = 2").select("host", "body")
+    found = search_hosts(recorded, lambda row: RecordedHost(row["body"]), {"stateCode": state, "locationType": location_type}, page_size)
+    hit = F.from_json("item", "LocationId bigint, FacilityName string, LocationType string, Address struct<StateCode:string>").alias("hit")
+    named = found.select(F.col("host").alias("response_id"), "fetch_run", "body")
+    return reply_items(named).select(F.col("response_id").alias("host"), hit).select(
+        "host", "hit.LocationId", "hit.FacilityName", "hit.LocationType", F.col("hit.Address.StateCode").alias("StateCode"))
+
+
+def run_filtered_location_search(spark: SparkSession, data_dir: str, table: str, **search) -> None:
+    """Load the hits of a search into a table."""
+    write_table(filtered_location_search(spark, data_dir, **search), table, mode="overwrite")
+
+
+FILTERED_LOCATION_SEARCH_SQL = """
+SELECT host, CAST(item->>'LocationId' AS BIGINT) AS LocationId, item->>'FacilityName' AS FacilityName,
+  item->>'LocationType' AS LocationType, item->'Address'->>'StateCode' AS StateCode
+FROM (SELECT host, unnest(CAST(json_extract(CASE WHEN json_valid(body) THEN body END, '$.Results') AS JSON[])) AS item
+      FROM search_responses WHERE fetch_run = 2)
+WHERE (item->>'LocationType') = 'Clinic' AND (item->'Address'->>'StateCode') = 'IN'
+"""
+
+
 def run_location_extract_delta(spark: SparkSession, current_items: DataFrame, store_root: str,
                                table: str, topic_path: str, batch_id: str) -> int:
     """Rotate, load and publish one pull.
@@ -361,7 +419,7 @@ def run_extract_results_ndjson(spark: SparkSession, data_dir: str, path: str) ->
 
 def pull_errors(responses: DataFrame, run_id: str) -> DataFrame:
     """Error events for replies that give no items: bodies that are not JSON or have no Results array."""
-    parsed = responses.withColumn("_b", F.from_json("body", _RESULTS, {"mode": "PERMISSIVE"}))
+    parsed = responses.withColumn("_b", F.when(is_json_object(F.col("body")), F.from_json("body", _RESULTS)))
     failed = parsed.where(F.col("_b").isNull() | F.col("_b.Results").isNull())
     return error_event_rows(failed, run_id, F.col("response_id"), F.col("requested_at"), "http_extract",
                             F.lit("no_results"), F.concat(F.lit("reply from "), F.col("host"),

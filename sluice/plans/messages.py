@@ -57,15 +57,20 @@ def decode(df: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ reviews
 
-def review_rows(decoded: DataFrame) -> DataFrame:
-    """``url, score, publish_time`` of payloads that are objects with a string url.
+def review_fields(decoded: DataFrame) -> DataFrame:
+    """``url, score, publish_time, message_id`` of every payload; ``url`` is null unless it is an object with a string url.
 
     A review scores 1.0 when its review field is exactly the string positive.
     """
     url = string_field(F.col("payload"), "$.url")
     positive = F.coalesce(string_field(F.col("payload"), "$.review") == "positive", F.lit(False))
-    return computed_once(decoded.select(url.alias("url"), F.when(positive, 1.0).otherwise(0.0).alias("score"),
-                                        "publish_time", "message_id")).where(F.col("url").isNotNull())
+    return decoded.select(url.alias("url"), F.when(positive, 1.0).otherwise(0.0).alias("score"), "publish_time", "message_id",
+                          F.when(url.isNull(), F.struct("topic", "data")).alias("unread"))
+
+
+def review_rows(decoded: DataFrame) -> DataFrame:
+    """``url, score, publish_time`` of payloads that are objects with a string url."""
+    return computed_once(review_fields(decoded).drop("unread")).where(F.col("url").isNotNull())
 
 
 def review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +110,12 @@ def review_stats_windowed(spark: SparkSession, data_dir: str, seconds: int = 60)
 
 def review_words(decoded: DataFrame) -> DataFrame:
     """``publish_time, word`` for every letter-run word of a review's string text field."""
-    text = string_field(F.col("payload"), "$.text")
-    return decoded.select("publish_time", F.explode(letter_words(text)).alias("word"))
+    return review_texts(decoded).select("publish_time", F.explode(letter_words(F.col("text"))).alias("word"))
+
+
+def review_texts(decoded: DataFrame) -> DataFrame:
+    """``message_id, publish_time, text`` with a review's string text field."""
+    return decoded.select("message_id", "publish_time", string_field(F.col("payload"), "$.text").alias("text"))
 
 
 def word_window_counts(words: DataFrame, minutes: int = 10) -> DataFrame:
@@ -122,15 +131,22 @@ def windowed_word_count_batch(spark: SparkSession, data_dir: str, minutes: int =
 
 # ----------------------------------------------------------------- readings
 
-def reading_rows(decoded: DataFrame, stamp_publish_time: bool = True) -> DataFrame:
-    """Loaded readings: timestamp is the publish time (or, unstamped, the payload's own ISO
-    timestamp); attr1 only when a JSON number, msg only when a JSON string."""
+def reading_fields(decoded: DataFrame, stamp_publish_time: bool = True) -> DataFrame:
+    """The columns of ``reading_rows`` for every payload, and the payload itself as ``unread`` if it isn't an object."""
     ts = F.col("publish_time") if stamp_publish_time else \
         F.try_to_timestamp(string_field(F.col("payload"), "$.timestamp"))
-    return decoded.where(F.col("payload").isNotNull()).select(
+    reason = F.when(F.col("text").isNull(), "invalid utf-8").otherwise("not a JSON object")
+    return decoded.select(
         "message_id", ts.alias("timestamp"),
         number_field(F.col("payload"), "$.attr1").alias("attr1"),
-        string_field(F.col("payload"), "$.msg").alias("msg"))
+        string_field(F.col("payload"), "$.msg").alias("msg"), "publish_time",
+        F.when(F.col("payload").isNull(), F.struct("topic", "data", reason.alias("reason"))).alias("unread"))
+
+
+def reading_rows(decoded: DataFrame, stamp_publish_time: bool = True) -> DataFrame:
+    """Loaded readings: timestamp is the publish time (or, unstamped, the payload's own ISO
+    timestamp); attr1 only when a JSON number, msg only when a JSON string."""
+    return reading_fields(decoded.where(F.col("payload").isNotNull()), stamp_publish_time).drop("publish_time", "unread")
 
 
 def ingest_json_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,8 +220,8 @@ def decode_errors(decoded: DataFrame, run_id: str = RUN_ID) -> DataFrame:
 
 def error_events(spark: SparkSession, data_dir: str, run_id: str = RUN_ID) -> DataFrame:
     """Error events for undecodable payloads across all topics."""
-    df = messages(spark, data_dir).withColumn("text", utf8_text(F.col("data")))
-    return decode_errors(df, run_id)
+    df = read_table(spark, data_dir, "messages").withColumn("text", utf8_text(F.col("data")))
+    return decode_errors(df, run_id).dropDuplicates(["Error_ID"])  # of redeliveries, after all good payloads are gone
 
 
 # ----------------------------------------------------------- entity exports
@@ -268,8 +284,8 @@ def prune_entity_payloads(decoded: DataFrame) -> DataFrame:
 
 def prune_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Override-flagged attribute values per entity export and attribute."""
-    df = messages(spark, data_dir, "entities").withColumn("text", utf8_text(F.col("data")))
-    return prune_entity_payloads(df)
+    df = delivered(spark, data_dir, "entities").withColumn("text", utf8_text(F.col("data")))
+    return prune_entity_payloads(df).dropDuplicates(["message_id", "attribute"])
 
 
 # ------------------------------------------------------------------ oracles

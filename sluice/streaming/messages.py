@@ -1,9 +1,10 @@
 """Streaming message jobs: review statistics, windowed word counts, readings ingest and relay.
 
 Each job reads the subscription (the ``messages`` table folder) as a stream
-and handles every micro-batch once through a ledger: redeliveries are dropped
-against the ids seen before, undecodable payloads go to ``quarantine``, and
-results are appended as mergeable rows. Windowed results are per-batch partial
+and handles every micro-batch once through a ledger: payloads are decoded where
+they are read, redeliveries are dropped against the ids seen before with only the
+decoded fields on the way, undecodable payloads go to ``quarantine``, and results
+are appended as mergeable rows. Windowed results are per-batch partial
 aggregates merged on read, so a message counts however late it arrives and no
 state grows in executor memory.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.text import letter_words
 from sluice.plans import messages as M
 from sluice.session import run_folder
 from sluice.sinks.messages import envelopes, publish
@@ -21,17 +23,19 @@ from sluice.streaming.ledger import Ledger
 from sluice.streaming.runner import run_foreach_batch, table_stream
 
 
-def _quarantine(decoded: DataFrame, reason) -> DataFrame:
-    return decoded.select("message_id", "topic", "publish_time", "data", reason.alias("reason"))
+def _quarantine(rows: DataFrame, reason) -> DataFrame:
+    """Messages whose payload (``unread``) couldn't be used."""
+    return rows.where(F.col("unread").isNotNull()).select("message_id", "unread.topic", "publish_time", "unread.data", reason.alias("reason"))
 
 
-def _topic_batches(spark, data_dir, root, topic, handle, max_files):
+def _topic_batches(spark, data_dir, root, topic, fields, handle, max_files):
+    """Give ``handle`` the ``fields`` of each batch's decoded messages, every message once."""
     ledger = Ledger(spark, f"{root}/ledger")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        fresh = ledger.first_seen(batch.where(F.col("topic") == topic), batch_id)
+        fresh = ledger.first_seen(fields(M.decode(batch.where(F.col("topic") == topic))), batch_id)
         try:
-            handle(ledger, M.decode(fresh), batch_id)
+            handle(ledger, fresh.drop("_day"), batch_id)
         finally:
             fresh.unpersist()
 
@@ -47,16 +51,12 @@ def run_review_stats_stream(spark: SparkSession, data_dir: str, root: str, secon
     Every ``compact_every`` batches the partials so far are combined into one
     compaction, so reads combine one compaction plus the batches after it.
     """
-    def handle(ledger, decoded, batch_id):
-        decoded = decoded.persist()
-        reviews = M.review_rows(decoded)
-        bad = decoded.join(reviews.select("message_id"), "message_id", "left_anti")
-        ledger.write(_quarantine(bad, F.lit("not a review")), "quarantine", batch_id)
-        ledger.write(M.review_window_partials(reviews, seconds), "review_partials", batch_id)
+    def handle(ledger, reviews, batch_id):
+        ledger.write(_quarantine(reviews, F.lit("not a review")), "quarantine", batch_id)
+        ledger.write(M.review_window_partials(reviews.where(F.col("url").isNotNull()), seconds), "review_partials", batch_id)
         ledger.compact("review_partials", M.combine_review_partials, batch_id, compact_every)
-        decoded.unpersist()
 
-    ledger = _topic_batches(spark, data_dir, root, "reviews", handle, max_files)
+    ledger = _topic_batches(spark, data_dir, root, "reviews", M.review_fields, handle, max_files)
     return M.merge_review_partials(ledger.current("review_partials"))
 
 
@@ -77,11 +77,12 @@ def run_windowed_word_count(spark: SparkSession, data_dir: str, root: str, minut
     With ``text_path`` the merged counts are also written as one file set per
     window. Counts are compacted every ``compact_every`` batches.
     """
-    def handle(ledger, decoded, batch_id):
-        ledger.write(M.word_window_counts(M.review_words(decoded), minutes), "word_counts", batch_id)
+    def handle(ledger, texts, batch_id):
+        words = texts.select("publish_time", F.explode(letter_words(F.col("text"))).alias("word"))
+        ledger.write(M.word_window_counts(words, minutes), "word_counts", batch_id)
         ledger.compact("word_counts", _sum_word_counts, batch_id, compact_every)
 
-    ledger = _topic_batches(spark, data_dir, root, "reviews", handle, max_files)
+    ledger = _topic_batches(spark, data_dir, root, "reviews", M.review_texts, handle, max_files)
     counts = _sum_word_counts(ledger.current("word_counts"))
     if text_path:
         line = F.concat_ws(": ", F.col("word"), F.col("count").cast("string"))
@@ -98,15 +99,11 @@ def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest_json_stream(spark: SparkSession, data_dir: str, root: str,
                            max_files: int | None = None) -> DataFrame:
     """Stream readings into the readings table (each message once); quarantine the rest."""
-    def handle(ledger, decoded, batch_id):
-        decoded = decoded.persist()
-        ledger.write(M.reading_rows(decoded), "readings", batch_id)
-        bad = decoded.where(F.col("payload").isNull())
-        reason = F.when(F.col("text").isNull(), "invalid utf-8").otherwise("not a JSON object")
-        ledger.write(_quarantine(bad, reason), "quarantine", batch_id)
-        decoded.unpersist()
-
-    ledger = _topic_batches(spark, data_dir, root, "readings", handle, max_files)
+    def handle(ledger, readings, batch_id):
+        ledger.write(readings.where(F.col("unread").isNull()).drop("publish_time", "unread"), "readings", batch_id)
+        ledger.write(_quarantine(readings, F.col("unread.reason")), "quarantine", batch_id)
+
+    ledger = _topic_batches(spark, data_dir, root, "readings", M.reading_fields, handle, max_files)
     return ledger.read("readings").drop("batch_id")
 
 
@@ -122,17 +119,17 @@ def run_relay_payloads(spark: SparkSession, data_dir: str, root: str, in_topic:
     if out_topic_path.rstrip("/").endswith(f"/{in_topic}"):
         raise ValueError("the output topic must differ from the input topic")
 
-    def handle(ledger, decoded, batch_id):
-        decoded = decoded.persist()
-        relayed = M.relay_rows(decoded)
+    def fields(decoded):  # the payload itself is passed on, so here it has to travel
+        return decoded.select("message_id", "publish_time", "text", F.when(F.col("text").isNull(), F.struct("topic", "data")).alias("unread"))
+
+    def handle(ledger, payloads, batch_id):
+        relayed = M.relay_rows(payloads)
         ledger.write(relayed, "relayed", batch_id)
         publish(envelopes(relayed, F.col("data"), message_id=F.col("source_message_id")),
                 out_topic_path, batch_id)
-        ledger.write(_quarantine(decoded.where(F.col("text").isNull()), F.lit("invalid utf-8")),
-                     "quarantine", batch_id)
-        decoded.unpersist()
+        ledger.write(_quarantine(payloads, F.lit("invalid utf-8")), "quarantine", batch_id)
 
-    ledger = _topic_batches(spark, data_dir, root, in_topic, handle, max_files)
+    ledger = _topic_batches(spark, data_dir, root, in_topic, fields, handle, max_files)
     return ledger.read("relayed").drop("batch_id")
 
 

@@ -279,11 +279,13 @@ def test_http_extract_with_a_made_up_client(spark):
         def fetch(self, url, body):
             if "down" in url:
                 return None, json.dumps({"error": "unreachable"})
-            page, total = json.loads(body)["Page"], 3 if "long" in url else 2
+            request = json.loads(body)
+            assert request["stateCode"] == "IN" and request["pageSize"] == 6000 and url.endswith("/api/locations/search")
+            page, total = request["page"], 3 if "long" in url else 2
             results = [{"LocationId": 1}, {"LocationId": 2}] if page == 1 else [{"LocationId": 3}]
             return 200, json.dumps({"Page": page, "TotalCount": total, "Results": results})
 
-    replies = locations.http_extract(spark, "a.test,down.test, long.test,", Client)
+    replies = locations.http_extract(spark, "a.test,down.test, long.test,", Client, {"stateCode": "IN"})
     items = locations.reply_items(replies)
     assert sorted(r.host for r in replies.collect()) == ["a.test", "down.test", "long.test", "long.test"]
     assert items.count() == 5 and replies.select("response_id").distinct().count() == 4
@@ -384,3 +386,18 @@ def test_error_events_from_pulls_and_records(spark, data_root):
                                    "Error_Description", "Error_Message"}
     good, bad = messages.conforming_readings(messages.decode(messages.messages(spark, data_dir, "readings")))
     assert messages.record_errors(bad).count() == bad.count()
+
+
+def test_only_json_bodies_give_items(spark):
+    # Made-up replies: one is whole, the others have text behind the object, single quotes or no object.
+    bodies = ['{"Results": [{"LocationId": 1}]}', '{"Results": [{"LocationId": 2}]} junk', "{'Results': [{'LocationId': 3}]}", "[1]", "", None]
+    replies = spark.createDataFrame([(str(k), 1, b) for k, b in enumerate(bodies)], "response_id string, fetch_run long, body string")
+    assert [(r.response_id, r.item) for r in locations.reply_items(replies).collect()] == [("0", '{"LocationId":1}')]
+
+
+def test_page_size_does_not_change_the_hits(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    hits = [sorted(map(repr, locations.filtered_location_search(spark, data_dir, page_size=n).collect())) for n in (7, 6000)]
+    assert hits[0] == hits[1] and hits[0]
+    everywhere = locations.filtered_location_search(spark, data_dir, state="", location_type="").count()
+    assert everywhere == locations.items(spark, data_dir, 2).count()

@@ -5,13 +5,17 @@ import os
 
 import pytest
 
-from sluice.plans import (deliveries, documents, masterdata, messages, practitioners, property_runs, registries, scores,
-                          sites)
+from sluice.plans import (deliveries, documents, locations, masterdata, messages, practitioners, property_runs, registries, scores,
+                          sites, upkeep)
 from sluice.streaming import messages as message_streams
 from sluice.streaming import scores as score_streams
 from tests.oracle import assert_same_bag, duck
 
 CASES = [
+    (locations.filtered_location_search, locations.FILTERED_LOCATION_SEARCH_SQL),
+    (upkeep.orphan_records, upkeep.ORPHAN_RECORDS_SQL),
+    (upkeep.changed_practitioners, upkeep.CHANGED_PRACTITIONERS_SQL),
+    (upkeep.dq_error_status, upkeep.DQ_ERROR_STATUS_SQL),
     (scores.user_score, scores.USER_SCORE_SQL),
     (scores.team_score, scores.TEAM_SCORE_SQL),
     (scores.hourly_team_score, scores.HOURLY_TEAM_SCORE_SQL),

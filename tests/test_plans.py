@@ -41,3 +41,23 @@ def test_no_keyless_joins_or_row_python_udfs(spark, data_root):
         plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
         for operator in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython"):
             assert operator not in plan, (name, operator)
+
+
+def test_lines_are_aggregated_by_file_before_any_join(spark, data_root):
+    from sluice.plans import deliveries
+    plan = deliveries.validate_deliveries(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    scan = next(k for k, row in enumerate(plan) if "Relation" in row and "line_no" in row)
+    depth = lambda row: len(row) - len(row.lstrip(" :+-"))
+    above, level = [], depth(plan[scan])
+    for row in reversed(plan[:scan]):
+        if depth(row) < level:
+            above.append(row.strip(" :+-").split(" ")[0])
+            level = depth(row)
+    assert "Aggregate" in above and above.index("Aggregate") < above.index("Join")
+
+
+def test_streams_carry_payloads_only_where_they_could_not_be_read(spark, data_root):
+    rows = messages.decode(messages.delivered(spark, os.path.join(data_root, "odd"), "reviews"))
+    fields = messages.review_fields(rows)
+    assert "data" not in fields.columns and "payload" not in fields.columns
+    assert fields.where("url is not null and unread is not null").count() == 0 < fields.where("unread is not null").count()
