@@ -70,8 +70,9 @@ class PieceTokens:
 
 
 def _agreeing(a: list[int], i: int, b: list[int], j: int) -> int:
-    """How many ends agree from ``i`` and ``j`` on: double the stretch while it does, then halve the rest."""
-    length, step = 0, 1
+    """How many ends agree from ``i`` and ``j`` on, of which the first two do: double the stretch while it agrees,
+    then halve the rest."""
+    length, step = 1, 1
     while i + length < len(a) and a[i + length:i + length + step] == b[j + length:j + length + step]:
         length += step
         step *= 2
@@ -87,24 +88,27 @@ def align(a: list[int], b: list[int]) -> np.ndarray:
 
     ``a`` and ``b`` are the ends of the tokens in bytes, both up to the same byte.
     """
-    runs = []
-    i = j = 0
-    while i < len(a):
-        if length := _agreeing(a, i, b, j):
-            runs.append((i, j, length, 1))
-            i, j = i + length, j + length
-            continue
+    runs: list[int] = []
+    i, j, n = 0, 0, len(a)
+    while i < n:
         end_a, end_b = a[i], b[j]
+        if end_a == end_b:
+            length = _agreeing(a, i, b, j)
+            runs += (i, j, length, 1)
+            i += length
+            j += length
+            continue
         while end_a != end_b:  # an irregular group: whichever token ends first makes way for the next
-            runs.append((i, j, 1, 0))
+            runs += (i, j, 1, 0)
             if end_a < end_b:
                 i += 1
                 end_a = a[i]
             else:
                 j += 1
                 end_b = b[j]
-        runs.append((i, j, 1, 1))
-        i, j = i + 1, j + 1
+        runs += (i, j, 1, 1)
+        i += 1
+        j += 1
     return np.array(runs, np.int64).reshape(-1, 4)
 
 
