@@ -114,7 +114,7 @@ EARLY_SCHEMA = ("user string, session_start timestamp, session_end timestamp, ev
                 "withdrawn boolean")
 _EARLY_OUT = "user string, start bigint, last bigint, events bigint, final boolean, withdrawn boolean"
 _STATE_SCHEMA = "users array<string>, starts array<bigint>, lasts array<bigint>, counts array<bigint>, closed array<boolean>"
-KEY_GROUPS = 1024
+KEY_GROUPS = 256  # more for clusters with more cores
 
 
 def add_event(sessions: list[list], time: int, gap: int) -> tuple[list, list[list]]:
@@ -146,14 +146,16 @@ def _early_sessions(gap: int, kept: int):
                 session, joined = add_event(users[user], time, gap)
                 rows += [(user, *s[:3], True, True) for s in joined if s[3]]
                 rows.append((user, *session[:3], False, False))
-            yield pd.DataFrame(rows, columns=_EARLY_COLUMNS)
+            if rows:
+                yield pd.DataFrame(rows, columns=_EARLY_COLUMNS)
         rows = []
         for user, sessions in users.items():
             for session in sessions:
                 if not session[3] and session[1] + gap <= watermark:
                     session[3] = True
                     rows.append((user, *session[:3], True, False))
-        yield pd.DataFrame(rows, columns=_EARLY_COLUMNS)
+        if rows:
+            yield pd.DataFrame(rows, columns=_EARLY_COLUMNS)
         left = [(user, *s) for user, sessions in users.items() for s in sessions if s[1] + gap + kept > watermark]
         if not left:
             state.remove()
