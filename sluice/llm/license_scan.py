@@ -2,9 +2,10 @@
 
 Every pair of neighbouring words in a document is looked up among the word pairs of license
 phrases and notices. A hit votes for a diagonal: its position in the document less its
-position in the template. Words inserted or lost move later votes to a neighbouring diagonal,
-so near diagonals are merged before a span is held against the template's length. Everything
-runs as Spark expressions, joins and aggregations.
+position in the template. A diagonal is one place in the text, and it keeps which template positions were hit there.
+Words inserted or lost move later votes to a neighbouring diagonal, so a notice is verified over
+near diagonals together: its word pairs must follow each other in the text as they do in the notice.
+Everything runs as Spark expressions, joins and aggregations.
 """
 
 from __future__ import annotations
@@ -39,9 +40,9 @@ NOTICES = {
     "all-rights-reserved": "all rights reserved no part of this publication may be reproduced",
 }
 
-MIN_COVERAGE = 0.7   # of a notice's word pairs
-MAX_SHIFT = 3        # words inserted or lost between two votes that belong together
-MAX_STRETCH = 1.5    # length of a span against its notice
+MIN_COVERAGE = 0.7   # of a notice's word pairs, in order
+MAX_SHIFT = 6        # diagonals that a notice may spread over, by words inserted or lost
+MAX_PAIRS = 63       # positions of a phrase or notice that fit into one number
 
 
 def _pairs(words: Column) -> Column:
@@ -54,17 +55,40 @@ def templates(spark: SparkSession) -> DataFrame:
     """Word pairs of all phrases and notices with their positions: a few hundred rows, whatever the documents."""
     rows = [(k, label, True, text) for k, (text, label) in enumerate(PHRASES.items())]
     rows += [(len(PHRASES) + k, label, False, text) for k, (label, text) in enumerate(NOTICES.items())]
+    if max(len(text.split()) for *_, text in rows) > MAX_PAIRS + 1:
+        raise ValueError(f"phrases and notices have at most {MAX_PAIRS + 1} words")
     known = spark.createDataFrame(rows, "template int, label string, is_phrase boolean, words string")
     return (known.withColumn("words", F.split("words", " "))
             .select("template", "label", "is_phrase", (F.size("words") - 1).alias("pairs"), F.posexplode(_pairs(F.col("words"))).alias("at", "pair")))
 
 
+def _in_order(near: Column, diagonal: Column, pairs: Column) -> Column:
+    """How many of a template's pairs stand in the text in the template's order, on a diagonal and the ``MAX_SHIFT`` after it.
+
+    ``near`` lists these diagonals with their ``hits``. This is the longest common subsequence within a
+    band: after each template position, ``best`` holds its length up to every diagonal's place in the text.
+    """
+    width = MAX_SHIFT + 1
+    band = F.transform(F.array(*map(F.lit, range(width))), lambda shift: F.aggregate(
+        near, F.lit(0).cast("long"), lambda hits, one: F.when(one["diagonal"] == diagonal + shift, one["hits"]).otherwise(hits)))
+
+    def further(best: Column, at: Column) -> Column:
+        hit_or_not = F.zip_with(best, band, lambda length, hits: length + F.getbit(hits, at).cast("int"))
+        lost = F.concat(F.slice(best, 2, width - 1), F.array(F.lit(0)))
+        reached = F.zip_with(hit_or_not, lost, lambda a, b: F.greatest(a, b))
+        return F.transform(reached, lambda _, k: F.array_max(F.slice(reached, F.lit(1), k + 1)))
+
+    start = F.array(*[F.lit(0)] * width)
+    return F.aggregate(F.sequence(F.lit(0), pairs - 1), start, further, lambda best: F.array_max(best))
+
+
 def scan_licenses(docs: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """One row for each row of ``docs``: its license phrases, notices and labels.
 
     ``n_base`` counts the places of phrases, ``first_word`` and ``last_word`` are the smallest
     and largest start among them (words count from 0). ``labels`` adds the notices found.
-    ``score`` is the greatest part of any phrase or notice that was seen, 1 for a whole one.
+    ``score`` is the greatest part of any phrase or notice that stands in one place, 1 for a whole one;
+    a few of its words that repeat many times count once.
     Null and empty texts have no words and no labels; other columns of ``docs`` are not read.
     """
     lowered = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
@@ -77,20 +101,18 @@ def scan_licenses(docs: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFr
             .where(F.col("template").isNotNull() | (F.coalesce("position", F.lit(0)) == 0)))
     text, template = ["row", "doc_id", "n_words"], ["template", "label", "is_phrase", "pairs"]
     diagonals = (hits.groupBy(*text, *template, (F.col("position") - F.col("at")).cast("long").alias("diagonal"))
-                 .agg(F.count("template").alias("votes"), F.min("position").alias("start"), F.max("position").alias("stop")))
-
-    ordered = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("is_phrase") | (F.col("diagonal") - F.lag("diagonal").over(ordered) > MAX_SHIFT)
-    spans = (diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
-             .withColumn("span", F.sum("apart").over(ordered))
-             .groupBy(*text, *template, "span")
-             .agg(F.sum("votes").alias("votes"), F.min("start").cast("long").alias("start"), F.max("stop").alias("stop"))
-             .withColumn("covered", F.when(F.col("votes") > 0, F.least(F.col("votes") / F.col("pairs"), F.lit(1.0)))))
-    phrase = F.col("is_phrase") & (F.col("votes") == F.col("pairs"))
-    notice = (~F.col("is_phrase") & (F.col("covered") >= min_coverage)
-              & (F.col("stop") - F.col("start") < MAX_STRETCH * F.col("pairs")))
+                 .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("hits")))
+
+    onwards = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, MAX_SHIFT)
+    places = (diagonals.withColumn("near", F.collect_list(F.struct("diagonal", "hits")).over(onwards))
+              .withColumn("seen", F.bit_count(F.bit_or("hits").over(onwards)))
+              .withColumn("covered", F.when(~F.col("is_phrase") & (F.col("seen") >= min_coverage * F.col("pairs")),
+                                            _in_order(F.col("near"), F.col("diagonal"), F.col("pairs")))
+                          .otherwise(F.bit_count("hits")) / F.col("pairs")))
+    phrase = F.col("is_phrase") & (F.col("covered") == 1)
+    notice = ~F.col("is_phrase") & (F.col("covered") >= min_coverage)
     listed = lambda found: F.array_join(F.array_sort(F.collect_set(F.when(found, F.col("label")))), ",")
-    return spans.groupBy(*text).agg(
-        F.count_if(phrase).alias("n_base"), F.min(F.when(phrase, F.col("start"))).alias("first_word"),
-        F.max(F.when(phrase, F.col("start"))).alias("last_word"), listed(phrase).alias("base_labels"),
+    return places.groupBy(*text).agg(
+        F.count_if(phrase).alias("n_base"), F.min(F.when(phrase, F.col("diagonal"))).alias("first_word"),
+        F.max(F.when(phrase, F.col("diagonal"))).alias("last_word"), listed(phrase).alias("base_labels"),
         listed(phrase | notice).alias("labels"), F.coalesce(F.max("covered"), F.lit(0.0)).alias("score")).drop("row")

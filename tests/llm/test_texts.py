@@ -115,6 +115,54 @@ def test_licenses(spark):
     assert rows[5].labels == "bsd" and rows[3].score == 0 and rows[1].score == 1
 
 
+def plain_scan(text):
+    """Base phrases and notices of a text by plain search; a notice is tried at every word."""
+    words = [w for w in re.split(license_scan.BETWEEN_WORDS, (text or "").translate(str.maketrans(license_scan.UPPER, license_scan.LOWER))) if w]
+    starts, labels = [], set()
+    for phrase, label in license_scan.PHRASES.items():
+        parts = phrase.split()
+        found = [k for k in range(len(words)) if words[k:k + len(parts)] == parts]
+        starts += found
+        labels |= {label} if found else set()
+    base = set(labels)
+    pairs = list(zip(words, words[1:]))
+    for label, notice in license_scan.NOTICES.items():
+        wanted = list(zip(notice.split(), notice.split()[1:]))
+        for place in range(-len(wanted) - license_scan.MAX_SHIFT, len(pairs)):
+            lengths = {}  # longest common subsequence of pairs that keep within the band around this place
+            for i in range(len(wanted)):
+                for at in range(place + i, place + i + license_scan.MAX_SHIFT + 1):
+                    same = 0 <= at < len(pairs) and pairs[at] == wanted[i]
+                    lengths[i, at] = max(lengths.get((i - 1, at - 1), 0) + same, lengths.get((i - 1, at), 0), lengths.get((i, at - 1), 0))
+            if max(lengths.values()) >= license_scan.MIN_COVERAGE * len(wanted):
+                labels.add(label)
+    return len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)), ",".join(sorted(labels))
+
+
+def test_licenses_match_a_plain_search(spark, empty):
+    draw = random.Random(3)
+    known = [text.split() for text in [*license_scan.NOTICES.values(), *license_scan.PHRASES]]
+    texts = [None, "", "the license " * 15, "free software " * 12]
+    for _ in range(60):  # made-up texts from changed, cut and shuffled notices
+        words = []
+        for _ in range(draw.randrange(1, 4)):
+            part = list(draw.choice(known))
+            for _ in range(draw.randrange(5)):
+                at = draw.randrange(len(part))
+                part[at:at + draw.randrange(2)] = draw.choice([[], ["word"], [part[at]] * 2])
+                part = part or ["word"]
+            if draw.random() < 0.15:
+                draw.shuffle(part)
+            words += part
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
+    got = {k: (r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for k, r in rows.items()}
+    assert got == {k: plain_scan(text) for k, text in enumerate(texts)}
+    assert rows[2].labels == rows[3].labels == "" and rows[2].score < 0.5
+    assert license_scan.scan_licenses(empty).count() == 0
+
+
 def test_leaks_are_found_whole_and_reworded(spark, empty):
     draw = random.Random(9)
     vocabulary = ["".join(draw.choice("abcdefghijk") for _ in range(draw.randrange(2, 8))) for _ in range(3000)]
