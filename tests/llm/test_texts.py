@@ -183,6 +183,37 @@ def test_leaks_are_found_whole_and_reworded(spark, empty):
     assert decontamination.find_leaks(empty, bench).count() == 0
 
 
+def test_large_benchmarks_are_found_like_small_ones(spark):
+    draw = random.Random(2)
+    vocabulary = ["".join(draw.choice("abcdefghijk") for _ in range(draw.randrange(2, 8))) for _ in range(6000)]
+    make = lambda n: [draw.choice(vocabulary[:300] if draw.random() < 0.4 else vocabulary) for _ in range(n)]
+    items = [make(draw.randrange(14, 40)) for _ in range(3000)] + [make(n) for n in (3, 5, 7)] + [[]]
+    docs, exact, reworded = [], {(1000, 3000), (1000, 3001), (1000, 3002)}, set()
+    for k in range(300):
+        text, item = make(150), draw.randrange(3000)
+        words = items[item] if k % 2 else [draw.choice(vocabulary) if draw.random() < 0.1 else w for w in items[item]]
+        (exact if k % 2 else reworded).add((k, item))
+        docs.append((k, " ".join(text[:70] + words + text[70:])))
+    docs.append((1000, ", ".join(" ".join(items[k]).title() for k in (3002, 3000, 3001))))
+    bench = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    rows = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    found = {(r.doc_id, r.item_id): r for r in rows}
+    assert len(found) == len(rows) and exact <= set(found)
+    assert all(found[key].share == 1 and found[key].start_word == 70 for key in exact if key[0] < 1000)
+    assert len(reworded & set(found)) >= 0.9 * len(reworded)
+    assert set(found) <= exact | reworded
+
+
+def test_whole_items_match_a_plain_search():
+    draw = random.Random(4)
+    items = [np.array([draw.randrange(3) for _ in range(draw.randrange(1, 13))]) for _ in range(60)]
+    texts = [[draw.randrange(-1, 3) for _ in range(draw.choice([0, 1, 5, 300]))] for _ in range(40)]
+    row, term = np.repeat(np.arange(40), [len(t) for t in texts]), np.array(sum(texts, []))
+    want = [(sum(map(len, texts[:k])) + at, item) for k, text in enumerate(texts) for at in range(len(text))
+            for item, words in enumerate(items) if text[at:at + len(words)] == words.tolist()]
+    assert sorted(decontamination.WholeItems(items).places(row, term)) == sorted(want)
+
+
 def test_roles_are_recovered_without_markers(spark):
     # made-up chat turns
     chats = [("User: how are you?\n\nfine, thanks\n\nwhere is it?\n\nAssistant: there", ["user", "assistant", "user", "assistant"]),
