@@ -64,12 +64,6 @@ def system_identifiers(*columns: str) -> Items:
     return Items(tuple(record(SystemIdentifierType=Const(c), SystemIdentifierValue=Col(c)) for c in columns))
 
 
-def labeled_identifiers(labels: dict[str, str]) -> Items:
-    """(label, value) items for ``{column: label}``; the label names the value's column."""
-    return Items(tuple(record(SystemIdentifierType=Const(label), SystemIdentifierValue=Col(c))
-                       for c, label in labels.items()))
-
-
 def crosswalk(source_label: str, key: str) -> Record:
     """The record tying an entity back to its source system and key."""
     return record(type=Const(f"configuration/sources/{source_label}"), value=Col(key))

@@ -146,24 +146,26 @@ def take_rows(df: DataFrame, n: int) -> DataFrame:
     return df.limit(n)
 
 
-def when_chain(pairs: list[tuple[Column, Column]], otherwise: Column | None = None) -> Column:
-    expr = None
-    for cond, value in pairs:
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(otherwise) if otherwise is not None else expr
-
-
-def cogroup(left: DataFrame, right: DataFrame, key: str, value: str = "value") -> DataFrame:
+def cogroup(left: DataFrame, right: DataFrame, key: str, value: str = "value", part_rows: int = 100_000) -> DataFrame:
     """Per key, the sorted list of left values and the sorted list of right values (either may be empty).
 
-    One tagged union and one aggregation; the lists are partial aggregates, so
-    a hot key is combined on each executor before the shuffle.
+    A key with more than ``part_rows`` values is cut into numbered parts of about that size, each a row
+    with lists of its own, so that no row and no task holds a hot key whole; every value stands in one part.
+    Other keys have the one ``part`` 0. Null values are left out, but their key has a row.
+    Equal values are counted before they are shuffled.
     """
-    tagged = union_all(left.select(F.col(key), F.col(value).alias("_v"), F.lit(True).alias("_left")),
-                       right.select(F.col(key), F.col(value).alias("_v"), F.lit(False).alias("_left")))
-    return tagged.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.when(F.col("_left"), F.col("_v")))).alias("left"),
-        F.sort_array(F.collect_list(F.when(~F.col("_left"), F.col("_v")))).alias("right"))
+    tagged = union_all(left.select(F.col(key).alias("_k"), F.col(value).alias("_v"), F.lit(True).alias("_left")),
+                       right.select(F.col(key).alias("_k"), F.col(value).alias("_v"), F.lit(False).alias("_left")))
+    counted = tagged.groupBy("_k", "_v", "_left").agg(F.count(F.lit(1)).alias("_n"))
+    hot = counted.groupBy("_k").agg(F.sum("_n").alias("_total")).where(F.col("_total") > part_rows).withColumnRenamed("_k", "_hot")
+    sized = counted.join(hot, F.col("_k").eqNullSafe(F.col("_hot")), "left")
+    chunks = sized.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / part_rows))))
+    parts = F.coalesce(F.ceil(F.col("_total") / part_rows), F.lit(1))
+    copies = F.least(F.lit(part_rows), F.col("_n") - F.col("_chunk") * part_rows).cast("int")
+    repeated = F.when(F.col("_v").isNotNull(), F.array_repeat("_v", copies))
+    listed = lambda side: F.sort_array(F.flatten(F.collect_list(F.when(side, repeated))))
+    return chunks.groupBy(F.col("_k").alias(key), F.pmod(F.xxhash64("_v", "_left", "_chunk"), parts).cast("int").alias("part")).agg(
+        listed(F.col("_left")).alias("left"), listed(~F.col("_left")).alias("right"))
 
 
 def count_rows(df: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 from sluice.functions.json import is_json_object
 from sluice.functions.jsontree import canonical, compact, field_kinds, loads, quote_literals
 from sluice.operators.audit import error_event_rows
+from sluice.operators.relational import computed_once
 from sluice.operators.snapshots import SnapshotStore
+from sluice.operators.variants import first_problem, typed_value
 from sluice.session import ship_library
 from sluice.sinks.messages import envelopes, publish
 from sluice.sinks.tables import write_table
@@ -80,8 +82,8 @@ def quoted_records(item_rows: DataFrame) -> DataFrame:
 
     def rewrite(batches):
         for pdf in batches:
-            records = [compact(quote_literals(loads(t), paths)) if isinstance(loads(t), dict) else t
-                       for t in pdf["item"]]
+            values = ((t, loads(t)) for t in pdf["item"])
+            records = [compact(quote_literals(v, paths)) if isinstance(v, dict) else t for t, v in values]
             yield pd.DataFrame({"response_id": pdf["response_id"], "position": pdf["position"],
                                 "record": records})
 
@@ -102,8 +104,6 @@ def write_ndjson(records: DataFrame, path: str) -> None:
 # ------------------------------------------------------------ typed records
 
 LOCATION_TYPES = ("Clinic", "Hospital", "Lab", "Urgent Care")
-# Declared shape: name -> kind ("string", "boolean", "bigint", "double", "date", "strings"),
-# a tuple of allowed strings (an enum), a dict (a nested record) or [dict] (a list of records).
 LOCATION_SHAPE = {
     "LocationId": "bigint", "FacilityName": "string", "LocationType": LOCATION_TYPES, "Address": {
         "Line1": "string", "Line2": "string", "City": "string", "StateCode": "string", "Zip": "string",
@@ -119,89 +119,17 @@ LOCATION_SCHEMA = (
     "Notes string, Hours struct<Mon:string,Sat:string,Open24:boolean>, Rating double")
 
 
-def _is_int(v) -> bool:
-    return isinstance(v, int) and not isinstance(v, bool)
-
-
-def _conform_value(v, spec, where: str):
-    bad = ValueError(f"bad value for {where}")
-    if isinstance(spec, dict):
-        return conform(v, spec, f"{where}.")
-    if isinstance(spec, list):
-        if not isinstance(v, list):
-            raise bad
-        return [None if x is None else conform(x, spec[0], f"{where}[].") for x in v]
-    if isinstance(spec, tuple):
-        if not isinstance(v, str) or v not in spec:
-            raise bad
-        return v
-    checks = {
-        "string": lambda x: isinstance(x, str),
-        "boolean": lambda x: isinstance(x, bool),
-        "bigint": lambda x: _is_int(x) and -2**63 <= x < 2**63,
-        "double": lambda x: _is_int(x) or isinstance(x, float),
-        "date": lambda x: isinstance(x, str) and _iso_date(x),
-        "strings": lambda x: isinstance(x, list) and all(y is None or isinstance(y, str) for y in x),
-    }
-    if not checks[spec](v):
-        raise bad
-    return float(v) if spec == "double" else v
-
-
-def _iso_date(text: str) -> bool:
-    import datetime as dt
-    try:
-        dt.date.fromisoformat(text)
-        return len(text) == 10
-    except ValueError:
-        return False
-
-
-def conform(value, shape: dict, where: str = ""):
-    """Rename keys to the declared names (case-insensitively) and check JSON types, recursively.
-
-    Absent and null fields give null. Returns the conformed dict, or raises
-    ValueError naming the first unknown field or bad value.
-    """
-    if not isinstance(value, dict):
-        raise ValueError(f"{where or 'item '}is not an object")
-    names = {k.lower(): k for k in shape}
-    out = {}
-    for key, v in value.items():
-        name = names.get(key.lower())
-        if name is None:
-            raise ValueError(f"unknown field {where}{key}")
-        out[name] = None if v is None else _conform_value(v, shape[name], f"{where}{name}")
-    return out
-
-
-def _conform_batches(batches, shape=LOCATION_SHAPE):
-    for pdf in batches:
-        texts, reasons = [], []
-        for t in pdf["item"]:
-            try:
-                texts.append(compact(conform(loads(t), shape)))
-                reasons.append(None)
-            except ValueError as e:
-                texts.append(None)
-                reasons.append(str(e))
-        yield pd.DataFrame({"response_id": pdf["response_id"], "position": pdf["position"], "item": pdf["item"],
-                            "conformed": texts, "reason": reasons})
-
-
 def typed_rows(item_rows: DataFrame, shape: dict, ddl: str) -> tuple[DataFrame, DataFrame]:
-    """(typed rows, bad rows with reason) for JSON items under a declared shape.
+    """(typed rows, bad rows with reason) for JSON items under a declared shape and the same schema.
 
-    Checking runs per item in Python (names are matched case-insensitively
-    and unknown fields are errors at any depth); typing is ``from_json`` on
-    the conformed text under the declared schema.
+    Names are matched case-insensitively and unknown fields are errors at any depth. Text that isn't
+    JSON and an object that has a field twice are bad rows too.
     """
-    ship_library(item_rows.sparkSession)
-    checked = item_rows.select("response_id", "position", "item").mapInPandas(
-        lambda batches: _conform_batches(batches, shape),
-        "response_id string, position bigint, item string, conformed string, reason string")
+    parsed = item_rows.select("response_id", "position", "item", F.try_parse_json("item").alias("record"))
+    checked = computed_once(parsed.withColumn("reason", F.when(F.col("record").isNull(), F.lit("item is not valid JSON"))
+                                              .otherwise(first_problem(F.col("record"), shape))))
     good = checked.where(F.col("reason").isNull()).select(
-        "response_id", "position", F.from_json("conformed", ddl).alias("r")).select(
+        "response_id", "position", typed_value(F.col("record"), T.StructType.fromDDL(ddl)).alias("r")).select(
         "response_id", "position", "r.*")
     bad = checked.where(F.col("reason").isNotNull()).select("response_id", "position", "item", "reason")
     return good, bad

@@ -356,6 +356,21 @@ def test_typed_rows_with_dates_enums_and_record_lists(spark):
     assert sorted(r.position for r in bad.collect()) == [1, 2, 3]
 
 
+def test_typed_rows_of_odd_items(spark):
+    # Made-up items that are not records, repeat a name or hold a value at the edge of its type.
+    good_items = {'{"Rating": 12345678901234567890}': ("Rating", 12345678901234567890.0), '{"DistanceMiles": 4.35}': ("DistanceMiles", 4.35),
+                  '{"LocationId": 1, "locationid": null}': ("LocationId", 1), '{"Services": [null]}': ("Services", [None]),
+                  '{"Notes": ""}': ("Notes", ""), "{}": ("Notes", None), '{"Address": {}}': ("Hours", None)}
+    bad_items = ["[1]", "null", None, "x", "", '{"LocationId": 1, "LocationId": 2}', '{"LocationId": 1.0}', '{"Nope": null}',
+                 '{"LocationId": 12345678901234567890}', '{"Services": [1]}', '{"Services": "a"}', '{"Address": []}', '{"LocationType": "lab"}']
+    items = [*good_items, *bad_items]
+    df = spark.createDataFrame([("r", i, text) for i, text in enumerate(items)], "response_id string, position bigint, item string")
+    good, bad = locations.typed_locations(df)
+    assert {items[r.position]: r[name] for r in good.collect() for name, _ in [good_items[items[r.position]]]} == {k: v for k, (_, v) in good_items.items()}
+    assert sorted(r.position for r in bad.where("reason is not null").collect()) == list(range(len(good_items), len(items)))
+    assert "Python" not in good._jdf.queryExecution().toString() and "InPandas" not in good._jdf.queryExecution().toString()
+
+
 def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
     from sluice.__main__ import RUNS, STAMPED_RUNS, TABLES, main
     main(["list"])

@@ -1,6 +1,7 @@
 """Operators on small rows built here, including odd ones (nulls, blanks, repeats, hot keys)."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -143,6 +144,35 @@ def test_cogroup_keeps_both_sides(spark):
     assert len(got) == 6 and got["line1"] == (["a"], ["w", "x"]) and got["site2"] == ([], ["y"])
 
 
+def test_cogroup_cuts_hot_keys_into_parts(spark):
+    from collections import Counter
+
+    from sluice.operators.relational import cogroup
+    # one key holds most rows, a third of them one value; null keys and null values
+    left = [("hot", "same" if i % 3 == 0 else f"v{i}") for i in range(3000)] + [("a", "x"), (None, "n"), ("b", None)]
+    right = [("hot", f"r{i}") for i in range(500)] + [("a", None), (None, "m")]
+    frames = [spark.createDataFrame(rows, "k string, value string") for rows in (left, right)]
+    rows = cogroup(*frames, "k", part_rows=200).collect()
+    assert len({(r.k, r.part) for r in rows}) == len(rows) and Counter(r.k for r in rows)["hot"] > 10
+    assert max(len(r.left) + len(r.right) for r in rows) < 800
+    for side, given in (("left", left), ("right", right)):
+        assert Counter((r.k, v) for r in rows for v in r[side]) == Counter((k, v) for k, v in given if v is not None)
+        assert all(r[side] == sorted(r[side]) for r in rows)
+    assert {(r.k, r.part) for r in rows if r.k != "hot"} == {("a", 0), ("b", 0), (None, 0)}
+    assert cogroup(frames[0].limit(0), frames[1].limit(0), "k").count() == 0
+
+
+def test_row_limits_and_queries_given_as_sql(spark, data_root):
+    from sluice.operators.relational import take_rows
+    from sluice.sources.tables import read_query
+    path = os.path.join(data_root, "odd", "md_entity.parquet")
+    table = spark.read.parquet(path)
+    some = take_rows(table, 7)
+    assert some.count() == 7 and some.exceptAll(table).count() == 0 and take_rows(table, 10**6).count() == table.count()
+    picked = read_query(spark, f"SELECT {table.columns[0]} FROM parquet.`{path}` WHERE {table.columns[0]} IS NOT NULL")
+    assert picked.exceptAll(table.select(table.columns[0]).dropna()).count() == 0 and picked.count() == table.select(table.columns[0]).dropna().count()
+
+
 def test_parse_timestamps_tries_each_form(spark):
     from sluice.functions.timefmt import parse_timestamps
     df = spark.createDataFrame([("2024-03-01-10-20",), ("2024/03/01 10:20:00",), ("20240301102000",),
