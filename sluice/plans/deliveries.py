@@ -119,7 +119,7 @@ def advanced_state_csv(state_lines: DataFrame, source: str, run_time: str) -> Da
 
 
 def run_load_property_deliveries(spark: SparkSession, data_dir: str, out_dir: str,
-                                 run_id: str = RUN_ID, run_time: str = RUN_TIME) -> dict:
+                                 run_id: str, run_time: str) -> dict:
     """Validate, then load passing files, record rejects, advance state and write audit rows.
 
     Outputs below ``out_dir``: ``verdicts``, ``state/pull_state_csv`` (only after the load
@@ -219,7 +219,7 @@ def publish_property_rows(spark: SparkSession, data_dir: str,
 
 
 def run_publish_property_rows(spark: SparkSession, data_dir: str, topic_path: str, state_path: str,
-                              run_id: str = RUN_ID, run_time: str = RUN_TIME) -> int:
+                              run_id: str, run_time: str) -> int:
     """Publish the messages, count them, then (only after publishing) write the advanced JSON state."""
     obs = Observation("published")
     messages = publish_property_rows(spark, data_dir)

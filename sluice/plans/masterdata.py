@@ -257,8 +257,8 @@ def dq_error_rows(invalid: DataFrame, run_id: str, run_time: str, source: str) -
                           F.lit("Open").alias("Status"), F.lit(source).alias("Src_System_Name"))
 
 
-def run_dq_split(spark: SparkSession, data_dir: str, out_dir: str, run_id: str = RUN_ID,
-                 run_time: str = RUN_TIME) -> None:
+def run_dq_split(spark: SparkSession, data_dir: str, out_dir: str, run_id: str,
+                 run_time: str) -> None:
     """Write valid and invalid providers to their tables and append the error rows.
 
     The rule results are computed once and cached for the three writes.

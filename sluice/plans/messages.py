@@ -362,7 +362,7 @@ FROM e WHERE et IS NOT NULL
 """
 
 
-def run_error_events(spark: SparkSession, data_dir: str, table: str, run_id: str = RUN_ID) -> None:
+def run_error_events(spark: SparkSession, data_dir: str, table: str, run_id: str) -> None:
     """Append the decode failures to the error events table."""
     write_table(error_events(spark, data_dir, run_id), table, mode="append")
 

@@ -10,6 +10,7 @@ from sluice.operators.validation import check_files, passing_paths, state_stamps
 from sluice.plans import deliveries
 
 HEADER = "h1,h2,Date"
+RUN = (deliveries.RUN_ID, deliveries.RUN_TIME)
 
 
 def test_checks_follow_the_delivery_rules(spark):
@@ -58,7 +59,7 @@ def test_audit_stages(spark):
 
 def test_load_run_writes_every_output(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
-    deliveries.run_load_property_deliveries(spark, data_dir, str(tmp_path))
+    deliveries.run_load_property_deliveries(spark, data_dir, str(tmp_path), *RUN)
     loaded = spark.read.parquet(str(tmp_path / "property"))
     assert loaded.count() == deliveries.load_property_deliveries(spark, data_dir).count()
     verdicts = spark.read.parquet(str(tmp_path / "verdicts"))
@@ -69,19 +70,19 @@ def test_load_run_writes_every_output(spark, data_root, tmp_path):
     assert last.line == "property_master,2024-04-01 00:00:00"
     audit = spark.read.parquet(str(tmp_path / "audit")).where("job_status = 'Running'").first()
     assert audit.valid_records == loaded.count()
-    deliveries.run_load_property_deliveries(spark, data_dir, str(tmp_path))  # the same run again replaces its rows
+    deliveries.run_load_property_deliveries(spark, data_dir, str(tmp_path), *RUN)  # the same run again replaces its rows
     assert spark.read.parquet(str(tmp_path / "property")).count() == audit.valid_records
 
 
 def test_publish_then_advance_state(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
-    n = deliveries.run_publish_property_rows(spark, data_dir, str(tmp_path / "topic"), str(tmp_path / "state"))
+    n = deliveries.run_publish_property_rows(spark, data_dir, str(tmp_path / "topic"), str(tmp_path / "state"), *RUN)
     topic = spark.read.parquet(str(tmp_path / "topic"))
     assert n == topic.count() == deliveries.publish_property_rows(spark, data_dir).count()
     state = spark.read.text(str(tmp_path / "state")).collect()
     assert len(state) == 1 and "2024/04/01 00:00:00" in state[0].value
     # publishing the same run again replaces its batch instead of adding to it
-    deliveries.run_publish_property_rows(spark, data_dir, str(tmp_path / "topic"), str(tmp_path / "state"))
+    deliveries.run_publish_property_rows(spark, data_dir, str(tmp_path / "topic"), str(tmp_path / "state"), *RUN)
     assert spark.read.parquet(str(tmp_path / "topic")).count() == n
 
 

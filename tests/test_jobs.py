@@ -189,7 +189,7 @@ def test_json_to_records_avro_round_trip(spark, data_root, tmp_path):
 
 def test_dq_split_tables_add_up(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
-    masterdata.run_dq_split(spark, data_dir, str(tmp_path))
+    masterdata.run_dq_split(spark, data_dir, str(tmp_path), masterdata.RUN_ID, masterdata.RUN_TIME)
     valid = spark.read.parquet(str(tmp_path / "valid")).count()
     invalid = spark.read.parquet(str(tmp_path / "invalid")).count()
     assert valid + invalid == len(read_rows(data_root, "odd", "md_provider"))
@@ -332,8 +332,8 @@ def test_side_outputs_round_trip(spark, data_root, tmp_path):
     back = spark.read.json(str(tmp_path / "ndjson"))
     assert back.count() == n_items
 
-    messages.run_error_events(spark, data_dir, str(tmp_path / "errors"))
-    messages.run_error_events(spark, data_dir, str(tmp_path / "errors"))
+    messages.run_error_events(spark, data_dir, str(tmp_path / "errors"), "run-1")
+    messages.run_error_events(spark, data_dir, str(tmp_path / "errors"), "run-2")
     assert spark.read.parquet(str(tmp_path / "errors")).count() == 2 * messages.error_events(spark, data_dir).count()
 
     sites.run_site_extract_delta(spark, data_dir, str(tmp_path / "topic"))
