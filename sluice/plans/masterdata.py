@@ -14,6 +14,7 @@ from sluice.functions.timefmt import utc_instant
 from sluice.operators.entities import (BLANK, Col, Const, Items, crosswalk, map_fields, ranked_list, record,
                                        system_identifiers)
 from sluice.operators.entities import code_dimension as dimension_codes
+from sluice.operators.hierarchy import rolled_up
 from sluice.operators.relational import merge_side_row as merge_side, route_by_value, take_rows, union_all
 from sluice.operators.typed import ColumnSpec, project_by_spec, write_typed_table
 from sluice.sinks.tables import write_table
@@ -107,6 +108,33 @@ def organization_entity(spark: SparkSession, data_dir: str, site_extract: int =
                      map_fields(extract(spark, data_dir, site_extract), SITE_TO_ORG))
 
 
+def organization_rollup(spark: SparkSession, data_dir: str, site_extract: int = 2) -> DataFrame:
+    """Where each organization stands in its hierarchy, and how many organizations and registry sites are beneath it.
+
+    Shows which top organization a record belongs to, how large each organization is with all that it
+    owns, and (by a null top) whose parents run in a circle and need correcting.
+    """
+    parents = read_table(spark, data_dir, "md_entity").select(F.col("EntityID").alias("id"), F.col("ParentEntityID").alias("parent"))
+    sites = extract(spark, data_dir, site_extract).select(F.col("entity_id").alias("id"), F.col("site_id").alias("item"))
+    return rolled_up(parents, sites).select(F.col("id").alias("EntityID"), F.col("top").alias("top_entity_id"), "level",
+                                            F.col("beneath").alias("organizations"), F.col("items").alias("sites"))
+
+
+ORGANIZATION_ROLLUP_SQL = """
+WITH RECURSIVE org AS MATERIALIZED (SELECT EntityID AS id, max(ParentEntityID) AS parent FROM md_entity GROUP BY 1),
+chain(id, above) AS (
+  SELECT id, id FROM org
+  UNION SELECT c.id, p.id FROM chain c JOIN org o ON o.id = c.above JOIN org p ON p.id = o.parent),
+place AS (
+  SELECT c.id, max(c.above) FILTER (WHERE o.parent IS NULL OR o.parent NOT IN (SELECT id FROM org)) AS top, count(*) - 1 AS steps
+  FROM chain c JOIN org o ON o.id = c.above GROUP BY 1),
+beneath AS (
+  SELECT c.above AS id, count(DISTINCT c.id) - 1 AS organizations, count(DISTINCT s.site_id) AS sites
+  FROM chain c LEFT JOIN site_extracts s ON s.entity_id = c.id AND s.extract_no = 2 GROUP BY 1)
+SELECT id, top, CASE WHEN top IS NOT NULL THEN steps END, organizations, sites FROM place JOIN beneath USING (id)
+"""
+
+
 # ---------------------------------------------------------- code dimensions
 
 CODE_DIMENSIONS = {

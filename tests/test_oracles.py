@@ -48,6 +48,7 @@ CASES = [
     (deliveries.publish_property_rows, deliveries.PUBLISH_PROPERTY_ROWS_SQL),
     (masterdata.location_entity, masterdata.LOCATION_ENTITY_SQL),
     (masterdata.organization_entity, masterdata.ORGANIZATION_ENTITY_SQL),
+    (masterdata.organization_rollup, masterdata.ORGANIZATION_ROLLUP_SQL),
     (masterdata.code_dimension, masterdata.CODE_DIMENSION_SQL),
     (masterdata.credential_routing, masterdata.CREDENTIAL_ROUTING_SQL),
     (masterdata.ranked_codes, masterdata.RANKED_CODES_SQL),
