@@ -24,21 +24,43 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Opening sentences of common licenses and notices; most of their words must stand in order.
-NOTICES = {
-    "apache": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
-    "lgpl": "under the terms of the gnu lesser general public license as published by the free software foundation",
-    "mpl": "this source code form is subject to the terms of the mozilla public license",
-    "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc-by-sa": "licensed under the creative commons attribution sharealike license",
-    "cc0": "the person who associated a work with this deed has dedicated the work to the public domain",
-    "unlicense": "this is free and unencumbered software released into the public domain",
-    "all-rights-reserved": "all rights reserved no part of this publication may be reproduced",
-}
+# Sentences of common licenses, so that any part of a license text tells it; most words of one must stand in order.
+NOTICES = [
+    ("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("apache", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis "
+               "without warranties or conditions of any kind either express or implied"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute "
+            "sublicense and or sell copies of the software"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit", "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of "
+            "merchantability fitness for a particular purpose and noninfringement"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+            "in the documentation and or other materials provided with the distribution"),
+    ("bsd", "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not "
+            "limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "the software is provided as is and the author disclaims all warranties with regard to this software including all implied "
+            "warranties of merchantability and fitness"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and "
+             "redistribute it freely"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying "
+              "documentation covered by this license"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    ("mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by-sa", "licensed under the creative commons attribution sharealike license"),
+    ("cc0", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("cc0", "to the extent possible under law has waived all copyright and related or neighboring rights to"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled "
+                  "binary for any purpose commercial or non commercial and by any means"),
+    ("all-rights-reserved", "all rights reserved no part of this publication may be reproduced"),
+]
 
 MIN_COVERAGE = 0.7   # of a notice's word pairs, in order
 MAX_SHIFT = 6        # diagonals that a notice may spread over, by words inserted or lost
@@ -54,7 +76,7 @@ def _pairs(words: Column) -> Column:
 def templates(spark: SparkSession) -> DataFrame:
     """Word pairs of all phrases and notices with their positions: a few hundred rows, whatever the documents."""
     rows = [(k, label, True, text) for k, (text, label) in enumerate(PHRASES.items())]
-    rows += [(len(PHRASES) + k, label, False, text) for k, (label, text) in enumerate(NOTICES.items())]
+    rows += [(len(PHRASES) + k, label, False, text) for k, (label, text) in enumerate(NOTICES)]
     if max(len(text.split()) for *_, text in rows) > MAX_PAIRS + 1:
         raise ValueError(f"phrases and notices have at most {MAX_PAIRS + 1} words")
     known = spark.createDataFrame(rows, "template int, label string, is_phrase boolean, words string")

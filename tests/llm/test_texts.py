@@ -104,7 +104,7 @@ def test_constrained_trees_never_rise_with_the_column():
 
 
 def test_licenses(spark):
-    notice = license_scan.NOTICES["bsd"].split()
+    notice = dict(reversed(license_scan.NOTICES))["bsd"].split()  # the first of them
     texts = ["The MIT-License; an Apache license. mit license!", "GNU General Public License", "gnu general license", None, "",
              "x " + " ".join([*notice[:9], "and", *notice[9:]]), "CC BY", "İmit license", "mité license"]
     rows = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
@@ -126,7 +126,7 @@ def plain_scan(text):
         labels |= {label} if found else set()
     base = set(labels)
     pairs = list(zip(words, words[1:]))
-    for label, notice in license_scan.NOTICES.items():
+    for label, notice in license_scan.NOTICES:
         wanted = list(zip(notice.split(), notice.split()[1:]))
         for place in range(-len(wanted) - license_scan.MAX_SHIFT, len(pairs)):
             lengths = {}  # longest common subsequence of pairs that keep within the band around this place
@@ -141,7 +141,7 @@ def plain_scan(text):
 
 def test_licenses_match_a_plain_search(spark, empty):
     draw = random.Random(3)
-    known = [text.split() for text in [*license_scan.NOTICES.values(), *license_scan.PHRASES]]
+    known = [text.split() for text in [*(text for _, text in license_scan.NOTICES), *license_scan.PHRASES]]
     texts = [None, "", "the license " * 15, "free software " * 12]
     for _ in range(60):  # made-up texts from changed, cut and shuffled notices
         words = []
@@ -163,6 +163,13 @@ def test_licenses_match_a_plain_search(spark, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_each_part_of_a_license_tells_only_that_license(spark):
+    docs = spark.createDataFrame([(k, f"some words before {text} and after") for k, (_, text) in enumerate(license_scan.NOTICES)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
+    assert {k: rows[k].labels for k in rows} == {k: label for k, (label, _) in enumerate(license_scan.NOTICES)}
+    assert all(r.score == 1 for r in rows.values())
+
+
 def test_leaks_are_found_whole_and_reworded(spark, empty):
     draw = random.Random(9)
     vocabulary = ["".join(draw.choice("abcdefghijk") for _ in range(draw.randrange(2, 8))) for _ in range(3000)]
