@@ -27,9 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.byte_bpe import SPLIT_PATTERN
-from sluice.llm.storage import settled
 from sluice.llm.textblocks import portions, strings
-from sluice.session import ship_library
+from sluice.session import settled, ship_library
 
 LINKS_IN_BUNDLE = 1 << 22
 SPACE_MARK = "▁"

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from sluice.llm.linking import linked_classes
 from sluice.llm.shingles import MAX_BROADCAST_IDS, PAIRS_AT_ONCE, jaccard, text_key
-from sluice.llm.storage import settled
 from sluice.llm.textblocks import BASE, SPACE, Block, Hasher, Spans, lines, mix, text_blocks
-from sluice.session import ship_library
+from sluice.session import settled, ship_library
 
 EDITS = 2
 MIN_BYTES = 20      # shorter lines must be equal: two edits would make other words of them

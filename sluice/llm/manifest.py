@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.places import matched, numbered
-from sluice.llm.storage import settled
-from sluice.session import ship_library
+from sluice.session import settled, ship_library
 
 FANOUT = 3
 LEVELS = 7

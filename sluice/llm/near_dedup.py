@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from sluice.llm.linking import linked_classes
 from sluice.llm.shingles import MAX_BROADCAST_IDS, distinct_shingles, similar_pairs, text_key
-from sluice.llm.storage import settled
 from sluice.llm.textblocks import BASE, mix, text_blocks
-from sluice.session import ship_library
+from sluice.session import settled, ship_library
 
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # two documents of similarity 0.8 miss each other in all bands in 1 of 20,000 cases

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.shingles import with_texts
-from sluice.llm.storage import settled
 from sluice.llm.textblocks import Hasher, aligned_places, text_blocks, window_hashes, words
-from sluice.session import ship_library
+from sluice.session import settled, ship_library
 
 SEED_WORDS = 5
 WINDOW = 4
