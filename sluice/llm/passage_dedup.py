@@ -1,12 +1,16 @@
 """Passages that repeat across documents, also when some of their words differ.
 
-Each document is sampled for seeds: of every four neighbouring five-word runs, the one with
-the least hash, so that passages with every fifth word changed keep some. Occurrences of a seed are matched with its first one, and with the last
-one before that has the same next seed: the first ones of common phrases are scattered over many
-documents. So a passage in n documents gives 2n matches a seed, not n squared. The matches of two documents are chained in
-order: a Fenwick tree over places in the source holds the best chain that ends before each,
+Seeds are four-word runs, as passages with every fifth word changed have no longer ones in common.
+Half of all hashes count as seeds, in every document the same ones, so that copies keep theirs
+whatever changes beside them; where eight neighbouring runs have none, the least is one.
+Occurrences of a seed are matched with its first one, and with the last one before that has the
+same next seed: the first ones of common phrases are scattered over many documents. So a passage
+in n documents gives 2n matches a seed, not n squared. The matches of two documents are chained
+in order: a Fenwick tree over places in the source holds the best chain that ends before each,
 and gaps cost. Around chains of two
-seeds or more the texts are aligned word by word, as far as most words align.
+separate seeds or more the texts are aligned word by word, as far as
+most words align. Passages that are linked, directly or through others, form a class: it holds
+the pairs that were not compared because both are linked to a third.
 """
 
 from __future__ import annotations
@@ -19,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.linking import linked_classes
 from sluice.llm.shingles import with_texts
 from sluice.llm.textblocks import Hasher, aligned_places, text_blocks, window_hashes, words
 from sluice.session import settled, ship_library
 
-SEED_WORDS = 5
-WINDOW = 4
-GAP_COST = 0.1       # of a skipped word on either side, against 1 for a matched word
+SEED_WORDS = 4
+SEED_HASHES = 1 << 63  # hashes below this are seeds
+WINDOW = 8
+GAP_COST = 0.08      # of a skipped word on either side, against 1 for a matched word
 MIN_WORDS = 40       # of a passage
 MIN_SIMILARITY = 0.8
 
@@ -40,7 +46,7 @@ class Chain(NamedTuple):
 
 
 def seeds(docs: DataFrame) -> DataFrame:
-    """``seed``, ``doc_id``, ``place`` (a word number) and ``next`` (the seed that follows, or null) of all sampled five-word runs."""
+    """``seed``, ``doc_id``, ``place`` (a word number) and ``next`` (half the bits of the seed that follows, or null) of all seeds."""
     ship_library(docs.sparkSession)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,16 +60,16 @@ def seeds(docs: DataFrame) -> DataFrame:
                 ahead = np.lib.stride_tricks.sliding_window_view(np.append(grams, np.full(WINDOW - 1, ~np.uint64(0))), WINDOW)
                 least = np.arange(len(grams)) + ahead.argmin(axis=1)
                 inside = (least < len(grams)) & (row[np.minimum(least, len(grams) - 1)] == row)
-                chosen = np.unique(least[inside])
+                chosen = np.union1d(least[inside], np.flatnonzero(grams < np.uint64(SEED_HASHES)))
                 begins = np.searchsorted(word.row, row[chosen])
                 last = np.append(row[chosen][1:] != row[chosen][:-1], True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams[chosen].view(np.int64)), batch.column(0).slice(block.first, block.rows).take(pa.array(row[chosen])),
                      pa.array((first[chosen] - begins).astype(np.int32)),
-                     pa.array(np.roll(grams[chosen], -1).view(np.int64), mask=last)], names=["seed", "doc_id", "place", "next"])
+                     pa.array((np.roll(grams[chosen], -1) >> np.uint64(32)).astype(np.uint32).view(np.int32), mask=last)], names=["seed", "doc_id", "place", "next"])
 
     chosen = docs.select("doc_id", "text")
-    return chosen.mapInArrow(sample, f"seed long, doc_id {chosen.schema[0].dataType.simpleString()}, place int, next long")
+    return chosen.mapInArrow(sample, f"seed long, doc_id {chosen.schema[0].dataType.simpleString()}, place int, next int")
 
 
 def chains(places: list[int], source_places: list[int]) -> list[Chain]:
@@ -118,8 +124,8 @@ def stretches(places: np.ndarray, source_places: np.ndarray, min_words: int, sim
         first, last = int(begin[last]), low + last
         if way[last] - way[first] + 1 < min_words:
             continue
-        last = first + int(np.argmax(lead[first:last + 1]))
-        first = last - int(np.argmin(lead[first:last + 1][::-1]))
+        last -= int(np.argmax(lead[first:last + 1][::-1]))
+        first += int(np.argmin(lead[first:last + 1]))
         found.append((first, last))
         parts += [(low, first), (last + 1, high)]
     return found
@@ -163,13 +169,35 @@ def passages(found: list[Chain], text: np.ndarray, source: np.ndarray, min_words
     return kept
 
 
+def with_classes(found: DataFrame, min_words: int) -> DataFrame:
+    """``found`` with ``first_id`` and ``first_word``: document and first word of the first passage that each is linked to.
+
+    Spans of one document that share half a passage or more are one passage.
+    """
+    here, there = ("doc_id", "start_word", "end_word"), ("source_id", "source_start", "source_end")
+    span = lambda names: F.struct(*(F.col(name).alias(to) for name, to in zip(names, ("doc_id", "begin", "end"))))
+    spans = found.select(F.inline(F.array(span(here), span(there)))).distinct()
+    order = Window.partitionBy("doc_id").orderBy("begin", "end")
+    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.coalesce(reach - F.col("begin") < min_words // 2, F.lit(True)), F.col("begin"))
+    placed = spans.withColumn("opens", opens).withColumn("passage", F.struct("doc_id", F.last("opens", True).over(order).alias("word")))
+    for names, to in ((here, "a"), (there, "b")):
+        ends = placed.select(*(F.col(c).alias(name) for c, name in zip(("doc_id", "begin", "end"), names)), F.col("passage").alias(to))
+        found = found.join(ends, list(names))
+    linked = settled(found)
+    classes = linked_classes(linked.select("a", "b"))
+    return (linked.join(classes, F.col("a") == F.col("id"))
+            .select("doc_id", "source_id", *here[1:], *there[1:], "similarity", F.col("class_id.doc_id").alias("first_id"), F.col("class_id.word").alias("first_word")))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row for each passage of a document that an earlier document (by ``doc_id``) has too.
 
     ``start_word`` to ``end_word`` (from 0, end excluded) is its place in ``doc_id``,
     ``source_start`` to ``source_end`` that in ``source_id``; ``similarity`` is the share of
     words that align. A passage that several earlier documents have can appear with more than
-    one of them. Equal documents repeat as a whole. Null, empty and short texts have no
+    one of them; ``first_id`` and ``first_word`` name the first passage of its class, which are
+    the same for all documents that have it. Equal documents repeat as a whole. Null, empty and short texts have no
     passages; passages that repeat only inside one document don't count.
     """
     same, alike = Window.partitionBy("seed"), Window.partitionBy("seed", "next").orderBy("doc_id", "place")
@@ -185,8 +213,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # a single common run of words is no sign of a passage
-            found = [[n for c in chains(x, y) if c.end - c.start > SEED_WORDS for n in c]
+            # a single common run of words is no sign of a passage, nor are seeds that share words
+            found = [[n for c in chains(x, y) if c.end - c.start >= 2 * SEED_WORDS for n in c]
                      for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             some = pa.array([k for k, c in enumerate(found) if c], pa.int32())
             yield pa.RecordBatch.from_arrays([*(c.take(some) for c in batch.columns[:2]), pa.array([c for c in found if c], pa.list_(pa.int32()))],
@@ -213,6 +241,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
                 names=["doc_id", "source_id", "start_word", "end_word", "source_start", "source_end", "similarity"])
 
     chained = matches.mapInArrow(chain, f"doc_id {kind}, source_id {kind}, chains array<int>")
-    return (with_texts(settled(chained), docs.select("doc_id", "text"), ("doc_id", "source_id"))
-            .select("doc_id", "source_id", "chains", "text_doc_id", "text_source_id")
-            .mapInArrow(align, f"doc_id {kind}, source_id {kind}, {shape}, similarity double"))
+    found = (with_texts(settled(chained), docs.select("doc_id", "text"), ("doc_id", "source_id"))
+             .select("doc_id", "source_id", "chains", "text_doc_id", "text_source_id")
+             .mapInArrow(align, f"doc_id {kind}, source_id {kind}, {shape}, similarity double"))
+    return with_classes(settled(found), min_words)

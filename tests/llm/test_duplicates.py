@@ -199,6 +199,39 @@ def test_passages_of_phrases_from_many_documents_are_found(spark):
     assert [(r.doc_id, r.source_id, r.start_word, r.end_word) for r in found] == [(57, 56, 50, 110)]
 
 
+def test_passages_with_every_fifth_word_changed_are_found(spark):
+    draw = random.Random(13)
+    make = lambda n: ["".join(draw.choice("abcdefghijk") for _ in range(7)) for _ in range(n)]
+    rows = []
+    for k in range(40):
+        passage = make(99)
+        edited = [f"changed{i}" if i % 5 == 2 else w for i, w in enumerate(passage)]
+        rows += [(2 * k, " ".join(make(50) + passage + make(50))), (2 * k + 1, " ".join(make(70) + edited + make(50)))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.source_id) for r in found) == [(2 * k + 1, 2 * k) for k in range(40)]
+
+
+def test_all_pairs_of_documents_with_a_passage_are_in_one_class(spark):
+    draw = random.Random(14)
+    make = lambda n: ["".join(draw.choice("abcdefghijk") for _ in range(7)) for _ in range(n)]
+    passages = [make(80) for _ in range(3)]
+    has = [draw.sample(range(3), draw.choice([0, 1, 1, 2])) for _ in range(24)]
+    texts = []
+    for some in has:
+        text = make(20)
+        for k in some:
+            at = draw.randrange(5, 75)
+            text += [*passages[k][:at], "changed", *passages[k][at + 1:], *make(60)]
+        texts.append((len(texts), " ".join(text)))
+    found = passage_dedup.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    place = lambda doc, start: has[doc][(start - 10) // 140]  # each passage has 80 words, with 60 others after it
+    classes = {}
+    for r in found:
+        for doc, start in ((r.doc_id, r.start_word), (r.source_id, r.source_start)):
+            classes.setdefault((r.first_id, r.first_word), set()).add((doc, place(doc, start)))
+    assert sorted(map(sorted, classes.values())) == sorted([(doc, k) for doc, some in enumerate(has) if k in some] for k in range(3))
+
+
 def test_aligned_places_are_a_longest_common_subsequence():
     draw = np.random.default_rng(8)
     for _ in range(200):
