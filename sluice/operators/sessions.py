@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 LAST_MICROSECOND = 2**63 - 1  # that a timestamp can hold; sessions that would end later end there
 
 
+PARTS = 16  # that the rows of one input split are sorted in
+
+
 def _run_copies(runs: DataFrame, key: str, gap: int, bucket: int) -> DataFrame:
     """Each run in its own bucket, plus look-back copies in the later buckets it can reach."""
     first_b = F.floor(F.col("first_us") / bucket)
@@ -74,9 +77,12 @@ def fragments(rows: DataFrame, key: str, gap: int) -> DataFrame:
 
 
 def _sessions(rows: DataFrame, key: str, gap: int) -> DataFrame:
+    # Short rows compress well, so partitions sized by their shuffled bytes would hold millions to sort;
+    # a number that grows with the input keeps each one's rows, and so a task's memory, the same.
+    parts = PARTS * max(rows.rdd.getNumPartitions(), 1)
     by_time = (Window.partitionBy(key, "finished").orderBy("first_us")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = fragments(rows, key, gap).withColumn(
+    placed = fragments(rows.repartition(parts, key, "b"), key, gap).repartition(parts, key, "finished").withColumn(
         "s", F.last(F.when(F.col("opens"), F.col("first_us")), ignorenulls=True).over(by_time))
     sessions = placed.groupBy(key, "finished", "s").agg(F.max("last_us").alias("last_us"), F.sum("n").alias("events"))
     return sessions.select(key, F.timestamp_micros("s").alias("session_start"),
