@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sluice.operators import sessions
 from sluice.operators.relational import compare_by_key, except_distinct, keyed_join, upsert
 
 SCHEMA = "k string, v string"
@@ -50,3 +51,11 @@ def test_hot_key_full_join_counts(spark):
     assert keyed_join(left, right, "k", "full").count() == want
     assert keyed_join(left, right, "k", "full").where(F.col("l_k").isNull()).count() == \
         sum(c for k, c in rk.items() if k not in lk)
+
+
+def test_session_tasks_grow_in_number_with_the_input(spark):
+    events = lambda splits: spark.range(0, 4000, 1, splits).select(
+        F.concat(F.lit("u"), F.col("id") % 50).alias("user"), F.timestamp_seconds(F.col("id") * 7).alias("at"))
+    few, many = (sessions.sessionize(events(n), "user", "at") for n in (1, 4))
+    assert many.rdd.getNumPartitions() == 4 * few.rdd.getNumPartitions() == 4 * sessions.PARTS
+    assert sorted(many.collect()) == sorted(few.collect())
