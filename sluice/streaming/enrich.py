@@ -28,9 +28,12 @@ ENRICHED = "message_id string, url string, id int, error string"
 
 
 def enrich(rows: DataFrame, make_transport: Callable[[], Transport], concurrency: int = 16,
-           retry_after: float = 0.5) -> DataFrame:
+           retry_after: float = 0.5, calls_per_task: int = 10_000) -> DataFrame:
     """``message_id, url`` rows -> ``message_id, url, id, error`` with one call per row, and a second one
-    after ``retry_after`` seconds for those without an answer."""
+    after ``retry_after`` seconds for those without an answer.
+
+    Rows are small but calls take long, so tasks are sized by their number of calls, and all cores have some.
+    """
     def call(batches):
         from concurrent.futures import ThreadPoolExecutor
         transport = make_transport()
@@ -46,7 +49,8 @@ def enrich(rows: DataFrame, make_transport: Callable[[], Transport], concurrency
                 yield pd.DataFrame({"message_id": pdf["message_id"], "url": pdf["url"],
                                     "id": pd.array([r[0] for r in results], dtype="Int32"),
                                     "error": [r[1] for r in results]})
-    return rows.select("message_id", "url").mapInPandas(call, ENRICHED)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // calls_per_task + 1)
+    return rows.select("message_id", "url").repartition(tasks, "message_id").mapInPandas(call, ENRICHED)
 
 
 def _waits(attempts: Column, delay_seconds: float, longest_seconds: float) -> Column:

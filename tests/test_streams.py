@@ -350,3 +350,11 @@ def test_a_service_that_was_down_gets_its_calls_later(spark, tmp_path):
     assert run(4, b"down", delay_seconds=900)[0]["m4"] is None
     up.write_text("")
     assert run(5, b"new")[0]["m4"] is None  # its delay isn't over
+
+
+def test_calls_are_dealt_to_tasks_by_their_number(spark):
+    from sluice.streaming.enrich import enrich
+    rows = spark.range(0, 950, 1, 1).selectExpr("string(id) AS message_id", "concat('u', id) AS url")
+    called = enrich(rows, lambda: lambda url: (200, None), calls_per_task=10)
+    assert called.rdd.getNumPartitions() == 96
+    assert called.where("id = 200").count() == 950
