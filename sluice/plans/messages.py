@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,22 +131,25 @@ def windowed_word_count_batch(spark: SparkSession, data_dir: str, minutes: int =
 
 # ----------------------------------------------------------------- readings
 
-def reading_fields(decoded: DataFrame, stamp_publish_time: bool = True) -> DataFrame:
-    """The columns of ``reading_rows`` for every payload, and the payload itself as ``unread`` if it isn't an object."""
+def _reading_columns(stamp_publish_time: bool) -> list[Column]:
     ts = F.col("publish_time") if stamp_publish_time else \
         F.try_to_timestamp(string_field(F.col("payload"), "$.timestamp"))
+    return [F.col("message_id"), ts.alias("timestamp"), number_field(F.col("payload"), "$.attr1").alias("attr1"),
+            string_field(F.col("payload"), "$.msg").alias("msg")]
+
+
+def reading_fields(decoded: DataFrame, stamp_publish_time: bool = True) -> DataFrame:
+    """The columns of ``reading_rows`` for every payload, and the payload itself as ``unread`` if it isn't an object."""
     reason = F.when(F.col("text").isNull(), "invalid utf-8").otherwise("not a JSON object")
     return decoded.select(
-        "message_id", ts.alias("timestamp"),
-        number_field(F.col("payload"), "$.attr1").alias("attr1"),
-        string_field(F.col("payload"), "$.msg").alias("msg"), "publish_time",
+        *_reading_columns(stamp_publish_time), "publish_time",
         F.when(F.col("payload").isNull(), F.struct("topic", "data", reason.alias("reason"))).alias("unread"))
 
 
 def reading_rows(decoded: DataFrame, stamp_publish_time: bool = True) -> DataFrame:
     """Loaded readings: timestamp is the publish time (or, unstamped, the payload's own ISO
     timestamp); attr1 only when a JSON number, msg only when a JSON string."""
-    return reading_fields(decoded.where(F.col("payload").isNotNull()), stamp_publish_time).drop("publish_time", "unread")
+    return decoded.where(F.col("payload").isNotNull()).select(*_reading_columns(stamp_publish_time))
 
 
 def ingest_json_batch(spark: SparkSession, data_dir: str) -> DataFrame:
