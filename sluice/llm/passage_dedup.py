@@ -16,21 +16,24 @@ the pairs that were not compared because both are linked to a third.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import lt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.linking import linked_classes
 from sluice.llm.shingles import with_texts
-from sluice.llm.textblocks import Hasher, aligned_places, text_blocks, window_hashes, words
+from sluice.llm.textblocks import Hasher, aligned_places, lists, text_blocks, window_hashes, words
 from sluice.session import settled, ship_library
 
 SEED_WORDS = 4
 SEED_HASHES = 1 << 63  # hashes below this are seeds
 WINDOW = 8
+BLOCK_BYTES = 1 << 16  # of texts read at once: their sums then fit a core's cache
 GAP_COST = 0.08      # of a skipped word on either side, against 1 for a matched word
 MIN_WORDS = 40       # of a passage
 MIN_SIMILARITY = 0.8
@@ -58,10 +61,14 @@ def seeds(docs: DataFrame) -> DataFrame:
                     continue
                 row = word.row[first]
                 ahead = np.lib.stride_tricks.sliding_window_view(np.append(grams, np.full(WINDOW - 1, ~np.uint64(0))), WINDOW)
-                least = np.arange(len(grams)) + ahead.argmin(axis=1)
-                inside = (least < len(grams)) & (row[np.minimum(least, len(grams) - 1)] == row)
-                chosen = np.union1d(least[inside], np.flatnonzero(grams < np.uint64(SEED_HASHES)))
-                begins = np.searchsorted(word.row, row[chosen])
+                seed = grams < np.uint64(SEED_HASHES)
+                before = np.append(0, np.cumsum(seed))
+                bare = np.flatnonzero(before[np.minimum(np.arange(len(grams)) + WINDOW, len(grams))] == before[:-1])
+                least = bare + ahead[bare].argmin(axis=1)
+                inside = (least < len(grams)) & (row[np.minimum(least, len(grams) - 1)] == row[bare])
+                seed[least[inside]] = True
+                chosen = np.flatnonzero(seed)
+                begins = np.searchsorted(word.row, np.arange(block.rows))[row[chosen]]
                 last = np.append(row[chosen][1:] != row[chosen][:-1], True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams[chosen].view(np.int64)), batch.column(0).slice(block.first, block.rows).take(pa.array(row[chosen])),
@@ -72,17 +79,47 @@ def seeds(docs: DataFrame) -> DataFrame:
     return chosen.mapInArrow(sample, f"seed long, doc_id {chosen.schema[0].dataType.simpleString()}, place int, next int")
 
 
+def whole_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows in order of their first two columns, cut between pairs of these only, and where each pair begins."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held = batch if held is None else pa.concat_batches([held, batch])
+        changes = [pc.not_equal(c.slice(1), c.slice(0, len(c) - 1)).to_numpy(zero_copy_only=False) for c in held.columns[:2]]
+        begins = np.append(0, np.flatnonzero(changes[0] | changes[1]) + 1)
+        if len(begins) > 1:
+            yield held.slice(0, begins[-1]), begins[:-1]
+            held = held.slice(begins[-1])
+    if held is not None:
+        yield held, np.zeros(1, np.int64)
+
+
+def word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """The hashes of each text's words; equal texts are read once."""
+    coded, found = texts.dictionary_encode(null_encoding="encode"), []
+    for block in text_blocks(coded.dictionary, chunk_bytes=BLOCK_BYTES):
+        word = words(block)
+        found += np.split(Hasher(block.data)(word.start, word.end), np.searchsorted(word.row, np.arange(1, block.rows)))
+    return [found[k] for k in coded.indices.to_pylist()]
+
+
 def chains(places: list[int], source_places: list[int]) -> list[Chain]:
     """The best collinear chains through seed matches, each match in one chain at most."""
-    order = sorted(range(len(places)), key=lambda i: (places[i], -source_places[i]))
-    rank = {y: k + 1 for k, y in enumerate(sorted(set(source_places)))}
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(rank) + 1)
+    keys = [(x << 32) - y for x, y in zip(places, source_places)]
+    order = sorted(range(len(places)), key=keys.__getitem__)
+    ahead = [source_places[i] for i in order]
+    # where the source's places rise too, every match can follow all before it: one leaf holds the best
+    rising = all(map(lt, ahead, ahead[1:]))
+    rank = dict.fromkeys(ahead, 1) if rising else {y: k + 1 for k, y in enumerate(sorted(set(ahead)))}
+    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (2 if rising else len(rank) + 1)
     score, previous = [0.0] * len(places), [-1] * len(places)
     for i in order:
         x, y = places[i], source_places[i]
-        k, best = rank[y] - 1, (-np.inf, -1)
+        k, best = rank[y] - (not rising), (-np.inf, -1)
         while k > 0:
-            best = max(best, tree[k])
+            if tree[k] > best:
+                best = tree[k]
             k &= k - 1
         # a chain's value in the tree has its later gap costs added beforehand
         joined = best[0] - GAP_COST * (x + y)
@@ -90,10 +127,11 @@ def chains(places: list[int], source_places: list[int]) -> list[Chain]:
         previous[i] = best[1] if joined > 0 else -1
         entry, k = (score[i] + GAP_COST * (x + y), i), rank[y]
         while k < len(tree):
-            tree[k] = max(tree[k], entry)
+            if entry > tree[k]:
+                tree[k] = entry
             k += k & -k
     found, used = [], set()
-    for i in sorted(order, key=lambda i: -score[i]):
+    for i in sorted(order, key=score.__getitem__, reverse=True):
         last = first = i
         if i in used:
             continue
@@ -204,19 +242,26 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
     place = F.struct("doc_id", "place")
     # one exchange by seed serves both windows
     before = F.when(F.col("next").isNotNull(), F.lag(place).over(alike))
+    # most seeds occur in one document only: they are left out before anything is built for them
+    other = F.when(~F.col("before").eqNullSafe(F.col("first")), F.col("before"))
     matches = (seeds(docs).repartition("seed").withColumn("before", before).withColumn("first", F.min(place).over(same))
-               .select("doc_id", "place", F.explode(F.array_distinct(F.array_compact(F.array("first", "before")))).alias("source"))
-               .where("doc_id <> source.doc_id").groupBy("doc_id", F.col("source.doc_id").alias("source_id"))
-               .agg(F.collect_list("place").alias("places"), F.collect_list("source.place").alias("source_places")))
+               .where("doc_id <> first.doc_id or doc_id <> before.doc_id")
+               .select("doc_id", "place", F.explode(F.array("first", other)).alias("source"))
+               .where("doc_id <> source.doc_id")
+               .select("doc_id", F.col("source.doc_id").alias("source_id"), "place", F.col("source.place").alias("source_place"))
+               .repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     shape = "start_word int, end_word int, source_start int, source_end int"
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, begins in whole_pairs(batches):
+            places, source_places = (c.to_numpy() for c in batch.columns[2:])
             # a single common run of words is no sign of a passage, nor are seeds that share words
-            found = [[n for c in chains(x, y) if c.end - c.start >= 2 * SEED_WORDS for n in c]
-                     for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            some = pa.array([k for k, c in enumerate(found) if c], pa.int32())
+            wide = np.flatnonzero(np.maximum.reduceat(places, begins) - np.minimum.reduceat(places, begins) >= SEED_WORDS)
+            ends = np.append(begins[1:], batch.num_rows)
+            found = [[n for c in chains(places[a:b].tolist(), source_places[a:b].tolist()) if c.end - c.start >= 2 * SEED_WORDS for n in c]
+                     for a, b in zip(begins[wide].tolist(), ends[wide].tolist())]
+            some = pa.array([k for k, c in zip(begins[wide].tolist(), found) if c], pa.int64())
             yield pa.RecordBatch.from_arrays([*(c.take(some) for c in batch.columns[:2]), pa.array([c for c in found if c], pa.list_(pa.int32()))],
                                              names=["doc_id", "source_id", "chains"])
 
@@ -224,12 +269,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
         for batch in batches:
             rows, found, shares = [], [], []
             for k in range(0, batch.num_rows, 100):
-                sides = []
-                for texts in batch.slice(k, 100).columns[3:]:
-                    block = next(text_blocks(texts, chunk_bytes=1 << 62))
-                    word = words(block)
-                    sides.append(np.split(Hasher(block.data)(word.start, word.end), np.searchsorted(word.row, np.arange(1, block.rows))))
-                for i, (places, text, source) in enumerate(zip(batch.column(2).slice(k, 100).to_pylist(), *sides)):
+                sides = map(word_hashes, batch.slice(k, 100).columns[3:])
+                for i, (places, text, source) in enumerate(zip(lists(batch.column(2).slice(k, 100)), *sides)):
                     chained = [Chain(*places[n:n + 4]) for n in range(0, len(places), 4)]
                     for passage, share in passages(chained, text, source, min_words, similarity):
                         rows.append(k + i)

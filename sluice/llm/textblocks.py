@@ -158,6 +158,13 @@ def strings(texts: pa.Array) -> list[str]:
     return [t.decode("utf-8", "replace") for t in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
 
 
+def lists(column: pa.ListArray) -> list[list[int]]:
+    """A column of number lists without nulls as Python lists."""
+    values, ends = column.flatten().to_numpy(zero_copy_only=False).tolist(), column.offsets.to_numpy()
+    ends = (ends - ends[0]).tolist()
+    return [values[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def portions(batch: pa.RecordBatch, column: int, size: int = 2 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Neighbouring rows of a batch with about ``size`` bytes in ``column``, so that results stay small."""
     for block in text_blocks(batch.column(column), size):
@@ -177,16 +184,16 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
     return len(left) - row.bit_count()
 
 
-def aligned_places(left: np.ndarray, right: np.ndarray, every: int = 256) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``left`` and in ``right`` of a longest common subsequence.
+def _compared_places(left: list[int], right: list[int], every: int) -> list[tuple[int, int]]:
+    """The places of ``aligned_places``, from a whole table.
 
-    The bits of one integer are a row of its table. Only one row in ``every`` is kept; the way
-    back computes those between again.
+    The bits of one integer are a row of it. Only one row in ``every`` is kept; the way back
+    computes those between again.
     """
     places: dict[int, int] = {}
-    for k, value in enumerate(left.tolist()):
+    for k, value in enumerate(left):
         places[value] = places.get(value, 0) | 1 << k
-    full, values = (1 << len(left)) - 1, right.tolist()
+    full = (1 << len(left)) - 1
 
     def rows(row: int, some: list[int]) -> list[int]:
         found = [row]
@@ -197,11 +204,11 @@ def aligned_places(left: np.ndarray, right: np.ndarray, every: int = 256) -> tup
         return found
 
     kept = [full]
-    for k in range(0, len(values), every):
-        kept.append(rows(kept[-1], values[k:k + every])[-1])
+    for k in range(0, len(right) - every, every):
+        kept.append(rows(kept[-1], right[k:k + every])[-1])
     pairs, i = [], len(left)
-    for k in reversed(range(0, len(values), every)):
-        table = rows(kept[k // every], values[k:k + every])
+    for k in reversed(range(0, len(right), every)):
+        table = rows(kept[k // every], right[k:k + every])
         j = len(table) - 1
         while i and j:
             if table[j] >> (i - 1) & 1:
@@ -211,5 +218,52 @@ def aligned_places(left: np.ndarray, right: np.ndarray, every: int = 256) -> tup
             if table[j] >> (i - 1) & 1:
                 i -= 1
                 pairs.append((i, k + j))
-    found = np.array(pairs[::-1], np.int64).reshape(-1, 2)
-    return found[:, 0], found[:, 1]
+    return pairs[::-1]
+
+
+def aligned_places(left: np.ndarray, right: np.ndarray, every: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``left`` and in ``right`` of a longest common subsequence, the earliest where there are several.
+
+    Values that one side lacks are left out. A run that both sides have is aligned as it stands if
+    it follows what is aligned already, or if more of its values occur once on either side than
+    there are values skipped before it: whatever leaves such a run out loses more than it can gain,
+    so every longest common subsequence has it. Only what lies between these runs is compared.
+    """
+    if np.array_equal(left, right):
+        return np.arange(len(left)), np.arange(len(left))
+    values, number = np.unique(np.concatenate([left, right]), return_inverse=True)
+    x, y = number[:len(left)], number[len(left):]
+    in_x, in_y = np.bincount(x, minlength=len(values)), np.bincount(y, minlength=len(values))
+    at_x, at_y = np.flatnonzero(in_y[x]), np.flatnonzero(in_x[y])
+    x, y = x[at_x], y[at_y]
+    place = np.zeros(len(values), np.int64)
+    place[y] = np.arange(len(y))
+    partner = np.where((in_x[x] == 1) & (in_y[x] == 1), place[x], -1)  # of each value that occurs once on either side
+    single = np.append(0, np.cumsum(partner >= 0)).tolist()
+    x, y, partner = x.tolist(), y.tolist(), partner.tolist()
+    found_x, found_y = [], []
+    i = j = k = 0  # all before i and j is aligned, runs are looked for from k on
+
+    def compare(x_end: int, y_end: int) -> None:
+        if i < x_end and j < y_end:
+            for a, b in _compared_places(x[i:x_end], y[j:y_end], every):
+                found_x.append(i + a)
+                found_y.append(j + b)
+
+    while k < len(x) and j < len(y):
+        begin = j if k == i and x[i] == y[j] else partner[k]
+        if begin < j:
+            k += 1
+            continue
+        size, most = 1, min(len(x) - k, len(y) - begin)
+        while size < most and x[k + size] == y[begin + size]:
+            size += 1
+        skipped = max(k - i, begin - j)
+        if not skipped or single[k + size] - single[k] > skipped:
+            compare(k, begin)
+            found_x += range(k, k + size)
+            found_y += range(begin, begin + size)
+            i, j = k + size, begin + size
+        k += size
+    compare(len(x), len(y))
+    return at_x[np.array(found_x, np.int64)], at_y[np.array(found_y, np.int64)]

@@ -1,6 +1,7 @@
 """Duplicate detection against comparisons of all pairs."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -252,3 +253,39 @@ def test_linked_classes_of_chains_rings_and_stars(spark):
     assert sorted(map(tuple, got)) == sorted([(i, 40) for i in range(40, 61)] + [(i, 1) for i in (1, 3, 5)]
                                              + [(i, 100) for i in (100, 104, 107)])
     assert linking.linked_classes(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
+def test_places_of_long_near_copies_are_aligned_in_little_memory():
+    rng = np.random.default_rng(5)
+    text = rng.integers(0, 1 << 62, 20_000)
+    edited = text.copy()
+    edited[50::100] = text[::100]  # changed words that the text has elsewhere
+    tracemalloc.start()
+    x, y = aligned_places(text, edited)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(x, np.flatnonzero(text == edited)) and np.array_equal(x, y)
+    assert peak < 10_000_000
+
+
+def test_aligned_places_are_the_earliest_ones():
+    rng = np.random.default_rng(6)
+    for size in range(2, 400):
+        left = rng.integers(0, 3 + size % 40, size % 50)
+        right = np.where(rng.random(len(left)) < 0.85, left, rng.integers(0, 60, len(left)))[rng.random(len(left)) < 0.95]
+        right = np.concatenate([rng.integers(0, 9, size % 7), right, left[:size % 5]])
+        longest = np.zeros((len(left) + 1, len(right) + 1), int)
+        for i, a in enumerate(left, 1):
+            for j, b in enumerate(right, 1):
+                longest[i, j] = longest[i - 1, j - 1] + 1 if a == b else max(longest[i - 1, j], longest[i, j - 1])
+        i, j, pairs = len(left), len(right), []
+        while longest[i, j]:
+            if longest[i - 1, j] == longest[i, j]:
+                i -= 1
+            elif longest[i, j - 1] == longest[i, j]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((i, j))
+        x, y = aligned_places(left, right, every=7)
+        assert list(zip(x, y)) == pairs[::-1]
