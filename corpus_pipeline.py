@@ -16,7 +16,7 @@ from sluice.llm.decontamination import drop_leaks
 from sluice.llm.line_dedup import drop_repeated_lines
 from sluice.llm.near_dedup import keep_one_of_each
 from sluice.llm.quality_rules import apply_quality_rules
-from sluice.session import work_root
+from sluice.session import settled, work_root
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -43,9 +43,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as token ids, and whether these decode to the text again."""
+    """Documents as token ids, and whether these decode to the text again.
+
+    Ids are settled before they are decoded: a task that does both keeps two Python workers, and
+    executors hold on to these while later stages run.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    encoded = encode_documents(docs.select("doc_id", "lang", "source", "text"), ranks)
+    encoded = settled(encode_documents(docs.select("doc_id", "lang", "source", "text"), ranks))
     return decode_documents(encoded, ranks).selectExpr(
         "doc_id", "lang", "source", "ids", "cast(octet_length(ids) / 4 as long) as n_tokens",
         "decoded = cast(coalesce(text, '') as binary) as decodes")

@@ -166,7 +166,8 @@ def learn_benchmark(docs: DataFrame, items: list[Row], rank: int = RANK) -> Benc
 def _space(spark: SparkSession, items: np.ndarray, words: list[np.ndarray], weights: np.ndarray, rank: int) -> Space:
     known = np.unique(np.concatenate([words[k] for k in items]))
     own = [np.searchsorted(known, words[k]) for k in items]
-    passages = spark.createDataFrame([(w.tolist(),) for w in own], "numbers array<long>").coalesce(PARTS)
+    numbers = pa.array([w.tolist() for w in own], pa.list_(pa.int64()))  # as Arrow data they need no Python workers of their own
+    passages = spark.createDataFrame(pa.table({"numbers": numbers})).coalesce(PARTS)
     basis = latent_basis(passages, weights[known], rank)
     latent = _vectors(own, weights[known], basis)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
@@ -222,7 +223,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 1) -> Dat
     shape = f"doc_id {kinds[0]}, item_id {kinds[1]}, start_word int, share double"
     n, size = benchmark.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     blocks = max(-(-n // ITEMS_AT_ONCE), -(-size // BYTES_AT_ONCE))
-    found = spark.createDataFrame([], shape)
+    found = spark.range(0).select(*(F.lit(None).cast(c).alias(name) for name, c in zip(("doc_id", "item_id", "start_word", "share"), (*kinds, "int", "double"))))
     for k in range(blocks):
         items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         items = [r for r, w in zip(items, _item_words(items)) if len(w) >= max(min_words, 1)] if items else []

@@ -6,6 +6,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from sluice.llm.decontamination import drop_leaks
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -55,3 +56,17 @@ def test_pipeline_keeps_whole_clean_documents(spark):
     found = corpus_pipeline.run(spark, folder).collect()
     assert len({r.doc_id for r in found}) == len(found) > len(docs) / 4
     assert all(r.decodes and r.n_tokens > 0 for r in found)
+
+
+def test_tokens_take_one_python_worker_in_a_task(spark, odd_rows):
+    """Executors hold on to every worker, so two in a task take memory from all stages that follow."""
+    plan = corpus_pipeline.tokens(spark, odd_rows, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_leaks_are_found_without_python_rows(spark, odd_rows, texts, monkeypatch):
+    """Python rows would be read by workers of a second kind, beside those that search."""
+    benchmark = spark.createDataFrame([(1, texts[3])], "item_id long, text string")
+    monkeypatch.setattr(spark.sparkContext, "parallelize", None)
+    found = drop_leaks(odd_rows, benchmark).collect()
+    assert len(found) == odd_rows.count() - 2 and texts[3] not in {r.text for r in found}
